@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from formulint.functions.generators import only_where
 from formulint.functions.ingredients import letters_only_name
 from formulint.functions.reuse import accepts_names
 from formulint.functions.text import loose
@@ -25,9 +26,7 @@ def category_coverage(raw_a: DataFrame, scope: Scope = COSMETICS) -> DataFrame:
 
 def dropped_rows(raw: DataFrame, catalog: Catalog, reason: Column) -> DataFrame:
     """The raw rows for which ``reason`` is not null, with that reason."""
-    return raw.select(
-        catalog.tag(), "row_id", F.explode(F.array_compact(F.array(reason))).alias("reason")
-    )
+    return raw.select(catalog.tag(), "row_id", only_where(reason).alias("reason"))
 
 
 def unmatchable_names(items_a: DataFrame, names: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ works on listings, so the thirty-fold growth into items never reaches a shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -15,6 +15,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from formulint.functions.generators import each_numbered_element, only_where
 from formulint.functions.ingredients import (
     is_placeholder_list,
     is_placeholder_name,
@@ -118,7 +119,7 @@ COSMETICS = Scope(
 
 def listings_a(raw: DataFrame, scope: Scope = COSMETICS) -> DataFrame:
     """The listings of catalog A that are in scope and have a readable, non-empty list."""
-    readable = _only_where(join_list("ingredients"), F.isnotnull)
+    readable = only_where(join_list("ingredients"))
     return _parse_a(raw.where(scope.keeps()), ["row_id"], readable)
 
 
@@ -146,17 +147,10 @@ def _parse_a(rows: DataFrame, carried: Sequence[str], text: Column) -> DataFrame
     )
 
 
-def _only_where(value: Column, keep: Callable[[Column], Column]) -> Column:
-    """Select a costly value and drop the rows where it fails a test.
-
-    This is a generator because Spark would push a filter down and compute the value twice.
-    """
-    return F.explode(F.filter(F.array(value), keep))
-
-
 def items_a(raw: DataFrame, scope: Scope = COSMETICS) -> DataFrame:
     """One row per ingredient occurrence in catalog A, numbered within its listing."""
-    items = listings_a(raw, scope).select("*", F.posexplode("ingredients").alias("place", "name"))
+    names = each_numbered_element("ingredients").alias("place", "name")
+    items = listings_a(raw, scope).select("*", names)
     return items.select(
         "row_id",
         (F.col("place") + 1).alias("item_no"),
@@ -190,7 +184,7 @@ def listings_b(raw: DataFrame) -> DataFrame:
 
     A blank list is kept, as one null ingredient: the product counts as screened and clear.
     """
-    kept = _only_where(without_placeholders("pieces"), lambda names: F.array_size(names) > 0)
+    kept = only_where(without_placeholders("pieces"), lambda names: F.array_size(names) > 0)
     return (
         _with_pieces_b(raw)
         .withColumn("ingredients", kept)
@@ -201,7 +195,7 @@ def listings_b(raw: DataFrame) -> DataFrame:
 
 def items_b(raw: DataFrame) -> DataFrame:
     """One row per ingredient occurrence in catalog B. Pointers leave gaps in ``item_no``."""
-    items = _with_pieces_b(raw).select("*", F.posexplode("pieces").alias("place", "name"))
+    items = _with_pieces_b(raw).select("*", each_numbered_element("pieces").alias("place", "name"))
     return items.where(~is_placeholder_name("name")).select(
         "row_id",
         (F.col("place") + 1).alias("item_no"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from formulint.functions.generators import each_element
 from formulint.functions.numbers import flag, percent
 from formulint.operators.catalogs import A, Catalog
 from formulint.operators.components import connected_components
@@ -23,7 +24,7 @@ def _keyed_hits(listings: DataFrame, catalog: Catalog, matcher: Matcher) -> Data
 
 
 def _each_hit() -> Column:
-    return F.explode(F.array_compact("restricted_hits")).alias("ingredient")
+    return each_element("restricted_hits").alias("ingredient")
 
 
 def ingredient_reach(listings: DataFrame, catalog: Catalog, matcher: Matcher) -> DataFrame:

@@ -12,6 +12,9 @@ from formulint.runtime import checkpoint
 
 MAX_BROADCAST_BYTES = 32 * 2**20
 
+# Salts are hashed to partitions, so it takes several times as many to fill those evenly.
+_SALTS_PER_PARTITION = 8
+
 
 def salted_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -22,7 +25,7 @@ def salted_join(
     one copy and the lookup may be as large as ``rows``. The salt is a hash of the row, which gives
     a retried task the same draw. ``rows`` is read twice.
     """
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(salts)))
     copies = salted.select(*keys, "_salt").distinct().join(lookup, list(keys))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

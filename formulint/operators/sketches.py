@@ -48,7 +48,8 @@ def frequent_values(df: DataFrame, value: str, share: float = 0.001) -> DataFram
         F.expr(f"approx_top_k_accumulate(`{value}`, {tracked})").alias("sketch"),
         F.count("*").alias("total_rows"),
     )
-    merged = sketches.agg(
+    # Grouping by a constant keeps a task without rows from emitting a typeless sketch, which fails.
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
         F.sum("total_rows").alias("total_rows"),
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from formulint.functions.generators import each_numbered_element
 from formulint.functions.reuse import accepts_names
 
 PAGE_KEY = ("feed_id", "page_no")
@@ -70,7 +71,7 @@ def distinct_pages(pages: DataFrame) -> DataFrame:
 def products_of(parsed_pages: DataFrame, *carried: str) -> DataFrame:
     """One row per product of every good page. A missing or null key gives empty text."""
     rows = parsed_pages.select(
-        *PAGE_KEY, *carried, F.posexplode(F.array_compact("products")).alias("place", "product")
+        *PAGE_KEY, *carried, each_numbered_element("products").alias("place", "product")
     )
     return rows.selectExpr(
         *PAGE_KEY,

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from formulint.functions.generators import only_where
 from formulint.functions.reuse import accepts_names
 from formulint.functions.text import replace_text
 from formulint.sources.csv_files import BYTE_ORDER_MARK
@@ -64,7 +65,7 @@ def listings_of(parsed: DataFrame) -> DataFrame:
 
 def unreadable_of(parsed: DataFrame) -> DataFrame:
     """The rejected files: ``no_content``, ``open_quote``, ``missing_column`` or ``long_record``."""
-    return parsed.where(F.col("reason").isNotNull()).select("file_id", "file_name", "reason")
+    return parsed.select("file_id", "file_name", only_where(F.col("reason")).alias("reason"))
 
 
 @accepts_names
