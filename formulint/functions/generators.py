@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 def each_element(array: str) -> Column:
     """``explode`` of a computed column."""
-    return F.explode(F.coalesce(array, F.array()))
+    return F.explode(F.concat(array))
 
 
 def each_numbered_element(array: str) -> Column:
     """``posexplode`` of a computed column."""
-    return F.posexplode(F.coalesce(array, F.array()))
+    return F.posexplode(F.concat(array))
 
 
 def only_where(value: Column, keep: Callable[[Column], Column] = F.isnotnull) -> Column:

@@ -63,7 +63,7 @@ def split_clauses(permitted_uses: Column) -> Column:
 @accepts_names
 def letters_only_name(name: Column) -> Column:
     """Catalog A's spelling of one name: capitals and single spaces, without parenthesised parts."""
-    return _letters_only(name, separator="")
+    return F.trim(_letters_only(name, separator=""))
 
 
 @accepts_names
@@ -72,8 +72,7 @@ def letters_only_names(text: Column) -> Column:
 
     The text is cleaned before it is split, which runs each regex once per list, not once per name.
     """
-    cleaned = _letters_only(text, separator=",")
-    return F.split(replace_text(replace_text(cleaned, ", ", ","), " ,", ","), ",")
+    return F.transform(F.split(_letters_only(text, separator=","), ","), lambda name: F.trim(name))
 
 
 def _letters_only(text: Column, separator: str) -> Column:
@@ -83,7 +82,7 @@ def _letters_only(text: Column, separator: str) -> Column:
     aside_or_symbol = rf"[^{kept} ](?:(?<=\()[^{separator})\n]*+\)|(?<!{WHITE_SPACE_CLASS}))"
     irregular_gap = rf"[^{kept}](?:[^{kept}]++|(?<! ))"
     letters = F.regexp_replace(F.upper(text), aside_or_symbol, "")
-    return F.trim(F.regexp_replace(letters, irregular_gap, " "))
+    return F.regexp_replace(letters, irregular_gap, " ")
 
 
 @accepts_names
@@ -98,14 +97,10 @@ def plain_list_pieces(text: Column) -> Column:
 
     Blank pieces are left out, and null gives an empty array.
     """
-    pieces = F.split(F.upper(F.coalesce(text, F.lit(""))), ",")
-    return F.transform(F.array_remove(F.transform(pieces, strip), ""), strip_final_stop)
-
-
-@accepts_names
-def strip_final_stop(name: Column) -> Column:
-    """Remove one full stop from the end, leaving any space before it."""
-    return F.when(name.endswith("."), F.left(name, F.length(name) - 1)).otherwise(name)
+    # A match takes everything up to the next comma, then gives back white space and one full stop.
+    space = WHITE_SPACE_CLASS
+    piece = rf"(?!,|{space}|\z)([^,]*)(?:\.|(?<!\.|{space}))"
+    return F.regexp_extract_all(F.upper(F.coalesce(text, F.lit(""))), F.lit(piece), 1)
 
 
 @accepts_names

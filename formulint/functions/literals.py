@@ -63,7 +63,9 @@ def parse_list(text: Column) -> Column:
 @accepts_names
 def join_list(text: Column) -> Column:
     """The strings of ``parse_list`` joined by commas."""
-    plain = replace_text(F.substring(text, 3, F.length(text) - 4), "', '", ",")
+    # Cutting off the ends as bytes saves two walks over the text's characters.
+    inside = F.substring(text.cast("binary"), 3, F.octet_length(text) - 4).cast("string")
+    plain = replace_text(inside, "', '", ",")
     return F.when(text.rlike(_PLAIN_LIST), plain).otherwise(F.array_join(parse_list(text), ","))
 
 

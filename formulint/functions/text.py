@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,9 +14,26 @@ from formulint.functions.reuse import accepts_names
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 WHITE_SPACE_CLASS = r"[\p{IsWhite_Space}\x1c-\x1f]"
 
-LOOSE_COLLATION = "UNICODE_CI_AI"
-
 _CASED_LETTER = r"[\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]"
+_COMBINING_ACCENT = r"[\u0300-\u036f]"
+_LIGATURES = {"Æ": "AE", "Œ": "OE"}
+
+
+def _unaccented(letter: str) -> str:
+    """É gives E by decomposition, and Ø gives O because Unicode names it "O with stroke"."""
+    base = unicodedata.normalize("NFD", letter)[0]
+    try:
+        return unicodedata.lookup(unicodedata.name(base).partition(" WITH ")[0])
+    except KeyError:
+        return base
+
+
+# The accented capitals of the Latin, Greek and Cyrillic scripts, and their plain letters.
+_PLAIN_LETTERS = {
+    letter: _unaccented(letter)
+    for letter in filter(str.isupper, map(chr, range(0x2000)))
+    if _unaccented(letter) != letter
+}
 
 
 @accepts_names
@@ -42,6 +61,24 @@ def title_case(text: Column) -> Column:
 
 
 @accepts_names
-def loose(text: Column) -> Column:
-    """Make text compare, group and sort without regard to case and accents. Spaces still count."""
-    return F.collate(text, LOOSE_COLLATION)
+def fold(text: Column) -> Column:
+    """A key on which texts match, group and join without regard to case and accents.
+
+    Spaces still count. The key is plain text, not a collation, because Spark builds collation keys
+    under a lock that all tasks of an executor share, and again for every comparison in a join.
+    """
+    capitals = F.upper(text)
+    plain = F.translate(capitals, "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
+    for ligature, letters in _LIGATURES.items():
+        plain = replace_text(plain, ligature, letters)
+    is_ascii = F.length(text) == F.octet_length(text)
+    return F.when(is_ascii, capitals).otherwise(F.regexp_replace(plain, _COMBINING_ACCENT, ""))
+
+
+@accepts_names
+def alphabetical(text: Column) -> Column:
+    """Text that sorts in Unicode's default order, without regard to case and accents.
+
+    White space comes first, then punctuation, digits and letters.
+    """
+    return F.collate(text, "UNICODE_CI_AI")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from formulint.functions.generators import only_where
 from formulint.functions.ingredients import letters_only_name
 from formulint.functions.reuse import accepts_names
-from formulint.functions.text import loose
+from formulint.functions.text import fold
 from formulint.operators.catalogs import COSMETICS, A, B, Catalog, Scope
 from formulint.operators.joins import lookup_join
 from formulint.operators.screening import FLAG_COLUMNS
@@ -92,8 +92,8 @@ def verdicts_across_catalogs(products_a: DataFrame, products_b: DataFrame) -> Da
 
     def side(products: DataFrame, catalog: Catalog) -> DataFrame:
         return products.select(
-            loose(catalog.brand).alias("any_brand"),
-            loose("product_name").alias("any_name"),
+            fold(catalog.brand).alias("any_brand"),
+            fold("product_name").alias("any_name"),
             *catalog.key,
             F.col("restricted_ingredient_count").alias(f"restricted_count_{catalog.label}"),
             F.col("cmr_count").alias(f"cmr_count_{catalog.label}"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from formulint.functions.numbers import rounded_ratio
-from formulint.functions.text import loose
+from formulint.functions.text import alphabetical, fold
 from formulint.operators.catalogs import A, B, Catalog
 from formulint.operators.screening import COUNT_COLUMNS, FLAG_COLUMNS
 
@@ -34,8 +34,8 @@ TOP_BRANDS = 10
 
 def catalog_head(products_a: DataFrame, limit: int = 100) -> DataFrame:
     """The first products by brand and name."""
-    ordered = products_a.orderBy(loose("brand_name"), loose("product_name"), "product_id")
-    return ordered.limit(limit).select(*SHOWN_COLUMNS[A])
+    order = [alphabetical("brand_name"), alphabetical("product_name"), "product_id"]
+    return products_a.orderBy(order).limit(limit).select(*SHOWN_COLUMNS[A])
 
 
 def most_restricted(products_a: DataFrame, limit: int = 50) -> DataFrame:
@@ -81,7 +81,7 @@ def named_products(products: DataFrame, catalog: Catalog) -> DataFrame:
     return (
         products.where(F.col("product_name").isNotNull())
         .select(*SHOWN_COLUMNS[catalog], *FLAG_COLUMNS, *COUNT_COLUMNS)
-        .orderBy(*map(loose, catalog.key), *catalog.key)
+        .orderBy(*map(alphabetical, catalog.key), *catalog.key)
     )
 
 
@@ -148,7 +148,8 @@ def remap_category(category: Column, broad_types: Mapping[str, Sequence[str]]) -
     """Replace each listed fine type by its broad one, and leave all others."""
     remapped = category
     for broad, fine in broad_types.items():
-        remapped = F.when(loose(category).isin(*fine), broad).otherwise(remapped)
+        is_listed = fold(category).isin(*(fold(F.lit(name)) for name in fine))
+        remapped = F.when(is_listed, broad).otherwise(remapped)
     return remapped
 
 
@@ -177,29 +178,22 @@ def _compare(products_a: DataFrame, products_b: DataFrame, name: str, key_b: Col
 def _loose_groups(products: DataFrame, catalog: Catalog, key: Column) -> DataFrame:
     """Counts, mean price and smallest spelling per ``key``, ignoring case and accents.
 
-    Grouping under a collation sorts its input, so products are first added up by exact spelling.
     Prices are summed as decimals, so that a mean which lies on a half cent is seen to. As in SQL,
     that half goes to even for floating-point prices and away from zero for whole ones.
     """
     price = F.col(catalog.price)
     exact_price = price.try_cast("decimal(24,10)")
-    sums = {
-        "total": F.count("*"),
-        "restricted": F.sum("has_restricted_ingredient"),
-        "cmr": F.sum("has_cmr"),
-        "prices": F.count(price),
-        "price_sum": F.sum(price.cast("double")),
-        "exact_prices": F.count(exact_price),
-        "exact_sum": F.sum(exact_price),
-    }
-    groups = (
-        products.groupBy(key.alias("spelling"))
-        .agg(*(value.alias(name) for name, value in sums.items()))
-        .groupBy(loose("spelling").alias("group"))
-        .agg(F.min("spelling").alias("spelling"), *(F.sum(name).alias(name) for name in sums))
-    )
     is_floating = products.schema[catalog.price].dataType == DoubleType()
-    exact_mean = rounded_ratio(F.col("exact_sum"), F.col("prices"), 2, halves_to_even=is_floating)
-    all_fit = F.col("exact_prices") == F.col("prices")
-    mean = F.when(all_fit, exact_mean).otherwise(F.bround(F.col("price_sum") / F.col("prices"), 2))
-    return groups.select("group", "spelling", "total", "restricted", "cmr", mean.alias("price_avg"))
+    exact_mean = rounded_ratio(F.sum(exact_price), F.count(price), 2, halves_to_even=is_floating)
+    all_fit = F.count(exact_price) == F.count(price)
+    return (
+        products.withColumn("spelling", key)
+        .groupBy(fold("spelling").alias("group"))
+        .agg(
+            F.min("spelling").alias("spelling"),
+            F.count("*").alias("total"),
+            F.sum("has_restricted_ingredient").alias("restricted"),
+            F.sum("has_cmr").alias("cmr"),
+            F.when(all_fit, exact_mean).otherwise(F.bround(F.avg(price), 2)).alias("price_avg"),
+        )
+    )

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formulint.functions.reuse import accepts_names
-from formulint.functions.text import loose, replace_text
+from formulint.functions.text import alphabetical, fold
 from formulint.operators.catalogs import A, Catalog
 from formulint.operators.joins import salted_join
 from formulint.operators.ordering import keep_first, with_position, with_running_total
@@ -23,7 +23,7 @@ FILTERS = ("type_filter", "brand_filter")
 PAGE = (*FILTERS, "page_limit", "page_offset")
 
 # A brand fragment is looked up by its longest beginning of one of these lengths.
-_ANCHOR_LENGTHS = (0, 1, 2, 3, 4, 6, 10)
+_ANCHOR_LENGTHS = (0, 1, 2, 3, 5, 8, 13)
 
 # Pages meet the brands that they cover in buckets of this many result ranks.
 _RANKS_PER_BUCKET = 256
@@ -36,7 +36,7 @@ def answer_columns(catalog: Catalog) -> list[str]:
 
 def find_product(products_a: DataFrame, product_id: str) -> DataFrame:
     """The product with an id, if any. Of several spellings the smallest wins."""
-    matches = products_a.where(loose("product_id") == product_id)
+    matches = products_a.where(fold("product_id") == fold(F.lit(product_id)))
     return matches.orderBy("product_id").limit(1).select(answer_columns(A))
 
 
@@ -50,27 +50,25 @@ def search_page(
 ) -> DataFrame:
     """One page of the products of a type whose brand contains a text, by brand and name."""
     if product_type:
-        products = products.where(loose("product_type") == product_type)
+        products = products.where(fold("product_type") == fold(F.lit(product_type)))
     if brand:
-        products = products.where(loose(catalog.brand).contains(brand))
+        products = products.where(fold(catalog.brand).contains(fold(F.lit(brand))))
     page = products.orderBy(*_result_order(catalog)).offset(offset).limit(limit)
     return page.select(answer_columns(catalog))
 
 
 def _result_order(catalog: Catalog) -> list[Column | str]:
-    return [loose(catalog.brand), loose("product_name"), *catalog.key]
+    return [alphabetical(catalog.brand), alphabetical("product_name"), *catalog.key]
 
 
 def answer_lookups(requests: DataFrame, products_a: DataFrame) -> DataFrame:
     """``find_product`` for every ``a_product`` request, with ``found`` false where there is none."""
     asked = requests.where(F.col("endpoint") == "a_product").select(
-        "request_id", F.col("product_id").alias("asked_id")
+        "request_id", fold("product_id").alias("asked_id")
     )
-    spellings = asked.select("asked_id").distinct()
-    matches = products_a.select(answer_columns(A)).join(
-        spellings, loose("product_id") == loose("asked_id")
-    )
-    answers = keep_first(matches, ["asked_id"], ["product_id"])
+    products = products_a.select(fold("product_id").alias("asked_id"), *answer_columns(A))
+    wanted = products.join(asked.select("asked_id").distinct(), "asked_id", "left_semi")
+    answers = keep_first(wanted, ["asked_id"], ["product_id"])
     return salted_join(asked, answers, ["asked_id"], "left").select(
         "request_id", F.col("product_id").isNotNull().alias("found"), *answer_columns(A)
     )
@@ -108,79 +106,76 @@ def page_contents(searches: DataFrame, products: DataFrame, catalog: Catalog) ->
     )
 
 
+@accepts_names
 def _shelf(product_type: Column) -> Column:
     """The index has one shelf with all products, named by empty text, and one for each type."""
-    return F.concat(F.lit("="), product_type)
+    return F.concat(F.lit("type "), fold(product_type))
 
 
 def _sorted_index(products: DataFrame, catalog: Catalog) -> DataFrame:
-    shelves = F.array_compact(F.array(F.lit(""), _shelf(F.col("product_type"))))
+    shelves = F.array_compact(F.array(F.lit(""), _shelf("product_type")))
     shelved = products.select(F.explode(shelves).alias("shelf"), *answer_columns(catalog))
-    return with_position(shelved, [loose("shelf"), *_result_order(catalog)]).rows
+    return with_position(shelved, ["shelf", *_result_order(catalog)]).rows
 
 
 def _brand_runs(index: DataFrame, catalog: Catalog) -> DataFrame:
     """Where each brand starts on each shelf, and how many products it has there."""
-    spelled = index.groupBy("shelf", F.col(catalog.brand).alias("brand")).agg(
+    spelled = index.groupBy("shelf", F.col(catalog.brand).alias("spelling")).agg(
         F.min("position").alias("start"), F.count("*").alias("size")
     )
-    return spelled.groupBy(loose("shelf").alias("shelf"), loose("brand").alias("brand")).agg(
-        F.min("start").alias("start"), F.sum("size").alias("size")
+    return spelled.groupBy("shelf", alphabetical("spelling")).agg(
+        F.min(fold("spelling")).alias("brand"), *_joined_runs()
     )
 
 
+def _joined_runs() -> list[Column]:
+    return [F.min("start").alias("start"), F.sum("size").alias("size")]
+
+
 def _matching_runs(pages: DataFrame, brand_runs: DataFrame) -> DataFrame:
     """Per distinct filter, the runs that any of its pages reach, placed in the filter's result.
 
     A run holds the result's ranks from ``weight_before`` up to, but not including, ``end``.
     """
     depth = F.max(F.col("page_offset").cast("long") + F.col("page_limit")).alias("depth")
-    shelf = F.when(F.col("type_filter") != "", _shelf(F.col("type_filter"))).otherwise("")
-    filters = pages.groupBy(*FILTERS).agg(depth).withColumn("shelf", loose(shelf))
+    shelf = F.when(F.col("type_filter") != "", _shelf("type_filter")).otherwise("")
+    filters = pages.groupBy(*FILTERS).agg(
+        depth, shelf.alias("shelf"), fold("brand_filter").alias("fragment")
+    )
 
     # Without a brand filter the whole shelf is one run.
-    shelves = brand_runs.groupBy("shelf").agg(
-        F.min("start").alias("start"), F.sum("size").alias("size")
-    )
+    shelves = brand_runs.groupBy("shelf").agg(*_joined_runs())
     any_brand = filters.where(F.col("brand_filter") == "").join(shelves, "shelf")
 
     # "Contains" becomes an equi-join: a fragment's beginning is one of the brand's substrings.
-    fragments = filters.where(F.col("brand_filter") != "")
     substrings = brand_runs.withColumn("anchor", F.explode(_substrings("brand")))
     some_brands = (
-        fragments.withColumn("anchor", loose(_beginning("brand_filter")))
-        .join(substrings.withColumn("anchor", loose("anchor")), ["shelf", "anchor"])
-        .where(F.col("brand").contains(loose("brand_filter")))
+        filters.where(F.col("brand_filter") != "")
+        .withColumn("anchor", _beginning("fragment"))
+        .join(substrings, ["shelf", "anchor"])
+        .where(F.contains("brand", "fragment"))
     )
 
     columns = [*FILTERS, "depth", "start", "size"]
-    runs = any_brand.select(columns).unionByName(some_brands.select(columns))
+    runs = checkpoint(any_brand.select(columns).unionByName(some_brands.select(columns)))
     before = F.col("weight_before")
     return (
-        with_running_total(runs.distinct(), FILTERS, ["start"], "size")
+        with_running_total(runs, FILTERS, ["start"], "size")
         .where(before < F.col("depth"))
         .select(*FILTERS, "start", before, F.least(before + F.col("size"), "depth").alias("end"))
     )
 
 
-def _one_letter_each(text: Column) -> Column:
-    """Respell text so that loosely equal texts are equally long: no marks, and no ligatures."""
-    bare = F.regexp_replace(F.upper(F.collate(text, "UTF8_BINARY")), r"[\p{M}\p{Cf}\p{Cc}]", "")
-    return replace_text(replace_text(bare, "Æ", "AE"), "Œ", "OE")
-
-
 @accepts_names
 def _beginning(fragment: Column) -> Column:
-    letters = _one_letter_each(fragment)
-    fitting = F.filter(F.lit(list(_ANCHOR_LENGTHS)), lambda length: length <= F.length(letters))
-    return F.left(letters, F.array_max(fitting))
+    fitting = F.filter(F.lit(list(_ANCHOR_LENGTHS)), lambda length: length <= F.length(fragment))
+    return F.left(fragment, F.array_max(fitting))
 
 
 @accepts_names
 def _substrings(brand: Column) -> Column:
-    letters = _one_letter_each(brand)
     of_each_length = (
-        F.regexp_extract_all(letters, F.lit(f"(?s)(?=(.{{{length}}}))"), 1)
+        F.regexp_extract_all(brand, F.lit(f"(?s)(?=(.{{{length}}}))"), 1)
         for length in _ANCHOR_LENGTHS
     )
     return F.array_distinct(F.concat(*of_each_length))

@@ -8,7 +8,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formulint.functions.text import loose
+from formulint.functions.text import alphabetical
 from formulint.operators import reports
 from formulint.operators.catalogs import CATALOGS, A, B
 from formulint.operators.screening import COUNT_COLUMNS
@@ -103,5 +103,5 @@ def report_cmr_by_price(spark: SparkSession, data_dir: str) -> DataFrame:
 def register_views(spark: SparkSession, data_dir: str) -> None:
     """Offer ``products_a`` and ``products_b`` to Spark SQL, with text blind to case and accents."""
     for catalog, products in zip(CATALOGS, Inputs(spark, data_dir).both_products()):
-        texts = {name: loose(name) for name, data_type in products.dtypes if data_type == "string"}
+        texts = {name: alphabetical(name) for name, data_type in products.dtypes if data_type == "string"}
         products.withColumns(texts).createOrReplaceTempView(product_table_name(catalog))

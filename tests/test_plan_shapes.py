@@ -35,9 +35,13 @@ def test_flagging_items_shuffles_nothing(large_input, catalog):
     assert "Exchange" not in plan_of(large_input.matcher.flag_items(large_input.items(catalog)))
 
 
-def test_ingredient_text_is_cleaned_once_and_only_if_names_are_needed(large_input):
-    assert plan_of(large_input.screen(A)).count("upper(") == 1
-    assert plan_of(large_input.items(A)).count("upper(") == 1
+@pytest.mark.parametrize("catalog", CATALOGS)
+def test_ingredient_text_is_cleaned_once(large_input, catalog):
+    assert plan_of(large_input.screen(catalog)).count("upper(") == 1
+    assert plan_of(large_input.items(catalog)).count("upper(") == 1
+
+
+def test_ingredient_text_is_not_cleaned_where_no_name_is_needed(large_input):
     assert plan_of(large_input.product_attributes(A)).count("upper(") == 0
 
 
