@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import reduce
 from operator import add
 
-from pyspark.ml import Estimator
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +17,7 @@ from formulint.runtime import checkpoint, local_table, map_concurrently
 from formulint.sources.schemas import DOUBLE, INT, TEXT, schema_of
 
 FOLDS = 10
+CONCURRENT_FITS = 5
 TOP_OVERALL = 5
 TOP_IN_DIRECTION = 3
 
@@ -96,7 +97,7 @@ def _stack_models(frames: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def validate_linear(table: DataFrame, folds: int = FOLDS) -> DataFrame:
-    """The linear model's error on each of ``folds`` consecutive runs of products, and its spread."""
+    """The linear model's error on each of ``folds`` runs of product ids, and its spread."""
     folded = _whole_folds(table, ["product_id"], folds)
     errors = regression_metrics(_linear_out_of_fold(folded), "fold_no")
     summary = errors.agg(_fold_list(), *_fold_spread(), F.min("rmse"), F.max("rmse")).toDF(
@@ -107,18 +108,21 @@ def validate_linear(table: DataFrame, folds: int = FOLDS) -> DataFrame:
 
 
 def compare_with_forest(
-    training: DataFrame, folds: int = FOLDS, forest: Estimator | None = None
+    training: DataFrame,
+    folds: int = FOLDS,
+    fit_forest: Callable[[DataFrame], PipelineModel] = trees.fit_forest,
 ) -> DataFrame:
-    """Cross-validate the linear model and a forest on the same random folds, and t-test the errors."""
+    """Validate the linear model and a forest on the same random folds, and t-test their errors."""
     shuffled = [draw("product_id", f"folds-{SEED}"), "product_id"]
     folded = _whole_folds(training, shuffled, folds)
     scored = {
         "linear": _linear_out_of_fold(folded),
-        "forest": _ensemble_out_of_fold(folded, forest or trees.forest()),
+        "forest": _ensemble_out_of_fold(folded, fit_forest),
     }
     errors = checkpoint(regression_metrics(_stack_models(scored), "model", "fold_no"))
+    model, rmse = F.col("model"), F.col("rmse")
     samples = errors.agg(
-        *(sample_summary(F.when(F.col("model") == name, F.col("rmse"))).alias(name) for name in scored)
+        *(sample_summary(F.when(model == name, rmse)).alias(name) for name in scored)
     )
     test = samples.select(F.struct(*pooled_t_test(*map(F.col, scored))))
     return (
@@ -153,18 +157,19 @@ def _linear_out_of_fold(folded: DataFrame) -> DataFrame:
     return folded.select("fold_no", LABEL, prediction.alias(PREDICTION))
 
 
-def _ensemble_out_of_fold(folded: DataFrame, estimator: Estimator) -> DataFrame:
+def _ensemble_out_of_fold(
+    folded: DataFrame, fit: Callable[[DataFrame], PipelineModel]
+) -> DataFrame:
     """Predict each fold from the others. Fits overlap, as one leaves cores idle between levels."""
-    sizes = dict(folded.groupBy("fold_no").count().collect())
 
     def predict(fold: int) -> DataFrame:
         held_out = F.col("fold_no") == fold
-        others = sum(sizes.values()) - sizes[fold]
-        model = trees.fit_ensemble(estimator.copy(), folded.where(~held_out), others)
-        return checkpoint(model.transform(folded.where(held_out)).select("fold_no", LABEL, PREDICTION))
+        scored = fit(folded.where(~held_out)).transform(folded.where(held_out))
+        return checkpoint(scored.select("fold_no", LABEL, PREDICTION))
 
+    folds = [row.fold_no for row in folded.select("fold_no").distinct().collect()]
     nothing = folded.select("fold_no", LABEL, F.col(LABEL).alias(PREDICTION)).limit(0)
-    parts = map_concurrently(folded.sparkSession, predict, sizes, workers=4)
+    parts = map_concurrently(folded.sparkSession, predict, folds, workers=CONCURRENT_FITS)
     return reduce(DataFrame.unionByName, parts, nothing)
 
 

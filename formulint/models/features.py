@@ -40,9 +40,14 @@ FEATURE_FORMULAS = {
 FEATURES = tuple(FEATURE_FORMULAS)
 
 
+def has_usable_price() -> Column:
+    """True where the price is finite and not negative."""
+    return is_finite("price_usd") & (F.col("price_usd") >= 0)
+
+
 def is_usable() -> Column:
-    """True for products with a finite rating and a finite price that is not negative."""
-    return is_finite(LABEL) & is_finite("price_usd") & (F.col("price_usd") >= 0)
+    """True for products with a finite rating and a usable price."""
+    return is_finite(LABEL) & has_usable_price()
 
 
 def usable_products(products_a: DataFrame) -> DataFrame:

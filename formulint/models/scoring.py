@@ -8,22 +8,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formulint.functions.constants import double_array, double_literal, string_array
-from formulint.functions.numbers import is_finite
-from formulint.models.features import PREDICTION, CategoryCodes, with_features
+from formulint.models.features import PREDICTION, CategoryCodes, has_usable_price, with_features
 from formulint.models.linear import LinearFit, Scaling
 from formulint.sources.stored import StoredTable
 
 
 @dataclass(frozen=True)
 class RatingModel:
-    """Everything between a planned product and its rating. ``fit`` is None if nothing trained it."""
+    """Everything between a planned product and its rating. ``fit`` is None without training."""
 
     codes: CategoryCodes
     fit: LinearFit | None
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model as a one-row table, replacing an earlier one in a single step."""
-        columns = {"types": string_array(self.codes.types), "brands": string_array(self.codes.brands)}
+        columns = {
+            "types": string_array(self.codes.types),
+            "brands": string_array(self.codes.brands),
+        }
         if self.fit is not None:
             columns |= {
                 "features": string_array(self.fit.scaling.features),
@@ -66,7 +68,7 @@ class RatingModel:
 
     def _checked(self, candidates: DataFrame) -> DataFrame:
         restricted, cmr = F.col("planned_restricted_count"), F.col("planned_cmr_count")
-        is_sound = is_finite("price_usd") & (F.col("price_usd") >= 0) & (restricted >= 0) & (cmr >= 0)
+        is_sound = has_usable_price() & (restricted >= 0) & (cmr >= 0)
         by_type = F.when(self.codes.type_code().isNull(), "unknown_type").otherwise("ok")
         return candidates.select(
             "candidate_id",

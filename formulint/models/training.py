@@ -13,7 +13,7 @@ from formulint.models.scoring import RatingModel
 from formulint.runtime import checkpoint
 
 LINEAR_MODELS = {"linear": linear.least_squares, "ridge": linear.ridge, "lasso": linear.lasso}
-TREE_MODELS = {"forest": trees.forest, "boosting": trees.boosting}
+TREE_MODELS = {"forest": trees.fit_forest, "boosting": trees.fit_boosting}
 MODELS = (*LINEAR_MODELS, *TREE_MODELS)
 
 # The model that is saved and applied, whatever its rank: it is fast and its weights can be read.
@@ -51,8 +51,7 @@ class Experiment:
             fit = LINEAR_MODELS[model](self.moments)
             scored = self.table.withColumn(PREDICTION, fit.prediction())
         else:
-            ensemble = trees.fit_ensemble(TREE_MODELS[model](), self.training, self.moments.count)
-            scored = ensemble.transform(self.table)
+            scored = TREE_MODELS[model](self.training).transform(self.table)
         return scored.select("product_id", "split", LABEL, PREDICTION)
 
     def rating_model(self) -> RatingModel:

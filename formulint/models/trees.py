@@ -1,4 +1,8 @@
-"""Tree ensembles from MLlib, on the unscaled features. Category codes count as plain numbers."""
+"""Tree ensembles from MLlib, on the unscaled features. Category codes count as plain numbers.
+
+Both take rows with the features and the label, and return a model that adds ``predicted_rating``
+to any rows with the features.
+"""
 
 from __future__ import annotations
 
@@ -8,18 +12,21 @@ from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from formulint.models.features import FEATURES, LABEL, PREDICTION, SEED
 from formulint.runtime import checkpoint
 
 # Every task sends a full set of split statistics per tree level, however few rows it holds.
-MIN_ROWS_PER_TASK = 8_000
-MAX_ROWS_PER_TASK = 1_000_000
+MIN_ROWS_PER_TASK = 4_000
+MAX_ROWS_PER_TASK = 250_000
 
 
-def forest(trees: int = 100, depth: int = 10, seed: int = SEED) -> RandomForestRegressor:
-    """A forest of trees on bootstrap samples that may use every feature at every split."""
-    return RandomForestRegressor(
+def fit_forest(
+    training: DataFrame, trees: int = 100, depth: int = 10, seed: int = SEED
+) -> PipelineModel:
+    """Average trees that grow on bootstrap samples and may use every feature at every split."""
+    forest = RandomForestRegressor(
         labelCol=LABEL,
         predictionCol=PREDICTION,
         numTrees=trees,
@@ -27,40 +34,50 @@ def forest(trees: int = 100, depth: int = 10, seed: int = SEED) -> RandomForestR
         featureSubsetStrategy="all",
         seed=seed,
         cacheNodeIds=True,
+        maxMemoryInMB=64,
     )
+    return _fit(forest, training, key=["product_id"])
 
 
-def boosting(
-    trees: int = 100, depth: int = 5, learning_rate: float = 0.1, seed: int = SEED
-) -> GBTRegressor:
-    """Gradient boosting in which each tree corrects ``learning_rate`` of the remaining error.
+def fit_boosting(
+    training: DataFrame,
+    trees: int = 100,
+    depth: int = 5,
+    learning_rate: float = 0.1,
+    seed: int = SEED,
+) -> PipelineModel:
+    """Add up trees that each correct ``learning_rate`` of the error that the earlier ones left.
 
-    MLlib fits its trees to twice the residual, so its step size is half the learning rate.
+    Boosting passes over its input once per tree level. Under squared error, products with equal
+    features can stand as one row with their mean rating and their number as weight, so those
+    hundreds of passes read the distinct feature rows only.
     """
-    return GBTRegressor(
+    distinct = training.groupBy(*FEATURES).agg(
+        F.round(F.avg(LABEL), 12).alias(LABEL), F.count("*").alias("weight")
+    )
+    boosting = GBTRegressor(
         labelCol=LABEL,
+        weightCol="weight",
         predictionCol=PREDICTION,
         lossType="squared",
         maxIter=trees,
         maxDepth=depth,
+        # MLlib fits each tree to twice the residual.
         stepSize=learning_rate / 2,
         seed=seed,
         maxBins=64,
     )
+    return _fit(boosting, distinct, key=list(FEATURES))
 
 
-def fit_ensemble(estimator: Estimator, training: DataFrame, row_count: int) -> PipelineModel:
-    """Fit on ``row_count`` feature rows; the model adds ``predicted_rating`` to any such rows.
+def _fit(estimator: Estimator, rows: DataFrame, key: list[str]) -> PipelineModel:
+    """MLlib draws samples by row position, so rows are laid out by their key and kept that way.
 
-    Bootstrap samples are drawn by row position, so rows are laid out by ``product_id`` and that
-    layout is checkpointed. The same products then give the same model, also after a lost executor.
+    The same products then give the same model, however they arrive and if an executor is lost.
     """
-    cores = training.sparkSession.sparkContext.defaultParallelism
-    tasks = max(
-        min(cores, math.ceil(row_count / MIN_ROWS_PER_TASK)),
-        math.ceil(row_count / MAX_ROWS_PER_TASK),
-    )
-    laid_out = training.repartition(tasks, "product_id").sortWithinPartitions("product_id")
+    size, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+    worthwhile_tasks = min(cores, math.ceil(size / MIN_ROWS_PER_TASK))
+    tasks = max(worthwhile_tasks, math.ceil(size / MAX_ROWS_PER_TASK))
+    laid_out = checkpoint(rows.repartition(tasks, *key).sortWithinPartitions(*key))
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    vectors = assembler.transform(checkpoint(laid_out.select(*FEATURES, LABEL)))
-    return PipelineModel([assembler, estimator.fit(vectors)])
+    return PipelineModel([assembler, estimator.fit(assembler.transform(laid_out))])

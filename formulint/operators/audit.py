@@ -30,7 +30,7 @@ def dropped_rows(raw: DataFrame, catalog: Catalog, reason: Column) -> DataFrame:
 
 
 def unmatchable_names(items_a: DataFrame, names: DataFrame) -> DataFrame:
-    """Restricted names that catalog A holds only in a cleaned form which is not on the watchlist."""
+    """Restricted names that catalog A holds only in a cleaned form that is not listed itself."""
     names = checkpoint(names)
     respelled = names.select(
         F.col("ingredient").alias("watchlist_name"),
@@ -40,7 +40,7 @@ def unmatchable_names(items_a: DataFrame, names: DataFrame) -> DataFrame:
     listed = names.select(F.col("ingredient").alias("cleaned_name"))
     lost = respelled.where(F.col("cleaned_name") != "").join(listed, "cleaned_name", "left_anti")
 
-    items = items_a.where(A.has_key()).select("product_id", F.col("ingredient").alias("cleaned_name"))
+    items = items_a.where(A.has_key()).selectExpr("product_id", "ingredient AS cleaned_name")
     uses = (
         lookup_join(items, lost.select("cleaned_name").distinct(), ["cleaned_name"])
         .groupBy("cleaned_name")
@@ -88,7 +88,7 @@ def _variant_hashes(text: Column) -> Column:
 
 
 def verdicts_across_catalogs(products_a: DataFrame, products_b: DataFrame) -> DataFrame:
-    """Pair the products whose brand and name agree, ignoring case and accents, and compare flags."""
+    """Compare the flags of products whose brand and name agree but for case and accents."""
 
     def side(products: DataFrame, catalog: Catalog) -> DataFrame:
         return products.select(

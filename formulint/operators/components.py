@@ -18,7 +18,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     each pass, and the edge list never grows.
     """
     ends = edges.columns
-    links = _proper_links(edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low")))
+    links = _proper_links(edges.select(F.greatest(*ends), F.least(*ends)).toDF("high", "low"))
     while not _are_stars(links):
         links = _proper_links(_small_star(_large_star(links)))
     return links.toDF("node", "component")

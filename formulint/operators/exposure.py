@@ -80,7 +80,7 @@ def findings(listings_a: DataFrame, watchlist: DataFrame, matcher: Matcher) -> D
 
 
 def pairs_used_together(listings_a: DataFrame, matcher: Matcher) -> DataFrame:
-    """Restricted names that share a product. ``lift`` is 1 where they meet as often as by chance."""
+    """Restricted names that share a product. A ``lift`` of 1 means as often as by chance."""
     hits = _keyed_hits(listings_a, A, matcher).select(
         "product_id", F.explode_outer(F.array_distinct("restricted_hits")).alias("ingredient")
     )

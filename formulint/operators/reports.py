@@ -67,12 +67,17 @@ def high_risk(products_a: DataFrame, price_above: float = 50) -> DataFrame:
     )
 
 
+def price_order() -> list[Column | str]:
+    """Sort keys that put catalog B's dearest product first, and those without a price last."""
+    return [F.desc("price"), *B.key]
+
+
 def cmr_by_price(products_b: DataFrame) -> DataFrame:
     """All products with a CMR ingredient, the dearest first."""
     return (
         products_b.where(F.col("has_cmr") == 1)
         .select(*SHOWN_COLUMNS[B], *COUNT_COLUMNS)
-        .orderBy(F.desc("price"), *B.key)
+        .orderBy(price_order())
     )
 
 

@@ -90,6 +90,22 @@ def summary_responses(
     )
 
 
+def cmr_list_pages(products_b: DataFrame, page_size: int = search.DEFAULT_PAGE_SIZE) -> DataFrame:
+    """Catalog B's whole CMR report, dearest first, as consecutive documents of one page each.
+
+    The report grows with the catalog, so it cannot be one document.
+    """
+    report = reports.cmr_by_price(products_b)
+    position, offset, rows = F.col("position"), F.col("page_offset"), F.col("rows")
+    body = envelope(rows, limit=F.lit(page_size), offset=offset)
+    return (
+        with_position(report, reports.price_order())
+        .rows.groupBy((position - position % page_size).alias("page_offset"))
+        .agg(_rendered_rows([position], report.columns).alias("rows"))
+        .select(offset, F.array_size(rows).cast("long").alias("row_count"), body.alias("body"))
+    )
+
+
 def _rendered_rows(order: Sequence[Column], columns: Sequence[str]) -> Column:
     """Aggregate rows into an array of JSON objects, sorted by ascending keys."""
     keys = (key.alias(f"key{number}") for number, key in enumerate(order))

@@ -62,7 +62,7 @@ def _result_order(catalog: Catalog) -> list[Column | str]:
 
 
 def answer_lookups(requests: DataFrame, products_a: DataFrame) -> DataFrame:
-    """``find_product`` for every ``a_product`` request, with ``found`` false where there is none."""
+    """``find_product`` for every ``a_product`` request; ``found`` tells whether it exists."""
     asked = requests.where(F.col("endpoint") == "a_product").select(
         "request_id", fold("product_id").alias("asked_id")
     )
@@ -98,9 +98,8 @@ def page_contents(searches: DataFrame, products: DataFrame, catalog: Catalog) ->
     is_answerable = (F.col("page_limit") > 0) & (F.col("page_offset") >= 0)
     pages = checkpoint(searches.where(is_answerable).select(*PAGE).distinct())
     index = _sorted_index(products, catalog)
-    runs = _matching_runs(pages, _brand_runs(index, catalog))
     return (
-        _page_positions(pages, runs)
+        _page_positions(pages, _matching_runs(pages, index))
         .join(index, "position")
         .select(*PAGE, "place", *answer_columns(catalog))
     )
@@ -114,25 +113,17 @@ def _shelf(product_type: Column) -> Column:
 
 def _sorted_index(products: DataFrame, catalog: Catalog) -> DataFrame:
     shelves = F.array_compact(F.array(F.lit(""), _shelf("product_type")))
-    shelved = products.select(F.explode(shelves).alias("shelf"), *answer_columns(catalog))
-    return with_position(shelved, ["shelf", *_result_order(catalog)]).rows
+    keyed = products.select(fold(catalog.brand).alias("brand_key"), *answer_columns(catalog))
+    order = ["shelf", alphabetical("brand_key"), "brand_key", alphabetical("product_name")]
+    return with_position(keyed.withColumn("shelf", F.explode(shelves)), [*order, *catalog.key]).rows
 
 
-def _brand_runs(index: DataFrame, catalog: Catalog) -> DataFrame:
-    """Where each brand starts on each shelf, and how many products it has there."""
-    spelled = index.groupBy("shelf", F.col(catalog.brand).alias("spelling")).agg(
-        F.min("position").alias("start"), F.count("*").alias("size")
-    )
-    return spelled.groupBy("shelf", alphabetical("spelling")).agg(
-        F.min(fold("spelling")).alias("brand"), *_joined_runs()
-    )
-
-
-def _joined_runs() -> list[Column]:
-    return [F.min("start").alias("start"), F.sum("size").alias("size")]
+def _runs(index: DataFrame, *keys: str) -> DataFrame:
+    """Where the products with the same leading sort keys start, and how many they are."""
+    return index.groupBy(*keys).agg(F.min("position").alias("start"), F.count("*").alias("size"))
 
 
-def _matching_runs(pages: DataFrame, brand_runs: DataFrame) -> DataFrame:
+def _matching_runs(pages: DataFrame, index: DataFrame) -> DataFrame:
     """Per distinct filter, the runs that any of its pages reach, placed in the filter's result.
 
     A run holds the result's ranks from ``weight_before`` up to, but not including, ``end``.
@@ -144,16 +135,15 @@ def _matching_runs(pages: DataFrame, brand_runs: DataFrame) -> DataFrame:
     )
 
     # Without a brand filter the whole shelf is one run.
-    shelves = brand_runs.groupBy("shelf").agg(*_joined_runs())
-    any_brand = filters.where(F.col("brand_filter") == "").join(shelves, "shelf")
+    any_brand = filters.where(F.col("brand_filter") == "").join(_runs(index, "shelf"), "shelf")
 
     # "Contains" becomes an equi-join: a fragment's beginning is one of the brand's substrings.
-    substrings = brand_runs.withColumn("anchor", F.explode(_substrings("brand")))
+    brands = _runs(index, "shelf", "brand_key")
     some_brands = (
         filters.where(F.col("brand_filter") != "")
         .withColumn("anchor", _beginning("fragment"))
-        .join(substrings, ["shelf", "anchor"])
-        .where(F.contains("brand", "fragment"))
+        .join(brands.withColumn("anchor", F.explode(_substrings("brand_key"))), ["shelf", "anchor"])
+        .where(F.contains("brand_key", "fragment"))
     )
 
     columns = [*FILTERS, "depth", "start", "size"]

@@ -246,7 +246,9 @@ def correlations(df: DataFrame, columns: Sequence[str], target: str) -> DataFram
     names = F.lit(list(columns))
     square = df.sparkSession.range(0, 1, numPartitions=1).select(F.explode(names).alias("column_a"))
     square = square.withColumn("column_b", F.explode(names))
-    mirrored = triangle.selectExpr("stack(2, a, b, b, a) AS (column_a, column_b)", "pair_count", "r")
+    mirrored = triangle.selectExpr(
+        "stack(2, a, b, b, a) AS (column_a, column_b)", "pair_count", "r"
+    )
     matrix = (
         square.unionByName(mirrored, allowMissingColumns=True)
         .repartition("column_b")

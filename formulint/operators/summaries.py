@@ -75,7 +75,8 @@ def brands_by_items(listings_a: DataFrame, limit: int = 10) -> DataFrame:
 def price_rating_points(listings_a: DataFrame) -> DataFrame:
     """Every distinct pair of price and rating, weighted by its ingredient occurrences."""
     point = ["price_usd", "rating"]
-    return listings_a.dropna(subset=point).groupBy(point).agg(F.sum("item_count").alias("row_count"))
+    weight = F.sum("item_count").alias("row_count")
+    return listings_a.dropna(subset=point).groupBy(point).agg(weight)
 
 
 def market_segments(products_a: DataFrame) -> DataFrame:

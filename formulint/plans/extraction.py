@@ -1,4 +1,4 @@
-"""Taking in landed files, feed pages, web pages and stored tables, and keeping snapshots of them."""
+"""Taking in landed files, feed pages, web pages and stored tables, and keeping snapshots."""
 
 from __future__ import annotations
 
@@ -91,8 +91,8 @@ def feed_page_cutoff(
     spark: SparkSession, data_dir: str, page_limit: int = feed.PAGE_LIMIT
 ) -> DataFrame:
     """Tell for every feed page whether it is used or skipped, ends its feed or comes too late."""
-    judged = feed.with_paging_outcome(Inputs(spark, data_dir).feed_pages(), page_limit)
-    return judged.select(*feed.PAGE_KEY, "outcome", "product_count")
+    classified = feed.with_paging_outcome(Inputs(spark, data_dir).feed_pages(), page_limit)
+    return classified.select(*feed.PAGE_KEY, "outcome", "product_count")
 
 
 def extract_feed_products(
@@ -113,12 +113,12 @@ def extract_feed_products(
 
 def _products_by_paging_rules(inputs: Inputs, outputs: Outputs, page_limit: int) -> DataFrame:
     pages = inputs.feed_pages().where(feed.within_limit(page_limit))
-    judged = checkpoint(feed.with_paging_outcome(pages, page_limit))
-    incidents = judged.where(F.col("outcome").isin("skipped", "stop"))
+    classified = checkpoint(feed.with_paging_outcome(pages, page_limit))
+    incidents = classified.where(F.col("outcome").isin("skipped", "stop"))
     report = outputs.path("feed_incidents")
     count = csv_files.write_csv(incidents.select(*feed.PAGE_KEY, "fetch_status", "outcome"), report)
     log.info("%d feed pages were skipped or ended their feed; see %s", count, report)
-    return feed.products_of(judged.where(F.col("outcome") == "used"))
+    return feed.products_of(classified.where(F.col("outcome") == "used"))
 
 
 def scrape_ingredient_links(

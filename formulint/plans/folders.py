@@ -104,7 +104,9 @@ class Inputs:
     def product_attributes(self, catalog: Catalog) -> DataFrame:
         """``products`` for questions that need no risk column, and so no watchlist."""
         stored = self._stored(catalog)
-        return stored.read() if stored.exists() else screening.roll_up(self.listings(catalog), catalog)
+        if stored.exists():
+            return stored.read()
+        return screening.roll_up(self.listings(catalog), catalog)
 
     def for_both(self, rows_of: Callable[[Catalog], DataFrame]) -> DataFrame:
         """Stack what a function gives for catalog A and for catalog B."""

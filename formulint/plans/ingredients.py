@@ -45,7 +45,7 @@ def product_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def restricted_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which restricted ingredients meet in catalog A's products, and how much more than by chance."""
+    """Which restricted ingredients meet in catalog A's products, compared with chance."""
     inputs = Inputs(spark, data_dir)
     return exposure.pairs_used_together(inputs.listings(A), inputs.matcher)
 
@@ -58,7 +58,7 @@ def substance_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scraped_ingredient_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each scraped ingredient: is it restricted, and how many products of each catalog use it?"""
+    """Whether each scraped ingredient is restricted, and its products in each catalog."""
     inputs = Inputs(spark, data_dir)
     listings = dict(zip(CATALOGS, map_concurrently(spark, inputs.listings, CATALOGS)))
     return exposure.link_coverage(inputs.ingredient_links(), listings, inputs.matcher)

@@ -1,4 +1,4 @@
-"""Training, judging and applying the rating models on catalog A's screened products."""
+"""Training, evaluating and applying the rating models on catalog A's screened products."""
 
 from __future__ import annotations
 
@@ -49,7 +49,8 @@ def split_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of all usable products, scaled by statistics of the training products only."""
-    return _experiment(spark, data_dir).standardized().select("product_id", "split", *FEATURES, LABEL)
+    scaled = _experiment(spark, data_dir).standardized()
+    return scaled.select("product_id", "split", *FEATURES, LABEL)
 
 
 def fit_linear(spark: SparkSession, data_dir: str) -> DataFrame:

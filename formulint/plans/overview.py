@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from formulint.functions.numbers import total
 from formulint.operators import sketches, statistics, summaries
-from formulint.operators.catalogs import CATALOGS, A
+from formulint.operators.catalogs import A
 from formulint.plans.folders import Inputs, Outputs
 from formulint.plans.publishing import exported_products
 from formulint.runtime import checkpoint, map_concurrently, run_concurrently
@@ -20,11 +20,8 @@ PRICE_BINS = 50
 
 def risk_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many products of each catalog hold a restricted or a CMR ingredient."""
-    rows = (
-        summaries.prevalence(products).select(catalog.tag(), "*")
-        for catalog, products in zip(CATALOGS, Inputs(spark, data_dir).both_products())
-    )
-    return reduce(DataFrame.unionByName, rows)
+    inputs = Inputs(spark, data_dir)
+    return inputs.for_both(lambda c: summaries.prevalence(inputs.products(c)).select(c.tag(), "*"))
 
 
 def type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,10 +61,9 @@ def build_chart_data(spark: SparkSession, data_dir: str, out_dir: str | None = N
     have not been published yet are published first.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
-    listings, products = run_concurrently(
-        spark,
-        [partial(_published_listings, inputs, outputs), partial(exported_products, inputs, outputs, A)],
-    )
+    read_listings = partial(_published_listings, inputs, outputs)
+    read_products = partial(exported_products, inputs, outputs, A)
+    listings, products = run_concurrently(spark, [read_listings, read_products])
     charts = {
         "price_distribution": (partial(_price_bins, listings), "row_count"),
         "top_brands": (partial(summaries.brands_by_items, listings), "row_count"),
@@ -111,8 +107,8 @@ def approx_ingredients_per_brand(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def approx_frequent_ingredients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ingredients with at least 0.1% of all occurrences, estimated, and their watchlist flags."""
+    """Estimated counts and exact flags of the ingredients with 0.1% of all occurrences or more."""
     inputs = Inputs(spark, data_dir)
-    items = reduce(DataFrame.union, (inputs.items(c).select("ingredient") for c in CATALOGS))
+    items = inputs.for_both(lambda catalog: inputs.items(catalog).select("ingredient"))
     frequent = sketches.frequent_values(items.where(F.col("ingredient") != ""), "ingredient")
     return inputs.matcher.flag_items(frequent)

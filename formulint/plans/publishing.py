@@ -172,12 +172,13 @@ def apply_catalog_updates(
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
     changes = inputs.table(schemas.CATALOG_A_UPDATES)
-    set_aside = partial(csv_files.write_csv, updates.rejected(changes), outputs.path("rejected_updates"))
-    rejected, current = run_concurrently(
-        spark, [set_aside, partial(stored_products, inputs, outputs, A)]
-    )
-    log.info("Set %d invalid updates aside", rejected)
 
+    def set_invalid_aside() -> None:
+        count = csv_files.write_csv(updates.rejected(changes), outputs.path("rejected_updates"))
+        log.info("Set %d invalid updates aside", count)
+
+    read_current = partial(stored_products, inputs, outputs, A)
+    current, _ = run_concurrently(spark, [read_current, set_invalid_aside])
     table = outputs.product_table(A)
     table.replace(updates.merge_into(current, spread(changes), inputs.matcher))
     return table.read()

@@ -103,5 +103,5 @@ def report_cmr_by_price(spark: SparkSession, data_dir: str) -> DataFrame:
 def register_views(spark: SparkSession, data_dir: str) -> None:
     """Offer ``products_a`` and ``products_b`` to Spark SQL, with text blind to case and accents."""
     for catalog, products in zip(CATALOGS, Inputs(spark, data_dir).both_products()):
-        texts = {name: alphabetical(name) for name, data_type in products.dtypes if data_type == "string"}
+        texts = {name: alphabetical(name) for name, kind in products.dtypes if kind == "string"}
         products.withColumns(texts).createOrReplaceTempView(product_table_name(catalog))

@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 
 from formulint.operators import responses, search
-from formulint.operators.catalogs import CATALOGS, A, B, Catalog
+from formulint.operators.catalogs import A, B, Catalog
 from formulint.operators.screening import COUNT_COLUMNS, FLAG_COLUMNS
 from formulint.plans.folders import Inputs
-from formulint.runtime import map_concurrently
 from formulint.sources.schemas import API_REQUESTS
 
 
@@ -46,7 +43,7 @@ def search_responses_json(spark: SparkSession, data_dir: str) -> DataFrame:
     def answer(catalog: Catalog) -> DataFrame:
         return responses.search_responses(requests, inputs.products(catalog), catalog)
 
-    return reduce(DataFrame.unionByName, map_concurrently(spark, answer, CATALOGS))
+    return inputs.for_both(answer)
 
 
 def summary_responses_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,3 +53,8 @@ def summary_responses_json(spark: SparkSession, data_dir: str) -> DataFrame:
         A, "brand_name", "product_type", "price_usd", *COUNT_COLUMNS, *FLAG_COLUMNS
     )
     return responses.summary_responses(inputs.table(API_REQUESTS), products_a, inputs.products(B))
+
+
+def cmr_pages_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Render catalog B's CMR products, the answer to every ``b_cmr`` request, as JSON pages."""
+    return responses.cmr_list_pages(Inputs(spark, data_dir).products(B))

@@ -19,6 +19,9 @@ log = logging.getLogger(__name__)
 BYTE_ORDER_MARK = "\ufeff"
 SNAPSHOT_TIME_FORMAT = "%Y%m%d_%H%M%S"
 
+# A file with line breaks inside its values is read by one task, so files are kept moderate in size.
+RECORDS_PER_FILE = 1_000_000
+
 # RFC 4180 quoting. By default Spark escapes with backslashes and trims what it writes.
 _DIALECT = {
     "header": True,
@@ -60,23 +63,26 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> int:
 
     The part files of a sorted frame, taken in name order, are sorted too.
     """
+    filesystem.check_replaceable(df.sparkSession, path)
     written = Observation()
-    df.observe(written, F.count("*").alias("rows")).write.options(**_DIALECT).csv(path, mode)
+    writer = df.observe(written, F.count("*").alias("rows")).write
+    writer.options(**_DIALECT, maxRecordsPerFile=RECORDS_PER_FILE).csv(path, mode)
     return written.get["rows"]
 
 
 def write_dashboard_csv(df: DataFrame, path: str) -> None:
     """Write the CSV that dashboard tools expect: a byte-order mark and every field in quotes.
 
-    Spark's CSV writer cannot emit the mark, so records are rendered as text and each task puts the
-    mark and the header before its first one.
+    Spark's CSV writer cannot emit the mark, so records are rendered as text, and the mark and the
+    header are put before each record that opens a file.
     """
+    filesystem.check_replaceable(df.sparkSession, path)
     titles = ",".join('"' + name.replace('"', '""') + '"' for name in df.columns)
     heading = f"{BYTE_ORDER_MARK}{titles}\n"
-    opens_file = place_in_partition(F.monotonically_increasing_id()) == 0
+    opens_file = place_in_partition(F.monotonically_increasing_id()) % RECORDS_PER_FILE == 0
     record = F.concat_ws(",", *(_quoted(df[name]) for name in df.columns))
     lines = df.select(F.concat(F.when(opens_file, heading).otherwise(""), record))
-    lines.write.mode("overwrite").option("maxRecordsPerFile", 0).text(path)
+    lines.write.mode("overwrite").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
 
     # The first task leaves a file even if it had no record to put the heading before.
     for name, size in filesystem.file_sizes(df.sparkSession, path, "part-00000-*").items():

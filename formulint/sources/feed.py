@@ -88,7 +88,7 @@ def within_limit(page_limit: int = PAGE_LIMIT) -> Column:
 
 
 def with_paging_outcome(parsed_pages: DataFrame, page_limit: int = PAGE_LIMIT) -> DataFrame:
-    """Judge ``distinct_pages`` as a reader would who goes through each feed in page order.
+    """Classify ``distinct_pages`` as a reader would who goes through each feed in page order.
 
     ``outcome`` is ``outside_limit``, ``after_stop``, ``skipped``, ``used`` or ``stop``, and
     ``product_count`` becomes 0 for all but used pages.

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
-from py4j.java_gateway import JavaObject
+from collections.abc import Sequence
+
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
+# What a finished or an interrupted write leaves in an output's folder.
+_OUTPUT_ENTRIES = "{part-*,_SUCCESS,_temporary,_version,__magic*,.*.crc,.spark-staging-*}"
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Tell whether a file or folder is there."""
@@ -14,11 +19,13 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def file_sizes(spark: SparkSession, folder: str, pattern: str = "*") -> dict[str, int]:
     """Map the names in a folder that match a glob to their sizes; empty without the folder."""
-    system, location = _locate(spark, folder)
-    if not system.exists(location):
-        return {}
-    found = system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
-    return {status.getPath().getName(): status.getLen() for status in found}
+    return {entry.getPath().getName(): entry.getLen() for entry in _list(spark, folder, pattern)}
+
+
+def check_replaceable(spark: SparkSession, folder: str) -> None:
+    """Refuse to have an output replace a folder that holds anything but an earlier output."""
+    if len(_list(spark, folder, "*")) > len(_list(spark, folder, _OUTPUT_ENTRIES)):
+        raise FileExistsError(f"{folder} holds files that are not part of an earlier output")
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
@@ -31,6 +38,17 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def _list(spark: SparkSession, folder: str, pattern: str) -> Sequence[JavaObject]:
+    system, location = _locate(spark, folder)
+    if not system.exists(location):
+        return []
+    return system.listStatus(location, _hadoop_class(spark, "GlobFilter")(pattern))
+
+
+def _hadoop_class(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _hadoop_class(spark, "Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

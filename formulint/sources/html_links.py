@@ -28,7 +28,9 @@ DESCRIPTION_LENGTH = 200
 SOURCE_NAME = "page_scraping"
 
 # HTML elements that never have content, and those whose content is not text.
-_VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
 _CODE_TAGS = frozenset(["script", "style"])
 
 

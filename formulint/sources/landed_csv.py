@@ -1,6 +1,6 @@
 """Catalog B files that have landed in a table, one whole CSV text per row.
 
-Each file is judged as a whole, and an unreadable one is reported instead of failing the job.
+Each file is checked as a whole, and an unreadable one is reported instead of failing the job.
 """
 
 from __future__ import annotations
@@ -41,7 +41,8 @@ def parse_files(files: DataFrame) -> DataFrame:
         .withColumn("reason", _unreadable_reason("text", "lines", "records", "places"))
     )
     body = F.when(F.col("reason").isNull(), F.slice("records", 2, F.array_size("records")))
-    records = split.select(*file, "reason", "places", F.posexplode_outer(body).alias("no", "fields"))
+    each_record = F.posexplode_outer(body).alias("no", "fields")
+    records = split.select(*file, "reason", "places", each_record)
     names = list(CATALOG_B.headers.values())
     texts = records.withColumn("values", _pick_values("fields", "places")).selectExpr(
         *file,
@@ -49,12 +50,7 @@ def parse_files(files: DataFrame) -> DataFrame:
         "no + 1 AS record_no",
         *(f"values[{index}] AS {name}" for index, name in enumerate(names)),
     )
-    return texts.withColumns(
-        {
-            name: F.when(F.col(name).rlike(form), F.col(name).try_cast(CATALOG_B.schema[name].dataType))
-            for name, form in _PLAIN_NUMBERS.items()
-        }
-    )
+    return texts.withColumns({name: _plain_number(name) for name in _PLAIN_NUMBERS})
 
 
 def listings_of(parsed: DataFrame) -> DataFrame:
@@ -108,6 +104,11 @@ def _pick_values(fields: Column, places: Column) -> Column:
     return F.transform(picked, lambda value: F.when(value != "", value))
 
 
+def _plain_number(name: str) -> Column:
+    text = F.col(name)
+    return F.when(text.rlike(_PLAIN_NUMBERS[name]), text.try_cast(CATALOG_B.schema[name].dataType))
+
+
 def _unquote(field: Column) -> Column:
     inside = replace_text(F.regexp_extract(field, rf"\A{_QUOTED}", 1), '""', '"')
     after = F.regexp_replace(field, rf"\A{_QUOTED}", "")

@@ -165,6 +165,7 @@ SCORING_INPUT = InputTable(
     ),
 )
 
+_ITEM_KEY = {"row_id": LONG, "item_no": INT}
 _MARKET_A = {"price_usd": DOUBLE, "rating": DOUBLE, "reviews": DOUBLE, "loves_count": LONG}
 _MARKET_B = {"price": LONG, "rating": DOUBLE}
 _NAMES_A = {"product_id": TEXT, "product_name": TEXT, "brand_name": TEXT, "product_type": TEXT}
@@ -180,8 +181,8 @@ _RISK = {
 
 CLEAN_OUTPUTS = {
     "watchlist_clean": schema_of(ingredient=TEXT, cmr=TEXT, product_type=TEXT),
-    "catalog_a_clean": schema_of(row_id=LONG, item_no=INT, **_NAMES_A, ingredient=TEXT, **_MARKET_A),
-    "catalog_b_clean": schema_of(row_id=LONG, item_no=INT, **_NAMES_B, ingredient=TEXT, **_MARKET_B),
+    "catalog_a_clean": schema_of(**_ITEM_KEY, **_NAMES_A, ingredient=TEXT, **_MARKET_A),
+    "catalog_b_clean": schema_of(**_ITEM_KEY, **_NAMES_B, ingredient=TEXT, **_MARKET_B),
 }
 
 PRODUCT_TABLES = {

@@ -38,10 +38,15 @@ class _Slots:
     def commit(self, df: DataFrame, version: int, in_use: Collection[str]) -> None:
         """Write a version into a folder that is not in use."""
         folder = next(folder for folder in self._folders if folder not in in_use)
-        df.write.parquet(folder, mode="overwrite")
+        _write(df, folder)
         filesystem.write_text(self._spark, f"{folder}/_version/{version}", "")
 
 
+def _write(df: DataFrame, folder: str) -> None:
+    filesystem.check_replaceable(df.sparkSession, folder)
+    df.write.parquet(folder, mode="overwrite")
+
+
 def _read(spark: SparkSession, schema: StructType, folders: Sequence[str]) -> DataFrame:
     if not folders:
         return local_table(spark, [], schema)
@@ -83,7 +88,7 @@ class AppendTable:
 
     def append(self, df: DataFrame, batch_id: int) -> None:
         """Add the rows of one batch."""
-        df.write.parquet(f"{self.path}/batch={batch_id}", mode="overwrite")
+        _write(df, f"{self.path}/batch={batch_id}")
 
     def read(self) -> DataFrame:
         """The rows of all batches."""

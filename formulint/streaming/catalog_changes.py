@@ -64,7 +64,8 @@ def stream_daily_risk(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def _new_listings(inputs: Inputs, files_per_batch: int) -> DataFrame:
     changes = read_stream(inputs.spark, inputs.data_dir, CATALOG_A_UPDATES, files_per_batch)
-    return first_deliveries(changes.where(updates.is_valid_upsert()), ["update_id"])
+    needed = changes.drop("received_at", *CATALOG_A_UPDATES.optional)
+    return first_deliveries(needed.where(updates.is_valid_upsert()), ["update_id"])
 
 
 def cmr_alerts_job(

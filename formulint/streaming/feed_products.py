@@ -15,7 +15,7 @@ from formulint.streaming.job import FILES_PER_BATCH, StreamJob
 
 # Sightings of a barcode are ordered by these columns, the newest last.
 _RECENCY = {"fetched_at": TIMESTAMP, "feed_id": LONG, "page_no": INT, "product_no": INT}
-_CONTENT = dict.fromkeys(["product_name", "brand", "ingredients_text", "categories", "country"], TEXT)
+_CONTENT = {name: TEXT for name in feed.PRODUCT_FIELDS.values() if name != "barcode"}
 BARCODES = schema_of(barcode=TEXT, sighting_count=LONG, **_RECENCY, **_CONTENT)
 
 

@@ -29,7 +29,7 @@ def parse_texts(spark, texts):
 
 
 def read_with_csv_module(text):
-    lines = io.StringIO((text or "").removeprefix("﻿"), newline="")
+    lines = io.StringIO((text or "").removeprefix("\ufeff"), newline="")
     try:
         header, *body = [fields for fields in csv.reader(lines, strict=True) if fields]
     except (csv.Error, ValueError):
@@ -61,7 +61,7 @@ def test_landed_files_equal_the_csv_module(spark, medium_data):
 
 def test_csv_fields_keep_their_text_and_numbers_must_be_plain(spark):
     texts = [
-        '﻿\r\n"Name",Extra,Label,Brand,Price,Rank,Ingredients\r\n\r\n'
+        '\ufeff\r\n"Name",Extra,Label,Brand,Price,Rank,Ingredients\r\n\r\n'
         '"a, ""b""\r\nc",x, pad ,5" jar,012,4.50,""\r\nshort',
         f"{HEADER}\n,,,12.0,nan,\n,,, 3,1e3,\n,,,99999999999999999999,-.5,a\\\n",
     ]
@@ -80,7 +80,7 @@ def test_csv_fields_keep_their_text_and_numbers_must_be_plain(spark):
 def test_an_unreadable_file_gives_a_reason_and_no_rows(spark):
     reasons = {
         None: "no_content",
-        "﻿\n": "no_content",
+        "\ufeff\n": "no_content",
         f'{HEADER}\na,b\nc,"cut ""off': "open_quote",
         f"{HEADER.lower()}\na,b": "missing_column",
         f"{HEADER}\na,b\n1,2,3,4,5,6,": "long_record",
@@ -157,9 +157,9 @@ def test_paging_skips_failed_pages_and_stops_at_the_first_empty_one(spark):
         (2, 1, "OK", GOOD_BODY): ("stop", 0),
         (3, 7, "ok", GOOD_BODY): ("used", 2),
     }
-    judged = feed.with_paging_outcome(feed_pages(spark, [*reversed(pages), *pages]), page_limit=7)
+    result = feed.with_paging_outcome(feed_pages(spark, [*reversed(pages), *pages]), page_limit=7)
     assert_rows(
-        judged.select("feed_id", "page_no", "outcome", "product_count"),
+        result.select("feed_id", "page_no", "outcome", "product_count"),
         [(*page[:2], *outcome) for page, outcome in pages.items()],
     )
 
@@ -176,8 +176,9 @@ def scrape(spark, html):
 def test_link_and_paragraph_texts_are_joined_from_stripped_nodes(spark):
     html = (
         f"<div>{HEADING}<P>Uses <A HREF='/wiki/A&amp;B'> bee <b>w&#97;x&nbsp;</b></A> a < b <br>"
-        '<!-- <a href="/wiki/No">hidden</a> --> c <script>"</p>"</script><a href="/wiki/Again">BeeWax</a>'
-        '<a href="/wiki/Special:X">special</a><a href="/other">other</a><a href="/wiki/Ab">ab</a><a>'
+        '<!-- <a href="/wiki/No">hidden</a> --> c <script>"</p>"</script>'
+        '<a href="/wiki/Again">BeeWax</a><a href="/wiki/Special:X">special</a>'
+        '<a href="/other">other</a><a href="/wiki/Ab">ab</a><a>'
         f"{'x' * 300}</div>{WAX}"
     )
     description = ("Usesbeewaxa < bcBeeWaxspecialotherab" + "x" * 300)[:200]

@@ -54,7 +54,8 @@ def experiment(request, spark, medium_data):
 
 def arrays(experiment):
     table = experiment.table.toPandas().sort_values("product_id")
-    return table[list(FEATURES)].to_numpy(), table.rating.to_numpy(), (table.split == "train").to_numpy()
+    is_training = (table.split == "train").to_numpy()
+    return table[list(FEATURES)].to_numpy(), table.rating.to_numpy(), is_training
 
 
 def scaled(x, is_training):
@@ -169,7 +170,8 @@ def test_neither_test_ratings_nor_row_layout_change_a_model(spark, planted, monk
 
 
 def test_a_forest_significantly_beats_a_line_on_a_bent_signal(planted):
-    result = evaluation.compare_with_forest(planted.training, forest=trees.forest(10, 6)).toPandas()
+    small_forest = partial(trees.fit_forest, trees=10, depth=6)
+    result = evaluation.compare_with_forest(planted.training, fit_forest=small_forest).toPandas()
     line, forest = (result[result.model == name].sort_values("fold_no") for name in ("linear", "forest"))
     assert list(line.fold_no) == list(range(1, 11))
     assert list(line.test_count) == list(forest.test_count)

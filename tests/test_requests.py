@@ -16,7 +16,7 @@ from formulint.sources.schemas import API_REQUESTS
 from tests.helpers import SqlResults, assert_rows, dicts, frame, product_frame, records
 
 LARGEST_INT = 2**31 - 1
-BRANDS = ["Hot House", "HÔT HOUSE", "hot house ", "Élan", "Élan", "100%_pure", "", None]
+BRANDS = ["Hot House", "HÔT HOUSE", "hot house ", "Élan", "E\u0301lan", "100%_pure", "", None]
 BRANDS += ["A long name with a shared start one", "A long name with a shared start two"]
 TYPES = ["Hair", "HAIR", "Men", "", None]
 
@@ -189,3 +189,12 @@ def test_lookup_documents_hold_the_product_or_an_error(spark, medium_data):
         else:
             assert (response["outcome"], list(body)) == ("not_found", ["error"])
     assert not expected
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_cmr_pages_join_up_to_the_whole_report(spark, medium_data):
+    report = SqlResults(medium_data).dicts("report_cmr_by_price")
+    pages = {page["page_offset"]: page for page in dicts(requests.cmr_pages_json(spark, medium_data))}
+    assert sorted(pages) == list(range(0, len(report), 50))
+    for start, page in pages.items():
+        assert_document(page | {"outcome": "ok"}, report[start : start + 50], limit=50, offset=start)

@@ -18,7 +18,7 @@ NOTES = schemas.schema_of(text=schemas.TEXT, row_id=schemas.LONG, share=schemas.
 COUNTS = schemas.schema_of(key=schemas.TEXT, n=schemas.LONG)
 
 AWKWARD_TEXTS = ["a,b", 'say "hi"', '"', '""', "back\\", '\\"', " pad ", "\t", "#first", "null"]
-AWKWARD_TEXTS += ["two\nlines", "cr\rlf\r\nend", "\n", "é草😀", "﻿mark", "", None]
+AWKWARD_TEXTS += ["two\nlines", "cr\rlf\r\nend", "\n", "é草😀", "\ufeffmark", "", None]
 
 
 @pytest.fixture
@@ -34,6 +34,19 @@ def test_csv_round_trip_is_exact(spark, notes, tmp_path):
     assert sorted(texts) == sorted(text or "" for text in AWKWARD_TEXTS)
 
 
+@pytest.mark.parametrize("write", [csv_files.write_csv, csv_files.write_dashboard_csv])
+def test_an_output_replaces_an_earlier_output_but_nothing_else(notes, tmp_path, write):
+    for rows in (notes, notes.limit(1)):
+        write(rows, str(tmp_path / "out"))
+    assert len(csv_records(tmp_path / "out")) == 1
+
+    (tmp_path / "minutes.txt").write_text("keep me")
+    for path in (tmp_path, tmp_path / "minutes.txt"):
+        with pytest.raises(FileExistsError):
+            write(notes, str(path))
+    assert (tmp_path / "minutes.txt").read_text() == "keep me"
+
+
 def test_a_file_with_other_columns_is_refused(spark, tmp_path):
     (tmp_path / "swapped.csv").write_text("n,key\n1,2\n")
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
@@ -41,7 +54,10 @@ def test_a_file_with_other_columns_is_refused(spark, tmp_path):
 
 
 @pytest.mark.parametrize("kept", ["true", "row_id = 7", "row_id < 0"])
-def test_every_dashboard_file_has_a_mark_a_header_and_only_quoted_fields(spark, notes, tmp_path, kept):
+def test_every_dashboard_file_has_a_mark_a_header_and_only_quoted_fields(
+    spark, notes, tmp_path, monkeypatch, kept
+):
+    monkeypatch.setattr(csv_files, "RECORDS_PER_FILE", 2)
     rows, folder = notes.where(kept), tmp_path / "out"
     csv_files.write_dashboard_csv(rows.repartition(4, "row_id"), str(folder))
 
@@ -53,7 +69,7 @@ def test_every_dashboard_file_has_a_mark_a_header_and_only_quoted_fields(spark,
             header, *body = csv.reader(lines)
         quoted = [",".join('"' + f.replace('"', '""') + '"' for f in row) for row in [header, *body]]
         assert header == NOTES.names
-        assert text == "﻿" + "\n".join(quoted) + "\n"
+        assert text == "\ufeff" + "\n".join(quoted) + "\n"
     without_empty_text = rows.withColumn("text", F.nullif("text", F.lit("")))
     assert_rows(csv_files.read_csv(spark, str(folder), NOTES), without_empty_text)
 
@@ -76,7 +92,7 @@ def test_snapshots_are_stamped_kept_and_skipped_when_empty(notes, tmp_path):
 def test_a_suppliers_csv_export_is_renamed_typed_and_numbered(spark, tmp_path):
     folder = tmp_path / "catalog_b_raw.csv"
     folder.mkdir()
-    header = "﻿Brand,Label,Dry,Name,Price,Rank,Ingredients\n"
+    header = "\ufeffBrand,Label,Dry,Name,Price,Rank,Ingredients\n"
     (folder / "1.csv").write_text(header + 'X,Gel,1,One,5,4.5,"a,\nb"\n', encoding="utf-8")
     (folder / "2.csv").write_text(header + "Y,,0,Two,ask,,c\nZ,,0,Three,7,1,d\n" * 2, encoding="utf-8")
     two, three = (None, "Y", "Two", None, None, "c"), (None, "Z", "Three", 7, 1.0, "d")
