@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import unicodedata
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -75,6 +76,12 @@ def fold(text: Column) -> Column:
     return F.when(is_ascii, capitals).otherwise(F.regexp_replace(plain, _COMBINING_ACCENT, ""))
 
 
+@cache
+def fold_constant(text: str) -> Column:
+    """``fold`` of a fixed text."""
+    return fold(F.lit(text))
+
+
 @accepts_names
 def alphabetical(text: Column) -> Column:
     """Text that sorts in Unicode's default order, without regard to case and accents.

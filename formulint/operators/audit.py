@@ -20,7 +20,7 @@ def category_coverage(raw_a: DataFrame, scope: Scope = COSMETICS) -> DataFrame:
     return (
         raw_a.groupBy("primary_category", "secondary_category")
         .agg(F.count("*").alias("listing_count"))
-        .withColumn("in_scope", scope.keeps_primary() & scope.keeps_secondary())
+        .withColumn("in_scope", scope.keeps_primary & scope.keeps_secondary)
     )
 
 
@@ -40,7 +40,7 @@ def unmatchable_names(items_a: DataFrame, names: DataFrame) -> DataFrame:
     listed = names.select(F.col("ingredient").alias("cleaned_name"))
     lost = respelled.where(F.col("cleaned_name") != "").join(listed, "cleaned_name", "left_anti")
 
-    items = items_a.where(A.has_key()).selectExpr("product_id", "ingredient AS cleaned_name")
+    items = items_a.where(A.has_key).selectExpr("product_id", "ingredient AS cleaned_name")
     uses = (
         lookup_join(items, lost.select("cleaned_name").distinct(), ["cleaned_name"])
         .groupBy("cleaned_name")

@@ -20,7 +20,7 @@ LIST_SEPARATOR = " | "
 
 
 def _keyed_hits(listings: DataFrame, catalog: Catalog, matcher: Matcher) -> DataFrame:
-    return matcher.find_hits(listings.where(catalog.has_key()), ["row_id"])
+    return matcher.find_hits(listings.where(catalog.has_key), ["row_id"])
 
 
 def _each_hit() -> Column:
@@ -138,7 +138,7 @@ def substance_reach(sheet: DataFrame, listings_a: DataFrame, matcher: Matcher) -
 
 def product_counts(listings: DataFrame, catalog: Catalog) -> DataFrame:
     """Per ingredient, restricted or not, the number of products that hold it."""
-    held = listings.where(catalog.has_key()).select(
+    held = listings.where(catalog.has_key).select(
         *catalog.key, F.explode(F.array_distinct("ingredients")).alias("ingredient")
     )
     products = F.count_distinct(*catalog.key).alias(f"products_{catalog.label}")

@@ -6,7 +6,7 @@ similar size instead, so a hot group spans many tasks, and each range is told wh
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -70,18 +70,20 @@ def with_running_total(
 
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep each key's first row by ``order``. Null keys equal each other."""
-    return _keep_one(df, keys, F.min_by(_other_columns(df, keys), F.struct(*order)))
+    return _keep_one(df, keys, order, "min_by")
 
 
 def keep_last(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep each key's last row by ``order``. Null keys equal each other."""
-    return _keep_one(df, keys, F.max_by(_other_columns(df, keys), F.struct(*order)))
+    return _keep_one(df, keys, order, "max_by")
 
 
-def _other_columns(df: DataFrame, keys: Sequence[str]) -> Column:
-    return F.struct(*(name for name in df.columns if name not in keys))
+def _keep_one(df: DataFrame, keys: Sequence[str], order: Sequence[str], pick: str) -> DataFrame:
+    """An aggregate, unlike a ranking window, reduces a hot key before the shuffle."""
 
+    def struct(names: Iterable[str]) -> str:
+        return f"struct({', '.join(f'`{name}`' for name in names)})"
 
-def _keep_one(df: DataFrame, keys: Sequence[str], winner: Column) -> DataFrame:
-    """An aggregate, unlike a ranking window, reduces a hot key before the shuffle."""
-    return df.groupBy(*keys).agg(winner.alias("_row")).select(*keys, "_row.*").select(*df.columns)
+    others = struct(name for name in df.columns if name not in keys)
+    winners = df.groupBy(*keys).agg(F.expr(f"{pick}({others}, {struct(order)}) AS _row"))
+    return winners.selectExpr(*(f"`{n}`" if n in keys else f"_row.`{n}`" for n in df.columns))

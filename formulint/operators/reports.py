@@ -8,13 +8,14 @@ the row's key, so that a limit cuts at the same place on every run.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from formulint.functions.numbers import rounded_ratio
-from formulint.functions.text import alphabetical, fold
+from formulint.functions.text import alphabetical, fold, fold_constant
 from formulint.operators.catalogs import A, B, Catalog
 from formulint.operators.screening import COUNT_COLUMNS, FLAG_COLUMNS
 
@@ -92,29 +93,33 @@ def named_products(products: DataFrame, catalog: Catalog) -> DataFrame:
 
 def risk_by_type(products_a: DataFrame, more_than: int = 10) -> DataFrame:
     """Risk figures for every type with more than ``more_than`` products, the riskiest first."""
-    products = F.count("*")
-    restricted, cmr = F.sum("has_restricted_ingredient"), F.sum("has_cmr")
-    occurrences = F.sum("restricted_ingredient_count")
     return (
         products_a.groupBy("product_type")
-        .agg(
-            products.alias("total_products"),
-            rounded_ratio(occurrences, products, 2).alias("avg_restricted_ingredients"),
-            rounded_ratio(F.sum("cmr_count"), products, 2).alias("avg_cmr"),
-            restricted.alias("nb_restricted_products"),
-            cmr.alias("nb_cmr_products"),
-            rounded_ratio(restricted * 100, products, 1).alias("pct_restricted"),
-            rounded_ratio(cmr * 100, products, 1).alias("pct_cmr"),
-            F.max("restricted_ingredient_count").alias("max_restricted_ingredients"),
-        )
+        .agg(*_risk_figures())
         .where(F.col("total_products") > more_than)
         .orderBy(F.desc("pct_restricted"), "product_type")
     )
 
 
+@cache
+def _risk_figures() -> tuple[Column, ...]:
+    products, occurrences = F.count("*"), F.sum("restricted_ingredient_count")
+    restricted, cmr = F.sum("has_restricted_ingredient"), F.sum("has_cmr")
+    return (
+        products.alias("total_products"),
+        rounded_ratio(occurrences, products, 2).alias("avg_restricted_ingredients"),
+        rounded_ratio(F.sum("cmr_count"), products, 2).alias("avg_cmr"),
+        restricted.alias("nb_restricted_products"),
+        cmr.alias("nb_cmr_products"),
+        rounded_ratio(restricted * 100, products, 1).alias("pct_restricted"),
+        rounded_ratio(cmr * 100, products, 1).alias("pct_cmr"),
+        F.max("restricted_ingredient_count").alias("max_restricted_ingredients"),
+    )
+
+
 def brands_at_risk(products_a: DataFrame) -> DataFrame:
     """Counts and mean price of every brand with a restricted product. Null is a brand too."""
-    brands = _loose_groups(products_a, A, F.col("brand_name"))
+    brands = _loose_groups(products_a, A, "brand_name")
     return brands.where(F.col("restricted") > 0).select(
         F.col("spelling").alias("brand_name"),
         F.col("total").alias("total_products"),
@@ -136,7 +141,7 @@ def top_brands(products_a: DataFrame, limit: int = TOP_BRANDS) -> DataFrame:
 
 def compare_by_brand(products_a: DataFrame, products_b: DataFrame) -> DataFrame:
     """Size, restricted share and mean price of both catalogs for each brand that both sell."""
-    return _compare(products_a, products_b, A.brand, F.col(B.brand))
+    return _compare(products_a, products_b, A.brand, B.brand)
 
 
 def compare_by_type(
@@ -145,60 +150,60 @@ def compare_by_type(
     broad_types: Mapping[str, Sequence[str]] | None = None,
 ) -> DataFrame:
     """The same per product type, after catalog B's types are pooled by ``broad_types``."""
-    type_b = remap_category(F.col("product_type"), broad_types or {})
-    return _compare(products_a, products_b, "product_type", type_b)
+    pooled_b = remap_category(products_b, "product_type", broad_types or {})
+    return _compare(products_a, pooled_b, "product_type", "product_type")
 
 
-def remap_category(category: Column, broad_types: Mapping[str, Sequence[str]]) -> Column:
-    """Replace each listed fine type by its broad one, and leave all others."""
-    remapped = category
+def remap_category(
+    df: DataFrame, category: str, broad_types: Mapping[str, Sequence[str]]
+) -> DataFrame:
+    """Replace each listed fine type, in any case and accents, by its broad one."""
+    remapped = F.col(category)
     for broad, fine in broad_types.items():
-        is_listed = fold(category).isin(*(fold(F.lit(name)) for name in fine))
+        is_listed = fold(category).isin(*map(fold_constant, fine))
         remapped = F.when(is_listed, broad).otherwise(remapped)
-    return remapped
+    return df.withColumn(category, remapped)
 
 
-def _compare(products_a: DataFrame, products_b: DataFrame, name: str, key_b: Column) -> DataFrame:
+def _compare(products_a: DataFrame, products_b: DataFrame, key_a: str, key_b: str) -> DataFrame:
     """Each catalog is reduced to one row per group before the join, which is then one to one."""
 
-    def side(products: DataFrame, catalog: Catalog, key: Column) -> DataFrame:
-        share = rounded_ratio(F.col("restricted") * 100, F.col("total"), 1)
-        return _loose_groups(products, catalog, key).select(
-            "group",
-            F.col("spelling").alias(f"spelling_{catalog.label}"),
-            F.col("total").alias(f"total_{catalog.label}"),
-            share.alias(f"pct_restricted_{catalog.label}"),
-            F.col("price_avg").alias(f"price_avg_{catalog.label}"),
-        )
+    def side(products: DataFrame, catalog: Catalog, key: str) -> DataFrame:
+        figures = ("spelling", "total", "pct_restricted", "price_avg")
+        suffixed = (f"{name} AS {name}_{catalog.label}" for name in figures)
+        return _loose_groups(products, catalog, key).selectExpr("folded", *suffixed)
 
     return (
-        side(products_a, A, F.col(name))
-        .join(side(products_b, B, key_b), "group")
-        .withColumnRenamed("spelling_a", name)
-        .drop("group", "spelling_b")
-        .orderBy(F.desc("pct_restricted_a"), name)
+        side(products_a, A, key_a)
+        .join(side(products_b, B, key_b), "folded")
+        .withColumnRenamed("spelling_a", key_a)
+        .drop("folded", "spelling_b")
+        .orderBy(F.desc("pct_restricted_a"), key_a)
+    )
+
+
+def _loose_groups(products: DataFrame, catalog: Catalog, key: str) -> DataFrame:
+    """The smallest spelling, counts and mean price per ``key``, ignoring case and accents."""
+    is_floating = products.schema[catalog.price].dataType == DoubleType()
+    return products.groupBy(fold(key).alias("folded")).agg(
+        F.min(key).alias("spelling"), *_group_figures(catalog.price, is_floating)
     )
 
 
-def _loose_groups(products: DataFrame, catalog: Catalog, key: Column) -> DataFrame:
-    """Counts, mean price and smallest spelling per ``key``, ignoring case and accents.
+@cache
+def _group_figures(price: str, is_floating: bool) -> tuple[Column, ...]:
+    """Prices are summed as decimals, so that a mean which lies on a half cent is seen to.
 
-    Prices are summed as decimals, so that a mean which lies on a half cent is seen to. As in SQL,
-    that half goes to even for floating-point prices and away from zero for whole ones.
+    As in SQL, that half goes to even for floating-point prices and away from zero for whole ones.
     """
-    price = F.col(catalog.price)
-    exact_price = price.try_cast("decimal(24,10)")
-    is_floating = products.schema[catalog.price].dataType == DoubleType()
+    products, restricted = F.count("*"), F.sum("has_restricted_ingredient")
+    exact_price = F.col(price).try_cast("decimal(24,10)")
     exact_mean = rounded_ratio(F.sum(exact_price), F.count(price), 2, halves_to_even=is_floating)
     all_fit = F.count(exact_price) == F.count(price)
     return (
-        products.withColumn("spelling", key)
-        .groupBy(fold("spelling").alias("group"))
-        .agg(
-            F.min("spelling").alias("spelling"),
-            F.count("*").alias("total"),
-            F.sum("has_restricted_ingredient").alias("restricted"),
-            F.sum("has_cmr").alias("cmr"),
-            F.when(all_fit, exact_mean).otherwise(F.bround(F.avg(price), 2)).alias("price_avg"),
-        )
+        products.alias("total"),
+        restricted.alias("restricted"),
+        F.sum("has_cmr").alias("cmr"),
+        rounded_ratio(restricted * 100, products, 1).alias("pct_restricted"),
+        F.when(all_fit, exact_mean).otherwise(F.bround(F.avg(price), 2)).alias("price_avg"),
     )

@@ -35,8 +35,13 @@ def count_hits(
 ) -> DataFrame:
     """Add each listing's number of restricted and of CMR occurrences, under ``names``."""
     hits = ("restricted_hits", "cmr_hits")
-    counts = (F.array_size(found).cast("long").alias(name) for found, name in zip(hits, names))
-    return matcher.find_hits(listings, ids).select(*listings.columns, *counts)
+    counts = {name: _size(found) for name, found in zip(names, hits)}
+    return matcher.find_hits(listings, ids).withColumns(counts).drop(*hits)
+
+
+@accepts_names
+def _size(array: Column) -> Column:
+    return F.array_size(array).cast("long")
 
 
 @accepts_names
@@ -58,7 +63,7 @@ def roll_up(
     if not reviews_once:
         merged["reviews"] = total(F.col("reviews") * F.col("item_count"))
     return (
-        listings.where(catalog.has_key())
+        listings.where(catalog.has_key)
         .groupBy(*catalog.key)
         .agg(
             *(merged.get(name, first_known(name)).alias(name) for name in catalog.attributes),
@@ -121,7 +126,7 @@ def screen_texts(rows: DataFrame, text: str, ids: Sequence[str], matcher: Matche
     listings = rows.select(
         *carried, without_placeholders(plain_list_pieces(usable)).alias("ingredients")
     )
-    size = F.array_size("ingredients").cast("long")
+    size = _size("ingredients")
     finding = F.when(size == 0, "no_list").otherwise(verdict(*map(F.col, COUNT_COLUMNS)))
     return count_hits(listings, matcher, ids).select(
         *carried, size.alias("ingredient_count"), *COUNT_COLUMNS, finding.alias("verdict")

@@ -19,11 +19,12 @@ from formulint.runtime import checkpoint
 
 DEFAULT_PAGE_SIZE = 50
 
-FILTERS = ("type_filter", "brand_filter")
-PAGE = (*FILTERS, "page_limit", "page_offset")
+# What identifies a search, once spellings that differ only in case and accents are merged.
+FILTER = ("shelf", "fragment")
+PAGE = (*FILTER, "page_limit", "page_offset")
 
-# A brand fragment is looked up by its longest beginning of one of these lengths.
-_ANCHOR_LENGTHS = (0, 1, 2, 3, 5, 8, 13)
+# The index lists every product on two shelves: that of its type, and this one.
+_ALL_TYPES = "all"
 
 # Pages meet the brands that they cover in buckets of this many result ranks.
 _RANKS_PER_BUCKET = 256
@@ -76,9 +77,14 @@ def answer_lookups(requests: DataFrame, products_a: DataFrame) -> DataFrame:
 
 def search_requests(requests: DataFrame, catalog: Catalog) -> DataFrame:
     """A catalog's searches as ``request_id`` and the ``PAGE`` columns, with defaults filled in."""
-    defaults = dict(zip(PAGE, ("", "", DEFAULT_PAGE_SIZE, 0)))
-    searches = requests.where(F.col("endpoint") == f"{catalog.label}_products")
-    return searches.select("request_id", *PAGE).fillna(defaults)
+    shelf = F.when(F.col("type_filter") != "", _shelf("type_filter"))
+    return requests.where(F.col("endpoint") == f"{catalog.label}_products").select(
+        "request_id",
+        shelf.otherwise(_ALL_TYPES).alias("shelf"),
+        F.coalesce(fold("brand_filter"), F.lit("")).alias("fragment"),
+        F.coalesce("page_limit", F.lit(DEFAULT_PAGE_SIZE)).alias("page_limit"),
+        F.coalesce("page_offset", F.lit(0)).alias("page_offset"),
+    )
 
 
 def answer_searches(requests: DataFrame, products: DataFrame, catalog: Catalog) -> DataFrame:
@@ -100,19 +106,18 @@ def page_contents(searches: DataFrame, products: DataFrame, catalog: Catalog) ->
     index = _sorted_index(products, catalog)
     return (
         _page_positions(pages, _matching_runs(pages, index))
-        .join(index, "position")
+        .join(index.drop("shelf"), "position")
         .select(*PAGE, "place", *answer_columns(catalog))
     )
 
 
 @accepts_names
 def _shelf(product_type: Column) -> Column:
-    """The index has one shelf with all products, named by empty text, and one for each type."""
     return F.concat(F.lit("type "), fold(product_type))
 
 
 def _sorted_index(products: DataFrame, catalog: Catalog) -> DataFrame:
-    shelves = F.array_compact(F.array(F.lit(""), _shelf("product_type")))
+    shelves = F.array_compact(F.array(F.lit(_ALL_TYPES), _shelf("product_type")))
     keyed = products.select(fold(catalog.brand).alias("brand_key"), *answer_columns(catalog))
     order = ["shelf", alphabetical("brand_key"), "brand_key", alphabetical("product_name")]
     return with_position(keyed.withColumn("shelf", F.explode(shelves)), [*order, *catalog.key]).rows
@@ -129,46 +134,34 @@ def _matching_runs(pages: DataFrame, index: DataFrame) -> DataFrame:
     A run holds the result's ranks from ``weight_before`` up to, but not including, ``end``.
     """
     depth = F.max(F.col("page_offset").cast("long") + F.col("page_limit")).alias("depth")
-    shelf = F.when(F.col("type_filter") != "", _shelf("type_filter")).otherwise("")
-    filters = pages.groupBy(*FILTERS).agg(
-        depth, shelf.alias("shelf"), fold("brand_filter").alias("fragment")
-    )
+    filters = pages.groupBy(*FILTER).agg(depth)
 
-    # Without a brand filter the whole shelf is one run.
-    any_brand = filters.where(F.col("brand_filter") == "").join(_runs(index, "shelf"), "shelf")
+    # "Contains" becomes an equi-join: the fragment equals one of the brand's substrings. Without
+    # a fragment the whole shelf is one run.
+    lengths = pages.agg(F.collect_set(F.length("fragment"))).scalar()
+    brands = _with_substrings(_runs(index, "shelf", "brand_key"), lengths)
+    shelves = _runs(index, "shelf").withColumn("fragment", F.lit(""))
+    runs = checkpoint(brands.unionByName(shelves).join(filters, list(FILTER)))
 
-    # "Contains" becomes an equi-join: a fragment's beginning is one of the brand's substrings.
-    brands = _runs(index, "shelf", "brand_key")
-    some_brands = (
-        filters.where(F.col("brand_filter") != "")
-        .withColumn("anchor", _beginning("fragment"))
-        .join(brands.withColumn("anchor", F.explode(_substrings("brand_key"))), ["shelf", "anchor"])
-        .where(F.contains("brand_key", "fragment"))
-    )
-
-    columns = [*FILTERS, "depth", "start", "size"]
-    runs = checkpoint(any_brand.select(columns).unionByName(some_brands.select(columns)))
     before = F.col("weight_before")
     return (
-        with_running_total(runs, FILTERS, ["start"], "size")
+        with_running_total(runs, FILTER, ["start"], "size")
         .where(before < F.col("depth"))
-        .select(*FILTERS, "start", before, F.least(before + F.col("size"), "depth").alias("end"))
+        .select(*FILTER, "start", before, F.least(before + F.col("size"), "depth").alias("end"))
     )
 
 
-@accepts_names
-def _beginning(fragment: Column) -> Column:
-    fitting = F.filter(F.lit(list(_ANCHOR_LENGTHS)), lambda length: length <= F.length(fragment))
-    return F.left(fragment, F.array_max(fitting))
-
-
-@accepts_names
-def _substrings(brand: Column) -> Column:
-    of_each_length = (
-        F.regexp_extract_all(brand, F.lit(f"(?s)(?=(.{{{length}}}))"), 1)
-        for length in _ANCHOR_LENGTHS
+def _with_substrings(brands: DataFrame, lengths: Column) -> DataFrame:
+    """Replace ``brand_key`` by each of its distinct non-empty substrings of the given lengths."""
+    starts = "sequence(1, length(brand_key) - width + 1)"
+    substrings = f"array_distinct(transform({starts}, at -> substr(brand_key, at, width)))"
+    return (
+        brands.withColumn("widths", lengths)
+        .withColumn("width", F.explode("widths"))
+        .where("width BETWEEN 1 AND length(brand_key)")
+        .withColumn("fragment", F.expr(f"explode({substrings})"))
+        .drop("brand_key", "widths", "width")
     )
-    return F.array_distinct(F.concat(*of_each_length))
 
 
 def _page_positions(pages: DataFrame, runs: DataFrame) -> DataFrame:
@@ -178,10 +171,10 @@ def _page_positions(pages: DataFrame, runs: DataFrame) -> DataFrame:
         size = _RANKS_PER_BUCKET
         return F.expr(f"explode(sequence({first} div {size}, ({end} - 1) div {size}))")
 
-    result_sizes = runs.groupBy(*FILTERS).agg(F.max("end").alias("result_end"))
+    result_sizes = runs.groupBy(*FILTER).agg(F.max("end").alias("result_end"))
     page_end = F.least(F.col("page_offset").cast("long") + F.col("page_limit"), "result_end")
     page_buckets = (
-        pages.join(result_sizes, list(FILTERS))
+        pages.join(result_sizes, list(FILTER))
         .where(F.col("page_offset") < F.col("result_end"))
         .withColumn("page_end", page_end)
         .withColumn("bucket", buckets("page_offset", "page_end"))
@@ -192,7 +185,7 @@ def _page_positions(pages: DataFrame, runs: DataFrame) -> DataFrame:
     first = F.greatest("page_offset", "weight_before", bucket_start)
     end = F.least("page_end", "end", bucket_start + _RANKS_PER_BUCKET)
     return (
-        page_buckets.join(run_buckets, [*FILTERS, "bucket"])
+        page_buckets.join(run_buckets, [*FILTER, "bucket"])
         .where(first < end)
         .withColumn("rank", F.explode(F.sequence(first, end - 1)))
         .selectExpr(

@@ -11,7 +11,7 @@ from formulint.models.scoring import RatingModel
 from formulint.models.training import MODELS, SELECTED_MODEL, Experiment
 from formulint.operators.catalogs import A
 from formulint.plans.folders import Inputs, Outputs
-from formulint.runtime import map_concurrently
+from formulint.runtime import map_concurrently, spread
 from formulint.sources.schemas import SCORING_INPUT
 from formulint.sources.stored import StoredTable
 
@@ -115,4 +115,5 @@ def predict_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def price_sensitivity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Predict the rating of every valid planned product at 50 prices from 10 to 150 dollars."""
     inputs = Inputs(spark, data_dir)
-    return saved_model(inputs, Outputs(spark, out_dir)).price_curves(inputs.table(SCORING_INPUT))
+    candidates = spread(inputs.table(SCORING_INPUT), "candidate_id")
+    return saved_model(inputs, Outputs(spark, out_dir)).price_curves(candidates)

@@ -90,7 +90,8 @@ def _published_listings(inputs: Inputs, outputs: Outputs) -> DataFrame:
     if not outputs.is_written(name):
         outputs.write_clean(inputs.items(A), name)
     listing = ["row_id", "product_id", "brand_name", "price_usd", "rating"]
-    return checkpoint(outputs.read_clean(name).groupBy(listing).agg(F.count("*").alias("item_count")))
+    items = outputs.read_clean(name)
+    return checkpoint(items.groupBy(listing).agg(F.count("*").alias("item_count")))
 
 
 def approx_quantiles_by_type(spark: SparkSession, data_dir: str) -> DataFrame:

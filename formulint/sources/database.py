@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql import functions as F
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
 
 from formulint.runtime import is_single_process
 
@@ -57,22 +57,24 @@ class Database:
 
     def read_table(self, spark: SparkSession, table: str, split_on: str | None = None) -> DataFrame:
         """Read a table; in parallel ranges of a numeric column if ``split_on`` names one."""
-        reader = self._reader(spark).option("dbtable", table)
-        if split_on is not None:
-            low, high = reader.load().agg(F.min(split_on), F.max(split_on)).first()
-            if low is not None:
-                reader = reader.options(
-                    partitionColumn=split_on,
-                    lowerBound=math.floor(low),
-                    upperBound=math.floor(high) + 1,
-                    numPartitions=self.connections,
-                )
-        return reader.load()
+        ranges = self._ranges(spark, table, split_on) if split_on else None
+        return spark.read.jdbc(self.url, table, predicates=ranges, properties=self._read_options())
 
     def read_query(self, spark: SparkSession, query: str) -> DataFrame:
         """Have the database run a query, and read its result."""
-        return self._reader(spark).option("query", query).load()
+        return spark.read.load(format="jdbc", url=self.url, query=query, **self._read_options())
 
-    def _reader(self, spark: SparkSession) -> DataFrameReader:
-        reader = spark.read.format("jdbc").options(url=self.url, fetchsize=self.batch_size)
-        return reader.options(**self.options)
+    def _ranges(self, spark: SparkSession, table: str, column: str) -> list[str] | None:
+        """One condition per connection, such that every row meets exactly one."""
+        dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+        value = dialect.quoteIdentifier(column)
+        extent = f"SELECT MIN({value}) AS low, MAX({value}) AS high FROM {table}"
+        low, high = self.read_query(spark, extent).first()
+        if low == high or self.connections == 1:
+            return None
+        cuts = np.linspace(float(low), float(high), self.connections + 1)[1:-1]
+        middle = (f"{value} >= {start} AND {value} < {end}" for start, end in pairwise(cuts))
+        return [f"{value} IS NULL OR {value} < {cuts[0]}", *middle, f"{value} >= {cuts[-1]}"]
+
+    def _read_options(self) -> dict[str, str]:
+        return {"fetchsize": str(self.batch_size), **self.options}

@@ -28,7 +28,9 @@ def arrow_table(schema: StructType, rows: Iterable[Mapping]) -> pa.Table:
     return pa.Table.from_pylist(numbered, to_arrow_schema(schema))
 
 
-def frame(spark: SparkSession, layout: InputTable | StructType, rows: Iterable[Mapping]) -> DataFrame:
+def frame(
+    spark: SparkSession, layout: InputTable | StructType, rows: Iterable[Mapping]
+) -> DataFrame:
     schema = layout.schema if isinstance(layout, InputTable) else layout
     return spark.createDataFrame(arrow_table(schema, rows), schema)
 

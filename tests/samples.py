@@ -20,7 +20,9 @@ def at(hours: float) -> datetime:
 
 
 def listing_a(product_id: str | None, ingredients: str | None, **columns: object) -> dict:
-    return {"product_id": product_id, "ingredients": ingredients, "primary_category": "Hair", **columns}
+    return {
+        "product_id": product_id, "ingredients": ingredients, "primary_category": "Hair", **columns
+    }
 
 
 def listing_b(name: str | None, ingredients: str | None, **columns: object) -> dict:

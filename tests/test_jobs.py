@@ -52,7 +52,9 @@ def test_later_jobs_need_only_what_was_published(spark, published, small_data, t
 
 @pytest.mark.parametrize("name", ["report_above_average", "compare_catalogs", "describe_rating"])
 def test_reports_can_be_pointed_at_a_published_folder(spark, published, small_data, name):
-    assert_matches_definition(COMMANDS[name](spark, str(published[0])), SqlResults(small_data), name)
+    assert_matches_definition(
+        COMMANDS[name](spark, str(published[0])), SqlResults(small_data), name
+    )
 
 
 @pytest.mark.usefixtures("like_a_cluster")
@@ -88,7 +90,9 @@ def test_a_load_that_doubles_rows_is_noticed(spark, published):
         publishing.load_product_tables(spark, folder, folder, database)
 
 
-def test_products_are_extracted_from_a_database_once_it_is_loaded(spark, small_data, tmp_path, caplog):
+def test_products_are_extracted_from_a_database_once_it_is_loaded(
+    spark, small_data, tmp_path, caplog
+):
     arguments = (spark, small_data, str(tmp_path), Database.embedded(spark, "extraction"))
     assert extraction.extract_stored_products_a(*arguments).isEmpty()
     assert "products_a counts as empty" in caplog.text
@@ -147,7 +151,9 @@ def test_lost_pages_and_unreadable_files_are_reported(spark, medium_data, tmp_pa
 
 def test_merging_updates_equals_screening_the_updated_catalog(spark, medium_data, tmp_path):
     winners = latest_valid(records(medium_data, schemas.CATALOG_A_UPDATES))
-    listings = [r for r in records(medium_data, schemas.CATALOG_A) if r["product_id"] not in winners]
+    listings = [
+        r for r in records(medium_data, schemas.CATALOG_A) if r["product_id"] not in winners
+    ]
     listings += [
         {**change, "row_id": -change["update_id"]}
         for change in winners.values()
@@ -165,7 +171,9 @@ def test_merging_updates_equals_screening_the_updated_catalog(spark, medium_data
 
 def test_updates_replace_remove_and_rescale(spark, tmp_path):
     land(tmp_path, schemas.WATCHLIST, WATCHLIST)
-    lists = {"kept": "['Alpha']", "deleted": "['Beta, Beta, Beta']", "emptied": "['a']", "tied": "['a']"}
+    lists = {
+        "kept": "['Alpha']", "deleted": "['Beta, Beta, Beta']", "emptied": "['a']", "tied": "['a']"
+    }
     land(tmp_path, schemas.CATALOG_A, [listing_a(*row, brand_name="Old") for row in lists.items()])
     changes = [
         update(1, 9, "deleted", "['Alpha']", change_kind="delete"),

@@ -97,10 +97,16 @@ def test_a_long_file_with_a_long_field_is_read_whole(spark):
     assert last.ingredients == long_field
 
 
-def test_landed_listings_get_the_counts_that_catalog_b_would_give_them(spark, medium_data, tmp_path):
+def test_landed_listings_get_the_counts_that_catalog_b_would_give_them(
+    spark, medium_data, tmp_path
+):
     listings = extraction.read_catalog_files(spark, medium_data).collect()
     as_catalog = [
-        {"brand": str(row.file_id), "product_name": str(row.record_no), "ingredients": row.ingredients}
+        {
+            "brand": str(row.file_id),
+            "product_name": str(row.record_no),
+            "ingredients": row.ingredients,
+        }
         for row in listings
     ]
     land(tmp_path, schemas.CATALOG_B, as_catalog)
@@ -169,8 +175,9 @@ WAX = '<p><a href="/wiki/Wax">wax</a></p>'
 
 
 def scrape(spark, html):
-    links = html_links.ingredient_links(frame(spark, schemas.HTML_PAGES, [{"page_id": 1, "html": html}]))
-    return [(r.ingredient, r.link.removeprefix(html_links.BASE_URL), r.description) for r in links.collect()]
+    pages = frame(spark, schemas.HTML_PAGES, [{"page_id": 1, "html": html}])
+    links = html_links.ingredient_links(pages, base_url="").collect()
+    return [(link.ingredient, link.link, link.description) for link in links]
 
 
 def test_link_and_paragraph_texts_are_joined_from_stripped_nodes(spark):

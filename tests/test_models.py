@@ -94,7 +94,9 @@ def test_lasso_meets_the_conditions_for_an_optimum(experiment):
     slopes = residuals @ scaled(x, is_training)[is_training] / len(residuals)
     assert abs(residuals.mean()) < 1e-9
     assert np.all(np.abs(slopes) <= 0.01 + 1e-9)
-    np.testing.assert_allclose(slopes[weights != 0], 0.01 * np.sign(weights[weights != 0]), atol=1e-9)
+    np.testing.assert_allclose(
+        slopes[weights != 0], 0.01 * np.sign(weights[weights != 0]), atol=1e-9
+    )
 
 
 def test_cross_validation_equals_ten_separate_fits(experiment):
@@ -134,10 +136,17 @@ def test_split_is_about_a_fifth_and_independent_of_layout(spark):
 
 def test_rare_missing_and_literally_other_brands_share_a_code(spark):
     brands = ["b"] * 3 + ["Z"] * 2 + ["É"] * 2 + ["Other", None]
-    rows = product_frame(spark, "a", [{"brand_name": name, "product_type": "Men"} for name in brands])
+    rows = product_frame(
+        spark, "a", [{"brand_name": name, "product_type": "Men"} for name in brands]
+    )
     assert_rows(
         features.code_table(rows, CategoryCodes.fit(rows, coded_brands=2)),
-        [("product_type", "Men", 0, 9), ("brand", "Other", 0, 4), ("brand", "Z", 1, 2), ("brand", "b", 2, 3)],
+        [
+            ("product_type", "Men", 0, 9),
+            ("brand", "Other", 0, 4),
+            ("brand", "Z", 1, 2),
+            ("brand", "b", 2, 3),
+        ],
     )
 
 
@@ -172,7 +181,9 @@ def test_neither_test_ratings_nor_row_layout_change_a_model(spark, planted, monk
 def test_a_forest_significantly_beats_a_line_on_a_bent_signal(planted):
     small_forest = partial(trees.fit_forest, trees=10, depth=6)
     result = evaluation.compare_with_forest(planted.training, fit_forest=small_forest).toPandas()
-    line, forest = (result[result.model == name].sort_values("fold_no") for name in ("linear", "forest"))
+    line, forest = (
+        result[result.model == name].sort_values("fold_no") for name in ("linear", "forest")
+    )
     assert list(line.fold_no) == list(range(1, 11))
     assert list(line.test_count) == list(forest.test_count)
     assert line.test_count.sum() == planted.moments.count
@@ -194,7 +205,9 @@ def test_leaderboard_equals_numpy(planted):
     for name, rows in predictions.items():
         errors = (y - column_of(rows, "predicted_rating"))[~is_training]
         r2 = 1 - np.mean(errors**2) / y[~is_training].var()
-        scores.append((math.sqrt(np.mean(errors**2)), name, float(np.abs(errors).mean()), float(r2)))
+        scores.append(
+            (math.sqrt(np.mean(errors**2)), name, float(np.abs(errors).mean()), float(r2))
+        )
     overall = (len(y), len(errors), float(y.std(ddof=1)))
     expected = [
         (name, place, rmse, mae, r2, rmse - min(scores)[0], *overall, name == "ridge")
@@ -222,8 +235,15 @@ def test_all_five_models_beat_the_mean_and_the_linear_one_is_saved(spark, medium
 
 
 def plans(spark, *variations):
-    usual = {"price_usd": 30.0, "planned_restricted_count": 2, "planned_cmr_count": 1, "product_type": "Men"}
-    rows = [{"candidate_id": number, **usual, **changed} for number, changed in enumerate(variations)]
+    usual = {
+        "price_usd": 30.0,
+        "planned_restricted_count": 2,
+        "planned_cmr_count": 1,
+        "product_type": "Men",
+    }
+    rows = [
+        {"candidate_id": number, **usual, **changed} for number, changed in enumerate(variations)
+    ]
     return frame(spark, SCORING_INPUT, rows)
 
 
@@ -240,7 +260,11 @@ def test_invalid_plans_are_marked_and_unknown_brands_pooled(spark, planted):
     bad += [{"planned_restricted_count": count} for count in (None, -1, -10)]
     bad += [{"planned_cmr_count": -1, "product_type": None}]
     unknown = [{"product_type": None}, {"product_type": "men"}]
-    good = [{"brand_name": known}, {"brand_name": known.upper()}, {"planned_restricted_count": 2**63 - 1}]
+    good = [
+        {"brand_name": known},
+        {"brand_name": known.upper()},
+        {"planned_restricted_count": 2**63 - 1},
+    ]
     rows = planted.rating_model().predict(plans(spark, *bad, *unknown, *good)).collect()
     assert [row.status for row in rows] == ["bad_input"] * 8 + ["unknown_type"] * 2 + ["ok"] * 3
     assert [row.brand_used for row in rows[-3:]] == [known, "Other", "Other"]

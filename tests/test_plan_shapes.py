@@ -71,7 +71,9 @@ def test_limited_reports_keep_the_top_rows_instead_of_sorting(spark, small_data,
 
 @pytest.mark.usefixtures("like_a_cluster")
 @pytest.mark.parametrize(
-    "name", ["lookup_products", "search_catalog_b", "cross_catalog_check", "report_compare_by_brand"]
+    "name", [
+        "lookup_products", "search_catalog_b", "cross_catalog_check", "report_compare_by_brand"
+    ]
 )
 def test_loose_joins_are_equi_joins_without_a_forced_broadcast(spark, small_data, name):
     assert not re.search("Cartesian|Broadcast", plan_of(COMMANDS[name](spark, small_data)))

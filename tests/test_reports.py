@@ -31,7 +31,9 @@ def test_a_limit_cuts_through_a_tie_by_product_id(spark):
     rows = [{"restricted_ingredient_count": count} for count in (0, 5, 5, 9, 5, 0)]
     products = product_frame(spark, "a", rows).repartition(4)
     for report in (reports.most_restricted, reports.above_average):
-        assert [row.product_id for row in report(products, 3).collect()] == ["P0003", "P0001", "P0002"]
+        assert [row.product_id for row in report(products, 3).collect()] == [
+            "P0003", "P0001", "P0002"
+        ]
 
 
 def test_nothing_is_above_average_when_all_are_equal(spark):

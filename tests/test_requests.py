@@ -67,10 +67,10 @@ def test_searches_equal_filtering_and_sorting_for_each_request(spark, products):
     pages = [(None, None), (3, 255), (600, 200), (0, 0), (-1, 0), (5, -1), (5, 9999)]
     pages += [(LARGEST_INT, 1490), (LARGEST_INT, LARGEST_INT)]
     questions = [
-        dict(zip(search.PAGE, (kind, fragment, *page)))
+        {"type_filter": kind, "brand_filter": fragment, "page_limit": limit, "page_offset": offset}
         for kind in (None, "", "háir", "Men ")
         for fragment in fragments
-        for page in pages
+        for limit, offset in pages
     ]
     questions += questions[:1] * 200
     answers = search.answer_searches(request_frame(spark, "a_products", questions), products, A)
@@ -148,7 +148,8 @@ def test_search_documents_hold_their_page(spark, medium_data):
 def test_summary_documents_hold_their_report(spark, medium_data):
     sql = SqlResults(medium_data)
     groups = sql["loose_group_figures"].filter("catalog = 'a' AND grouped_by = 'brand'")
-    ranked = groups.filter("restricted > 0").order("restricted DESC, total DESC, spelling NULLS FIRST")
+    at_risk = groups.filter("restricted > 0")
+    ranked = at_risk.order("restricted DESC, total DESC, spelling NULLS FIRST")
     brand_rows = ranked.select("spelling, total, restricted, cmr, price_avg").fetchall()
     hidden = ("avg_cmr", "max_restricted_ingredients")
     reports = {
@@ -181,7 +182,9 @@ def test_brand_documents_take_any_limit(spark):
 
 
 def test_lookup_documents_hold_the_product_or_an_error(spark, medium_data):
-    expected = {row.pop("request_id"): row for row in SqlResults(medium_data).dicts("lookup_products")}
+    expected = {
+        row.pop("request_id"): row for row in SqlResults(medium_data).dicts("lookup_products")
+    }
     for response in dicts(requests.lookup_responses_json(spark, medium_data)):
         product, body = expected.pop(response["request_id"]), json.loads(response["body"])
         if product.pop("found"):
@@ -194,7 +197,11 @@ def test_lookup_documents_hold_the_product_or_an_error(spark, medium_data):
 @pytest.mark.usefixtures("like_a_cluster")
 def test_cmr_pages_join_up_to_the_whole_report(spark, medium_data):
     report = SqlResults(medium_data).dicts("report_cmr_by_price")
-    pages = {page["page_offset"]: page for page in dicts(requests.cmr_pages_json(spark, medium_data))}
+    pages = {
+        page["page_offset"]: page for page in dicts(requests.cmr_pages_json(spark, medium_data))
+    }
     assert sorted(pages) == list(range(0, len(report), 50))
     for start, page in pages.items():
-        assert_document(page | {"outcome": "ok"}, report[start : start + 50], limit=50, offset=start)
+        assert_document(
+            page | {"outcome": "ok"}, report[start : start + 50], limit=50, offset=start
+        )

@@ -52,7 +52,10 @@ def test_box_figures_are_exact_across_partitions_with_a_dominant_value(spark):
 @pytest.mark.parametrize(
     ("values", "expected"),
     [
-        ([0, 0.3, 0.1 + 0.2, 0.9, float("inf"), None], [(0.0, 0.3, 1), (0.3, 0.6, 2), (0.6, 0.9, 1)]),
+        (
+            [0, 0.3, 0.1 + 0.2, 0.9, float("inf"), None],
+            [(0.0, 0.3, 1), (0.3, 0.6, 2), (0.6, 0.9, 1)],
+        ),
         ([2, 2], [(1.5, 1.5 + 1 / 3, 0), (1.5 + 1 / 3, 2.5 - 1 / 3, 2), (2.5 - 1 / 3, 2.5, 0)]),
         ([None], []),
         ([], []),
@@ -127,7 +130,9 @@ def test_estimated_quartiles_are_within_one_percent_of_their_rank(spark, medium_
             if product[measure] is not None:
                 values[product["product_type"], measure].append(product[measure])
     rows = overview.approx_quantiles_by_type(spark, medium_data).collect()
-    assert {row[:3] for row in rows} == {(*key, quartile) for key in values for quartile in (1, 2, 3)}
+    assert {row[:3] for row in rows} == {
+        (*key, quartile) for key in values for quartile in (1, 2, 3)
+    }
     for kind, measure, quartile, count, estimate in rows:
         sample = np.array(values[kind, measure])
         assert count == len(sample)
@@ -146,7 +151,9 @@ def test_ingredients_per_brand_are_exact_while_few(spark, medium_data):
 def test_large_distinct_estimates_are_close_and_ignore_repeats_and_layout(spark):
     values = spark.range(200_000).selectExpr("'brand' AS brand", "string(id) AS name")
     reshuffled = values.union(values.where("name LIKE '7%'")).repartition(3)
-    once, again = (sketches.distinct_counts(df, "brand", "name").first() for df in (values, reshuffled))
+    once, again = (
+        sketches.distinct_counts(df, "brand", "name").first() for df in (values, reshuffled)
+    )
     assert once.distinct_estimate == again.distinct_estimate == pytest.approx(200_000, rel=0.05)
 
 

@@ -29,7 +29,9 @@ def notes(spark):
 
 def test_csv_round_trip_is_exact(spark, notes, tmp_path):
     assert csv_files.write_csv(notes.repartition(3), str(tmp_path / "out")) == len(AWKWARD_TEXTS)
-    assert_rows(csv_files.read_csv(spark, str(tmp_path / "out"), NOTES, keep_empty_text=True), notes)
+    assert_rows(
+        csv_files.read_csv(spark, str(tmp_path / "out"), NOTES, keep_empty_text=True), notes
+    )
     texts = [record["text"] for record in csv_records(tmp_path / "out")]
     assert sorted(texts) == sorted(text or "" for text in AWKWARD_TEXTS)
 
@@ -67,7 +69,9 @@ def test_every_dashboard_file_has_a_mark_a_header_and_only_quoted_fields(
         text = part.read_bytes().decode()
         with part.open(encoding="utf-8-sig", newline="") as lines:
             header, *body = csv.reader(lines)
-        quoted = [",".join('"' + f.replace('"', '""') + '"' for f in row) for row in [header, *body]]
+        quoted = [
+            ",".join('"' + f.replace('"', '""') + '"' for f in row) for row in [header, *body]
+        ]
         assert header == NOTES.names
         assert text == "\ufeff" + "\n".join(quoted) + "\n"
     without_empty_text = rows.withColumn("text", F.nullif("text", F.lit("")))
@@ -94,7 +98,9 @@ def test_a_suppliers_csv_export_is_renamed_typed_and_numbered(spark, tmp_path):
     folder.mkdir()
     header = "\ufeffBrand,Label,Dry,Name,Price,Rank,Ingredients\n"
     (folder / "1.csv").write_text(header + 'X,Gel,1,One,5,4.5,"a,\nb"\n', encoding="utf-8")
-    (folder / "2.csv").write_text(header + "Y,,0,Two,ask,,c\nZ,,0,Three,7,1,d\n" * 2, encoding="utf-8")
+    (folder / "2.csv").write_text(
+        header + "Y,,0,Two,ask,,c\nZ,,0,Three,7,1,d\n" * 2, encoding="utf-8"
+    )
     two, three = (None, "Y", "Two", None, None, "c"), (None, "Z", "Three", 7, 1.0, "d")
     assert_rows(
         tables.read_table(spark, str(tmp_path), schemas.CATALOG_B),
@@ -166,7 +172,9 @@ def test_database_round_trip_keeps_text_numbers_and_nulls(spark, notes):
     in_parallel = database.read_table(spark, "notes", split_on="row_id")
     assert in_parallel.rdd.getNumPartitions() == database.connections
     assert_rows(in_parallel, rows)
-    assert_rows(database.read_query(spark, 'SELECT "row_id" FROM notes WHERE "row_id" > 50'), [(99,)])
+    assert_rows(
+        database.read_query(spark, 'SELECT "row_id" FROM notes WHERE "row_id" > 50'), [(99,)]
+    )
 
 
 def test_connection_details_come_from_settings_and_stay_out_of_logs(spark, configure):
@@ -176,5 +184,7 @@ def test_connection_details_come_from_settings_and_stay_out_of_logs(spark, confi
     configure("spark.formulint.jdbc.password", "not-a-real-password")
     configure("spark.formulint.jdbc.connections", "3")
     database = Database.from_settings(spark)
-    assert database == Database("jdbc:mysql://db.example/shop", {"password": "not-a-real-password"}, 3)
+    assert database == Database(
+        "jdbc:mysql://db.example/shop", {"password": "not-a-real-password"}, 3
+    )
     assert "password" not in repr(database)
