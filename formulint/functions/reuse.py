@@ -1,24 +1,39 @@
-"""Building each large column expression only once."""
+"""Building each large column expression only once.
+
+Assembling a nested expression takes hundreds of calls into the JVM, which a stream would repeat for
+every batch. An expression is immutable and holds no data, so it is safe to share.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import cache, wraps
+from collections.abc import Callable, Hashable
+from functools import lru_cache, wraps
+from typing import TypeVar
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+Expression = TypeVar("Expression")
 
-def accepts_names(build: Callable[..., Column]) -> Callable[..., Column]:
-    """Let a function of columns take column names too, and remember the expression for those.
 
-    Assembling a nested expression takes hundreds of calls into the JVM, which a stream would
-    repeat for every batch. An expression is immutable and holds no data, so it is safe to share.
-    """
+def built_once(build: Callable[..., Expression]) -> Callable[..., Expression]:
+    """Remember a function's expression per arguments, for as long as the Spark context lasts."""
+
+    @lru_cache
+    def in_context(context: SparkContext, *arguments: Hashable) -> Expression:
+        return build(*arguments)
+
+    @wraps(build)
+    def function(*arguments: Hashable) -> Expression:
+        return in_context(SparkContext._active_spark_context, *arguments)
 
-    @cache
-    def from_names(*names: str) -> Column:
-        return build(*map(F.col, names))
+    return function
+
+
+def accepts_names(build: Callable[..., Column]) -> Callable[..., Column]:
+    """Let a function of columns take column names too. Calls with names are ``built_once``."""
+    from_names = built_once(lambda *names: build(*map(F.col, names)))
 
     @wraps(build)
     def function(*columns: Column | str) -> Column:

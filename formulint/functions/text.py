@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import unicodedata
-from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from formulint.functions.reuse import accepts_names
+from formulint.functions.reuse import accepts_names, built_once
 
 # Unicode white space and the four ASCII separators, as characters and as a regex class.
 # Spark's own ``trim`` and ``\s`` miss the no-break space, which scraped text is full of.
@@ -76,7 +75,7 @@ def fold(text: Column) -> Column:
     return F.when(is_ascii, capitals).otherwise(F.regexp_replace(plain, _COMBINING_ACCENT, ""))
 
 
-@cache
+@built_once
 def fold_constant(text: str) -> Column:
     """``fold`` of a fixed text."""
     return fold(F.lit(text))

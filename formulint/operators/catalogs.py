@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
@@ -26,6 +26,7 @@ from formulint.functions.ingredients import (
 )
 from formulint.functions.literals import is_empty_list, is_filled_list, join_list
 from formulint.functions.numbers import nan_to_null
+from formulint.functions.reuse import built_once
 from formulint.functions.text import strip, title_case
 
 
@@ -39,7 +40,7 @@ class Catalog:
     brand: str
     price: str
 
-    @cached_property
+    @built_once
     def has_key(self) -> Column:
         """True for rows that can be assigned to a product."""
         return reduce(and_, (F.col(name).isNotNull() for name in self.key))
@@ -83,21 +84,21 @@ class Scope:
     primary: tuple[str, ...]
     excluded_secondary: tuple[str, ...]
 
-    @cached_property
+    @built_once
     def keeps_primary(self) -> Column:
         """False for an unlisted or missing primary category."""
         return F.coalesce(F.col("primary_category").isin(*self.primary), F.lit(False))
 
-    @cached_property
+    @built_once
     def keeps_secondary(self) -> Column:
         """False for an excluded secondary category; a missing one is kept."""
         secondary = F.col("secondary_category")
         return secondary.isNull() | ~secondary.isin(*self.excluded_secondary)
 
-    @cached_property
+    @built_once
     def keeps(self) -> Column:
         """Both tests, in a form that Spark can push into the scan. Null counts as false."""
-        return F.col("primary_category").isin(*self.primary) & self.keeps_secondary
+        return F.col("primary_category").isin(*self.primary) & self.keeps_secondary()
 
 
 # The departments that sell cosmetics, and the shelves within them that do not.
@@ -124,14 +125,14 @@ COSMETICS = Scope(
 def listings_a(raw: DataFrame, scope: Scope = COSMETICS) -> DataFrame:
     """The listings of catalog A that are in scope and have a readable, non-empty list."""
     readable = only_where(join_list("ingredients"))
-    return _parse_a(raw.where(scope.keeps), ["row_id"], readable)
+    return _parse_a(raw.where(scope.keeps()), ["row_id"], readable)
 
 
 def optional_listings_a(
     rows: DataFrame, carried: Sequence[str], scope: Scope = COSMETICS
 ) -> DataFrame:
     """Like ``listings_a``, but rows that cannot be screened stay, with a null ``item_count``."""
-    return _parse_a(rows, carried, F.when(scope.keeps, join_list("ingredients")))
+    return _parse_a(rows, carried, F.when(scope.keeps(), join_list("ingredients")))
 
 
 def _parse_a(rows: DataFrame, carried: Sequence[str], text: Column) -> DataFrame:
@@ -175,11 +176,11 @@ def drop_reason_a(scope: Scope = COSMETICS) -> Column:
     text = F.col("ingredients")
     return (
         F.when(text.isNull(), "no_ingredients")
-        .when(~scope.keeps_primary, "primary_category")
-        .when(~scope.keeps_secondary, "secondary_category")
+        .when(~scope.keeps_primary(), "primary_category")
+        .when(~scope.keeps_secondary(), "secondary_category")
         .when(is_empty_list(text), "empty_list")
         .when(~is_filled_list(text), "bad_list")
-        .when(~A.has_key, "no_key")
+        .when(~A.has_key(), "no_key")
     )
 
 
@@ -217,7 +218,7 @@ def drop_reason_b() -> Column:
     text = F.col("ingredients")
     only_pointers = F.array_min(F.transform(plain_list_pieces(text), is_placeholder_name))
     return F.when(is_placeholder_list(text) | only_pointers, "placeholder").when(
-        ~B.has_key, "no_key"
+        ~B.has_key(), "no_key"
     )
 
 

@@ -8,13 +8,13 @@ the row's key, so that a limit cuts at the same place on every run.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from formulint.functions.numbers import rounded_ratio
+from formulint.functions.reuse import built_once
 from formulint.functions.text import alphabetical, fold, fold_constant
 from formulint.operators.catalogs import A, B, Catalog
 from formulint.operators.screening import COUNT_COLUMNS, FLAG_COLUMNS
@@ -101,7 +101,7 @@ def risk_by_type(products_a: DataFrame, more_than: int = 10) -> DataFrame:
     )
 
 
-@cache
+@built_once
 def _risk_figures() -> tuple[Column, ...]:
     products, occurrences = F.count("*"), F.sum("restricted_ingredient_count")
     restricted, cmr = F.sum("has_restricted_ingredient"), F.sum("has_cmr")
@@ -190,7 +190,7 @@ def _loose_groups(products: DataFrame, catalog: Catalog, key: str) -> DataFrame:
     )
 
 
-@cache
+@built_once
 def _group_figures(price: str, is_floating: bool) -> tuple[Column, ...]:
     """Prices are summed as decimals, so that a mean which lies on a half cent is seen to.
 

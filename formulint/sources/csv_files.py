@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from formulint.functions.text import replace_text
 from formulint.operators.ordering import place_in_partition
+from formulint.runtime import map_concurrently
 from formulint.sources import filesystem
 
 log = logging.getLogger(__name__)
@@ -83,11 +84,19 @@ def write_dashboard_csv(df: DataFrame, path: str) -> None:
     record = F.concat_ws(",", *(_quoted(df[name]) for name in df.columns))
     lines = df.select(F.concat(F.when(opens_file, heading).otherwise(""), record))
     lines.write.mode("overwrite").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
+    _finish_text_parts(df.sparkSession, path, heading)
 
-    # The first task leaves a file even if it had no record to put the heading before.
-    for name, size in filesystem.file_sizes(df.sparkSession, path, "part-00000-*").items():
-        if size == 0:
-            filesystem.write_text(df.sparkSession, f"{path}/{name}", heading)
+
+def _finish_text_parts(spark: SparkSession, folder: str, heading: str) -> None:
+    """Give text part files the CSV suffix, and the heading to one that got no record."""
+
+    def finish(name: str) -> None:
+        if sizes[name] == 0:
+            filesystem.write_text(spark, f"{folder}/{name}", heading)
+        filesystem.rename(spark, f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}.csv")
+
+    sizes = filesystem.file_sizes(spark, folder, "part-*.txt")
+    map_concurrently(spark, finish, sizes, workers=32)
 
 
 def _quoted(value: Column) -> Column:

@@ -17,6 +17,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def holds_data(spark: SparkSession, path: str) -> bool:
+    """Tell whether a path is a file, or a folder with anything in it that Spark would read."""
+    return len(_list(spark, path, "[!_.]*")) > 0
+
+
 def file_sizes(spark: SparkSession, folder: str, pattern: str = "*") -> dict[str, int]:
     """Map the names in a folder that match a glob to their sizes; empty without the folder."""
     return {entry.getPath().getName(): entry.getLen() for entry in _list(spark, folder, pattern)}
@@ -38,6 +43,13 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file a name that is not taken."""
+    system, location = _locate(spark, path)
+    if not system.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"{path} cannot be renamed to {new_path}")
+
+
 def _list(spark: SparkSession, folder: str, pattern: str) -> Sequence[JavaObject]:
     system, location = _locate(spark, folder)
     if not system.exists(location):

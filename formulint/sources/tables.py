@@ -66,9 +66,10 @@ def conform(df: DataFrame, table: InputTable) -> DataFrame:
 def read_stream(
     spark: SparkSession, data_dir: str, table: InputTable, files_per_batch: int
 ) -> DataFrame:
-    """Follow ``NAME.parquet`` as a stream, taking in files as they land in it."""
+    """Follow ``NAME.parquet`` as a stream. Files that have landed already are checked first."""
     path = f"{data_dir}/{table.name}.parquet"
-    conform(spark.read.parquet(path), table)
+    if filesystem.holds_data(spark, path):
+        conform(spark.read.parquet(path), table)
     # A file stream accepts a single file only through a glob, so the path is written as one.
     literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", data_dir)
     reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)

@@ -57,10 +57,11 @@ def product_frame(spark: SparkSession, label: str, rows: Iterable[Mapping]) -> D
 
 
 def land(folder: Path, table: InputTable, rows: Iterable[Mapping]) -> None:
-    """Add one file of rows to a table in a data folder."""
+    """Add one file of rows to a table in a data folder, so that no stream sees it half written."""
     path = folder / f"{table.name}.parquet"
     path.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(table.schema, rows), path / f"{uuid.uuid4().hex}.parquet")
+    pq.write_table(arrow_table(table.schema, rows), path / "_landing")
+    (path / "_landing").rename(path / f"{uuid.uuid4().hex}.parquet")
 
 
 def records(data_dir: str | Path, table: InputTable) -> list[dict]:

@@ -64,7 +64,7 @@ def test_every_dashboard_file_has_a_mark_a_header_and_only_quoted_fields(
     csv_files.write_dashboard_csv(rows.repartition(4, "row_id"), str(folder))
 
     parts = list(folder.glob("part-*"))
-    assert parts
+    assert {part.suffix for part in parts} == {".csv"}
     for part in parts:
         text = part.read_bytes().decode()
         with part.open(encoding="utf-8-sig", newline="") as lines:
