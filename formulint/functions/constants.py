@@ -6,6 +6,7 @@ cheaper to pass as one expression.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterable
 
@@ -24,7 +25,8 @@ def string_array(texts: Iterable[str]) -> str:
 
 def double_literal(number: float) -> str:
     """A double that reads back bit for bit."""
-    return f"double('{float(number)!r}')"
+    digits = repr(float(number))
+    return f"{digits}D" if math.isfinite(number) else f"double('{digits}')"
 
 
 def double_array(numbers: Iterable[float]) -> str:

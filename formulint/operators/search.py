@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formulint.functions.reuse import accepts_names
-from formulint.functions.text import alphabetical, fold
+from formulint.functions.text import alphabetical, fold, fold_constant
 from formulint.operators.catalogs import A, Catalog
 from formulint.operators.joins import salted_join
 from formulint.operators.ordering import keep_first, with_position, with_running_total
@@ -37,7 +37,7 @@ def answer_columns(catalog: Catalog) -> list[str]:
 
 def find_product(products_a: DataFrame, product_id: str) -> DataFrame:
     """The product with an id, if any. Of several spellings the smallest wins."""
-    matches = products_a.where(fold("product_id") == fold(F.lit(product_id)))
+    matches = products_a.where(fold("product_id") == fold_constant(product_id))
     return matches.orderBy("product_id").limit(1).select(answer_columns(A))
 
 
@@ -51,15 +51,11 @@ def search_page(
 ) -> DataFrame:
     """One page of the products of a type whose brand contains a text, by brand and name."""
     if product_type:
-        products = products.where(fold("product_type") == fold(F.lit(product_type)))
+        products = products.where(fold("product_type") == fold_constant(product_type))
     if brand:
-        products = products.where(fold(catalog.brand).contains(fold(F.lit(brand))))
-    page = products.orderBy(*_result_order(catalog)).offset(offset).limit(limit)
-    return page.select(answer_columns(catalog))
-
-
-def _result_order(catalog: Catalog) -> list[Column | str]:
-    return [alphabetical(catalog.brand), alphabetical("product_name"), *catalog.key]
+        products = products.where(fold(catalog.brand).contains(fold_constant(brand)))
+    order = [alphabetical(catalog.brand), alphabetical("product_name"), *catalog.key]
+    return products.orderBy(order).offset(offset).limit(limit).select(answer_columns(catalog))
 
 
 def answer_lookups(requests: DataFrame, products_a: DataFrame) -> DataFrame:

@@ -12,7 +12,6 @@ from formulint.functions.ingredients import (
     split_synonyms,
 )
 from formulint.functions.numbers import flag
-from formulint.operators.ordering import keep_first
 
 # What the sheet shows in place of the name of a withdrawn entry.
 WITHDRAWN_ENTRY = "MOVED OR DELETED"
@@ -25,27 +24,30 @@ def entry_names(sheet: DataFrame) -> DataFrame:
 
 
 def clean_watchlist(sheet: DataFrame) -> DataFrame:
-    """One row per restricted name and permitted use: ``ingredient``, ``cmr``, ``product_type``.
+    """One row per restricted name and permitted use: ``ingredient``, ``cmr``, ``product_type``."""
+    notes = _from_earliest_entry(sheet, clean_hazard_note("cmr"))
+    return notes.selectExpr("ingredient", "earliest AS cmr", "product_type")
 
-    Where entries repeat a name and use, the earliest one supplies the hazard note, even if it has
-    none.
-    """
-    entries = sheet.withColumns(
-        {"cmr": clean_hazard_note("cmr"), "uses": split_clauses("permitted_uses")}
-    )
-    rows = entry_names(entries).select(
-        "row_id", "ingredient", "cmr", F.explode_outer("uses").alias("product_type")
-    )
-    return keep_first(rows, ["ingredient", "product_type"], ["row_id"]).drop("row_id")
 
+def restricted_names(sheet: DataFrame) -> DataFrame:
+    """Each ``ingredient`` of ``clean_watchlist`` once, with ``is_cmr`` 1 if it has any note."""
+    has_note = _from_earliest_entry(sheet, flag(clean_hazard_note("cmr").isNotNull()))
+    return has_note.groupBy("ingredient").agg(F.max("earliest").alias("is_cmr"))
 
-def distinct_names(watchlist: DataFrame) -> DataFrame:
-    """Each restricted ``ingredient`` once, with ``is_cmr`` 1 if any of its rows has a note."""
-    return watchlist.groupBy("ingredient").agg(flag(F.count("cmr") > 0).alias("is_cmr"))
+
+def _from_earliest_entry(sheet: DataFrame, value: Column) -> DataFrame:
+    """Where entries repeat a name and use, the earliest one decides, even if it has no note."""
+    entries = sheet.withColumns({"value": value, "uses": split_clauses("permitted_uses")})
+    return (
+        entry_names(entries)
+        .withColumn("product_type", F.explode_outer("uses"))
+        .groupBy("ingredient", "product_type")
+        .agg(F.min_by("value", "row_id").alias("earliest"))
+    )
 
 
 def with_set_sizes(names: DataFrame) -> DataFrame:
-    """Add the number of restricted names and of CMR names to every row of ``distinct_names``."""
+    """Add the number of restricted names and of CMR names to every row of ``restricted_names``."""
     sizes = F.struct(
         F.count("*").alias("restricted_total"), F.count_if(F.col("is_cmr") == 1).alias("cmr_total")
     )
@@ -53,7 +55,7 @@ def with_set_sizes(names: DataFrame) -> DataFrame:
 
 
 def letters_only_spellings(names: DataFrame) -> DataFrame:
-    """Respell ``distinct_names`` the way catalog A is cleaned.
+    """Respell ``restricted_names`` the way catalog A is cleaned.
 
     Screening catalog A against these also finds names with digits, accents or punctuation, at the
     price of confusing names that differ only in those.

@@ -48,15 +48,20 @@ class Inputs:
         """An input table with its declared schema."""
         return read_table(self.spark, self.data_dir, table)
 
+    @cached_property
+    def sheet(self) -> DataFrame:
+        """The regulator's raw sheet."""
+        return self.table(schemas.WATCHLIST)
+
     @cached_property
     def watchlist(self) -> DataFrame:
         """The cleaned watchlist."""
-        return watchlist.clean_watchlist(self.table(schemas.WATCHLIST))
+        return watchlist.clean_watchlist(self.sheet)
 
     @cached_property
     def names(self) -> DataFrame:
         """The watchlist's distinct names."""
-        return watchlist.distinct_names(self.watchlist)
+        return watchlist.restricted_names(self.sheet)
 
     @property
     def matcher(self) -> Matcher:

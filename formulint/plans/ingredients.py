@@ -53,8 +53,7 @@ def restricted_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def substance_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the watchlist's synonyms into substances, and count catalog A's products with each."""
     inputs = Inputs(spark, data_dir)
-    sheet = inputs.table(schemas.WATCHLIST)
-    return exposure.substance_reach(sheet, inputs.listings(A), inputs.matcher)
+    return exposure.substance_reach(inputs.sheet, inputs.listings(A), inputs.matcher)
 
 
 def scraped_ingredient_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,8 +66,7 @@ def scraped_ingredient_coverage(spark: SparkSession, data_dir: str) -> DataFrame
 def watchlist_revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products of both catalogs whose findings change under the next watchlist edition."""
     inputs = Inputs(spark, data_dir)
-    revised = watchlist.clean_watchlist(inputs.table(schemas.REVISED_WATCHLIST))
-    new_edition = build_matcher(watchlist.distinct_names(revised))
+    new_edition = build_matcher(watchlist.restricted_names(inputs.table(schemas.REVISED_WATCHLIST)))
 
     def impact(catalog: Catalog) -> DataFrame:
         listings = inputs.listings(catalog)

@@ -81,6 +81,7 @@ def _page_links(page_id: int, html: str, section_id: str) -> list[dict[str, str]
         text = "".join(link_texts)
         is_article = href.startswith(ARTICLE_PREFIX) and not href.startswith(SPECIAL_PAGE_PREFIX)
         if is_article and len(text) >= MIN_NAME_LENGTH and (name := text.upper()) not in first:
+            # No node is empty, so that many nodes always hold that many characters.
             description = "".join(paragraph_texts[:DESCRIPTION_LENGTH])[:DESCRIPTION_LENGTH]
             first[name] = {"ingredient": name, "href": href, "description": description}
     return list(first.values())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -19,6 +20,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_settings_lock = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -38,7 +41,7 @@ class StreamJob:
         writer = self.stream.writeStream.foreachBatch(self.store_batch)
         if trigger:
             writer = writer.trigger(**trigger)
-        with _default_settings(self.stream.sparkSession, STATE_SETTINGS):
+        with _settings_lock, _default_settings(self.stream.sparkSession, STATE_SETTINGS):
             return writer.start(checkpointLocation=f"{self.folder}/progress")
 
     def catch_up(self) -> DataFrame:

@@ -6,8 +6,9 @@ import csv
 import io
 import math
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
-from contextlib import redirect_stdout
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -19,6 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from formulint import sql_definitions
+from formulint.commands import COMMANDS
 from formulint.sources.schemas import PRODUCT_TABLES, InputTable
 
 
@@ -133,6 +135,18 @@ def pooled_t(first: Sequence[float], second: Sequence[float]) -> float:
     return float((np.mean(first) - np.mean(second)) / math.sqrt(variance))
 
 
+@contextmanager
+def running_ahead(
+    spark: SparkSession, names: Iterable[str], data_dir: str
+) -> Iterator[dict[str, Future[DataFrame]]]:
+    """Start commands side by side. On small data each one leaves most cores idle."""
+    pool = ThreadPoolExecutor(4)
+    try:
+        yield {name: pool.submit(COMMANDS[name], spark, data_dir) for name in names}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 class SqlResults:
     """Runs the SQL definitions on a data folder, computing every shared step only once."""
 

@@ -6,23 +6,24 @@ import pytest
 
 from formulint import sql_definitions
 from formulint.commands import COMMANDS
-from tests.helpers import SqlResults, assert_matches_definition, assert_rows
+from tests.helpers import SqlResults, assert_matches_definition, assert_rows, running_ahead
 
 DEFINED = sorted(sql_definitions.names() & set(COMMANDS))
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
-def data_set(request, data_root):
+def results(request, spark, data_root):
     folder = data_root / request.param
     if request.param == "odd" and not folder.exists():
         pytest.skip("the data set with extra nulls and repeats is not installed")
-    return str(folder), SqlResults(folder)
+    with running_ahead(spark, DEFINED, str(folder)) as queries:
+        yield queries, SqlResults(folder)
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_query_equals_its_definition(spark, data_set, name):
-    data_dir, sql = data_set
-    assert_matches_definition(COMMANDS[name](spark, data_dir), sql, name)
+def test_query_equals_its_definition(results, name):
+    queries, sql = results
+    assert_matches_definition(queries[name].result(), sql, name)
 
 
 @pytest.mark.parametrize("name", DEFINED)
