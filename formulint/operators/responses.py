@@ -51,11 +51,11 @@ def search_responses(requests: DataFrame, products: DataFrame, catalog: Catalog)
     pages = (
         search.page_contents(searches, products, catalog)
         .groupBy(*search.PAGE)
-        .agg(_rendered_rows([F.col("place")], search.answer_columns(catalog)).alias("rows"))
+        .agg(_rendered_rows([F.col("place")], search.answer_columns(catalog)))
     )
-    rows, limit, offset = F.coalesce("rows", F.array()), F.col("page_limit"), F.col("page_offset")
+    limit, offset = F.col("page_limit"), F.col("page_offset")
     return salted_join(searches, pages, search.PAGE, "left").select(
-        "request_id", *_response((limit < 0) | (offset < 0), rows, limit=limit, offset=offset)
+        "request_id", *_response((limit < 0) | (offset < 0), limit=limit, offset=offset)
     )
 
 
@@ -66,27 +66,39 @@ def summary_responses(
 
     ``products_a`` is read three times, so it should be stored or checkpointed.
     """
-    endpoint = F.col("endpoint")
+    question, endpoint = ["endpoint", "page_limit"], F.col("endpoint")
     limit = F.when(endpoint == "a_brands", F.coalesce("page_limit", F.lit(reports.TOP_BRANDS)))
-    ranked_brands = with_position(reports.brands_at_risk(products_a), reports.brand_order()).rows
-    brands = ranked_brands.where(F.col("position") < requests.agg(F.max(limit)).scalar())
+    asked = requests.where(endpoint.isin("a_brands", "a_by_type", "comparison")).select(
+        "request_id", endpoint, limit.otherwise(0).alias("page_limit")
+    )
+
+    def whole(name: str, report: DataFrame, share: str) -> DataFrame:
+        rows = _rendered_rows([-F.col(share), F.col("product_type")], report.columns)
+        return report.agg(F.lit(name), F.lit(0), rows).toDF(*question, "rows")
+
     types = reports.risk_by_type(products_a).drop("avg_cmr", "max_restricted_ingredients")
     comparison = reports.compare_by_type(products_a, products_b, reports.BROAD_TYPES)
+    answers = (
+        _top_brand_rows(asked.select(question).distinct(), products_a)
+        .unionByName(whole("a_by_type", types, "pct_restricted"))
+        .unionByName(whole("comparison", comparison, "pct_restricted_a"))
+    )
+    return salted_join(asked, answers, question, "left").select(
+        "request_id", endpoint, *_response(F.col("page_limit") < 0)
+    )
 
-    def whole(report: DataFrame, *order: Column) -> Column:
-        return report.agg(_rendered_rows(order, report.columns)).scalar()
 
-    by_type = F.col("product_type")
-    brand_rows = whole(brands.drop("position"), *reports.brand_order())
-    rows = (
-        F.when(endpoint == "a_brands", F.slice(brand_rows, 1, F.greatest(limit, F.lit(0))))
-        .when(endpoint == "a_by_type", whole(types, -F.col("pct_restricted"), by_type))
-        .otherwise(whole(comparison, -F.col("pct_restricted_a"), by_type))
-    )
+def _top_brand_rows(questions: DataFrame, products_a: DataFrame) -> DataFrame:
+    """Add to each question with a positive ``page_limit`` that many leading brands as ``rows``."""
+    brands = reports.brands_at_risk(products_a)
+    ranked, size = with_position(brands, reports.brand_order())
+    positions = F.sequence(F.lit(0), F.least("page_limit", F.lit(size)) - 1)
     return (
-        requests.where(endpoint.isin("a_brands", "a_by_type", "comparison"))
-        .withColumn("rows", rows)
-        .select("request_id", endpoint, *_response(limit < 0, F.col("rows")))
+        questions.where(F.col("page_limit") > 0)
+        .withColumn("position", F.explode(positions))
+        .join(ranked, "position")
+        .groupBy(questions.columns)
+        .agg(_rendered_rows([F.col("position")], brands.columns))
     )
 
 
@@ -101,21 +113,23 @@ def cmr_list_pages(products_b: DataFrame, page_size: int = search.DEFAULT_PAGE_S
     return (
         with_position(report, reports.price_order())
         .rows.groupBy((position - position % page_size).alias("page_offset"))
-        .agg(_rendered_rows([position], report.columns).alias("rows"))
+        .agg(_rendered_rows([position], report.columns))
         .select(offset, F.array_size(rows).cast("long").alias("row_count"), body.alias("body"))
     )
 
 
 def _rendered_rows(order: Sequence[Column], columns: Sequence[str]) -> Column:
-    """Aggregate rows into an array of JSON objects, sorted by ascending keys."""
+    """Aggregate rows into ``rows``, an array of JSON objects sorted by ascending keys."""
     keys = (key.alias(f"key{number}") for number, key in enumerate(order))
-    return F.sort_array(F.collect_list(F.struct(*keys, as_json(*columns).alias("json"))))["json"]
+    keyed = F.collect_list(F.struct(*keys, as_json(*columns).alias("json")))
+    return F.sort_array(keyed)["json"].alias("rows")
 
 
-def _response(is_refused: Column, rows: Column, **numbers: Column) -> list[Column]:
-    refusal = json.dumps({"error": NEGATIVE_PAGING})
+def _response(is_refused: Column, **numbers: Column) -> list[Column]:
+    """``outcome``, ``row_count`` and ``body`` of a request whose ``rows`` are null if none."""
+    rows, refusal = F.coalesce("rows", F.array()), json.dumps({"error": NEGATIVE_PAGING})
     return [
         F.when(is_refused, "error").otherwise("ok").alias("outcome"),
-        F.when(is_refused, None).otherwise(F.array_size(rows).cast("long")).alias("row_count"),
+        F.when(~is_refused, F.array_size(rows).cast("long")).alias("row_count"),
         F.when(is_refused, refusal).otherwise(envelope(rows, **numbers)).alias("body"),
     ]

@@ -170,7 +170,7 @@ def _page_positions(pages: DataFrame, runs: DataFrame) -> DataFrame:
     result_sizes = runs.groupBy(*FILTER).agg(F.max("end").alias("result_end"))
     page_end = F.least(F.col("page_offset").cast("long") + F.col("page_limit"), "result_end")
     page_buckets = (
-        pages.join(result_sizes, list(FILTER))
+        salted_join(pages, result_sizes, FILTER)
         .where(F.col("page_offset") < F.col("result_end"))
         .withColumn("page_end", page_end)
         .withColumn("bucket", buckets("page_offset", "page_end"))

@@ -178,6 +178,18 @@ def test_neither_test_ratings_nor_row_layout_change_a_model(spark, planted, monk
     assert_rows(other.predictions(model).drop("rating"), planted.predictions(model).drop("rating"))
 
 
+def test_each_further_boosted_tree_corrects_a_tenth_of_what_its_leaf_still_misses(planted):
+    rows = planted.training
+    one, two = (
+        column_of(trees.fit_boosting(rows, count, depth=1).transform(rows), "predicted_rating")
+        for count in (1, 2)
+    )
+    missed, steps = column_of(rows, "rating") - one, np.round(two - one, 9)
+    assert len(set(steps)) == 2
+    for step in set(steps):
+        assert step == pytest.approx(0.1 * missed[steps == step].mean(), abs=1e-8)
+
+
 def test_a_forest_significantly_beats_a_line_on_a_bent_signal(planted):
     small_forest = partial(trees.fit_forest, trees=10, depth=6)
     result = evaluation.compare_with_forest(planted.training, fit_forest=small_forest).toPandas()

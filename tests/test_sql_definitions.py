@@ -6,15 +6,18 @@ import pytest
 
 from formulint import sql_definitions
 from formulint.commands import COMMANDS
+from tests.awkward import write_awkward_tables
 from tests.helpers import SqlResults, assert_matches_definition, assert_rows, running_ahead
 
 DEFINED = sorted(sql_definitions.names() & set(COMMANDS))
 
 
-@pytest.fixture(scope="module", params=["sf0.01", "odd"])
-def results(request, spark, data_root):
+@pytest.fixture(scope="module", params=["sf0.01", "odd", "awkward"])
+def results(request, spark, data_root, tmp_path_factory):
     folder = data_root / request.param
-    if request.param == "odd" and not folder.exists():
+    if request.param == "awkward":
+        folder = write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+    elif request.param == "odd" and not folder.exists():
         pytest.skip("the data set with extra nulls and repeats is not installed")
     with running_ahead(spark, DEFINED, str(folder)) as queries:
         yield queries, SqlResults(folder)
