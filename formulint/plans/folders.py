@@ -160,7 +160,7 @@ class Outputs:
         csv_files.write_csv(df.select(schemas.CLEAN_OUTPUTS[name].names), self.path(name))
 
     def read_clean(self, name: str) -> DataFrame:
-        """Exactly what ``write_clean`` wrote."""
+        """What ``write_clean`` wrote, with empty text and null told apart."""
         schema = schemas.CLEAN_OUTPUTS[name]
         return csv_files.read_csv(self.spark, self.path(name), schema, keep_empty_text=True)
 

@@ -169,6 +169,8 @@ def apply_catalog_updates(
 
     Invalid updates are set aside in ``rejected_updates``. The table changes in one step at the
     end, and applying the same updates again changes nothing, so a stopped run is simply repeated.
+    The table keeps no change times, so updates must stay in their table until the next screening:
+    a late one loses only to the newer ones that it is read with.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
     changes = inputs.table(schemas.CATALOG_A_UPDATES)

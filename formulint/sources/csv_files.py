@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from formulint.functions.reuse import accepts_names
 from formulint.functions.text import replace_text
 from formulint.operators.ordering import place_in_partition
 from formulint.runtime import map_concurrently
@@ -48,8 +49,8 @@ def read_csv(
 
     Every file's header must agree with ``schema``. Without one, columns are text unless
     ``infer_types`` is set. An empty field is null; with ``keep_empty_text`` a quoted one is empty
-    text, which makes reading the exact inverse of ``write_csv``. Turn ``multi_line`` off for files
-    without line breaks inside values, so that one large file can be split over many tasks.
+    text, and all that ``write_csv`` wrote comes back but NUL characters, which Spark drops. Turn
+    ``multi_line`` off for files without line breaks inside values, so that a large one is split.
     """
     reader = spark.read.options(
         **_DIALECT, multiLine=multi_line, enforceSchema=False, inferSchema=infer_types
@@ -80,9 +81,11 @@ def write_dashboard_csv(df: DataFrame, path: str) -> None:
     filesystem.check_replaceable(df.sparkSession, path)
     titles = ",".join('"' + name.replace('"', '""') + '"' for name in df.columns)
     heading = f"{BYTE_ORDER_MARK}{titles}\n"
+    record = F.concat_ws(",", *(_quoted(f"`{name}`") for name in df.columns))
     opens_file = place_in_partition(F.monotonically_increasing_id()) % RECORDS_PER_FILE == 0
-    record = F.concat_ws(",", *(_quoted(df[name]) for name in df.columns))
-    lines = df.select(F.concat(F.when(opens_file, heading).otherwise(""), record))
+    # Without a step in between, Spark numbers the rows of a local frame before it splits them up.
+    in_tasks = df.observe("dashboard_rows", F.count("*"))
+    lines = in_tasks.select(F.concat(F.when(opens_file, heading).otherwise(""), record))
     lines.write.mode("overwrite").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
     _finish_text_parts(df.sparkSession, path, heading)
 
@@ -99,6 +102,7 @@ def _finish_text_parts(spark: SparkSession, folder: str, heading: str) -> None:
     map_concurrently(spark, finish, sizes, workers=32)
 
 
+@accepts_names
 def _quoted(value: Column) -> Column:
     text = replace_text(F.coalesce(value.cast("string"), F.lit("")), '"', '""')
     return F.concat(F.lit('"'), text, F.lit('"'))

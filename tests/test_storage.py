@@ -55,13 +55,14 @@ def test_a_file_with_other_columns_is_refused(spark, tmp_path):
         csv_files.read_csv(spark, str(tmp_path), COUNTS).collect()
 
 
+@pytest.mark.parametrize("shuffled", [True, False])
 @pytest.mark.parametrize("kept", ["true", "row_id = 7", "row_id < 0"])
 def test_every_dashboard_file_has_a_mark_a_header_and_only_quoted_fields(
-    spark, notes, tmp_path, monkeypatch, kept
+    spark, notes, tmp_path, monkeypatch, kept, shuffled
 ):
-    monkeypatch.setattr(csv_files, "RECORDS_PER_FILE", 2)
+    monkeypatch.setattr(csv_files, "RECORDS_PER_FILE", 3)
     rows, folder = notes.where(kept), tmp_path / "out"
-    csv_files.write_dashboard_csv(rows.repartition(4, "row_id"), str(folder))
+    csv_files.write_dashboard_csv(rows.repartition(4, "row_id") if shuffled else rows, str(folder))
 
     parts = list(folder.glob("part-*"))
     assert {part.suffix for part in parts} == {".csv"}
