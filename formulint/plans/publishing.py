@@ -18,6 +18,8 @@ from formulint.sources.database import Database
 
 log = logging.getLogger(__name__)
 
+LOAD_ATTEMPTS = 3
+
 
 class LoadMismatchError(RuntimeError):
     """A database table does not hold what was loaded into it."""
@@ -134,21 +136,30 @@ def load_product_tables(
     """Load both dashboard exports into database tables, and return control totals of each.
 
     The database is the one passed, else the one in the session's settings, else an embedded one.
-    The totals come from reading the tables back. If they differ from the export's, for instance
-    because a task was repeated after it had committed, the job fails and can be run again.
+    The totals come from reading the tables back.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
     database = database or Database.from_settings(spark) or Database.embedded(spark)
     exports = map_concurrently(spark, partial(exported_products, inputs, outputs), CATALOGS)
+    names = map(product_table_name, CATALOGS)
+    return reduce(DataFrame.unionByName, map(partial(_load_reconciled, database), exports, names))
+
 
-    totals = []
-    for name, export in zip(map(product_table_name, CATALOGS), exports):
+def _load_reconciled(database: Database, export: DataFrame, name: str) -> DataFrame:
+    """Load a table until it agrees with the export.
+
+    If an executor is lost just after its task has committed, Spark runs that task again and its
+    rows are inserted twice. That shows in the totals, and the table is then replaced once more.
+    """
+    expected = _control_totals(export, name).first()
+    for _ in range(LOAD_ATTEMPTS):
         database.replace_table(export, name)
-        held = checkpoint(_control_totals(database.read_table(spark, name, "rating"), name))
-        if (found := held.first()) != (expected := _control_totals(export, name).first()):
-            raise LoadMismatchError(f"The database holds {found}, but {expected} was loaded")
-        totals.append(held)
-    return reduce(DataFrame.unionByName, totals)
+        loaded = database.read_table(export.sparkSession, name, split_on="rating")
+        totals = checkpoint(_control_totals(loaded, name))
+        if (found := totals.first()) == expected:
+            return totals
+        log.warning("The database holds %s, but %s was loaded", found, expected)
+    raise LoadMismatchError(f"{name} differs from its export after {LOAD_ATTEMPTS} loads")
 
 
 def _control_totals(products: DataFrame, name: str) -> DataFrame:

@@ -80,12 +80,18 @@ def test_a_missing_column_stops_publishing_before_anything_is_written(spark, tmp
     assert not (tmp_path / "out").exists()
 
 
-def test_a_load_that_doubles_rows_is_noticed(spark, published):
+def test_a_load_that_doubles_rows_is_repeated_and_at_last_refused(spark, published, small_data):
+    faults = ["one task runs twice"]
+
     class RepeatingDatabase(Database):
         def replace_table(self, df, table):
-            super().replace_table(df.union(df.limit(1)), table)
+            super().replace_table(df.union(df.limit(1)) if faults and faults.pop() else df, table)
 
     folder, database = str(published[0]), RepeatingDatabase.embedded(spark, "repeating")
+    totals = publishing.load_product_tables(spark, folder, folder, database)
+    assert_matches_definition(totals, SqlResults(small_data), "load_product_tables")
+
+    faults += ["one task runs twice"] * publishing.LOAD_ATTEMPTS
     with pytest.raises(publishing.LoadMismatchError):
         publishing.load_product_tables(spark, folder, folder, database)
 

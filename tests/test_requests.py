@@ -151,9 +151,10 @@ def test_summary_documents_hold_their_report(spark, medium_data):
     at_risk = groups.filter("restricted > 0")
     ranked = at_risk.order("restricted DESC, total DESC, spelling NULLS FIRST")
     brand_rows = ranked.select("spelling, total, restricted, cmr, price_avg").fetchall()
+    brand_columns = sql["report_top_brands"].columns
     hidden = ("avg_cmr", "max_restricted_ingredients")
     reports = {
-        "a_brands": [dict(zip(sql["report_top_brands"].columns, row)) for row in brand_rows],
+        "a_brands": [dict(zip(brand_columns, row)) for row in brand_rows],
         "a_by_type": [
             {name: value for name, value in row.items() if name not in hidden}
             for row in sql.dicts("report_risk_by_type")
