@@ -217,9 +217,8 @@ def drop_reason_b() -> Column:
     """Why a raw catalog B row reaches no product; null if it reaches one."""
     text = F.col("ingredients")
     only_pointers = F.array_min(F.transform(plain_list_pieces(text), is_placeholder_name))
-    return F.when(is_placeholder_list(text) | only_pointers, "placeholder").when(
-        ~B.has_key(), "no_key"
-    )
+    gives_no_item = is_placeholder_list(text) | only_pointers
+    return F.when(gives_no_item, "placeholder").when(~B.has_key(), "no_key")
 
 
 def _with_pieces_b(raw: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import re
 
+import pandas as pd
 import pytest
 
 from formulint.__main__ import build_parser, main
@@ -71,6 +72,17 @@ def test_saved_reports_and_snapshots_keep_their_order_across_files(spark, medium
         assert saved == [[str(value or "") for value in row[:2]] for row in sql[name].fetchall()]
 
 
+def test_the_suppliers_own_csv_files_screen_like_the_parquet_tables(spark, small_data, tmp_path):
+    for table in (schemas.WATCHLIST, schemas.CATALOG_A, schemas.CATALOG_B):
+        titles = {name: title for title, name in table.headers.items()}
+        rows = pd.DataFrame(records(small_data, table), dtype=object).sort_values("row_id")
+        export = rows.drop(columns="row_id").rename(columns=titles).assign(**{"Ref. no.": "x"})
+        export.to_csv(tmp_path / f"{table.name}.csv", index=False, lineterminator="\r\n")
+
+    for job in (publishing.screen_catalog_a, publishing.screen_catalog_b):
+        assert_matches_definition(job(spark, str(tmp_path)), SqlResults(small_data), job.__name__)
+
+
 def test_a_missing_column_stops_publishing_before_anything_is_written(spark, tmp_path):
     land(tmp_path, schemas.WATCHLIST, WATCHLIST)
     land(tmp_path, schemas.CATALOG_A, [listing_a("P", "['Alpha']")])

@@ -49,6 +49,14 @@ def test_an_output_replaces_an_earlier_output_but_nothing_else(notes, tmp_path,
     assert (tmp_path / "minutes.txt").read_text() == "keep me"
 
 
+def test_a_file_without_inner_line_breaks_can_be_split_and_typed(spark, configure, tmp_path):
+    configure("spark.sql.files.maxPartitionBytes", "1k")
+    (tmp_path / "long.csv").write_text("key,n\n" + "".join(f"k,{n}\n" for n in range(1000)))
+    rows = csv_files.read_csv(spark, str(tmp_path), infer_types=True, multi_line=False)
+    assert rows.rdd.getNumPartitions() > 1
+    assert_rows(rows, [("k", n) for n in range(1000)])
+
+
 def test_a_file_with_other_columns_is_refused(spark, tmp_path):
     (tmp_path / "swapped.csv").write_text("n,key\n1,2\n")
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
