@@ -1,4 +1,4 @@
--- Integer division rounds each exact ratio once, halves up.
+-- Each exact ratio is rounded once, halves up, by integer division.
 WITH sums AS (
     SELECT
         product_type,
