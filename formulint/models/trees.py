@@ -74,10 +74,11 @@ def _fit(estimator: Estimator, rows: DataFrame, key: list[str]) -> PipelineModel
     """MLlib draws samples by row position, so rows are laid out by their key and kept that way.
 
     The same products then give the same model, however they arrive and if an executor is lost.
+    Similar rows are put side by side: they reach the same nodes, which stay in the CPU's cache.
     """
     size, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
     worthwhile_tasks = min(cores, math.ceil(size / MIN_ROWS_PER_TASK))
     tasks = max(worthwhile_tasks, math.ceil(size / MAX_ROWS_PER_TASK))
-    laid_out = checkpoint(rows.repartition(tasks, *key).sortWithinPartitions(*key))
+    laid_out = checkpoint(rows.repartition(tasks, *key).sortWithinPartitions(*FEATURES, *key))
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     return PipelineModel([assembler, estimator.fit(assembler.transform(laid_out))])
