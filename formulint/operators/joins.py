@@ -4,17 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from formulint.functions.numbers import total
-from formulint.runtime import checkpoint
+from formulint.runtime import checkpoint, checkpoint_and_release, shuffle_partitions
 
 MAX_BROADCAST_BYTES = 32 * 2**20
 
 # Salts are hashed to partitions, so it takes several times as many to fill those evenly.
 _SALTS_PER_PARTITION = 8
 
+# A key is hot if it has more than one part in this many of all rows, so no more keys can be hot.
+_MAX_HOT_KEYS = 20_000
+_ROWS_PER_SALT = 64
+
 
 def salted_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -25,7 +29,7 @@ def salted_join(
     one copy and the lookup may be as large as ``rows``. The salt is a hash of the row, which gives
     a retried task the same draw. ``rows`` is read twice.
     """
-    salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(salts)))
     copies = salted.select(*keys, "_salt").distinct().join(lookup, list(keys))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
@@ -49,3 +53,40 @@ def lookup_join(
     if measured.get["bytes"] <= max_broadcast_bytes:
         return rows.join(F.broadcast(lookup), list(keys), how)
     return salted_join(rows, lookup, keys, how)
+
+
+def sized_join(
+    rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Inner or left join to one row per key, whose ``group_size`` counts that key's ``rows``.
+
+    Knowing the sizes, it salts the hot keys only and reads ``rows`` once. The list of hot keys is
+    broadcast; it is short by its definition, so keys must merely be of bounded width.
+    """
+    size, measured = F.col("group_size"), Observation()
+    groups = checkpoint_and_release(
+        groups.observe(measured, total(size).alias("rows"), F.max(size).alias("largest"))
+    )
+    hot_above = max(_ROWS_PER_SALT, measured.get["rows"] // _MAX_HOT_KEYS)
+    if (measured.get["largest"] or 0) <= hot_above:
+        return rows.join(groups, list(keys), how)
+
+    most_salts = F.lit(_SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession))
+    salts = F.when(size > hot_above, F.least(F.ceil(size / _ROWS_PER_SALT), most_salts))
+    hot = F.broadcast(groups.where(size > hot_above).select(*keys, salts.alias("_salt")))
+    drawn = F.coalesce(F.pmod(F.xxhash64(*rows.columns), F.col("_salt")), F.lit(0))
+    salted = rows.join(hot, list(keys), "left").withColumn("_salt", drawn)
+    every_salt = F.explode(F.sequence(F.lit(0), F.coalesce(salts, F.lit(1)) - 1))
+    return salted.join(groups.withColumn("_salt", every_salt), [*keys, "_salt"], how).drop("_salt")
+
+
+def with_group_totals(
+    rows: DataFrame, keys: Sequence[str], *totals: Column, having: Column | str = "true"
+) -> DataFrame:
+    """Add ``group_size`` and further aggregates of its group to each row.
+
+    Unlike a window, this never gathers a group in one task. Rows with a null key, and groups that
+    fail ``having``, are left out. ``rows`` is read twice.
+    """
+    groups = rows.groupBy(*keys).agg(F.count("*").alias("group_size"), *totals)
+    return sized_join(rows, groups.where(having), keys)

@@ -23,8 +23,10 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _folder_lock = threading.Lock()
+_setting_lock = threading.Lock()
 
 
 def is_single_process(spark: SparkSession) -> bool:
@@ -65,6 +67,28 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def checkpoint_and_release(df: DataFrame) -> DataFrame:
+    """``checkpoint``, after which Spark drops the shuffle files that led up to it.
+
+    Otherwise they wait for a garbage collection, and a job of several large steps needs disk for
+    all of them together. A frame takes the setting that holds when it is made.
+    """
+    settings = df.sparkSession.conf
+    with _setting_lock:
+        earlier = settings.get(_SHUFFLE_CLEANUP_SETTING)
+        settings.set(_SHUFFLE_CLEANUP_SETTING, "true")
+        try:
+            releasing = df.select("*")
+        finally:
+            settings.set(_SHUFFLE_CLEANUP_SETTING, earlier)
+    return checkpoint(releasing)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session's shuffles start with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def local_table(spark: SparkSession, rows: Iterable[tuple], schema: StructType) -> DataFrame:
     """A few rows as a frame. Passing them through Arrow spares Spark a stage of Python tasks."""
     records = [dict(zip(schema.names, row)) for row in rows]
