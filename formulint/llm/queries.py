@@ -6,10 +6,28 @@ The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+import uuid
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from formulint.llm import toxicity
+from formulint.llm.batches import text_or_empty
+from formulint.llm.decontamination import find_overlaps
+from formulint.llm.html_extraction import extract_main_text, fit_block_labeller
 from formulint.llm.jaccard_join import jaccard_join
+from formulint.llm.mixing import mix_sources
+from formulint.llm.pii import find_personal_data
+from formulint.llm.pii_labelers import RULES
+from formulint.llm.quality import judge_quality
+from formulint.llm.sharding import assign_shards
 from formulint.llm.substring_dedup import remove_repeats, words_digest
+from formulint.llm.token_counts import Tokenizer, TokenLedger
+from formulint.runtime import new_run_folder
+
+SHARDS = 24
+TOKENIZER_FILES = ("byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken")
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -17,13 +35,117 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def is_held_out() -> Column:
+    """A fixed quarter of the documents, whose labels no model learns from."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that are not held out."""
+    return read(spark, data_dir, "labels").where(~is_held_out())
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose sets of four-word shingles are 85% alike."""
     return jaccard_join(read(spark, data_dir, "documents"), shingle_words=4, min_percent=85)
 
 
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every draw of a document in the temperature mix of the sources."""
+    drawn = mix_sources(read(spark, data_dir, "documents")).rows
+    return drawn.select("document.doc_id", "document.source", "n_tokens", "epoch", "progress")
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say of every document whether it overlaps benchmark items, how many, and between which words."""
+    docs = read(spark, data_dir, "documents")
+    overlaps = (
+        find_overlaps(docs, read(spark, data_dir, "benchmark"))
+        .groupBy("doc_id")
+        .agg(
+            F.count("*").alias("n_items"),
+            F.min("start_word").alias("start_word"),
+            F.max("end_word").alias("end_word"),
+        )
+    )
+    found = docs.select("doc_id").join(overlaps, "doc_id", "left").fillna({"n_items": 0})
+    return found.select("doc_id", (F.col("n_items") > 0).alias("contaminated"), *overlaps.columns[1:])
+
+
+def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place every document in one of ``SHARDS`` shards of near-equal bytes."""
+    docs = read(spark, data_dir, "documents").withColumn("text_crc32", F.crc32(text_or_empty()))
+    return assign_shards(docs, SHARDS).select(
+        "document.doc_id",
+        "size",
+        "document.text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the block labeller on a sample of the pages, and extract the main text of all."""
+    pages = read(spark, data_dir, "pages")
+    return extract_main_text(pages, fit_block_labeller(pages))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and list the spans of personal data in every document, as ``kind:start:end``."""
+
+    def listed(spans: Column | str) -> Column:
+        texts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(texts, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    base = F.filter("spans", lambda span: span.is_base)
+    return find_personal_data(read(spark, data_dir, "documents")).documents.select(
+        "doc_id",
+        *(count(rule.kind) for rule in RULES if rule.base),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
+def token_totals(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Bring the token ledger in ``out_dir`` up to date with the documents, and return its totals.
+
+    Only documents that changed since the last run are tokenized. ``tokenizer_dir`` holds the
+    ``TOKENIZER_FILES`` and defaults to the environment variable ``TOKENIZER_DIR``.
+    """
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    tokenizers = [Tokenizer.from_file(os.path.join(folder, name)) for name in TOKENIZER_FILES]
+    ledger = TokenLedger(spark, f"{out_dir or new_run_folder(spark)}/token_ledger", tokenizers)
+    ledger.synchronize(uuid.uuid4().hex, read(spark, data_dir, "documents"))
+    return ledger.totals()
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge every document by the base rules and by its compression ratios."""
+    return judge_quality(read(spark, data_dir, "documents"))
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut runs of 50 words that an earlier document has, and digest each document's other words."""
     return remove_repeats(read(spark, data_dir, "documents")).select(
         "doc_id", "n_words", "n_removed", words_digest("text").alias("kept_sha256")
     )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, and count its significant passages."""
+    docs = read(spark, data_dir, "documents")
+    model = toxicity.fit_toxicity(docs, training_labels(spark, data_dir))
+    return model.assess(docs).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
+        F.size("passages").alias("n_passages"),
+    )
