@@ -1,8 +1,9 @@
 """Removing passages that an earlier document has too, by prefix-partitioned suffix trees.
 
 The corpus's suffix tree is never built whole. Its suffixes are counted by prefix, and each prefix
-with few enough of them is one subtree, which a task builds in memory. The suffixes of an overfull
-prefix are counted again under longer prefixes (Mansour et al., "ERA", 2011).
+with few enough of them is one subtree, which a task builds in memory (Mansour et al., "ERA", 2011).
+An overfull prefix is first built in parts, which settles most of its repeats; the suffixes that
+remain open are counted again under longer prefixes.
 
 The tree is sparse. Each window of words is represented by one suffix that starts inside it and
 whose prefix ends inside it: the one whose prefix has the smallest hash. Equal windows choose alike,
@@ -12,7 +13,7 @@ agree to the right; extended to the left, that is a maximal repeat.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -51,7 +52,7 @@ def remove_repeats(
     if window < 1:
         raise ValueError("A window needs a word or more")
     texts = named_texts(docs).withColumn("checksum", F.hash("text"))
-    spans = _repeated_spans(texts, window, subtree_leaves)
+    spans = reduce(DataFrame.unionByName, _repeated_spans(texts, window, subtree_leaves))
     per_text = spans.groupBy(*_TEXT).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     return map_texts(
         texts.join(per_text, _TEXT, "left"),
@@ -66,32 +67,27 @@ def words_digest(text: Column | str) -> Column:
     return F.sha2(F.trim(F.regexp_replace(text, r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " ")), 256)
 
 
-def _repeated_spans(texts: DataFrame, window: int, subtree_leaves: int) -> DataFrame:
+def _repeated_spans(texts: DataFrame, window: int, subtree_leaves: int) -> Iterator[DataFrame]:
     """Overlapping spans that together cover exactly the repeated windows."""
     passages = texts.withColumn("start", F.lit(0))
-    spans = []
     for prefix_words in sorted({window - window // 2, window - window // 10, window}):
         counted = Observation()
-        suffixes = checkpoint_and_release(
-            _shared_suffixes(passages, window, prefix_words, subtree_leaves).observe(
-                counted, F.count_if("overfull").alias("overfull")
-            )
+        found = map_groups(
+            _shared_suffixes(passages, window, prefix_words, subtree_leaves),
+            ["prefix", "part"],
+            partial(_search_subtrees, window=window, prefix_words=prefix_words),
+            f"{_PASSAGE_LAYOUT}, end int, text binary",
         )
-        search = partial(_search_subtrees, window=window, prefix_words=prefix_words)
-        fitting = suffixes.where("NOT overfull")
-        found = map_groups(fitting, ["prefix"], search, f"{_PASSAGE_LAYOUT}, end int")
-        spans.append(checkpoint_and_release(found))
-        if not counted.get["overfull"]:
-            break
-
-        # No prefix separates equal leaves. They hang from one deep node, so only the first goes on.
-        leaves = suffixes.where("overfull").withColumn("leaf", F.unhex(words_digest("text")))
-        leaves = checkpoint_and_release(
-            with_group_totals(leaves, ["leaf"], F.min("doc_id").alias("first_id"))
-        )
-        spans.append(leaves.where("doc_id > first_id").select(*_PASSAGE, "end"))
-        passages = leaves.where("doc_id = first_id").select(*_PASSAGE, "text").distinct()
-    return reduce(DataFrame.unionByName, spans)
+        found = checkpoint_and_release(found.observe(counted, F.count("text").alias("open")))
+        yield found.where("text IS NULL").drop("text")
+        if not counted.get["open"]:
+            return
+        passages = found.where("text IS NOT NULL").distinct()
+
+    # A prefix as long as the window is a deep node itself. Its parts' first leaves meet here.
+    leaves = passages.select(*_PASSAGE, "end", F.unhex(words_digest("text")).alias("node"))
+    leaves = with_group_totals(leaves, ["node"], F.min("doc_id").alias("first_id"))
+    yield leaves.where("doc_id > first_id").select(*_PASSAGE, "end")
 
 
 def _shared_suffixes(
@@ -110,13 +106,14 @@ def _shared_suffixes(
         (F.min("doc_id") < F.max("doc_id")).alias("in_several"),
         having="in_several",
     )
-    choice = F.struct("suffix_no", (F.col("group_size") > subtree_leaves).alias("overfull"))
+    choice = F.struct("suffix_no", F.ceil(F.col("group_size") / subtree_leaves).alias("parts"))
     chosen = shared.groupBy(*_PASSAGE).agg(F.collect_set(choice).alias("chosen"))
-    return map_texts(
+    suffixes = map_texts(
         passages.join(chosen, _PASSAGE),
         partial(_cut_out_suffixes, **sampling),
-        f"{_PASSAGE_LAYOUT}, end int, lead int, prefix long, overfull boolean, text binary",
+        f"{_PASSAGE_LAYOUT}, end int, lead int, prefix long, parts long, text binary",
     )
+    return suffixes.withColumn("part", F.pmod(F.xxhash64(*_PASSAGE), F.col("parts")))
 
 
 class _Suffixes(NamedTuple):
@@ -156,14 +153,14 @@ def _cut_out_suffixes(batch: pa.RecordBatch, window: int, prefix_words: int) ->
     words = Words(utf8(batch["text"]))
     suffixes = _choose_suffixes(words, window, prefix_words)
     rows = batch["chosen"].value_parent_indices().to_numpy()
-    suffix_no, overfull = batch["chosen"].flatten().flatten()
+    suffix_no, parts = batch["chosen"].flatten().flatten()
     wanted = np.searchsorted(suffixes.word, words.firsts)[rows] + suffix_no.to_numpy()
     word, prefix, start, end = (column[wanted] for column in suffixes)
 
-    texts = [words.data[low:high] for low, high in zip(words.starts[start], words.ends[end - 1])]
+    texts = _passage_texts(words, start, end)
     first = numbers(batch, "start")[rows] + words.place[start]
     owners = (batch[name].take(rows) for name in _TEXT)
-    return *owners, first, first + end - start, word - start, prefix, overfull, texts
+    return *owners, first, first + end - start, word - start, prefix, parts, texts
 
 
 class _SuffixTree:
@@ -188,25 +185,40 @@ def _search_subtrees(batch: pa.RecordBatch, window: int, prefix_words: int) -> S
 
     Two leaves share a window that begins ``lead`` words before them if they are under one node at
     depth ``window - lead``, and under one node at depth ``lead`` in the tree of preceding words.
+    Repeats come back without text. Windows that another part may still hold come back with theirs.
     """
     batch = batch.sort_by("doc_id")
-    doc_ids, start, end, leads = (numbers(batch, n) for n in ("doc_id", "start", "end", "lead"))
+    doc_ids, leads = numbers(batch, "doc_id"), numbers(batch, "lead")
     words = Words(utf8(batch["text"]))
     longest_lead = window - prefix_words
     onward = _SuffixTree(words.around(words.firsts + leads, np.arange(window)))
     backward = _SuffixTree(words.around(words.firsts + leads, -1 - np.arange(longest_lead)))
 
-    repeat_start, repeat_end = np.zeros_like(start), np.zeros_like(end)
+    has_window = np.arange(longest_lead + 1) + window <= words.counts[:, None]
+    repeats = np.zeros_like(has_window)
     for lead in range(longest_lead + 1):
-        window_start = start + leads - lead
-        leaves = np.flatnonzero((window_start >= start) & (window_start + window <= end))
+        leaves = np.flatnonzero((lead <= leads) & (leads - lead + window <= words.counts))
         nodes = onward.nodes_at(window - lead) * len(batch) + backward.nodes_at(lead)
         _, earliest, node_no = np.unique(nodes[leaves], return_index=True, return_inverse=True)
-        later = leaves[doc_ids[leaves] > doc_ids[leaves[earliest]][node_no]]
-        repeat_start[later] = window_start[later]
-        repeat_end[later] = np.maximum(repeat_end[later], window_start[later] + window)
-    found = np.flatnonzero(repeat_end)
-    return *(batch[name].take(found) for name in _TEXT), repeat_start[found], repeat_end[found]
+        repeats[leaves, leads[leaves] - lead] = doc_ids[leaves] > doc_ids[leaves[earliest]][node_no]
+
+    settled = _window_runs(repeats, window)
+    left_open = _window_runs(has_window & ~repeats & (numbers(batch, "parts") > 1)[:, None], window)
+    first, end = words.firsts[left_open[0]] + left_open[1:]
+    texts = [None] * settled.shape[1] + _passage_texts(words, first, end)
+    leaf, first, end = np.hstack([settled, left_open])
+    start = numbers(batch, "start")[leaf]
+    return *(batch[name].take(leaf) for name in _TEXT), start + first, start + end, texts
+
+
+def _window_runs(marked: np.ndarray, window: int) -> np.ndarray:
+    """For each run of marked windows in a row: the row, the first word and the word after it."""
+    rows, edges = np.nonzero(np.diff(marked, prepend=False, append=False))
+    return np.stack([rows[0::2], edges[0::2], edges[1::2] + window - 1])
+
+
+def _passage_texts(words: Words, firsts: np.ndarray, ends: np.ndarray) -> list[bytes]:
+    return [words.data[low:high] for low, high in zip(words.starts[firsts], words.ends[ends - 1])]
 
 
 def _cut_spans(batch: pa.RecordBatch) -> Sequence:
