@@ -28,14 +28,15 @@ from formulint.runtime import checkpoint
 
 THRESHOLD = 0.3
 MAX_TRAINING_DOCUMENTS = 200_000
-MAX_LEXICON_ENTRIES = 250_000
+MAX_LEXICON_ENTRIES = 500_000
 SIGNIFICANCE = 0.05
 
-_STEM_BYTES = 4
+_STEM_CHARS = 4
 _PRIOR_COUNT = 2.0
-# A word or stem counts only if its odds differ by this factor and by this many standard errors.
-_MIN_ODDS_FACTOR = 5.0
-_MIN_Z = 3.0
+# A word or stem counts only if its odds differ by this factor, and its counts are so much likelier
+# under them that hardly one in a large vocabulary gets there by chance.
+_MIN_ODDS_FACTOR = 4.0
+_MIN_LOG_LIKELIHOOD_RATIO = 9.0
 # Every word costs this much, so that the scores of ordinary text drift downwards.
 _WORD_COST = 0.05
 _FOLDS = 3
@@ -113,12 +114,12 @@ class ExtremeValueLaw(NamedTuple):
         return F.when(rarity > 30, rarity).otherwise(-F.log(-F.expm1(-F.exp(-rarity))))
 
     def evidence(self, scan: Column) -> Column:
-        """The summed surprise of all segments of a scanned text, on a log scale."""
+        """The summed surprise of all segments of a scanned text."""
 
         def add(sum_so_far: Column, segment: Column) -> Column:
             return sum_so_far + self.surprise(segment["log_odds"], scan["n_words"])
 
-        return F.log1p(F.aggregate(scan["segments"], F.lit(0.0), add))
+        return F.aggregate(scan["segments"], F.lit(0.0), add)
 
 
 class ToxicityModel(NamedTuple):
@@ -164,8 +165,8 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from up to ``max_documents`` rows of ``labels`` (doc_id, toxic), drawn by hash.
 
-    The lexicon keeps its ``max_entries`` best attested entries. Calibration scans each text with a
-    lexicon that was learned without it. Null ids and labels are ignored, and an id that is labelled
+    Calibration scans each text with a lexicon that was learned without it, and all lexicons together
+    keep their ``max_entries`` best attested entries. Null ids and labels are ignored, and an id that is labelled
     both ways is toxic. Without any toxic example, every score is 0.
     """
     examples = _examples(docs, labels, max_documents)
@@ -189,7 +190,7 @@ def fit_toxicity(
     if not seen["toxic"]:
         return ToxicityModel(lexicon, law, -math.inf, 0.0)
 
-    level = F.round(law.evidence(F.struct("n_words", "segments")), 2)
+    level = F.expm1(F.round(F.log1p(law.evidence(F.struct("n_words", "segments"))), 2))
     levels = scans.groupBy(level).agg(F.avg("toxic"), F.count("*")).collect()
     evidence, shares, counts = np.array(sorted(levels), float).T
     line = fit_logistic(np.column_stack([np.ones(len(levels)), evidence]), shares, counts, 0.1)
@@ -237,17 +238,23 @@ def _sketch(batch: pa.RecordBatch) -> Sequence:
 
 
 def _stems(words: Words) -> np.ndarray:
-    return ~words.hash_beginnings(np.minimum(words.ends - words.starts, _STEM_BYTES))
+    data, ends = np.frombuffer(words.data, np.uint8), words.starts.copy()
+    for _ in range(_STEM_CHARS):
+        lead = data.take(ends, mode="clip")
+        ends += np.uint8(1) + (lead >= 0xC0) + (lead >= 0xE0) + (lead >= 0xF0)
+    return ~words.hash_beginnings(np.minimum(ends, words.ends) - words.starts)
 
 
-def _count_words(batch: pa.RecordBatch) -> Sequence:
-    """In how many toxic and in how many clean texts of each fold a word occurs."""
+def _count_terms(batch: pa.RecordBatch) -> Sequence:
+    """In how many toxic and in how many clean texts of each fold a word, or a stem, occurs."""
     words = Words(plain_texts(batch["text"]))
-    _, uses = np.unique(words.hashes + mix(words.text_no), return_index=True)
-    toxic, folds = (numbers(batch, name)[words.text_no[uses]] for name in ("toxic", "fold"))
-    keys = words.hashes[uses] + mix(folds)
-    _, firsts, key_no = np.unique(keys, return_index=True, return_inverse=True)
-    names = (hashes[uses[firsts]].view(np.int64) for hashes in (words.hashes, _stems(words)))
+    stems = _stems(words)
+    terms, stems = np.append(words.hashes, stems), np.tile(stems, 2)
+    _, uses = np.unique(terms + np.tile(mix(words.text_no), 2), return_index=True)
+    text_no = words.text_no.take(uses, mode="wrap")
+    toxic, folds = (numbers(batch, name)[text_no] for name in ("toxic", "fold"))
+    _, firsts, key_no = np.unique(terms[uses] + mix(folds), return_index=True, return_inverse=True)
+    names = (hashes[uses[firsts]].view(np.int64) for hashes in (terms, stems))
     counts = (np.bincount(key_no[toxic == label], minlength=len(firsts)) for label in (1, 0))
     return *names, folds[firsts], *counts
 
@@ -255,48 +262,59 @@ def _count_words(batch: pa.RecordBatch) -> Sequence:
 def _lexicons(examples: DataFrame, max_entries: int) -> list[Lexicon]:
     """One lexicon without each fold, then the one of all examples.
 
-    A stem's prior is the share of toxic text, and a word's prior is its stem. So a form that was
-    never seen scores like its relatives.
+    A stem's prior is the share of toxic text, and a word's prior is its stem, so a form that was
+    never seen scores like its relatives. A stem must stand out both by its texts and by its forms,
+    so that neither one long text nor one frequent insult speaks for all of them.
     """
     sums = [F.sum(name).alias(name) for name in ("toxic", "clean")]
-    layout = "word long, stem long, fold int, toxic long, clean long"
+    layout = "term long, stem long, fold int, toxic long, clean long"
+    toxic, clean, measured = F.col("toxic"), F.col("clean"), Observation()
+
+    def overall_log_odds(rows: Column) -> Column:
+        return F.log((total(F.when(rows, toxic)) + 1) / (total(F.when(rows, clean)) + 1))
+
+    overall = (overall_log_odds(F.col("left_out") == n).alias(str(n)) for n in range(_FOLDS + 1))
     counts = checkpoint(
-        map_texts(examples, _count_words, layout)
-        .repartition("word")
-        .groupBy("word", "stem", "fold")
+        map_texts(examples, _count_terms, layout)
+        .groupBy("term", "stem", "fold")
         .agg(*sums)
         .withColumn("left_out", F.explode(F.sequence(F.lit(0), F.lit(_FOLDS))))
         .where("fold != left_out")
-        .groupBy("left_out", "word", "stem")
+        .groupBy("left_out", "term", "stem")
         .agg(*sums)
+        .observe(measured, *overall)
     )
-    overall = [0.0] * (_FOLDS + 1)
-    for left_out, toxic, clean in counts.groupBy("left_out").agg(*sums).collect():
-        overall[left_out] = math.log((toxic + 1) / (clean + 1))
-    base = F.lit(overall)[F.col("left_out")]
-
-    stem_shift = _shift(F.sum("toxic"), F.sum("clean"), base).alias("shift")
-    stems = counts.groupBy("left_out", F.col("stem").alias("key")).agg(stem_shift, *sums)
-    word_shift = _shift(F.col("toxic"), F.col("clean"), base + F.col("shift"))
-    words = with_group_totals(counts, ["left_out", "stem"], stem_shift)
-    words = words.select("left_out", "word", word_shift, "toxic", "clean")
-    entries = checkpoint(stems.union(words).where("shift != 0").repartition(8))
-
-    def lexicon(left_out: int) -> Lexicon:
-        ranked = entries.where(F.col("left_out") == left_out).orderBy(F.desc("toxic"), "key")
-        best = ranked.limit(max_entries).toArrow().sort_by("key")
-        return Lexicon(best["key"].to_numpy(), best["shift"].to_numpy())
-
-    return [lexicon(left_out) for left_out in range(_FOLDS + 1)]
-
-
-def _shift(toxic: Column, clean: Column, prior_log_odds: Column) -> Column:
-    """How far counts move log-odds away from a Dirichlet prior, or 0 if that may be chance."""
-    toxic = toxic + _PRIOR_COUNT * probability(prior_log_odds)
-    clean = clean + _PRIOR_COUNT * probability(-prior_log_odds)
-    shift = F.log(toxic / clean) - prior_log_odds
-    needed = F.greatest(_MIN_Z * F.sqrt(1 / toxic + 1 / clean), F.lit(math.log(_MIN_ODDS_FACTOR)))
-    return F.when(F.abs(shift) >= needed, shift).otherwise(0.0)
+    base = F.lit([measured.get[str(n)] for n in range(_FOLDS + 1)])[F.col("left_out")]
+
+    is_stem = F.col("term") == F.col("stem")
+    texts = (total(F.when(is_stem, count)) for count in (toxic, clean))
+    forms = (total(F.when(~is_stem, count / (toxic + clean))) for count in (toxic, clean))
+    stem_shift = F.greatest(F.least(*(_shift(*by, base, 0.5) for by in (texts, forms))), F.lit(0.0))
+    word_shift = _shift(toxic, clean, base + F.col("stem_shift"))
+    entries = (
+        with_group_totals(counts, ["left_out", "stem"], stem_shift.alias("stem_shift"))
+        .withColumn("shift", F.when(is_stem, F.col("stem_shift")).otherwise(word_shift))
+        .where("shift != 0")
+        .orderBy(F.desc(toxic + clean), "term", "left_out")
+        .limit(max_entries)
+        .toArrow()
+        .sort_by("term")
+    )
+    left_out, terms, shifts = (entries[name].to_numpy() for name in ("left_out", "term", "shift"))
+    return [Lexicon(terms[left_out == n], shifts[left_out == n]) for n in range(_FOLDS + 1)]
+
+
+def _shift(toxic: Column, clean: Column, prior_log_odds: Column, burden: float = 1.0) -> Column:
+    """How far counts move log-odds away from a Dirichlet prior, or 0 if that may be chance.
+
+    ``burden`` is the share of the proof that these counts must bring.
+    """
+    prior = probability(prior_log_odds)
+    posterior = (toxic + _PRIOR_COUNT * prior) / (toxic + clean + _PRIOR_COUNT)
+    if_toxic, if_clean = F.log(posterior / prior), F.log((1 - posterior) / (1 - prior))
+    is_large = F.abs(if_toxic - if_clean) >= math.log(_MIN_ODDS_FACTOR)
+    is_attested = toxic * if_toxic + clean * if_clean >= burden * _MIN_LOG_LIKELIHOOD_RATIO
+    return F.when(is_large & is_attested, if_toxic - if_clean).otherwise(0.0)
 
 
 def _scan_unseen(batch: pa.RecordBatch, lexicons: Sequence[Lexicon]) -> Sequence:
