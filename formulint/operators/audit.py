@@ -9,13 +9,13 @@ from formulint.functions.generators import only_where
 from formulint.functions.ingredients import letters_only_name
 from formulint.functions.reuse import accepts_names
 from formulint.functions.text import fold
-from formulint.operators.catalogs import COSMETICS, A, B, Catalog, Scope
+from formulint.operators.catalogs import SCREENED_CATEGORIES, A, B, Catalog, Scope
 from formulint.operators.joins import lookup_join
 from formulint.operators.screening import FLAG_COLUMNS
 from formulint.runtime import checkpoint
 
 
-def category_coverage(raw_a: DataFrame, scope: Scope = COSMETICS) -> DataFrame:
+def category_coverage(raw_a: DataFrame, scope: Scope = SCREENED_CATEGORIES) -> DataFrame:
     """Catalog A's distinct category pairs with their listings, and whether they are screened."""
     return (
         raw_a.groupBy("primary_category", "secondary_category")

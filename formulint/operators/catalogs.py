@@ -101,8 +101,8 @@ class Scope:
         return F.col("primary_category").isin(*self.primary) & self.keeps_secondary()
 
 
-# The departments that sell cosmetics, and the shelves within them that do not.
-COSMETICS = Scope(
+# The departments whose products have formulas, and the shelves within them that have none.
+SCREENED_CATEGORIES = Scope(
     primary=(
         "Fragrance",
         "Bath & Body",
@@ -122,14 +122,14 @@ COSMETICS = Scope(
 )
 
 
-def listings_a(raw: DataFrame, scope: Scope = COSMETICS) -> DataFrame:
+def listings_a(raw: DataFrame, scope: Scope = SCREENED_CATEGORIES) -> DataFrame:
     """The listings of catalog A that are in scope and have a readable, non-empty list."""
     readable = only_where(join_list("ingredients"))
     return _parse_a(raw.where(scope.keeps()), ["row_id"], readable)
 
 
 def optional_listings_a(
-    rows: DataFrame, carried: Sequence[str], scope: Scope = COSMETICS
+    rows: DataFrame, carried: Sequence[str], scope: Scope = SCREENED_CATEGORIES
 ) -> DataFrame:
     """Like ``listings_a``, but rows that cannot be screened stay, with a null ``item_count``."""
     return _parse_a(rows, carried, F.when(scope.keeps(), join_list("ingredients")))
@@ -152,7 +152,7 @@ def _parse_a(rows: DataFrame, carried: Sequence[str], text: Column) -> DataFrame
     )
 
 
-def items_a(raw: DataFrame, scope: Scope = COSMETICS) -> DataFrame:
+def items_a(raw: DataFrame, scope: Scope = SCREENED_CATEGORIES) -> DataFrame:
     """One row per ingredient occurrence in catalog A, numbered within its listing."""
     names = each_numbered_element("ingredients").alias("place", "name")
     items = listings_a(raw, scope).select("*", names)
@@ -171,7 +171,7 @@ def items_a(raw: DataFrame, scope: Scope = COSMETICS) -> DataFrame:
     )
 
 
-def drop_reason_a(scope: Scope = COSMETICS) -> Column:
+def drop_reason_a(scope: Scope = SCREENED_CATEGORIES) -> Column:
     """Why a raw catalog A row reaches no product; null if it reaches one."""
     text = F.col("ingredients")
     return (

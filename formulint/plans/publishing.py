@@ -33,7 +33,7 @@ def build_watchlist(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def prepare_catalog_a(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Parse catalog A's cosmetics into one row per ingredient occurrence, and save them as CSV."""
+    """Parse catalog A's listings into one row per ingredient occurrence, and save them as CSV."""
     items = Inputs(spark, data_dir).items(A)
     Outputs(spark, out_dir).write_clean(items, "catalog_a_clean")
     return items
