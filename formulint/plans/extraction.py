@@ -19,6 +19,7 @@ from formulint.plans.publishing import store_products
 from formulint.runtime import checkpoint, local_table, map_concurrently
 from formulint.sources import csv_files, feed, landed_csv, schemas
 from formulint.sources.database import Database
+from formulint.sources.tables import UnreadableInputError, is_read_failure
 
 log = logging.getLogger(__name__)
 
@@ -27,16 +28,13 @@ _REPORT_SCHEMA = schemas.schema_of(
 )
 
 
-class UnreadableTableError(RuntimeError):
-    """A stored product table is damaged or out of reach."""
-
-
 def extract_all_sources(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, database: Database | None = None
 ) -> DataFrame:
     """Save a timestamped CSV snapshot of each of the seven sources, and report their sizes.
 
-    A source that fails is logged and counts as empty, and the others go on.
+    A source that cannot be read is logged and counts as empty. Any other failure, such as that of a
+    write, fails the job once the other sources have finished.
     """
     started = time.monotonic()
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
@@ -53,7 +51,9 @@ def extract_all_sources(
     def extract(source: str) -> tuple[str, int, str, str | None]:
         try:
             name, row_count = outputs.snapshot(sources[source](), source)
-        except Exception:
+        except Exception as error:
+            if not is_read_failure(error):
+                raise
             log.exception("%s cannot be extracted and counts as empty", source)
             name, row_count = csv_files.NO_SNAPSHOT
         return source, row_count, "ok" if row_count else "empty", name
@@ -150,11 +150,13 @@ def _extract_stored(
     name = product_table_name(catalog)
     try:
         products = _named_products(inputs, outputs, catalog, database)
-    except UnreadableTableError:
+        outputs.snapshot(products, f"db_catalog_{catalog.label}")
+    except Exception as error:
+        if not is_read_failure(error):
+            raise
         log.exception("%s counts as empty", name)
         nothing = local_table(inputs.spark, [], schemas.PRODUCT_TABLES[name])
         return reports.named_products(nothing, catalog)
-    outputs.snapshot(products, f"db_catalog_{catalog.label}")
     return products
 
 
@@ -168,6 +170,6 @@ def _named_products(
         store_products(inputs, outputs, catalog)
     try:
         products = database.read_table(inputs.spark, name, "rating") if database else table.read()
-        return checkpoint(reports.named_products(products, catalog))
     except (PySparkException, Py4JJavaError) as error:
-        raise UnreadableTableError(f"The stored table {name} cannot be read") from error
+        raise UnreadableInputError(f"The stored table {name} cannot be opened") from error
+    return reports.named_products(products, catalog)

@@ -32,6 +32,9 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Spark counts the fields of a record only if it parses all of them.
+_STRICT = {"mode": "FAILFAST", "columnPruning": False, "enforceSchema": False}
+
 # Spark reads a quoted empty field as null unless some other text is declared to mean null.
 _UNUSED_NULL_MARKER = "\x00null\x00"
 
@@ -51,10 +54,11 @@ def read_csv(
     ``infer_types`` is set. An empty field is null; with ``keep_empty_text`` a quoted one is empty
     text, and all that ``write_csv`` wrote comes back but NUL characters, which Spark drops. Turn
     ``multi_line`` off for files without line breaks inside values, so that a large one is split.
+
+    A record with more or fewer fields than its header fails the read, and the error quotes it. Cut
+    to fit, it could lose a restricted name and pass as clear.
     """
-    reader = spark.read.options(
-        **_DIALECT, multiLine=multi_line, enforceSchema=False, inferSchema=infer_types
-    )
+    reader = spark.read.options(**_DIALECT, **_STRICT, multiLine=multi_line, inferSchema=infer_types)
     if keep_empty_text:
         reader = reader.option("nullValue", _UNUSED_NULL_MARKER)
     return reader.csv(path, schema)

@@ -13,6 +13,8 @@ from formulint.runtime import is_single_process
 
 SETTINGS_PREFIX = "spark.formulint.jdbc."
 
+_HISTOGRAM_BINS = 4096
+
 
 @dataclass(frozen=True)
 class Database:
@@ -65,14 +67,20 @@ class Database:
         return spark.read.load(format="jdbc", url=self.url, query=query, **self._read_options())
 
     def _ranges(self, spark: SparkSession, table: str, column: str) -> list[str] | None:
-        """One condition per connection, such that every row meets exactly one."""
+        """Conditions that share the rows out evenly, by a histogram that the database counts."""
         dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
         value = dialect.quoteIdentifier(column)
         extent = f"SELECT MIN({value}) AS low, MAX({value}) AS high FROM {table}"
         low, high = self.read_query(spark, extent).first()
         if low == high or self.connections == 1:
             return None
-        cuts = np.linspace(float(low), float(high), self.connections + 1)[1:-1]
+        low, width = float(low), float(high - low) / _HISTOGRAM_BINS
+        binned = f"SELECT FLOOR((COALESCE({value}, {low:e}) - ({low:e})) / {width:e}) AS bin FROM {table}"
+        histogram = f"SELECT bin, COUNT(*) AS total FROM ({binned}) binned GROUP BY bin"
+        bins, counts = np.array(sorted(self.read_query(spark, histogram).collect()), float).T
+        shares = np.arange(1, self.connections) / self.connections
+        last_bins = np.unique(bins[np.searchsorted(np.cumsum(counts), shares * counts.sum())])
+        cuts = [f"{cut:e}" for cut in low + (last_bins + 1) * width]
         middle = (f"{value} >= {start} AND {value} < {end}" for start, end in pairwise(cuts))
         return [f"{value} IS NULL OR {value} < {cuts[0]}", *middle, f"{value} >= {cuts[-1]}"]
 

@@ -36,6 +36,13 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "malformed",
 }
 
+# Spark would respell a number such as 1.10, so numbers pass through its parser as marked strings.
+_NUMBER_MARK = "~number-5f0c91~"
+_NEXT_NUMBER = (
+    r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?!\s*:)"
+)
+
 
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Replace ``body`` by ``products`` and ``product_count``, both null unless the page is good.
@@ -49,7 +56,8 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     # Spark stops reading after the first JSON value. To notice anything behind it, the body is
     # parsed inside an array, followed by a seal that the body itself cannot contain.
     sealed = pages.select(*carried, body.alias("body"), F.hex(F.xxhash64(body)).alias("seal"))
-    wrapped = F.format_string('{"parts": [%s, {"seal": "%s"}]}', "body", "seal")
+    marked = F.regexp_replace("body", _NEXT_NUMBER, f'$1"{_NUMBER_MARK}$2"')
+    wrapped = F.format_string('{"parts": [%s, {"seal": "%s"}]}', marked, "seal")
     parsed = sealed.withColumn("parsed", F.from_json(wrapped, _WRAPPED_SCHEMA, _STRICT_JSON))
     good = parsed.select(*carried, _products_if_good("parsed", "seal").alias("products"))
     return good.withColumn("product_count", F.array_size("products"))
@@ -73,15 +81,21 @@ def products_of(parsed_pages: DataFrame, *carried: str) -> DataFrame:
     rows = parsed_pages.select(
         *PAGE_KEY, *carried, each_numbered_element("products").alias("place", "product")
     )
-    return rows.selectExpr(
+    return rows.select(
         *PAGE_KEY,
-        "place + 1 AS product_no",
-        *(f"coalesce(product.{key}, '') AS {name}" for key, name in PRODUCT_FIELDS.items()),
-        f"'{SOURCE_NAME}' AS source",
+        (F.col("place") + 1).alias("product_no"),
+        *(_as_written(f"product.{key}").alias(name) for key, name in PRODUCT_FIELDS.items()),
+        F.lit(SOURCE_NAME).alias("source"),
         *carried,
     )
 
 
+@accepts_names
+def _as_written(value: Column) -> Column:
+    unmarked = F.regexp_replace(value, f'"?{_NUMBER_MARK}([^"]++)"?', "$1")
+    return F.coalesce(F.when(value.contains(_NUMBER_MARK), unmarked), value, F.lit(""))
+
+
 def within_limit(page_limit: int = PAGE_LIMIT) -> Column:
     """True for the page numbers that a feed is read up to."""
     return F.col("page_no").between(1, page_limit)

@@ -6,8 +6,9 @@ of each other: they stream through in Arrow batches, and nothing is shuffled.
 
 from __future__ import annotations
 
-import logging
+import re
 from collections.abc import Iterator
+from contextlib import suppress
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -33,6 +34,8 @@ _VOID_TAGS = frozenset(
 )
 _CODE_TAGS = frozenset(["script", "style"])
 
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{20})0*([0-9]{1,8})[0-9]*")
+
 
 def ingredient_links(
     pages: DataFrame, section_id: str = SECTION_ID, base_url: str = BASE_URL
@@ -47,7 +50,7 @@ def ingredient_links(
             rows = [
                 {"page_id": page_id.as_py(), **link}
                 for page_id, html in zip(batch["page_id"], batch["html"])
-                for link in _page_links(page_id.as_py(), html.as_py(), section_id)
+                for link in _page_links(html.as_py(), section_id)
             ]
             if rows:
                 yield pa.RecordBatch.from_pylist(rows)
@@ -65,16 +68,16 @@ def ingredient_links(
     )
 
 
-def _page_links(page_id: int, html: str, section_id: str) -> list[dict[str, str]]:
+def with_short_references(html: str) -> str:
+    """Shorten numeric character references that Python would refuse, keeping their meaning."""
+    return _LONG_REFERENCE.sub(r"&#\1", html)
+
+
+def _page_links(html: str, section_id: str) -> list[dict[str, str]]:
     reader = _SectionReader(section_id)
-    try:
-        reader.feed(html)
+    with suppress(_SectionEnded):
+        reader.feed(with_short_references(html))
         reader.close()
-    except _SectionEnded:
-        pass
-    except (AssertionError, ValueError) as error:
-        logging.getLogger(__name__).warning("Page %d cannot be parsed: %s", page_id, error)
-        return []
 
     first: dict[str, dict[str, str]] = {}
     for href, link_texts, paragraph_texts in reader.links:
@@ -145,6 +148,12 @@ class _SectionReader(HTMLParser):
     def handle_comment(self, data: str) -> None:
         self._end_text_node()
 
+    handle_pi = handle_decl = handle_comment
+
+    def parse_marked_section(self, start: int, report: int = 1) -> int:
+        """As in a browser, ``<![`` opens a comment that ends at the next ``>``."""
+        return self.parse_bogus_comment(start, report)
+
     def close(self) -> None:
         super().close()
         self._end_text_node()

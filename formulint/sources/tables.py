@@ -2,65 +2,102 @@
 
 from __future__ import annotations
 
+import logging
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, IntegralType
 
 from formulint.operators.ordering import with_position
 from formulint.sources import filesystem
 from formulint.sources.csv_files import read_csv
 from formulint.sources.schemas import InputTable
 
+log = logging.getLogger(__name__)
 
-class MissingColumnsError(ValueError):
+MULTI_LINE_SETTING = "spark.formulint.csv.multiLine"
+
+# The error conditions by which Spark says that a file is absent or damaged.
+_READ_CONDITIONS = re.compile(
+    r"\[(PATH_NOT_FOUND|UNABLE_TO_INFER_SCHEMA|FAILED_READ_FILE|CANNOT_READ_FILE_FOOTER)[.\]]"
+)
+
+
+class UnreadableInputError(ValueError):
+    """An input is damaged or out of reach."""
+
+
+class MissingColumnsError(UnreadableInputError):
     """An input lacks columns that screening needs."""
 
 
+def is_read_failure(error: Exception) -> bool:
+    """Tell an input that cannot be read from any other failure, such as that of a write."""
+    return isinstance(error, UnreadableInputError) or bool(_READ_CONDITIONS.search(str(error)))
+
+
 def read_table(spark: SparkSession, data_dir: str, table: InputTable) -> DataFrame:
     """Read ``NAME.parquet``, or else ``NAME.csv``, with the table's declared schema.
 
-    Either may be one file or a folder of files.
+    Either may be one file or a folder of files. Set ``MULTI_LINE_SETTING`` to false if no CSV value
+    holds a line break; one large file is then read by many tasks.
     """
     parquet, csv = (f"{data_dir}/{table.name}.{suffix}" for suffix in ("parquet", "csv"))
     if not filesystem.exists(spark, parquet) and filesystem.exists(spark, csv):
-        return read_csv_table(spark, csv, table)
+        multi_line = spark.conf.get(MULTI_LINE_SETTING, "true").lower() != "false"
+        return read_csv_table(spark, csv, table, multi_line)
     return conform(spark.read.parquet(parquet), table)
 
 
-def read_csv_table(spark: SparkSession, path: str, table: InputTable) -> DataFrame:
+def read_csv_table(
+    spark: SparkSession, path: str, table: InputTable, multi_line: bool = True
+) -> DataFrame:
     """Read a supplier's CSV export, under our column names or the supplier's own titles.
 
     Where the table needs a ``row_id`` and the files have none, records are numbered from 1 by
     file name and then by their place in the file.
     """
-    records = read_csv(spark, path)
+    records = read_csv(spark, path, multi_line=multi_line)
     if "row_id" in table.schema.names and "row_id" not in records.columns:
-        placed = records.withColumns(
-            {"_file": F.col("_metadata.file_path"), "_place": F.monotonically_increasing_id()}
-        )
-        numbered = with_position(placed, ["_file", "_place"], "row_id").rows
+        place = {
+            "_file": F.col("_metadata.file_path"),
+            "_split": F.col("_metadata.file_block_start"),
+            "_place": F.monotonically_increasing_id(),
+        }
+        numbered = with_position(records.withColumns(place), list(place), "row_id").rows
         records = numbered.withColumn("row_id", F.col("row_id") + 1)
     return conform(records.toDF(*(table.headers.get(c, c) for c in records.columns)), table)
 
 
 def conform(df: DataFrame, table: InputTable) -> DataFrame:
-    """Give ``df`` exactly the table's columns and types. A value that does not fit becomes null.
+    """Give ``df`` exactly the table's columns and types.
 
-    A missing column is an error: read as nulls, it would pass every product as clear.
+    A value that does not fit becomes null, and a warning counts those per column. A missing column
+    is an error: read as nulls, it would pass every product as clear.
     """
     found = {field.name: field.dataType for field in df.schema}
     missing = [name for name in table.schema.names if name not in (*found, *table.optional)]
     if missing:
         raise MissingColumnsError(f"{table.name} lacks the columns {', '.join(missing)}")
-    columns = []
-    for field in table.schema:
-        if found.get(field.name) == field.dataType:
-            columns.append(field.name)
-        else:
-            value = field.name if field.name in found else "NULL"
-            columns.append(f"try_cast({value} AS {field.dataType.simpleString()}) AS {field.name}")
-    return df.selectExpr(*columns)
+    changed = {
+        field.name: _convert(F.col(field.name) if field.name in found else F.lit(None), field.dataType)
+        for field in table.schema
+        if found.get(field.name) != field.dataType
+    }
+    losses = [(F.count(n) - F.count(value)).alias(n) for n, value in changed.items() if n in found]
+    for name, count in df.agg(*losses).first().asDict().items() if losses else ():
+        if count:
+            log.warning("%s: %d values of %s do not fit its type and are null", table.name, count, name)
+    return (df.withColumns(changed) if changed else df).selectExpr(*table.schema.names)
+
+
+def _convert(value: Column, wanted: DataType) -> Column:
+    """Cast or give null. A whole number may be written as ``12.0``, but ``12.5`` is not rounded."""
+    if not isinstance(wanted, IntegralType):
+        return value.try_cast(wanted)
+    exact = value.try_cast("decimal(38,18)")
+    return F.when(exact % 1 == 0, exact.try_cast(wanted))
 
 
 def read_stream(

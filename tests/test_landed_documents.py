@@ -150,6 +150,14 @@ def test_feed_values_become_text(spark):
     assert_rows(feed.products_of(pages), [expected])
 
 
+def test_feed_numbers_keep_their_spelling(spark):
+    product = '"code": 3012345678901.0, "brands":1.10, "categories": [1e999, "2.50"], "countries": -0'
+    texts = [f'{{{product}, "product_name": "a \\"code\\": 1.10"}}', '{"code": 01}', "{1.5: 2}"]
+    pages = feed_pages(spark, [(n, 1, "ok", f'{{"products": [{t}]}}') for n, t in enumerate(texts)])
+    values = ('a "code": 1.10', "1.10", "", '[1e999,"2.50"]', "-0", "3012345678901.0")
+    assert_rows(feed.products_of(pages), [(0, 1, 1, *values, "product_feed")])
+
+
 def test_paging_skips_failed_pages_and_stops_at_the_first_empty_one(spark):
     pages = {
         (1, 0, "network_error", None): ("outside_limit", 0),
@@ -192,12 +200,20 @@ def test_link_and_paragraph_texts_are_joined_from_stripped_nodes(spark):
     assert scrape(spark, html) == [("BEEWAX", "/wiki/A&B", description)]
 
 
+def test_instructions_and_declarations_end_a_text_node(spark):
+    html = f'{HEADING}<p><a href="/wiki/Abc">a <?pi?> b <!DOCTYPE x> c</a>'
+    assert scrape(spark, html) == [("ABC", "/wiki/Abc", "abc")]
+
+
 @pytest.mark.parametrize(
     ("html", "is_found"),
     [
         (HEADING + WAX, True),
         (f'{HEADING}<div class="mw-heading3"></div></span><ul><li>a<li>b</ul>{WAX}', True),
         (f'{HEADING}<p><a href="/wiki/Wax">wax', True),
+        (f"{HEADING}{WAX}<![ x", True),
+        (f"<![ x>{HEADING}<![bad]>{WAX}", True),
+        pytest.param(f"&#{'9' * 5000};{HEADING}{WAX}", True, id="endless reference"),
         (WAX + HEADING, False),
         (f"{HEADING}<div>{WAX}</div>", False),
         (f"{HEADING}{HEADING}{WAX}", False),
