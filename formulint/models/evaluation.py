@@ -7,7 +7,7 @@ from functools import reduce
 from operator import add
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from formulint.functions.numbers import percent, pooled_t_test, sample_summary
@@ -110,16 +110,14 @@ def validate_linear(table: DataFrame, folds: int = FOLDS) -> DataFrame:
 def compare_with_forest(
     training: DataFrame,
     folds: int = FOLDS,
-    fit_forest: Callable[[DataFrame], PipelineModel] = trees.fit_forest,
+    fit_forest: Callable[[DataFrame], PipelineModel] = trees.grow_forest,
 ) -> DataFrame:
     """Validate the linear model and a forest on the same random folds, and t-test their errors."""
     shuffled = [draw("product_id", f"folds-{SEED}"), "product_id"]
-    folded = _whole_folds(training, shuffled, folds)
-    scored = {
-        "linear": _linear_out_of_fold(folded),
-        "forest": _ensemble_out_of_fold(folded, fit_forest),
-    }
-    errors = checkpoint(regression_metrics(_stack_models(scored), "model", "fold_no"))
+    folded = trees.lay_out(_whole_folds(training, shuffled, folds))
+    linear_errors = checkpoint(regression_metrics(_linear_out_of_fold(folded), "fold_no"))
+    scored = {"linear": linear_errors, "forest": _ensemble_errors(folded, linear_errors, fit_forest)}
+    errors = _stack_models(scored)
     model, rmse = F.col("model"), F.col("rmse")
     samples = errors.agg(
         *(sample_summary(F.when(model == name, rmse)).alias(name) for name in scored)
@@ -157,20 +155,18 @@ def _linear_out_of_fold(folded: DataFrame) -> DataFrame:
     return folded.select("fold_no", LABEL, prediction.alias(PREDICTION))
 
 
-def _ensemble_out_of_fold(
-    folded: DataFrame, fit: Callable[[DataFrame], PipelineModel]
+def _ensemble_errors(
+    folded: DataFrame, like: DataFrame, fit: Callable[[DataFrame], PipelineModel]
 ) -> DataFrame:
-    """Predict each fold from the others. Fits overlap, as one leaves cores idle between levels."""
+    """The metrics of the folds in ``like``. Fits overlap, as one leaves cores idle between levels."""
 
-    def predict(fold: int) -> DataFrame:
+    def measure(fold: int) -> Row:
         held_out = F.col("fold_no") == fold
         scored = fit(folded.where(~held_out)).transform(folded.where(held_out))
-        return checkpoint(scored.select("fold_no", LABEL, PREDICTION))
+        return regression_metrics(scored, "fold_no").first()
 
-    folds = [row.fold_no for row in folded.select("fold_no").distinct().collect()]
-    nothing = folded.select("fold_no", LABEL, F.col(LABEL).alias(PREDICTION)).limit(0)
-    parts = map_concurrently(folded.sparkSession, predict, folds, workers=CONCURRENT_FITS)
-    return reduce(DataFrame.unionByName, parts, nothing)
+    spark, folds = folded.sparkSession, [row.fold_no for row in like.collect()]
+    return local_table(spark, map_concurrently(spark, measure, folds, CONCURRENT_FITS), like.schema)
 
 
 def coefficient_ranking(spark: SparkSession, fit: linear.LinearFit | None) -> DataFrame:

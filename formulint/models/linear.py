@@ -1,88 +1,103 @@
 """Standardised linear models: least squares, ridge and lasso.
 
-All three depend on the data only through means and covariances. Spark aggregates those in one
-pass, for the whole table or for every fold at once, and what is left to solve has one row per
-feature. That is also exact for constant and collinear features, where MLlib falls back to an
-iterative solver.
+All three depend on the data only through the triangular factor of its QR decomposition. Tasks factor
+their own rows and the factors are merged, in one pass for the whole table or for every fold at once;
+what is left to solve has one row per feature. Unlike a covariance matrix, the factor keeps its
+precision beside an absurd price. It is also exact for constant and collinear features, where MLlib
+falls back to an iterative solver.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formulint.functions.constants import double_literal
 from formulint.models.features import FEATURES, LABEL
+from formulint.runtime import ship_with_tasks
 
 RIDGE_PENALTY = 1.0
 LASSO_PENALTY = 0.01
 
-# Directions with less than this share of the largest variance are taken for rounding noise.
-_RANK_TOLERANCE = 1e-12
-_LASSO_TOLERANCE = 1e-12
+# What rounding can leave of an exactly dependent column, as a share of the columns' lengths.
+_ROUNDING_NOISE = 64 * np.finfo(float).eps
 _LASSO_MAX_SWEEPS = 100_000
+# The lasso aims to miss its optimality conditions by the first amount, and fails beyond the second.
+_LASSO_AIM, _LASSO_TOLERANCE = 1e-11, 1e-6
+_MAX_FACTORING_TASKS = 4096
+
+
+class NotConvergedError(ArithmeticError):
+    """A solver ended without reaching the optimum."""
 
 
 @dataclass(frozen=True)
 class Moments:
-    """Size, means, extremes and population covariances of the features and, last, the label."""
+    """Size, extremes and QR factor of some rows.
+
+    The factor's columns are a constant 1, the features and, last, the label.
+    """
 
     features: tuple[str, ...]
     count: int
-    mean: np.ndarray
     low: np.ndarray
     high: np.ndarray
-    covariance: np.ndarray
+    factor: np.ndarray
 
     def __add__(self, other: Moments) -> Moments:
         """The moments of two disjoint sets of rows taken together."""
-        count = self.count + other.count
-        mine, theirs = self.count / count, other.count / count
-        gap = other.mean - self.mean
-        within = mine * self.covariance + theirs * other.covariance
         return Moments(
             self.features,
-            count,
-            mean=self.mean + theirs * gap,
-            low=np.minimum(self.low, other.low),
-            high=np.maximum(self.high, other.high),
-            covariance=within + mine * theirs * np.outer(gap, gap),
+            self.count + other.count,
+            np.minimum(self.low, other.low),
+            np.maximum(self.high, other.high),
+            np.linalg.qr(np.vstack([self.factor, other.factor]), mode="r"),
         )
 
+    @property
+    def mean(self) -> np.ndarray:
+        """The mean of each feature and of the label."""
+        return self.factor[0, 1:] / self.factor[0, 0]
+
+    @property
+    def spread(self) -> np.ndarray:
+        """A matrix whose product with itself is the population covariance."""
+        return self.factor[1:, 1:] / np.sqrt(self.count)
+
 
 def moments_by(
     df: DataFrame, group: Column, features: Sequence[str] = FEATURES, label: str = LABEL
-) -> dict[object, Moments]:
-    """The moments of each of a few groups, such as folds. Values must not be null."""
-    columns = [*features, label]
-    values = df.select(
-        group.alias("group"), *columns, F.posexplode(F.array(*columns)).alias("place", "value")
-    )
-    covariances = ", ".join(f"covar_pop(value, `{name}`)" for name in columns)
-    matrix_rows = values.groupBy("group", "place").agg(
-        F.count("*").alias("size"),
-        F.avg("value").alias("mean"),
-        F.min("value").alias("low"),
-        F.max("value").alias("high"),
-        F.expr(f"array({covariances})").alias("covariance"),
-    )
-    groups: dict[object, list[Row]] = defaultdict(list)
-    for row in sorted(matrix_rows.collect(), key=lambda row: row.place):
-        groups[row.group].append(row)
-    figures = ("mean", "low", "high", "covariance")
-    return {
-        key: Moments(
-            tuple(features),
-            rows[0].size,
-            **{figure: np.array([row[figure] for row in rows]) for figure in figures},
-        )
-        for key, rows in groups.items()
-    }
+) -> dict[int, Moments]:
+    """The moments of each of a few numbered groups, such as folds. Values must not be null."""
+    names = tuple(features)
+
+    def merge(found: dict[int, Moments], key: int, part: Moments) -> None:
+        found[key] = found[key] + part if key in found else part
+
+    def factorise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: dict[int, Moments] = {}
+        for batch in batches:
+            keys, *columns = (column.to_numpy() for column in batch.columns)
+            for key in np.unique(keys).tolist():
+                rows = np.column_stack([column[keys == key] for column in columns])
+                factor = np.linalg.qr(np.column_stack([np.ones(len(rows)), rows]), mode="r")
+                merge(found, key, Moments(names, len(rows), rows.min(0), rows.max(0), factor))
+        for key, part in found.items():
+            values = key, part.count, part.low, part.high, part.factor.tolist()
+            yield pa.record_batch([[value] for value in values], ["key", "n", "low", "high", "r"])
+
+    layout = "key long, n long, low array<double>, high array<double>, r array<array<double>>"
+    numbers = df.select(group, *(F.col(name).cast("double") for name in (*names, label)))
+    parts = numbers.coalesce(_MAX_FACTORING_TASKS).mapInArrow(factorise, layout)
+    moments: dict[int, Moments] = {}
+    for key, count, *arrays in parts.collect():
+        merge(moments, key, Moments(names, count, *map(np.array, arrays)))
+    return moments
 
 
 def moments_of(
@@ -105,7 +120,7 @@ class Scaling:
         """Scale to mean 0 and population deviation 1. A constant feature is only centred."""
         varies = moments.low < moments.high
         centres = np.where(varies, moments.mean, moments.low)
-        scales = np.where(varies, np.sqrt(np.diag(moments.covariance)), 1.0)
+        scales = np.where(varies, np.linalg.norm(moments.spread, axis=0), 1.0)
         return cls(moments.features, centres[:-1].tolist(), scales[:-1].tolist())
 
     def formulas(self) -> dict[str, str]:
@@ -137,39 +152,46 @@ class LinearFit:
 
 def least_squares(moments: Moments) -> LinearFit:
     """Minimise the squared error; among equally good fits, take the smallest weights."""
-    gram, target = _scaled_system(moments)
-    return _fit(moments, np.linalg.pinv(gram, rcond=_RANK_TOLERANCE, hermitian=True) @ target)
+    return ridge(moments, penalty=0.0)
 
 
 def ridge(moments: Moments, penalty: float = RIDGE_PENALTY) -> LinearFit:
     """Minimise the summed squared error plus ``penalty`` times the sum of squared weights."""
-    gram, target = _scaled_system(moments)
-    shrinkage = penalty / moments.count * np.eye(len(target))
-    return _fit(moments, np.linalg.solve(gram + shrinkage, target))
+    design, target = _scaled_system(moments)
+    shrinkage = np.sqrt(penalty / moments.count) * np.eye(len(moments.features))
+    offsets = np.abs(moments.mean[:-1]) / Scaling.fit(moments).scales * design.any(axis=0)
+    system = np.vstack([design, shrinkage]), np.append(target, np.zeros(len(shrinkage)))
+    return _fit(moments, np.linalg.lstsq(*system, rcond=_ROUNDING_NOISE * (1 + offsets.max()))[0])
 
 
 def lasso(moments: Moments, penalty: float = LASSO_PENALTY) -> LinearFit:
     """Minimise half the mean squared error plus ``penalty`` times the sum of absolute weights."""
-    gram, target = _scaled_system(moments)
+    design, label = _scaled_system(moments)
+    gram, target = design.T @ design, design.T @ label
     weights = np.zeros(len(target))
     for _ in range(_LASSO_MAX_SWEEPS):
-        previous = weights.copy()
         for j in np.flatnonzero(np.diag(gram)):
             pull = target[j] - gram[j] @ weights + gram[j, j] * weights[j]
             weights[j] = (pull - np.clip(pull, -penalty, penalty)) / gram[j, j]
-        if not np.abs(weights - previous).max() > _LASSO_TOLERANCE:
+        slopes = target - gram @ weights
+        optimal = np.where(weights, penalty * np.sign(weights), np.clip(slopes, -penalty, penalty))
+        if (miss := np.abs(slopes - optimal).max()) <= _LASSO_AIM:
             break
+    if not miss <= _LASSO_TOLERANCE:
+        raise NotConvergedError(f"The lasso misses its optimality conditions by {miss:.2g}")
     return _fit(moments, weights)
 
 
 def _scaled_system(moments: Moments) -> tuple[np.ndarray, np.ndarray]:
-    """Covariances among the scaled features, and between them and the label."""
+    """A few rows of scaled features and labels, with the mean squared errors of all the rows."""
     varies = moments.low < moments.high
-    factors = varies / np.array([*Scaling.fit(moments).scales, 1.0])
-    covariance = moments.covariance * np.outer(factors, factors)
-    return covariance[:-1, :-1], covariance[:-1, -1]
+    scaled = moments.spread * varies / np.array([*Scaling.fit(moments).scales, 1.0])
+    return scaled[:, :-1], scaled[:, -1]
 
 
 def _fit(moments: Moments, weights: np.ndarray) -> LinearFit:
     weights = np.where(moments.low[:-1] < moments.high[:-1], weights, 0.0)
     return LinearFit(Scaling.fit(moments), float(moments.mean[-1]), weights.tolist())
+
+
+ship_with_tasks(__name__)

@@ -7,6 +7,7 @@ to any rows with the features.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.feature import VectorAssembler
@@ -20,12 +21,21 @@ from formulint.runtime import checkpoint
 # Every task sends a full set of split statistics per tree level, however few rows it holds.
 MIN_ROWS_PER_TASK = 4_000
 MAX_ROWS_PER_TASK = 250_000
+TASKS_FOR_SMALL_TABLES = 8
 
 
-def fit_forest(
-    training: DataFrame, trees: int = 100, depth: int = 10, seed: int = SEED
+def fit_forest(training: DataFrame, **sizes: int) -> PipelineModel:
+    """``grow_forest`` on rows in any layout."""
+    return grow_forest(lay_out(training), **sizes)
+
+
+def grow_forest(
+    laid_out: DataFrame, trees: int = 100, depth: int = 10, seed: int = SEED
 ) -> PipelineModel:
-    """Average trees that grow on bootstrap samples and may use every feature at every split."""
+    """Average trees that grow on bootstrap samples and may use every feature at every split.
+
+    The rows are the result of ``lay_out``, or a selection of it.
+    """
     forest = RandomForestRegressor(
         labelCol=LABEL,
         predictionCol=PREDICTION,
@@ -36,7 +46,7 @@ def fit_forest(
         cacheNodeIds=True,
         maxMemoryInMB=64,
     )
-    return _fit(forest, training, key=["product_id"])
+    return _fit(forest, laid_out)
 
 
 def fit_boosting(
@@ -67,18 +77,22 @@ def fit_boosting(
         seed=seed,
         maxBins=64,
     )
-    return _fit(boosting, distinct, key=list(FEATURES))
+    return _fit(boosting, lay_out(distinct, FEATURES))
 
 
-def _fit(estimator: Estimator, rows: DataFrame, key: list[str]) -> PipelineModel:
+def lay_out(rows: DataFrame, key: Sequence[str] = ("product_id",)) -> DataFrame:
     """MLlib draws samples by row position, so rows are laid out by their key and kept that way.
 
-    The same products then give the same model, however they arrive and if an executor is lost.
-    Similar rows are put side by side: they reach the same nodes, which stay in the CPU's cache.
+    The same products then give the same model, however they arrive, on a cluster of any size and if
+    an executor is lost. Similar rows are put side by side: they reach the same nodes, which stay in
+    the CPU's cache.
     """
-    size, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
-    worthwhile_tasks = min(cores, math.ceil(size / MIN_ROWS_PER_TASK))
+    size = max(rows.count(), 1)
+    worthwhile_tasks = min(TASKS_FOR_SMALL_TABLES, math.ceil(size / MIN_ROWS_PER_TASK))
     tasks = max(worthwhile_tasks, math.ceil(size / MAX_ROWS_PER_TASK))
-    laid_out = checkpoint(rows.repartition(tasks, *key).sortWithinPartitions(*FEATURES, *key))
+    return checkpoint(rows.repartition(tasks, *key).sortWithinPartitions(*FEATURES, *key))
+
+
+def _fit(estimator: Estimator, laid_out: DataFrame) -> PipelineModel:
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     return PipelineModel([assembler, estimator.fit(assembler.transform(laid_out))])
