@@ -122,10 +122,12 @@ SCREENED_CATEGORIES = Scope(
 )
 
 
-def listings_a(raw: DataFrame, scope: Scope = SCREENED_CATEGORIES) -> DataFrame:
+def listings_a(
+    raw: DataFrame, scope: Scope = SCREENED_CATEGORIES, carried: Sequence[str] = ("row_id",)
+) -> DataFrame:
     """The listings of catalog A that are in scope and have a readable, non-empty list."""
     readable = only_where(join_list("ingredients"))
-    return _parse_a(raw.where(scope.keeps()), ["row_id"], readable)
+    return _parse_a(raw.where(scope.keeps()), carried, readable)
 
 
 def optional_listings_a(

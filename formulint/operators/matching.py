@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formulint.functions.constants import string_literal
@@ -29,6 +29,9 @@ class Matcher(Protocol):
         Repeats are kept. ``ids`` are non-null columns that identify a listing.
         """
 
+    def narrow(self, listings: DataFrame) -> DataFrame:
+        """Drop from ``ingredients`` what is known not to match without a join, as a stream can."""
+
 
 def build_matcher(
     names: DataFrame,
@@ -64,10 +67,16 @@ class SetMatcher:
         )
 
     def find_hits(self, listings: DataFrame, ids: Sequence[str]) -> DataFrame:
-        restricted = F.expr(f"filter(ingredients, ingredient -> {self._is_restricted})")
+        restricted = self._restricted_names()
         cmr = F.expr(f"filter(restricted_hits, ingredient -> {self._is_cmr})")
         return listings.withColumn("restricted_hits", restricted).withColumn("cmr_hits", cmr)
 
+    def narrow(self, listings: DataFrame) -> DataFrame:
+        return listings.withColumn("ingredients", self._restricted_names())
+
+    def _restricted_names(self) -> Column:
+        return F.expr(f"filter(ingredients, ingredient -> {self._is_restricted})")
+
 
 def _membership_test(names: Iterable[str]) -> str:
     literals = ", ".join(map(string_literal, sorted(names)))
@@ -102,5 +111,8 @@ class JoinMatcher:
             *(F.coalesce(name, F.array()).alias(name) for name in ("restricted_hits", "cmr_hits")),
         )
 
+    def narrow(self, listings: DataFrame) -> DataFrame:
+        return listings
+
     def _join(self, items: DataFrame, how: str) -> DataFrame:
         return lookup_join(items, self._names, ["ingredient"], how, self._max_broadcast_bytes)

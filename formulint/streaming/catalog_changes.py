@@ -8,7 +8,8 @@ from pyspark.sql.types import DateType
 
 from formulint.functions.numbers import flag_positive, percent
 from formulint.operators import updates
-from formulint.operators.screening import COUNT_COLUMNS
+from formulint.operators.catalogs import listings_a
+from formulint.operators.screening import COUNT_COLUMNS, count_hits
 from formulint.plans.folders import Inputs, Outputs
 from formulint.runtime import spread
 from formulint.sources.schemas import CATALOG_A_UPDATES, DOUBLE, LONG, TEXT, TIMESTAMP, schema_of
@@ -62,10 +63,12 @@ def stream_daily_risk(spark: SparkSession, data_dir: str, out_dir: str | None =
     return daily_risk_job(Inputs(spark, data_dir), Outputs(spark, out_dir)).catch_up()
 
 
-def _new_listings(inputs: Inputs, files_per_batch: int) -> DataFrame:
+def _new_listings(inputs: Inputs, files_per_batch: int, *columns: str) -> DataFrame:
+    """Each screenable listing once. It is parsed and narrowed before repeats are looked for."""
     changes = read_stream(inputs.spark, inputs.data_dir, CATALOG_A_UPDATES, files_per_batch)
-    needed = changes.drop("received_at", *CATALOG_A_UPDATES.optional)
-    return first_deliveries(needed.where(updates.is_valid_upsert()), ["update_id"])
+    listings = listings_a(changes.where(updates.is_valid_upsert()), carried=["update_id", "changed_at"])
+    short = inputs.matcher.narrow(listings).select("update_id", "ingredients", *columns)
+    return first_deliveries(short, ["update_id"])
 
 
 def cmr_alerts_job(
@@ -76,13 +79,14 @@ def cmr_alerts_job(
     table = AppendTable(inputs.spark, f"{folder}/table", ALERTS)
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        hits = matcher.find_hits(updates.parse_updates(batch), ["update_id"])
+        hits = matcher.find_hits(batch, ["update_id"])
         each_name = hits.withColumn("ingredient", F.explode(F.array_distinct("cmr_hits")))
         repeats = F.array_size(F.filter("cmr_hits", lambda hit: hit == F.col("ingredient")))
         alerts = each_name.withColumn("occurrence_count", repeats.cast("long"))
         table.append(alerts.select(ALERTS.names), batch_id)
 
-    return StreamJob(_new_listings(inputs, files_per_batch), store_batch, table.read, folder)
+    listings = _new_listings(inputs, files_per_batch, "product_id", "brand_name", "product_type")
+    return StreamJob(listings, store_batch, table.read, folder)
 
 
 def product_state_job(
@@ -116,8 +120,7 @@ def daily_risk_job(
     table = UpsertTable(inputs.spark, f"{folder}/table", DAILY_RISK, _add_up_days)
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        screened = updates.screen_each(batch, matcher).where(F.col("state") == "screened")
-        ones = screened.select(
+        ones = count_hits(batch, matcher, ["update_id"]).select(
             F.expr("date_from_unix_date(int(floor(unix_seconds(changed_at) / 86400)))"),
             "product_type",
             F.lit(1).cast("long"),
@@ -129,7 +132,8 @@ def daily_risk_job(
         share = percent(F.col("restricted_updates"), F.col("update_count"))
         return table.read().withColumn("restricted_pct", share)
 
-    return StreamJob(_new_listings(inputs, files_per_batch), store_batch, read, folder)
+    listings = _new_listings(inputs, files_per_batch, "changed_at", "product_type")
+    return StreamJob(listings, store_batch, read, folder)
 
 
 def _add_up_days(counts: DataFrame) -> DataFrame:

@@ -34,12 +34,13 @@ def feed_products_job(
     table = UpsertTable(inputs.spark, f"{folder}/table", BARCODES, _merge_sightings)
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        products = feed.products_of(feed.parse_pages(batch), "fetched_at")
+        products = feed.products_of(batch, "fetched_at")
         sightings = products.where(F.col("barcode") != "")
         table.upsert(sightings.withColumn("sighting_count", F.lit(1).cast("long")), batch_id)
 
     pages = read_stream(inputs.spark, inputs.data_dir, FEED_PAGES, files_per_batch)
-    new_pages = first_deliveries(pages.where(F.col("fetch_status") == "ok"), feed.PAGE_KEY)
+    parsed = feed.parse_pages(pages.where(F.col("fetch_status") == "ok"))
+    new_pages = first_deliveries(parsed.drop("fetch_status", "product_count"), feed.PAGE_KEY)
     return StreamJob(
         new_pages, store_batch, lambda: table.read().drop("fetched_at", "product_no"), folder
     )
