@@ -7,7 +7,7 @@ import inspect
 import logging
 from collections.abc import Sequence
 
-from formulint.commands import COMMANDS
+from formulint.commands import COMMANDS, QUESTIONS
 from formulint.session import build_session
 from formulint.sources.csv_files import write_csv
 
@@ -15,6 +15,12 @@ from formulint.sources.csv_files import write_csv
 _OPTIONS = {
     "out_dir": {"required": True, "help": "folder of the job's outputs and stored tables"},
     "page_limit": {"type": int, "help": "last page of each feed that is read"},
+    "product_id": {"required": True, "help": "id of the product, in any case"},
+    "catalog": {"choices": ("a", "b"), "help": "catalog to search (default: a)"},
+    "product_type": {"help": "keep products of this type"},
+    "brand": {"help": "keep products whose brand contains this text"},
+    "limit": {"type": int, "help": "products per page (default: 50)"},
+    "offset": {"type": int, "help": "products to skip (default: 0)"},
 }
 
 
@@ -24,13 +30,14 @@ def build_parser() -> argparse.ArgumentParser:
         prog="formulint", description="Screen product catalogs for restricted ingredients."
     )
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for name, function in COMMANDS.items():
+    for name, function in (COMMANDS | QUESTIONS).items():
         description = inspect.getdoc(function)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("data_dir", help="folder of the input tables")
-        command.add_argument("--csv", help="save the result in this new folder instead of printing")
-        command.add_argument("--show", type=int, default=20, help="rows to print (default: 20)")
+        if name in COMMANDS:
+            command.add_argument("--csv", help="save the result in this new folder")
+            command.add_argument("--show", type=int, default=20, help="rows to print (default: 20)")
         for option in inspect.signature(function).parameters:
             if option in _OPTIONS:
                 flag = f"--{option.replace('_', '-')}"
@@ -45,8 +52,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("formulint").setLevel(logging.INFO)
 
     options = {name: value for name, value in vars(args).items() if name in _OPTIONS}
-    result = COMMANDS[args.command](build_session(), args.data_dir, **options)
-    if args.csv:
+    result = (COMMANDS | QUESTIONS)[args.command](build_session(), args.data_dir, **options)
+    if args.command in QUESTIONS:
+        print(result)
+    elif args.csv:
         write_csv(result, args.csv, mode="errorifexists")
     else:
         result.show(args.show, truncate=False)

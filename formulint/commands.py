@@ -50,3 +50,9 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and _is_command(function)
 }
+
+# Single questions with the caller's own arguments. Each gives one JSON document.
+QUESTIONS: dict[str, Callable[..., str]] = {
+    "search": requests.ask_search,
+    "lookup": requests.ask_lookup,
+}

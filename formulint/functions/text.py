@@ -16,24 +16,47 @@ WHITE_SPACE_CLASS = r"[\p{IsWhite_Space}\x1c-\x1f]"
 
 _CASED_LETTER = r"[\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]"
 _COMBINING_ACCENT = r"[\u0300-\u036f]"
-_LIGATURES = {"Æ": "AE", "Œ": "OE"}
+
+# Letters that Unicode's collation takes for variants of others, although they do not decompose.
+_VARIANTS = {
+    "æ": "ae",
+    "ð": "d",
+    "ø": "o",
+    "đ": "d",
+    "ħ": "h",
+    "ŀ": "l",
+    "ł": "l",
+    "œ": "oe",
+    "ƍ": "zw",
+    "ƾ": "ts",
+    "ȸ": "db",
+    "ȹ": "qp",
+    "ϗ": "και",
+    "ґ": "г",
+    "ỻ": "ll",
+}
+# The one letter that decomposes and is yet a letter of its own there.
+_SHORT_I = "й"
+
+
+def _plain(letter: str) -> str:
+    """A small letter without its accents, and a ligature or digraph as its single letters."""
+    parts = unicodedata.normalize("NFKD", _VARIANTS.get(letter, letter))
+    bases = "".join(part for part in parts if not unicodedata.combining(part)).casefold()
+    return "".join(_VARIANTS.get(base, base) for base in bases)
 
 
-def _unaccented(letter: str) -> str:
-    """É gives E by decomposition, and Ø gives O because Unicode names it "O with stroke"."""
-    base = unicodedata.normalize("NFD", letter)[0]
-    try:
-        return unicodedata.lookup(unicodedata.name(base).partition(" WITH ")[0])
-    except KeyError:
-        return base
+def _survives_lowering(letter: str) -> bool:
+    return letter == letter.lower() and (letter.islower() or letter.isupper())
 
 
-# The accented capitals of the Latin, Greek and Cyrillic scripts, and their plain letters.
-_PLAIN_LETTERS = {
-    letter: _unaccented(letter)
-    for letter in filter(str.isupper, map(chr, range(0x2000)))
-    if _unaccented(letter) != letter
+_PLAIN_FORMS = {
+    letter: _plain(letter)
+    for letter in filter(_survives_lowering, map(chr, [*range(0x2000), *range(0xFB00, 0xFF60)]))
+    if letter != _SHORT_I and _plain(letter) not in ("", letter)
 }
+_PLAIN_LETTERS = {letter: form for letter, form in _PLAIN_FORMS.items() if len(form) == 1}
+_LIGATURES = {letter: form for letter, form in _PLAIN_FORMS.items() if len(form) > 1}
 
 
 @accepts_names
@@ -67,12 +90,14 @@ def fold(text: Column) -> Column:
     Spaces still count. The key is plain text, not a collation, because Spark builds collation keys
     under a lock that all tasks of an executor share, and again for every comparison in a join.
     """
-    capitals = F.upper(text)
-    plain = F.translate(capitals, "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
+    small = spelled_out = F.lower(text)
     for ligature, letters in _LIGATURES.items():
-        plain = replace_text(plain, ligature, letters)
+        spelled_out = replace_text(spelled_out, ligature, letters)
+    plain = F.when(small.rlike(f"[{''.join(_LIGATURES)}]"), spelled_out).otherwise(small)
+    plain = replace_text(plain, unicodedata.normalize("NFD", _SHORT_I), _SHORT_I)
+    plain = F.translate(plain, "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
     is_ascii = F.length(text) == F.octet_length(text)
-    return F.when(is_ascii, capitals).otherwise(F.regexp_replace(plain, _COMBINING_ACCENT, ""))
+    return F.upper(F.when(is_ascii, text).otherwise(F.regexp_replace(plain, _COMBINING_ACCENT, "")))
 
 
 @built_once

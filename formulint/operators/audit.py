@@ -10,7 +10,7 @@ from formulint.functions.ingredients import letters_only_name
 from formulint.functions.reuse import accepts_names
 from formulint.functions.text import fold
 from formulint.operators.catalogs import SCREENED_CATEGORIES, A, B, Catalog, Scope
-from formulint.operators.joins import lookup_join
+from formulint.operators.joins import lookup_join, salted_join
 from formulint.operators.screening import FLAG_COLUMNS
 from formulint.runtime import checkpoint
 
@@ -100,7 +100,8 @@ def verdicts_across_catalogs(products_a: DataFrame, products_b: DataFrame) -> Da
             F.array(*FLAG_COLUMNS).alias(f"flags_{catalog.label}"),
         )
 
-    pairs = side(products_a, A).join(side(products_b, B), ["any_brand", "any_name"])
+    narrow_a = checkpoint(side(products_a, A))
+    pairs = salted_join(narrow_a, side(products_b, B), ["any_brand", "any_name"])
     return pairs.select(
         *A.key,
         *B.key,

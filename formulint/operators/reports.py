@@ -11,7 +11,6 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 from formulint.functions.numbers import rounded_ratio
 from formulint.functions.reuse import built_once
@@ -33,10 +32,22 @@ BROAD_TYPES = {
 TOP_BRANDS = 10
 
 
+def name_order(catalog: Catalog) -> list[Column | str]:
+    """Sort keys by brand and name, for rows that have their folded brand as ``brand_key``.
+
+    Brands that differ only in the kind of a space are different brands, and stay apart.
+    """
+    return [alphabetical("brand_key"), "brand_key", alphabetical("product_name"), *catalog.key]
+
+
+def by_name(products: DataFrame, catalog: Catalog) -> DataFrame:
+    """Products in ``name_order``."""
+    return products.withColumn("brand_key", fold(catalog.brand)).orderBy(name_order(catalog))
+
+
 def catalog_head(products_a: DataFrame, limit: int = 100) -> DataFrame:
     """The first products by brand and name."""
-    order = [alphabetical("brand_name"), alphabetical("product_name"), "product_id"]
-    return products_a.orderBy(order).limit(limit).select(*SHOWN_COLUMNS[A])
+    return by_name(products_a, A).limit(limit).select(*SHOWN_COLUMNS[A])
 
 
 def most_restricted(products_a: DataFrame, limit: int = 50) -> DataFrame:
@@ -119,13 +130,20 @@ def _risk_figures() -> tuple[Column, ...]:
 
 def brands_at_risk(products_a: DataFrame) -> DataFrame:
     """Counts and mean price of every brand with a restricted product. Null is a brand too."""
-    brands = _loose_groups(products_a, A, "brand_name")
-    return brands.where(F.col("restricted") > 0).select(
-        F.col("spelling").alias("brand_name"),
-        F.col("total").alias("total_products"),
-        F.col("restricted").alias("nb_restricted_products"),
-        F.col("cmr").alias("nb_cmr_products"),
-        F.col("price_avg").alias("avg_price"),
+    spellings = _spelled(products_a, A, A.brand).groupBy("spelling").agg(*_additive_figures())
+    brands = spellings.groupBy(fold("spelling").alias("folded")).agg(*_brand_figures())
+    return brands.where(F.col("nb_restricted_products") > 0).drop("folded")
+
+
+@built_once
+def _brand_figures() -> tuple[Column, ...]:
+    figures = _group_figures(A, F.lit(True))
+    return (
+        figures["spelling"].alias("brand_name"),
+        figures["total"].alias("total_products"),
+        figures["restricted"].alias("nb_restricted_products"),
+        figures["cmr"].alias("nb_cmr_products"),
+        figures["price_avg"].alias("avg_price"),
     )
 
 
@@ -166,44 +184,70 @@ def remap_category(
 
 
 def _compare(products_a: DataFrame, products_b: DataFrame, key_a: str, key_b: str) -> DataFrame:
-    """Each catalog is reduced to one row per group before the join, which is then one to one."""
+    """Both catalogs' spellings are folded and grouped together, which takes the place of a join."""
 
     def side(products: DataFrame, catalog: Catalog, key: str) -> DataFrame:
-        figures = ("spelling", "total", "pct_restricted", "price_avg")
-        suffixed = (f"{name} AS {name}_{catalog.label}" for name in figures)
-        return _loose_groups(products, catalog, key).selectExpr("folded", *suffixed)
+        return _spelled(products, catalog, key).withColumn("catalog", F.lit(catalog.label))
 
+    both = side(products_a, A, key_a).union(side(products_b, B, key_b))
     return (
-        side(products_a, A, key_a)
-        .join(side(products_b, B, key_b), "folded")
-        .withColumnRenamed("spelling_a", key_a)
-        .drop("folded", "spelling_b")
+        both.groupBy("catalog", "spelling")
+        .agg(*_additive_figures())
+        .where(F.col("spelling").isNotNull())
+        .groupBy(fold("spelling").alias("folded"))
+        .agg(*_compared_figures(key_a))
+        .where("total_a > 0 AND total_b > 0")
+        .drop("folded")
         .orderBy(F.desc("pct_restricted_a"), key_a)
     )
 
 
-def _loose_groups(products: DataFrame, catalog: Catalog, key: str) -> DataFrame:
-    """The smallest spelling, counts and mean price per ``key``, ignoring case and accents."""
-    is_floating = products.schema[catalog.price].dataType == DoubleType()
-    return products.groupBy(fold(key).alias("folded")).agg(
-        F.min(key).alias("spelling"), *_group_figures(catalog.price, is_floating)
+@built_once
+def _compared_figures(key: str) -> tuple[Column, ...]:
+    sides = {side: _group_figures(side, F.col("catalog") == side.label) for side in (A, B)}
+    shown = ("total", "pct_restricted", "price_avg")
+    figures = (sides[side][name].alias(f"{name}_{side.label}") for side in sides for name in shown)
+    return (sides[A]["spelling"].alias(key), *figures)
+
+
+def _spelled(products: DataFrame, catalog: Catalog, key: str) -> DataFrame:
+    """Prices are also kept as decimals, so that a mean which lies on a half cent is seen to."""
+    return products.selectExpr(
+        f"{key} AS spelling",
+        *FLAG_COLUMNS,
+        f"double({catalog.price}) AS price",
+        f"try_cast({catalog.price} AS decimal(24,10)) AS exact_price",
     )
 
 
 @built_once
-def _group_figures(price: str, is_floating: bool) -> tuple[Column, ...]:
-    """Prices are summed as decimals, so that a mean which lies on a half cent is seen to.
-
-    As in SQL, that half goes to even for floating-point prices and away from zero for whole ones.
-    """
-    products, restricted = F.count("*"), F.sum("has_restricted_ingredient")
-    exact_price = F.col(price).try_cast("decimal(24,10)")
-    exact_mean = rounded_ratio(F.sum(exact_price), F.count(price), 2, halves_to_even=is_floating)
-    all_fit = F.count(exact_price) == F.count(price)
+def _additive_figures() -> tuple[Column, ...]:
+    """What is summed per exact spelling first, so that each spelling is folded only once."""
     return (
-        products.alias("total"),
-        restricted.alias("restricted"),
+        F.count("*").alias("total"),
+        F.sum("has_restricted_ingredient").alias("restricted"),
         F.sum("has_cmr").alias("cmr"),
-        rounded_ratio(restricted * 100, products, 1).alias("pct_restricted"),
-        F.when(all_fit, exact_mean).otherwise(F.bround(F.avg(price), 2)).alias("price_avg"),
+        *(F.sum(price).alias(f"{price}_sum") for price in ("price", "exact_price")),
+        *(F.count(price).alias(f"{price}_count") for price in ("price", "exact_price")),
     )
+
+
+def _group_figures(catalog: Catalog, counted: Column) -> dict[str, Column]:
+    """The smallest spelling, counts and mean price over the ``counted`` rows of additive figures.
+
+    As in SQL, a half cent goes to even for catalog A's floating-point prices, and away from zero for
+    catalog B's whole ones.
+    """
+
+    def summed(name: str) -> Column:
+        return F.sum(F.when(counted, F.col(name)))
+
+    priced = summed("price_count")
+    exact_mean = rounded_ratio(summed("exact_price_sum"), priced, 2, halves_to_even=catalog == A)
+    rough_mean = F.bround(F.try_divide(summed("price_sum"), priced), 2)
+    return {
+        "spelling": F.min(F.when(counted, F.col("spelling"))),
+        **{name: summed(name) for name in ("total", "restricted", "cmr")},
+        "pct_restricted": rounded_ratio(summed("restricted") * 100, summed("total"), 1),
+        "price_avg": F.when(summed("exact_price_count") == priced, exact_mean).otherwise(rough_mean),
+    }

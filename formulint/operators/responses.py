@@ -1,7 +1,8 @@
 """Answers to data requests as JSON documents.
 
 Each distinct question is answered and rendered once, and then handed to all who asked it. A
-document holds no more rows than its request asked for.
+document holds no more rows than its request asked for. One that would not fit into a task's memory
+is refused with an error document, never cut.
 """
 
 from __future__ import annotations
@@ -12,11 +13,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from formulint.functions.numbers import total
 from formulint.operators import reports, search
 from formulint.operators.catalogs import A, Catalog
 from formulint.operators.joins import salted_join
 from formulint.operators.ordering import with_position
 
+MAX_DOCUMENT_ROWS = 500_000
+
+ENDPOINTS = ("a_product", "a_products", "b_products", "a_brands", "a_by_type", "comparison", "b_cmr")
+
+TOO_MANY_ROWS = "the answer has too many rows for one document; ask for a smaller limit"
 NEGATIVE_PAGING = "limit and offset must not be negative"
 UNKNOWN_PRODUCT = "no such product"
 
@@ -36,8 +43,7 @@ def envelope(rows: Column, **numbers: Column) -> Column:
 
 def lookup_responses(requests: DataFrame, products_a: DataFrame) -> DataFrame:
     """One document per request for a single product; ``outcome`` is ``ok`` or ``not_found``."""
-    found = F.col("found")
-    product = as_json(F.struct(*search.answer_columns(A)).alias("data"))
+    found, product = F.col("found"), _product_document()
     return search.answer_lookups(requests, products_a).select(
         "request_id",
         F.when(found, "ok").otherwise("not_found").alias("outcome"),
@@ -45,15 +51,17 @@ def lookup_responses(requests: DataFrame, products_a: DataFrame) -> DataFrame:
     )
 
 
-def search_responses(requests: DataFrame, products: DataFrame, catalog: Catalog) -> DataFrame:
+def search_responses(requests: DataFrame, index: DataFrame, catalog: Catalog) -> DataFrame:
     """One document per search of a catalog, with the page's rows, count, limit and offset."""
-    searches = search.search_requests(requests, catalog)
+    searches = search.search_requests(requests, catalog).withColumns(
+        {"asked_limit": F.col("page_limit"), "page_limit": _enough_to_tell(F.col("page_limit"))}
+    )
     pages = (
-        search.page_contents(searches, products, catalog)
+        search.page_contents(searches, index, catalog)
         .groupBy(*search.PAGE)
         .agg(_rendered_rows([F.col("place")], search.answer_columns(catalog)))
     )
-    limit, offset = F.col("page_limit"), F.col("page_offset")
+    limit, offset = F.col("asked_limit"), F.col("page_offset")
     return salted_join(searches, pages, search.PAGE, "left").select(
         "request_id", *_response((limit < 0) | (offset < 0), limit=limit, offset=offset)
     )
@@ -69,7 +77,7 @@ def summary_responses(
     question, endpoint = ["endpoint", "page_limit"], F.col("endpoint")
     limit = F.when(endpoint == "a_brands", F.coalesce("page_limit", F.lit(reports.TOP_BRANDS)))
     asked = requests.where(endpoint.isin("a_brands", "a_by_type", "comparison")).select(
-        "request_id", endpoint, limit.otherwise(0).alias("page_limit")
+        "request_id", endpoint, _enough_to_tell(limit.otherwise(0)).alias("page_limit")
     )
 
     def whole(name: str, report: DataFrame, share: str) -> DataFrame:
@@ -93,10 +101,9 @@ def _top_brand_rows(questions: DataFrame, products_a: DataFrame) -> DataFrame:
     brands = reports.brands_at_risk(products_a)
     ranked, size = with_position(brands, reports.brand_order())
     positions = F.sequence(F.lit(0), F.least("page_limit", F.lit(size)) - 1)
+    places = questions.where(F.col("page_limit") > 0).withColumn("position", F.explode(positions))
     return (
-        questions.where(F.col("page_limit") > 0)
-        .withColumn("position", F.explode(positions))
-        .join(ranked, "position")
+        salted_join(places, ranked, ["position"])
         .groupBy(questions.columns)
         .agg(_rendered_rows([F.col("position")], brands.columns))
     )
@@ -118,6 +125,52 @@ def cmr_list_pages(products_b: DataFrame, page_size: int = search.DEFAULT_PAGE_S
     )
 
 
+def single_lookup(products_a: DataFrame, product_id: str) -> str:
+    """The document that ``lookup_responses`` gives for one id."""
+    found = search.find_product(products_a, product_id).select(_product_document()).first()
+    return found[0] if found else json.dumps({"error": UNKNOWN_PRODUCT})
+
+
+def single_search(
+    products: DataFrame,
+    catalog: Catalog,
+    product_type: str | None,
+    brand: str | None,
+    limit: int,
+    offset: int,
+) -> str:
+    """The document that ``search_responses`` gives for one search. It needs no index."""
+    if limit < 0 or offset < 0:
+        return json.dumps({"error": NEGATIVE_PAGING})
+    fetched = min(limit, MAX_DOCUMENT_ROWS + 1)
+    page = search.search_page(products, catalog, product_type, brand, fetched, offset)
+    rows = page.withColumn("place", F.monotonically_increasing_id()).agg(
+        _rendered_rows([F.col("place")], page.columns)
+    )
+    return rows.select(_response(F.lit(False), limit=F.lit(limit), offset=F.lit(offset))).first().body
+
+
+def outcomes(requests: DataFrame, answers: DataFrame, cmr_pages: DataFrame) -> DataFrame:
+    """Per request, its ``outcome``, ``row_count`` and ``page_count``.
+
+    ``answers`` holds the requests that have a document of their own. Every ``b_cmr`` request is
+    answered by all of ``cmr_pages``, and one to an unknown endpoint by nothing.
+    """
+    rows, pages = cmr_pages.agg(total("row_count"), F.count("*")).first()
+    key, endpoint = ["request_id", "endpoint"], F.col("endpoint")
+    whole_list = requests.where(endpoint == "b_cmr").selectExpr(*key, "'ok'", f"{rows}L", f"{pages}L")
+    unknown = requests.where(~endpoint.isin(*ENDPOINTS).eqNullSafe(True))
+    return (
+        answers.selectExpr(*key, "outcome", "row_count", "1L AS page_count")
+        .union(whole_list)
+        .union(unknown.selectExpr(*key, "'unknown_endpoint'", "NULL", "0L"))
+    )
+
+
+def _product_document() -> Column:
+    return as_json(F.struct(*search.answer_columns(A)).alias("data"))
+
+
 def _rendered_rows(order: Sequence[Column], columns: Sequence[str]) -> Column:
     """Aggregate rows into ``rows``, an array of JSON objects sorted by ascending keys."""
     keys = (key.alias(f"key{number}") for number, key in enumerate(order))
@@ -125,11 +178,19 @@ def _rendered_rows(order: Sequence[Column], columns: Sequence[str]) -> Column:
     return F.sort_array(keyed)["json"].alias("rows")
 
 
-def _response(is_refused: Column, **numbers: Column) -> list[Column]:
+def _enough_to_tell(limit: Column) -> Column:
+    """The rows to fetch for a limit: one more than a document may hold shows that it is too large."""
+    return F.least(limit, F.lit(MAX_DOCUMENT_ROWS + 1))
+
+
+def _response(is_negative: Column, **numbers: Column) -> list[Column]:
     """``outcome``, ``row_count`` and ``body`` of a request whose ``rows`` are null if none."""
-    rows, refusal = F.coalesce("rows", F.array()), json.dumps({"error": NEGATIVE_PAGING})
+    rows = F.coalesce("rows", F.array())
+    refusal = F.when(is_negative, json.dumps({"error": NEGATIVE_PAGING})).when(
+        F.array_size(rows) > MAX_DOCUMENT_ROWS, json.dumps({"error": TOO_MANY_ROWS})
+    )
     return [
-        F.when(is_refused, "error").otherwise("ok").alias("outcome"),
-        F.when(~is_refused, F.array_size(rows).cast("long")).alias("row_count"),
-        F.when(is_refused, refusal).otherwise(envelope(rows, **numbers)).alias("body"),
+        F.when(refusal.isNull(), "ok").otherwise("error").alias("outcome"),
+        F.when(refusal.isNull(), F.array_size(rows).cast("long")).alias("row_count"),
+        F.coalesce(refusal, envelope(rows, **numbers)).alias("body"),
     ]

@@ -9,11 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formulint.functions.reuse import accepts_names
-from formulint.functions.text import alphabetical, fold, fold_constant
+from formulint.functions.text import fold, fold_constant
 from formulint.operators.catalogs import A, Catalog
 from formulint.operators.joins import salted_join
 from formulint.operators.ordering import keep_first, with_position, with_running_total
-from formulint.operators.reports import SHOWN_COLUMNS
+from formulint.operators.reports import SHOWN_COLUMNS, by_name, name_order
 from formulint.operators.screening import COUNT_COLUMNS, FLAG_COLUMNS
 from formulint.runtime import checkpoint
 
@@ -54,15 +54,13 @@ def search_page(
         products = products.where(fold("product_type") == fold_constant(product_type))
     if brand:
         products = products.where(fold(catalog.brand).contains(fold_constant(brand)))
-    order = [alphabetical(catalog.brand), alphabetical("product_name"), *catalog.key]
-    return products.orderBy(order).offset(offset).limit(limit).select(answer_columns(catalog))
+    return by_name(products, catalog).offset(offset).limit(limit).select(answer_columns(catalog))
 
 
 def answer_lookups(requests: DataFrame, products_a: DataFrame) -> DataFrame:
     """``find_product`` for every ``a_product`` request; ``found`` tells whether it exists."""
-    asked = requests.where(F.col("endpoint") == "a_product").select(
-        "request_id", fold("product_id").alias("asked_id")
-    )
+    lookups = requests.where(F.col("endpoint") == "a_product")
+    asked = checkpoint(lookups.select("request_id", fold("product_id").alias("asked_id")))
     products = products_a.select(fold("product_id").alias("asked_id"), *answer_columns(A))
     wanted = products.join(asked.select("asked_id").distinct(), "asked_id", "left_semi")
     answers = keep_first(wanted, ["asked_id"], ["product_id"])
@@ -83,28 +81,33 @@ def search_requests(requests: DataFrame, catalog: Catalog) -> DataFrame:
     )
 
 
-def answer_searches(requests: DataFrame, products: DataFrame, catalog: Catalog) -> DataFrame:
+def build_index(products: DataFrame, catalog: Catalog) -> DataFrame:
+    """The products numbered by shelf, brand and name. It is worth storing beside their table."""
+    shelves = F.array_compact(F.array(F.lit(_ALL_TYPES), _shelf("product_type")))
+    keyed = products.select(fold(catalog.brand).alias("brand_key"), *answer_columns(catalog))
+    shelved = keyed.withColumn("shelf", F.explode(shelves))
+    return with_position(shelved, ["shelf", *name_order(catalog)]).rows
+
+
+def answer_searches(requests: DataFrame, index: DataFrame, catalog: Catalog) -> DataFrame:
     """``search_page`` for every search of a catalog: one row per request and returned product."""
     searches = search_requests(requests, catalog)
-    rows = salted_join(searches, page_contents(searches, products, catalog), PAGE)
+    rows = salted_join(searches, page_contents(searches, index, catalog), PAGE)
     return rows.select("request_id", "place", *answer_columns(catalog))
 
 
-def page_contents(searches: DataFrame, products: DataFrame, catalog: Catalog) -> DataFrame:
+def page_contents(searches: DataFrame, index: DataFrame, catalog: Catalog) -> DataFrame:
     """The products on each distinct page that ``searches`` ask for, with their ``place`` on it.
 
-    Searches are never paired with all the products that they match. The catalog is sorted and
-    numbered once, which makes each brand one run of positions. A filter's result is a sequence of
-    such runs, a page is a slice of that sequence, and only the positions in it are fetched.
+    Searches are never paired with all the products that they match. In the result of
+    ``build_index`` each brand is one run of positions. A filter's result is a sequence of such runs,
+    a page is a slice of that sequence, and only the positions in it are fetched.
     """
     is_answerable = (F.col("page_limit") > 0) & (F.col("page_offset") >= 0)
     pages = checkpoint(searches.where(is_answerable).select(*PAGE).distinct())
-    index = _sorted_index(products, catalog)
-    return (
-        _page_positions(pages, _matching_runs(pages, index))
-        .join(index.drop("shelf"), "position")
-        .select(*PAGE, "place", *answer_columns(catalog))
-    )
+    places = _page_positions(pages, _matching_runs(pages, index))
+    filled = salted_join(checkpoint(places), index.drop("shelf", "brand_key"), ["position"])
+    return filled.select(*PAGE, "place", *answer_columns(catalog))
 
 
 @accepts_names
@@ -112,13 +115,6 @@ def _shelf(product_type: Column) -> Column:
     return F.concat(F.lit("type "), fold(product_type))
 
 
-def _sorted_index(products: DataFrame, catalog: Catalog) -> DataFrame:
-    shelves = F.array_compact(F.array(F.lit(_ALL_TYPES), _shelf("product_type")))
-    keyed = products.select(fold(catalog.brand).alias("brand_key"), *answer_columns(catalog))
-    order = ["shelf", alphabetical("brand_key"), "brand_key", alphabetical("product_name")]
-    return with_position(keyed.withColumn("shelf", F.explode(shelves)), [*order, *catalog.key]).rows
-
-
 def _runs(index: DataFrame, *keys: str) -> DataFrame:
     """Where the products with the same leading sort keys start, and how many they are."""
     return index.groupBy(*keys).agg(F.min("position").alias("start"), F.count("*").alias("size"))

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from formulint.operators.catalogs import A, optional_listings_a
 from formulint.operators.matching import Matcher
-from formulint.operators.ordering import keep_last
+from formulint.operators.ordering import keep_last, with_position, with_running_total
 from formulint.operators.screening import (
     COUNT_COLUMNS,
     count_hits,
     roll_up,
+    verdict,
     with_flags,
     with_relative_risk,
 )
@@ -70,13 +71,43 @@ def latest_per_product(changes: DataFrame) -> DataFrame:
     return keep_last(changes, ["product_id"], ["changed_at", "update_id"])
 
 
-def merge_into(products_a: DataFrame, updates: DataFrame, matcher: Matcher) -> DataFrame:
+def changed_listings(winners: DataFrame) -> DataFrame:
+    """The listings that the latest changes from ``screen_each`` bring into the catalog."""
+    return winners.where(F.col("state") == "screened").withColumnRenamed("update_id", "row_id")
+
+
+def merge_into(products_a: DataFrame, winners: DataFrame) -> DataFrame:
     """The screened table after each product's latest change. Merging again changes nothing.
 
-    Only the changed listings are parsed. Relative risk is rescaled to the new maxima.
+    ``winners`` is read twice. Relative risk is rescaled to the new maxima.
     """
-    winners = checkpoint(latest_per_product(screen_each(updates, matcher)))
-    listings = winners.where(F.col("state") == "screened").withColumnRenamed("update_id", "row_id")
-    changed = with_flags(roll_up(listings, A, COUNT_COLUMNS))
+    changed = with_flags(roll_up(changed_listings(winners), A, COUNT_COLUMNS))
     untouched = products_a.join(winners, "product_id", "left_anti").select(*changed.columns)
     return with_relative_risk(untouched.unionByName(changed))
+
+
+def risk_periods(products_a: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each product's periods of one verdict, from its screened row and ``screen_each`` changes.
+
+    Neighbours in time are found by their numbers and not by a window, so the history of a product
+    that changes very often is spread over many tasks.
+    """
+    finding = verdict(*map(F.col, COUNT_COLUMNS))
+    state = F.when(F.col("state") == "screened", finding).otherwise(F.col("state"))
+    events = changes.select("product_id", "changed_at", "update_id", state.alias("verdict"))
+    events = keep_last(events, ["product_id", "changed_at"], ["update_id"]).unionByName(
+        products_a.select("product_id", finding.alias("verdict")), allowMissingColumns=True
+    )
+    events = with_position(events, ["product_id", "changed_at"]).rows
+    repeats = events.select("product_id", "verdict", (F.col("position") + 1).alias("position"))
+    openings = events.join(repeats, repeats.columns, "left_anti").withColumn("one", F.lit(1))
+    numbered = with_running_total(openings, ["product_id"], ["position"], "one").selectExpr(
+        "product_id",
+        "int(weight_before + 1) AS period_no",
+        "verdict",
+        "update_id",
+        "changed_at AS valid_from",
+    )
+    periods = checkpoint(numbered)
+    ends = periods.selectExpr("product_id", "period_no - 1 AS period_no", "valid_from AS valid_to")
+    return periods.join(ends, ["product_id", "period_no"], "left")

@@ -10,12 +10,12 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from formulint.operators import catalogs, screening, watchlist
+from formulint.operators import catalogs, screening, search, watchlist
 from formulint.operators.catalogs import CATALOGS, A, B, Catalog
 from formulint.operators.matching import Matcher, build_matcher
 from formulint.runtime import checkpoint, map_concurrently, new_run_folder, run_concurrently, spread
 from formulint.sources import csv_files, feed, filesystem, html_links, landed_csv, schemas
-from formulint.sources.stored import StoredTable
+from formulint.sources.stored import StoredTable, write_parquet
 from formulint.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -35,6 +35,10 @@ def dashboard_name(catalog: Catalog) -> str:
     return f"dashboard_{catalog.label}"
 
 
+def _search_index_name(catalog: Catalog) -> str:
+    return f"search_index_{catalog.label}"
+
+
 class Inputs:
     """The tables in a data folder, and the stages of screening as lazy frames over them."""
 
@@ -113,6 +117,13 @@ class Inputs:
             return stored.read()
         return screening.roll_up(self.listings(catalog), catalog)
 
+    def search_index(self, catalog: Catalog) -> DataFrame:
+        """The search index of ``products``: the stored one, if it was made from this very table."""
+        stored, path = self._stored(catalog), f"{self.data_dir}/{_search_index_name(catalog)}"
+        if stored.is_source_of(path):
+            return self.spark.read.parquet(path)
+        return search.build_index(self.products(catalog), catalog)
+
     def for_both(self, rows_of: Callable[[Catalog], DataFrame]) -> DataFrame:
         """Stack what a function gives for catalog A and for catalog B."""
         return DataFrame.unionByName(*map_concurrently(self.spark, rows_of, CATALOGS))
@@ -155,6 +166,18 @@ class Outputs:
         """A catalog's stored screened table."""
         return StoredTable(self.spark, self.path(product_table_name(catalog)))
 
+    @property
+    def applied_updates(self) -> StoredTable:
+        """Each product's latest change since catalog A was last screened, deletes included."""
+        return StoredTable(self.spark, self.path("applied_updates"))
+
+    def search_index(self, catalog: Catalog) -> DataFrame:
+        """The stored table's search index. It is built once per version of the table."""
+        table, path = self.product_table(catalog), self.path(_search_index_name(catalog))
+        if not table.is_source_of(path):
+            table.derive(path, lambda rows: write_parquet(search.build_index(rows, catalog), path))
+        return self.spark.read.parquet(path)
+
     def write_clean(self, df: DataFrame, name: str) -> None:
         """Replace one of the cleaned CSV outputs."""
         csv_files.write_csv(df.select(schemas.CLEAN_OUTPUTS[name].names), self.path(name))
@@ -164,19 +187,26 @@ class Outputs:
         schema = schemas.CLEAN_OUTPUTS[name]
         return csv_files.read_csv(self.spark, self.path(name), schema, keep_empty_text=True)
 
-    def write_dashboard(self, products: DataFrame, catalog: Catalog) -> None:
-        """Replace a catalog's dashboard export."""
+    def write_dashboard(self, catalog: Catalog) -> None:
+        """Replace a catalog's dashboard export by the contents of its stored table."""
         columns = schemas.PRODUCT_TABLES[product_table_name(catalog)].names
-        csv_files.write_dashboard_csv(products.select(columns), self.path(dashboard_name(catalog)))
+        table, path = self.product_table(catalog), self.path(dashboard_name(catalog))
+        table.derive(path, lambda rows: csv_files.write_dashboard_csv(rows.select(columns), path))
 
     def read_dashboard(self, catalog: Catalog) -> DataFrame:
         """What ``write_dashboard`` wrote, except that empty text has become null."""
         schema = schemas.PRODUCT_TABLES[product_table_name(catalog)]
         return csv_files.read_csv(self.spark, self.path(dashboard_name(catalog)), schema)
 
-    def is_written(self, name: str) -> bool:
-        """Tell whether a CSV output was written to its end."""
-        return filesystem.exists(self.spark, f"{self.path(name)}/_SUCCESS")
+    def is_current(self, name: str) -> bool:
+        """Tell whether a CSV output was written to its end, and not marked as outdated since."""
+        markers = filesystem.file_sizes(self.spark, self.path(name), "{_SUCCESS,_outdated}")
+        return set(markers) == {"_SUCCESS"}
+
+    def mark_outdated(self, name: str) -> None:
+        """Have the next job that needs a CSV output write it again."""
+        if self.is_current(name):
+            filesystem.write_text(self.spark, f"{self.path(name)}/_outdated", "")
 
     def snapshot(self, df: DataFrame, source: str) -> csv_files.Snapshot:
         """Save a source under this run's time, unless it has no rows."""

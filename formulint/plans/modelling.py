@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formulint.models import evaluation, features
+from formulint.models import evaluation, features, propensity
 from formulint.models.features import FEATURES, LABEL
 from formulint.models.scoring import RatingModel
 from formulint.models.training import MODELS, SELECTED_MODEL, Experiment
@@ -99,6 +99,15 @@ def residual_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.select(F.lit(SELECTED_MODEL).alias("model"), "*")
 
 
+def cmr_rating_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each CMR product's rating with that of like products without a CMR ingredient.
+
+    Products are alike if price, type and brand make a CMR ingredient equally likely in them.
+    """
+    experiment = _experiment(spark, data_dir)
+    return propensity.matched_effect(experiment.table, experiment.codes)
+
+
 def saved_model(inputs: Inputs, outputs: Outputs) -> RatingModel:
     """Load the saved model. It is trained and saved first if no run has done that yet."""
     if not StoredTable(inputs.spark, outputs.model_path).exists():

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formulint.functions.numbers import total
-from formulint.operators import sketches, statistics, summaries
+from formulint.operators import sketches, statistics, summaries, updates
 from formulint.operators.catalogs import A
 from formulint.plans.folders import Inputs, Outputs
 from formulint.plans.publishing import exported_products
@@ -58,7 +58,7 @@ def build_chart_data(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Turn catalog A's published CSV outputs into four chart data sets, and report their sizes.
 
     The charts show prices, the largest brands, risk by type and rating against price. Outputs that
-    have not been published yet are published first.
+    are missing or out of date are published first, and merged updates are included.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
     read_listings = partial(_published_listings, inputs, outputs)
@@ -87,11 +87,15 @@ def build_chart_data(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def _published_listings(inputs: Inputs, outputs: Outputs) -> DataFrame:
     """Fold the published ingredient rows back into listings, so that they are parsed only once."""
     name = "catalog_a_clean"
-    if not outputs.is_written(name):
+    if not outputs.is_current(name):
         outputs.write_clean(inputs.items(A), name)
     listing = ["row_id", "product_id", "brand_name", "price_usd", "rating"]
-    items = outputs.read_clean(name)
-    return checkpoint(items.groupBy(listing).agg(F.count("*").alias("item_count")))
+    listings = outputs.read_clean(name).groupBy(listing).agg(F.count("*").alias("item_count"))
+    if outputs.applied_updates.exists():
+        winners = outputs.applied_updates.read()
+        changed = updates.changed_listings(winners).select(listings.columns)
+        listings = listings.join(winners, "product_id", "left_anti").unionByName(changed)
+    return checkpoint(listings)
 
 
 def approx_quantiles_by_type(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from formulint.functions.numbers import total
 from formulint.operators import screening, updates
-from formulint.operators.catalogs import CATALOGS, A, B, Catalog
+from formulint.operators.catalogs import CATALOGS, A, B, Catalog, listings_b
 from formulint.plans.folders import Inputs, Outputs, dashboard_name, product_table_name
 from formulint.runtime import checkpoint, map_concurrently, run_concurrently, spread
-from formulint.sources import csv_files, schemas
+from formulint.sources import csv_files, landed_csv, schemas
 from formulint.sources.database import Database
+from formulint.sources.stored import StoredTable
 
 log = logging.getLogger(__name__)
 
@@ -48,7 +49,9 @@ def prepare_catalog_b(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def screen_catalog_a(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Screen catalog A into one row per product id, and replace its stored table."""
-    return store_products(Inputs(spark, data_dir), Outputs(spark, out_dir), A)
+    outputs = Outputs(spark, out_dir)
+    outputs.mark_outdated("catalog_a_clean")
+    return store_products(Inputs(spark, data_dir), outputs, A)
 
 
 def screen_catalog_b(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -57,9 +60,12 @@ def screen_catalog_b(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def store_products(inputs: Inputs, outputs: Outputs, catalog: Catalog) -> DataFrame:
-    """Screen a catalog, replace its stored table and return that table."""
-    table = outputs.product_table(catalog)
-    table.replace(screening.with_relative_risk(inputs.screen(catalog)))
+    """Screen a catalog, replace its stored table and return that table. Earlier updates lapse."""
+    table, applied = outputs.product_table(catalog), outputs.applied_updates
+    products = screening.with_relative_risk(inputs.screen(catalog))
+    if catalog == A and applied.exists():
+        applied.replace(applied.read().limit(0))
+    table.replace(products)
     return table.read()
 
 
@@ -70,9 +76,10 @@ def stored_products(inputs: Inputs, outputs: Outputs, catalog: Catalog) -> DataF
 
 
 def exported_products(inputs: Inputs, outputs: Outputs, catalog: Catalog) -> DataFrame:
-    """A catalog's dashboard export as read from CSV. It is written first if it is not there."""
-    if not outputs.is_written(dashboard_name(catalog)):
-        outputs.write_dashboard(stored_products(inputs, outputs, catalog), catalog)
+    """A catalog's dashboard export as read from CSV, once it is up to date with the stored table."""
+    stored_products(inputs, outputs, catalog)
+    if not outputs.product_table(catalog).is_source_of(outputs.path(dashboard_name(catalog))):
+        outputs.write_dashboard(catalog)
     return outputs.read_dashboard(catalog)
 
 
@@ -80,7 +87,8 @@ def screen_and_publish(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Screen both catalogs and replace all seven outputs; report what each holds as read back.
 
     The outputs are the three cleaned inputs as CSV, and each catalog's products as a stored table
-    and as a dashboard export. All inputs are checked before the first output is touched.
+    with its search index and as a dashboard export. All inputs are checked before the first output
+    is touched.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
     cleaned = {
@@ -95,7 +103,8 @@ def screen_and_publish(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     def publish_products(catalog: Catalog) -> dict[str, DataFrame]:
         products = store_products(inputs, outputs, catalog)
-        outputs.write_dashboard(products, catalog)
+        outputs.write_dashboard(catalog)
+        outputs.search_index(catalog)
         export = outputs.read_dashboard(catalog)
         return {dashboard_name(catalog): export, product_table_name(catalog): products}
 
@@ -120,7 +129,8 @@ def export_dashboard_files(
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
 
     def export(catalog: Catalog) -> DataFrame:
-        outputs.write_dashboard(stored_products(inputs, outputs, catalog), catalog)
+        stored_products(inputs, outputs, catalog)
+        outputs.write_dashboard(catalog)
         rows = outputs.read_dashboard(catalog).select(catalog.tag(), "*")
         return rows.withColumnsRenamed({catalog.brand: "brand", catalog.price: "price"})
 
@@ -180,18 +190,63 @@ def apply_catalog_updates(
 
     Invalid updates are set aside in ``rejected_updates``. The table changes in one step at the
     end, and applying the same updates again changes nothing, so a stopped run is simply repeated.
-    The table keeps no change times, so updates must stay in their table until the next screening:
-    a late one loses only to the newer ones that it is read with.
+    Each product's latest change is kept in ``applied_updates``, so a run needs the new updates only,
+    and one that comes late cannot undo a newer one.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
     changes = inputs.table(schemas.CATALOG_A_UPDATES)
+    read_current = partial(stored_products, inputs, outputs, A)
+    set_aside = partial(_set_invalid_aside, changes, outputs)
+    current, _ = run_concurrently(spark, [read_current, set_aside])
+    table, applied = outputs.product_table(A), outputs.applied_updates
+    known = updates.screen_each(spread(changes), inputs.matcher)
+    if applied.exists():
+        known = known.unionByName(applied.read())
+    applied.replace(updates.latest_per_product(known))
+    table.replace(updates.merge_into(current, applied.read()))
+    return table.read()
 
-    def set_invalid_aside() -> None:
-        count = csv_files.write_csv(updates.rejected(changes), outputs.path("rejected_updates"))
-        log.info("Set %d invalid updates aside", count)
 
-    read_current = partial(stored_products, inputs, outputs, A)
-    current, _ = run_concurrently(spark, [read_current, set_invalid_aside])
-    table = outputs.product_table(A)
-    table.replace(updates.merge_into(current, spread(changes), inputs.matcher))
+def product_risk_history(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Store and return from when to when each catalog A product had which verdict.
+
+    A verdict is clear, restricted, cmr, unscreened or deleted. A period that the catalog opens has no
+    ``update_id`` and no start, and the last has no end. Invalid updates go to ``rejected_updates``.
+    """
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
+    changes = inputs.table(schemas.CATALOG_A_UPDATES)
+    _set_invalid_aside(changes, outputs)
+    screened = updates.screen_each(spread(changes), inputs.matcher)
+    history = StoredTable(spark, outputs.path("risk_history"))
+    history.replace(updates.risk_periods(inputs.screen(A), screened))
+    return history.read()
+
+
+def merge_catalog_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Screen catalog B together with the listings of all landed files, and replace its stored table.
+
+    Files count in the order in which they landed. Those that cannot be read, or repeat the text of
+    an earlier one, are listed in ``skipped_files``. The table is made from the inputs alone, so a
+    second run gives the same.
+    """
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
+    files = inputs.table(schemas.CATALOG_B_FILES)
+    firsts = checkpoint(landed_csv.first_sendings(files))
+    parsed = checkpoint(landed_csv.parse_files(spread(firsts, "file_id"), "landed_at"))
+    report = outputs.path("skipped_files")
+    if skipped := csv_files.write_csv(landed_csv.skipped_files(files, firsts, parsed), report):
+        log.warning("%d catalog files are unreadable or were sent again; see %s", skipped, report)
+
+    listings = listings_b(landed_csv.after_catalog(inputs.raw(B), parsed))
+    table = outputs.product_table(B)
+    table.replace(screening.with_relative_risk(screening.screen(listings, B, inputs.matcher)))
     return table.read()
+
+
+def _set_invalid_aside(changes: DataFrame, outputs: Outputs) -> None:
+    count = csv_files.write_csv(updates.rejected(changes), outputs.path("rejected_updates"))
+    log.info("Set %d invalid updates aside", count)

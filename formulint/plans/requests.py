@@ -1,14 +1,66 @@
-"""Answering a whole table of requests for product data at once."""
+"""Answering requests for product data: a whole table of them at once, or a single one."""
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from formulint.operators import responses, search
-from formulint.operators.catalogs import A, B, Catalog
+from formulint.operators.catalogs import CATALOGS, A, B, Catalog
 from formulint.operators.screening import COUNT_COLUMNS, FLAG_COLUMNS
-from formulint.plans.folders import Inputs
+from formulint.plans.folders import Inputs, Outputs
+from formulint.plans.publishing import stored_products
+from formulint.runtime import map_concurrently, run_concurrently
 from formulint.sources.schemas import API_REQUESTS
+from formulint.sources.stored import StoredTable
+
+
+def answer_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Answer the requests to all endpoints from the stored tables, and report each one's outcome.
+
+    The JSON documents replace those in the stored table ``answers``. The CMR list is saved once, as
+    the pages in ``cmr_pages``, for all who ask for it. A bad request is marked and stops nothing.
+    """
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
+    requests = inputs.table(API_REQUESTS)
+    a, b = map_concurrently(spark, partial(stored_products, inputs, outputs), CATALOGS)
+    answers, pages = (StoredTable(spark, outputs.path(name)) for name in ("answers", "cmr_pages"))
+
+    def searches(catalog: Catalog) -> DataFrame:
+        found = responses.search_responses(requests, outputs.search_index(catalog), catalog)
+        return found.withColumn("endpoint", F.lit(f"{catalog.label}_products"))
+
+    def lookups() -> DataFrame:
+        added = {"endpoint": F.lit("a_product"), "row_count": F.expr("bigint(outcome = 'ok')")}
+        return responses.lookup_responses(requests, a).withColumns(added)
+
+    steps = [partial(responses.summary_responses, requests, a, b), lookups]
+    steps += [partial(searches, catalog) for catalog in CATALOGS]
+    answers.replace(reduce(DataFrame.unionByName, run_concurrently(spark, steps)))
+    pages.replace(responses.cmr_list_pages(b))
+    return responses.outcomes(requests, answers.read(), pages.read())
+
+
+def ask_search(
+    spark: SparkSession,
+    data_dir: str,
+    catalog: str = A.label,
+    product_type: str | None = None,
+    brand: str | None = None,
+    limit: int = search.DEFAULT_PAGE_SIZE,
+    offset: int = 0,
+) -> str:
+    """Answer one paged search of a catalog by type and brand, as a JSON document."""
+    chosen = {each.label: each for each in CATALOGS}[catalog]
+    products = Inputs(spark, data_dir).products(chosen)
+    return responses.single_search(products, chosen, product_type, brand, limit, offset)
+
+
+def ask_lookup(spark: SparkSession, data_dir: str, product_id: str) -> str:
+    """Answer one request for a catalog A product by its id, as a JSON document."""
+    return responses.single_lookup(Inputs(spark, data_dir).products(A), product_id)
 
 
 def lookup_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,13 +72,13 @@ def lookup_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_catalog_a(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every paged search of catalog A by type and brand."""
     inputs = Inputs(spark, data_dir)
-    return search.answer_searches(inputs.table(API_REQUESTS), inputs.products(A), A)
+    return search.answer_searches(inputs.table(API_REQUESTS), inputs.search_index(A), A)
 
 
 def search_catalog_b(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every paged search of catalog B by type and brand."""
     inputs = Inputs(spark, data_dir)
-    return search.answer_searches(inputs.table(API_REQUESTS), inputs.products(B), B)
+    return search.answer_searches(inputs.table(API_REQUESTS), inputs.search_index(B), B)
 
 
 def lookup_responses_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +93,7 @@ def search_responses_json(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = inputs.table(API_REQUESTS)
 
     def answer(catalog: Catalog) -> DataFrame:
-        return responses.search_responses(requests, inputs.products(catalog), catalog)
+        return responses.search_responses(requests, inputs.search_index(catalog), catalog)
 
     return inputs.for_both(answer)
 

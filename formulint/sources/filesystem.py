@@ -8,7 +8,9 @@ from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 # What a finished or an interrupted write leaves in an output's folder.
-_OUTPUT_ENTRIES = "{part-*,_SUCCESS,_temporary,_version,__magic*,.*.crc,.spark-staging-*}"
+_OUTPUT_ENTRIES = (
+    "{part-*,_SUCCESS,_temporary,_version,_made_from,_outdated,__magic*,.*.crc,.spark-staging-*}"
+)
 
 
 def exists(spark: SparkSession, path: str) -> bool:

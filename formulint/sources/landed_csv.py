@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from formulint.functions.generators import only_where
 from formulint.functions.reuse import accepts_names
 from formulint.functions.text import replace_text
+from formulint.operators.ordering import keep_first
 from formulint.sources.csv_files import BYTE_ORDER_MARK
 from formulint.sources.schemas import CATALOG_B
 
@@ -27,12 +28,18 @@ _PLAIN_NUMBERS = {
 }
 
 
-def parse_files(files: DataFrame) -> DataFrame:
+def first_sendings(files: DataFrame) -> DataFrame:
+    """Of files with equal text, keep the one that landed first. Files without text all stay."""
+    digest = F.coalesce(F.sha2("csv_text", 256), F.col("file_id").cast("string"))
+    return keep_first(files.withColumn("digest", digest), ["digest"], ["landed_at", "file_id"])
+
+
+def parse_files(files: DataFrame, *carried: str) -> DataFrame:
     """One row per record of a readable file, and one row with a ``reason`` per unreadable file.
 
     Pass the result to ``listings_of`` and ``unreadable_of``.
     """
-    file = ["file_id", "file_name"]
+    file = ["file_id", "file_name", *carried]
     split = (
         files.select(*file, _terminated_text("csv_text").alias("text"))
         .withColumn("lines", F.regexp_extract_all("text", F.lit(_NEXT_RECORD), 0))
@@ -59,6 +66,27 @@ def listings_of(parsed: DataFrame) -> DataFrame:
     return records.select("file_id", "record_no", *CATALOG_B.headers.values())
 
 
+def after_catalog(raw_b: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Catalog B followed by the records of files that were parsed with their ``landed_at``.
+
+    ``row_id`` becomes a struct that sorts in that order, so no row needs a number.
+    """
+
+    def placed(rows: DataFrame, *place: str) -> DataFrame:
+        fields = ", ".join(f"{value} AS key{number}" for number, value in enumerate(place))
+        return rows.selectExpr(f"struct({fields}) AS row_id", *CATALOG_B.headers.values())
+
+    records = parsed.where(F.col("record_no").isNotNull())
+    catalog = placed(raw_b, "0", "timestamp_seconds(0)", "row_id", "0")
+    return catalog.union(placed(records, "1", "landed_at", "file_id", "record_no"))
+
+
+def skipped_files(files: DataFrame, firsts: DataFrame, parsed: DataFrame) -> DataFrame:
+    """``unreadable_of`` the first sendings, and all other files with the reason ``sent_again``."""
+    again = files.join(firsts, "file_id", "left_anti")
+    return unreadable_of(parsed).union(again.select("file_id", "file_name", F.lit("sent_again")))
+
+
 def unreadable_of(parsed: DataFrame) -> DataFrame:
     """The rejected files: ``no_content``, ``open_quote``, ``missing_column`` or ``long_record``."""
     return parsed.select("file_id", "file_name", only_where(F.col("reason")).alias("reason"))

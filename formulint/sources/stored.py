@@ -7,6 +7,7 @@ rename, so it is as safe on an object store as on a file system.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,9 @@ from pyspark.sql.types import StructType
 from formulint.runtime import local_table
 from formulint.sources import filesystem
 
+# An upsert table is rewritten once its changes have grown to this share of its bytes.
+_FOLD_SHARE = 0.25
+
 
 class _Slots:
     """A fixed set of folders that take turns in holding numbered versions."""
@@ -38,11 +42,12 @@ class _Slots:
     def commit(self, df: DataFrame, version: int, in_use: Collection[str]) -> None:
         """Write a version into a folder that is not in use."""
         folder = next(folder for folder in self._folders if folder not in in_use)
-        _write(df, folder)
+        write_parquet(df, folder)
         filesystem.write_text(self._spark, f"{folder}/_version/{version}", "")
 
 
-def _write(df: DataFrame, folder: str) -> None:
+def write_parquet(df: DataFrame, folder: str) -> None:
+    """Write a folder of Parquet files, in place of an earlier output but of nothing else."""
     filesystem.check_replaceable(df.sparkSession, folder)
     df.write.parquet(folder, mode="overwrite")
 
@@ -77,6 +82,22 @@ class StoredTable:
         current = self._copies.latest()
         self._copies.commit(df, max(current, default=-1) + 1, in_use=current.values())
 
+    def derive(self, folder: str, write: Callable[[DataFrame], None]) -> None:
+        """Have the contents written to a folder in another form, and note their version there."""
+        marker = self._marker(folder)
+        write(self.read())
+        filesystem.write_text(self._spark, marker, "")
+
+    def is_source_of(self, folder: str) -> bool:
+        """Tell whether ``derive`` has filled a folder from the current contents."""
+        return filesystem.exists(self._spark, self._marker(folder))
+
+    def _marker(self, folder: str) -> str:
+        """Spark names the files of every write anew, so their names identify the contents."""
+        copies = self._copies.latest().values()
+        names = [sorted(filesystem.file_sizes(self._spark, copy, "part-*")) for copy in copies]
+        return f"{folder}/_made_from/{hashlib.sha256(repr(names).encode()).hexdigest()}"
+
 
 class AppendTable:
     """A table that grows by one folder per stream batch; a replayed batch replaces its own."""
@@ -88,7 +109,7 @@ class AppendTable:
 
     def append(self, df: DataFrame, batch_id: int) -> None:
         """Add the rows of one batch."""
-        _write(df, f"{self.path}/batch={batch_id}")
+        write_parquet(df, f"{self.path}/batch={batch_id}")
 
     def read(self) -> DataFrame:
         """The rows of all batches."""
@@ -101,7 +122,8 @@ class UpsertTable:
 
     ``merge`` reduces any rows of the table's schema to one per key, and must be associative. A
     batch is first stored beside the table and merged on reading, so its cost does not grow with
-    the table. After ``max_pending`` such batches the next one folds them all in.
+    the table. After ``max_pending`` such batches the next one gathers them into one, and only when
+    that has become large beside the table is the table itself rewritten.
     """
 
     def __init__(
@@ -118,13 +140,13 @@ class UpsertTable:
         self._merge = merge
         self._max_pending = max_pending
         self._copies = _Slots(spark, f"{path}/copy", 2)
+        self._gathered = _Slots(spark, f"{path}/gathered", 2)
         self._changes = _Slots(spark, f"{path}/changes", max_pending)
 
     def upsert(self, df: DataFrame, batch_id: int) -> None:
         """Merge in one batch. A replay of the latest batch changes nothing."""
-        folded, pending = self._live_versions()
-        live = folded | pending
-        latest = max(live, default=-1)
+        folded, gathered, pending = self._live_versions()
+        latest = max(folded | gathered | pending, default=-1)
         if batch_id < latest:
             raise ValueError(f"{self.path} is at batch {latest}, ahead of its stream at {batch_id}")
         if batch_id == latest:
@@ -134,20 +156,26 @@ class UpsertTable:
         rows = df.select(*self._schema.names)
         if len(pending) < self._max_pending:
             self._changes.commit(self._merge(rows), batch_id, in_use=pending.values())
-        else:
-            stored = _read(df.sparkSession, self._schema, [*live.values()])
-            merged = self._merge(rows.unionByName(stored))
-            self._copies.commit(merged, batch_id, in_use=folded.values())
+            return
+        slots, current, folders = self._gathered, gathered, [*(gathered | pending).values()]
+        if self._bytes(folders) >= _FOLD_SHARE * self._bytes(folded.values()):
+            slots, current, folders = self._copies, folded, [*folded.values(), *folders]
+        merged = self._merge(rows.unionByName(_read(df.sparkSession, self._schema, folders)))
+        slots.commit(merged, batch_id, in_use=current.values())
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        folded, pending = self._live_versions()
-        folders = [*folded.values(), *pending.values()]
+        folders = [folder for level in self._live_versions() for folder in level.values()]
         rows = _read(self._spark, self._schema, folders)
         return self._merge(rows) if len(folders) > 1 else rows
 
-    def _live_versions(self) -> tuple[dict[int, str], dict[int, str]]:
-        folded = self._copies.latest()
-        folded_through = max(folded, default=-1)
-        changes = self._changes.committed()
-        return folded, {batch: changes[batch] for batch in changes if batch > folded_through}
+    def _live_versions(self) -> list[dict[int, str]]:
+        """The table, the gathered changes after it, and the single batches after those."""
+        levels, covered = [], -1
+        for versions in (self._copies.latest(), self._gathered.latest(), self._changes.committed()):
+            levels.append({batch: versions[batch] for batch in versions if batch > covered})
+            covered = max([covered, *versions])
+        return levels
+
+    def _bytes(self, folders: Collection[str]) -> int:
+        return sum(sum(filesystem.file_sizes(self._spark, f, "part-*").values()) for f in folders)

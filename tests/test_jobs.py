@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import logging
 import re
+from collections import defaultdict
+from itertools import groupby
 
 import pandas as pd
 import pytest
 
 from formulint.__main__ import build_parser, main
 from formulint.commands import COMMANDS
+from formulint.operators.catalogs import A
 from formulint.plans import extraction, ingredients, overview, publishing, reporting
+from formulint.plans.folders import Inputs, Outputs
 from formulint.sources import schemas
 from formulint.sources.database import Database
 from formulint.sources.tables import MissingColumnsError
@@ -22,7 +26,7 @@ from tests.helpers import (
     land,
     records,
 )
-from tests.samples import WATCHLIST, latest_valid, listing_a, listing_b, update
+from tests.samples import WATCHLIST, latest_valid, listing_a, listing_b, update, valid_updates
 
 
 @pytest.fixture(scope="module")
@@ -157,6 +161,13 @@ def test_missing_damaged_and_empty_sources_do_not_stop_the_others(spark, tmp_pat
     assert "Extraction took" in caplog.text
 
 
+@pytest.mark.parametrize("job", [extraction.extract_all_sources, extraction.extract_stored_products_b])
+def test_a_snapshot_that_cannot_be_written_fails_the_job(spark, small_data, tmp_path, job):
+    (tmp_path / "snapshots").write_text("a file where the folder should be")
+    with pytest.raises(Exception, match="snapshots"):
+        job(spark, small_data, str(tmp_path))
+
+
 def test_lost_pages_and_unreadable_files_are_reported(spark, medium_data, tmp_path):
     extraction.extract_feed_products(spark, medium_data, str(tmp_path))
     lost = SqlResults(medium_data)["feed_page_cutoff"].filter("outcome IN ('skipped', 'stop')")
@@ -211,6 +222,79 @@ def test_updates_replace_remove_and_rescale(spark, tmp_path):
     )
 
 
+def test_exports_follow_the_table_and_a_late_update_revives_nothing(spark, tmp_path):
+    def delivery(name, table, rows):
+        land(tmp_path / name, schemas.WATCHLIST, WATCHLIST)
+        land(tmp_path / name, table, rows)
+        return spark, str(tmp_path / name), str(tmp_path / "out")
+
+    def assert_served(folders, *product_ids):
+        inputs, outputs = Inputs(spark, folders[1]), Outputs(spark, folders[2])
+        expected = [(product_id,) for product_id in product_ids]
+        assert_rows(publishing.exported_products(inputs, outputs, A).select("product_id"), expected)
+        assert_rows(outputs.search_index(A).select("product_id").distinct(), expected)
+        totals = {row.total for row in overview.build_chart_data(*folders).collect()}
+        assert totals == {len(product_ids)}
+
+    shown = {"brand_name": "B", "price_usd": 5.0, "rating": 4.0}
+    first = delivery("first", schemas.CATALOG_A, [listing_a(p, "['Alpha']", **shown) for p in "PQ"])
+    assert_served(first, "P", "Q")
+
+    changes = [update(1, 9, "P", None, change_kind="delete"), update(2, 1, "P", "['Alpha']", **shown)]
+    for number, change in enumerate(changes):
+        later = delivery(f"change{number}", schemas.CATALOG_A_UPDATES, [change])
+        publishing.apply_catalog_updates(*later)
+    assert_served(later, "Q")
+
+    second = delivery("second", schemas.CATALOG_A, [listing_a(p, "['Alpha']", **shown) for p in "PQR"])
+    publishing.screen_catalog_a(*second)
+    assert_served(second, "P", "Q", "R")
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_the_risk_history_equals_replaying_each_products_updates(spark, medium_data, tmp_path):
+    def verdicts(folder):
+        flags = SqlResults(folder)["screen_catalog_a"].select("product_id, has_restricted_ingredient + has_cmr")
+        return {key: ("clear", "restricted", "cmr")[level] for key, level in flags.fetchall()}
+
+    changes = valid_updates(records(medium_data, schemas.CATALOG_A_UPDATES))
+    land(tmp_path, schemas.CATALOG_A, [row | {"product_id": str(row["update_id"])} for row in changes])
+    land(tmp_path, schemas.WATCHLIST, records(medium_data, schemas.WATCHLIST))
+    alone = verdicts(tmp_path)
+    events = defaultdict(dict, {key: {None: (v, None, None)} for key, v in verdicts(medium_data).items()})
+    for row in changes:
+        verdict = alone.get(str(row["update_id"]), "unscreened")
+        event = ("deleted" if row["change_kind"] == "delete" else verdict, row["update_id"])
+        events[row["product_id"]][row["changed_at"]] = (*event, row["changed_at"])
+
+    expected = []
+    for key, timeline in events.items():
+        periods = [next(run) for _, run in groupby(timeline.values(), key=lambda event: event[0])]
+        ends = [period[2] for period in periods[1:]] + [None]
+        expected += [(key, n + 1, *periods[n], end) for n, end in enumerate(ends)]
+    history = publishing.product_risk_history(spark, medium_data).toArrow().to_pylist()
+    assert_rows((row.values() for row in history), expected)
+
+
+def test_merging_files_equals_screening_the_extended_catalog(spark, medium_data, tmp_path):
+    files = records(medium_data, schemas.CATALOG_B_FILES)
+    counted = {}
+    for file in sorted(files, key=lambda file: (file["landed_at"], file["file_id"])):
+        counted.setdefault(file["csv_text"], file["file_id"])
+    parsed = sorted(extraction.read_catalog_files(spark, medium_data).collect(), key=lambda r: r[:2])
+    added = [row.asDict() for key in counted.values() for row in parsed if row.file_id == key]
+    catalog = records(medium_data, schemas.CATALOG_B)
+    land(tmp_path, schemas.CATALOG_B, catalog + [r | {"row_id": 10**9 + n} for n, r in enumerate(added)])
+    land(tmp_path, schemas.WATCHLIST, records(medium_data, schemas.WATCHLIST))
+
+    for _ in range(2):
+        merged = publishing.merge_catalog_files(spark, medium_data, str(tmp_path / "out"))
+        assert_matches_definition(merged, SqlResults(tmp_path), "screen_catalog_b")
+    reasons = [record["reason"] for record in csv_records(tmp_path / "out" / "skipped_files")]
+    texts = [file["csv_text"] for file in files if file["csv_text"] is not None]
+    assert len(reasons) > reasons.count("sent_again") == len(texts) - len(set(texts)) > 0
+
+
 def test_revision_impact_equals_screening_under_each_edition(spark, medium_data, tmp_path):
     revised = records(medium_data, schemas.REVISED_WATCHLIST)
     for table in (schemas.WATCHLIST, schemas.REVISED_WATCHLIST):

@@ -7,8 +7,9 @@ from functools import partial
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 
-from formulint.models import evaluation, features, linear, training, trees
+from formulint.models import evaluation, features, linear, propensity, training, trees
 from formulint.models.features import FEATURES, CategoryCodes
 from formulint.models.scoring import RatingModel
 from formulint.models.training import Experiment
@@ -64,11 +65,11 @@ def scaled(x, is_training):
     return (x - centre) / np.where(varies, x[is_training].std(axis=0), 1)
 
 
-def numpy_predictions(x, y, is_training, penalty=0.0):
+def numpy_predictions(x, y, is_training, penalty=0.0, rcond=1e-9):
     z, mean = scaled(x, is_training), y[is_training].mean()
     design = np.vstack([z[is_training], math.sqrt(penalty) * np.eye(len(FEATURES))])
     target = np.concatenate([y[is_training] - mean, np.zeros(len(FEATURES))])
-    return mean + z @ np.linalg.lstsq(design, target, rcond=1e-9)[0]
+    return mean + z @ np.linalg.lstsq(design, target, rcond=rcond)[0]
 
 
 def column_of(df, name):
@@ -99,6 +100,89 @@ def test_lasso_meets_the_conditions_for_an_optimum(experiment):
     )
 
 
+@pytest.mark.parametrize("price", [1e9, 1e12])
+def test_one_absurd_price_costs_least_squares_no_precision(spark, planted, price):
+    outlier = planted.training.where("restricted_ingredient_count > 0").first().product_id
+    rows = [r | {"price_usd": price} if r["product_id"] == outlier else r for r in dicts(planted.products)]
+    experiment = Experiment(product_frame(spark, "a", rows).repartition(3))
+    found = column_of(experiment.predictions("linear"), "predicted_rating")
+    np.testing.assert_allclose(found, numpy_predictions(*arrays(experiment), rcond=1e-14), atol=1e-5)
+
+
+def test_a_lasso_that_has_not_converged_is_refused(planted, monkeypatch):
+    monkeypatch.setattr(linear, "_LASSO_MAX_SWEEPS", 2)
+    with pytest.raises(linear.NotConvergedError):
+        linear.lasso(planted.moments)
+
+
+def test_each_linear_query_returns_its_own_model(spark, small_data):
+    x, y, is_training = arrays(Experiment(Inputs(spark, small_data).products(A)))
+    z, linear_fit = scaled(x, is_training), numpy_predictions(x, y, is_training)
+    ridge = column_of(modelling.fit_ridge(spark, small_data), "predicted_rating")
+    np.testing.assert_allclose(ridge, numpy_predictions(x, y, is_training, penalty=1.0))
+    lasso = column_of(modelling.fit_lasso(spark, small_data), "predicted_rating")
+    steepest = np.abs((y - lasso)[is_training] @ z[is_training]).max() / is_training.sum()
+    assert steepest == pytest.approx(0.01)
+
+    weights = dict(modelling.rank_coefficients(spark, small_data).select("term", "coefficient").collect())
+    np.testing.assert_allclose(weights["intercept"] + z @ [weights[n] for n in FEATURES], linear_fit)
+    rmse = modelling.residual_stats(spark, small_data).first().rmse
+    assert rmse**2 == pytest.approx(np.mean((y - linear_fit)[~is_training] ** 2))
+    first = modelling.cross_validate_linear(spark, small_data).where("fold_no = 1").first()
+    errors = y - numpy_predictions(x, y, np.arange(len(y)) >= first.test_count)
+    assert first.rmse**2 == pytest.approx(np.mean(errors[: math.ceil(len(y) / 10)] ** 2))
+
+
+def test_each_tree_query_returns_its_own_model(spark, small_data, monkeypatch):
+    for fit in (trees.grow_forest, trees.fit_boosting):
+        monkeypatch.setattr(fit, "__defaults__", (2, 2, *fit.__defaults__[2:]))
+    experiment = Experiment(Inputs(spark, small_data).products(A))
+    for name in ("fit_forest", "fit_boosting"):
+        found = getattr(modelling, name)(spark, small_data)
+        expected = getattr(trees, name)(experiment.training).transform(experiment.table)
+        assert_rows(found, expected.select(found.columns))
+    compared = modelling.compare_linear_forest(spark, small_data)
+    assert_rows(compared, evaluation.compare_with_forest(experiment.training))
+
+
+def test_the_forest_does_not_depend_on_the_number_of_cores(planted, monkeypatch):
+    monkeypatch.setattr(trees, "MIN_ROWS_PER_TASK", 100)
+    predictions = []
+    for cores in (2, 4):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        forest = trees.fit_forest(planted.training, trees=3, depth=3)
+        predictions.append(column_of(forest.transform(planted.table), "predicted_rating"))
+    np.testing.assert_allclose(*predictions, atol=1e-12)
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_propensities_and_matches_equal_numpy(spark, medium_data):
+    table = modelling.rating_features(spark, medium_data).toPandas().sort_values("product_id")
+    found = modelling.cmr_rating_effect(spark, medium_data).toPandas().sort_values("product_id")
+    codes = (table[name].to_numpy() for name in ("product_type_encoded", "brand_encoded"))
+    x = np.column_stack([np.ones(len(table)), table.log_price, *(c[:, None] == np.unique(c) for c in codes)])
+    penalty, weights = np.diag(np.arange(x.shape[1]) > 0), np.zeros(x.shape[1])
+    for _ in range(25):
+        p = 1 / (1 + np.exp(-x @ weights))
+        slope = x.T @ (p - table.has_cmr.to_numpy()) + penalty @ weights
+        weights -= np.linalg.solve(x.T * (p * (1 - p)) @ x + penalty, slope)
+    np.testing.assert_allclose(found.propensity, p, atol=2e-4)
+
+    treated, controls = found[found.has_cmr == 1], found[found.has_cmr == 0]
+    for row in treated.itertuples():
+        gaps = (controls.propensity - row.propensity).abs()
+        nearest = controls.rating[gaps == gaps.min()]
+        assert (row.match_count, row.matched_rating) == (len(nearest), pytest.approx(nearest.mean()))
+    assert controls.match_count.isna().all() and controls.matched_rating.isna().all()
+    np.testing.assert_allclose(found.cmr_effect, (treated.rating - treated.matched_rating).mean())
+
+
+def test_without_cmr_products_there_is_no_effect(spark):
+    experiment = Experiment(product_frame(spark, "a", planted_products(5, cmr_count=0)))
+    effects = propensity.matched_effect(experiment.table, experiment.codes)
+    assert_rows(effects.drop("product_id", "rating"), [(0, None, None, None, None)] * 5)
+
+
 def test_cross_validation_equals_ten_separate_fits(experiment):
     x, y, _ = arrays(experiment)
     folds = np.array_split(np.arange(len(y)), 10)

@@ -6,13 +6,15 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from formulint import runtime
 from formulint.commands import COMMANDS
+from formulint.operators import audit
 from formulint.operators.catalogs import CATALOGS, A
 from formulint.plans.folders import Inputs
 from formulint.sources.database import Database
-from tests.helpers import plan_of
+from tests.helpers import plan_of, product_frame
 
 
 @pytest.fixture
@@ -79,6 +81,17 @@ def test_loose_joins_are_equi_joins_without_a_forced_broadcast(spark, small_data
     assert not re.search("Cartesian|Broadcast", plan_of(COMMANDS[name](spark, small_data)))
 
 
+@pytest.mark.usefixtures("like_a_cluster")
+def test_a_third_of_the_products_under_one_name_are_compared_in_many_tasks(spark):
+    names = [f"Gel {number if number % 3 else 0}" for number in range(3000)]
+    a = product_frame(spark, "a", [{"brand_name": "BRAND", "product_name": name} for name in names])
+    b = product_frame(spark, "b", [{"product_name": name} for name in ("gel 0", "GEL 0", "Gel 1")])
+    pairs = audit.verdicts_across_catalogs(a, b)
+    task_sizes = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(task_sizes) == 2001
+    assert max(task_sizes) < 2001 / 3
+
+
 def stand_in_session(master, settings):
     folders = [None]
     context = SimpleNamespace(

@@ -9,10 +9,13 @@ from collections import defaultdict
 
 import pytest
 
-from formulint.operators import responses, search
+from formulint.__main__ import main
+from formulint.operators import reports, responses, search
 from formulint.operators.catalogs import A
 from formulint.plans import requests
+from formulint.plans.folders import Inputs
 from formulint.sources.schemas import API_REQUESTS
+from formulint.sources.stored import StoredTable
 from tests.helpers import SqlResults, assert_rows, dicts, frame, product_frame, records
 
 LARGEST_INT = 2**31 - 1
@@ -73,7 +76,8 @@ def test_searches_equal_filtering_and_sorting_for_each_request(spark, products):
         for limit, offset in pages
     ]
     questions += questions[:1] * 200
-    answers = search.answer_searches(request_frame(spark, "a_products", questions), products, A)
+    asked = request_frame(spark, "a_products", questions)
+    answers = search.answer_searches(asked, search.build_index(products, A), A)
 
     rows = dicts(products)
     expected = [
@@ -90,11 +94,21 @@ def test_a_single_search_gives_the_same_page(products):
     assert [row.product_id for row in page.collect()] == expected
 
 
+def test_every_listing_orders_brands_with_different_spaces_alike(spark):
+    names = [("La\xa0Mer", "A"), ("La Mer", "B"), ("LA MER", "A"), ("STRAẞE", "A")]
+    products = product_frame(spark, "a", [{"brand_name": b, "product_name": n} for b, n in names])
+    asked = request_frame(spark, "a_products", [{}])
+    batch = search.answer_searches(asked, search.build_index(products, A), A).orderBy("place")
+    for rows in (batch, search.search_page(products, A), reports.catalog_head(products)):
+        assert [row.product_id for row in rows.collect()] == ["P0002", "P0001", "P0000", "P0003"]
+    assert search.search_page(products, A, brand="Straße").first().product_id == "P0003"
+
+
 def test_fragments_match_across_ligatures_and_stroked_letters(spark):
     brands = {"strasse": "Die Straße", "oeil": "L'Œil", "søn": "Benson", "eß": "Essence"}
     products = product_frame(spark, "a", [{"brand_name": brand} for brand in brands.values()])
     asked = request_frame(spark, "a_products", [{"brand_filter": fragment} for fragment in brands])
-    answers = search.answer_searches(asked, products, A)
+    answers = search.answer_searches(asked, search.build_index(products, A), A)
     assert_rows(answers.select("request_id", "brand_name"), enumerate(brands.values()))
 
 
@@ -206,3 +220,47 @@ def test_cmr_pages_join_up_to_the_whole_report(spark, medium_data):
         assert_document(
             page | {"outcome": "ok"}, report[start : start + 50], limit=50, offset=start
         )
+
+
+def test_a_document_that_would_be_too_large_is_refused_not_cut(spark, products, monkeypatch):
+    monkeypatch.setattr(responses, "MAX_DOCUMENT_ROWS", 100)
+    pages = [(100, 0), (101, 0), (LARGEST_INT, 1400), (-1, 0)]
+    asked = request_frame(spark, "a_products", [{"page_limit": a, "page_offset": b} for a, b in pages])
+    answers = sorted(responses.search_responses(asked, search.build_index(products, A), A).collect())
+    assert [answer.row_count for answer in answers] == [100, None, 100, None]
+    assert json.loads(answers[1].body) == {"error": responses.TOO_MANY_ROWS}
+    for answer, page in zip(answers, pages):
+        assert responses.single_search(products, A, None, None, *page) == answer.body
+
+
+def test_one_job_answers_every_request_and_single_questions_agree(spark, medium_data, tmp_path, capsys):
+    for _ in range(2):
+        report = requests.answer_requests(spark, medium_data, str(tmp_path))
+    saved = {row.request_id: row for row in StoredTable(spark, f"{tmp_path}/answers").read().collect()}
+    pages = StoredTable(spark, f"{tmp_path}/cmr_pages").read()
+    assert_rows(pages, requests.cmr_pages_json(spark, medium_data))
+    whole_list = ("ok", len(SqlResults(medium_data)["report_cmr_by_price"]), pages.count())
+
+    expected = {}
+    queries = (requests.lookup_responses_json, requests.search_responses_json)
+    for query in (*queries, requests.summary_responses_json):
+        for row in dicts(query(spark, medium_data)):
+            assert saved[row["request_id"]].body == row["body"]
+            row_count = row.get("row_count", int(row["outcome"] == "ok"))
+            expected[row["request_id"]] = (row["outcome"], row_count, 1)
+    expected |= dict.fromkeys(asked_at(medium_data, "b_cmr"), whole_list)
+    unknown = ("unknown_endpoint", None, 0)
+    asked = [(row["request_id"], row["endpoint"]) for row in records(medium_data, API_REQUESTS)]
+    assert_rows(report, [(*request, *expected.get(request[0], unknown)) for request in asked])
+    assert "search_index_a" in Inputs(spark, str(tmp_path)).search_index(A).inputFiles()[0]
+
+    flags = {"--product-type": "type_filter", "--brand": "brand_filter"}
+    flags |= {"--limit": "page_limit", "--offset": "page_offset"}
+    for command, endpoint, options in (
+        (["lookup"], "a_product", {"--product-id": "product_id"}),
+        (["search", "--catalog=b"], "b_products", flags),
+    ):
+        request = next(r for n, r in asked_at(medium_data, endpoint).items() if saved[n].row_count)
+        given = [f"{flag}={request[n]}" for flag, n in options.items() if request[n] is not None]
+        main([*command, str(tmp_path), *given])
+        assert capsys.readouterr().out == saved[request["request_id"]].body + "\n"

@@ -17,6 +17,8 @@ from tests.helpers import assert_rows, csv_records, frame
 NOTES = schemas.schema_of(text=schemas.TEXT, row_id=schemas.LONG, share=schemas.DOUBLE)
 COUNTS = schemas.schema_of(key=schemas.TEXT, n=schemas.LONG)
 
+CATALOG_B_HEADER = "Label,Brand,Name,Price,Rank,Ingredients\n"
+
 AWKWARD_TEXTS = ["a,b", 'say "hi"', '"', '""', "back\\", '\\"', " pad ", "\t", "#first", "null"]
 AWKWARD_TEXTS += ["two\nlines", "cr\rlf\r\nend", "\n", "é草😀", "\ufeffmark", "", None]
 
@@ -117,6 +119,30 @@ def test_a_suppliers_csv_export_is_renamed_typed_and_numbered(spark, tmp_path):
     )
 
 
+@pytest.mark.parametrize("record", ["X,B,M,12,4,Water, Zeta", "X,B,M,12"])
+def test_a_supplier_record_that_does_not_fit_its_header_is_refused(spark, tmp_path, record):
+    (tmp_path / "catalog_b_raw.csv").write_text(f"{CATALOG_B_HEADER}{record}\n")
+    with pytest.raises(Exception, match="MALFORMED.*X,B,M,12"):
+        tables.read_table(spark, str(tmp_path), schemas.CATALOG_B).select("brand").collect()
+
+
+def test_whole_decimals_are_read_and_other_misfits_are_counted(spark, tmp_path, caplog):
+    lines = "".join(f"X,B,M,{price},4,Water\n" for price in ("12.0", "1e2", "12.5", "ask", ""))
+    (tmp_path / "catalog_b_raw.csv").write_text(CATALOG_B_HEADER + lines)
+    prices = tables.read_table(spark, str(tmp_path), schemas.CATALOG_B).select("row_id", "price")
+    assert_rows(prices, enumerate([12, 100, None, None, None], start=1))
+    assert "2 values of price do not fit" in caplog.text
+
+
+def test_a_supplier_file_that_is_split_keeps_its_order(spark, configure, tmp_path):
+    configure(tables.MULTI_LINE_SETTING, "false")
+    configure("spark.sql.files.maxPartitionBytes", "2k")
+    lines = "".join(f"X,B,M,{number},4,Water\n" for number in range(1, 1001))
+    (tmp_path / "catalog_b_raw.csv").write_text(CATALOG_B_HEADER + lines)
+    rows = tables.read_table(spark, str(tmp_path), schemas.CATALOG_B).select("row_id", "price")
+    assert_rows(rows, [(number, number) for number in range(1, 1001)])
+
+
 def test_only_optional_columns_may_be_missing(spark):
     raw = frame(spark, schemas.CATALOG_A, [{}])
     assert tables.conform(raw.drop("is_new"), schemas.CATALOG_A).dtypes == raw.dtypes
@@ -155,10 +181,20 @@ def test_an_append_table_ignores_a_replayed_batch(spark, tmp_path):
     assert_rows(table.read(), [("a", 0), ("a", 1)])
 
 
-def test_an_upsert_table_counts_each_batch_once_through_failures_and_folding(spark, tmp_path):
-    def add_up(rows):
-        return rows.groupBy("key").agg(F.sum("n").alias("n"))
+def add_up(rows):
+    return rows.groupBy("key").agg(F.sum("n").alias("n"))
+
+
+def test_small_batches_do_not_rewrite_a_large_upsert_table(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), COUNTS, add_up, max_pending=1)
+    table.upsert(spark.range(20_000).selectExpr("md5(string(id)) AS key", "0L AS n"), 0)
+    for batch_id in range(1, 7):
+        table.upsert(counts(spark, every=1), batch_id)
+    assert [marker.name for marker in tmp_path.glob("copy-*/_version/[0-9]*")] == ["1"]
+    assert_rows(table.read().agg(F.count("*"), F.sum("n")), [(20_001, 6)])
+
 
+def test_an_upsert_table_counts_each_batch_once_through_failures_and_folding(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), COUNTS, add_up, max_pending=2)
     assert table.read().isEmpty()
     for batch_id in range(7):
@@ -186,6 +222,13 @@ def test_database_round_trip_keeps_text_numbers_and_nulls(spark, notes):
     )
 
 
+def test_a_skewed_column_is_read_in_ranges_of_similar_size(spark):
+    database = Database.embedded(spark, "skewed")
+    database.replace_table(spark.range(2000).selectExpr("5 - 4 * pow(id / 2000, 3) AS rating"), "t")
+    ranges = database.read_table(spark, "t", "rating").groupBy(F.spark_partition_id()).count()
+    assert [row["count"] for row in ranges.collect()] == pytest.approx([250] * 8, abs=30)
+
+
 def test_connection_details_come_from_settings_and_stay_out_of_logs(spark, configure):
     assert Database.from_settings(spark) is None
     # The address and password are made up for the test.
