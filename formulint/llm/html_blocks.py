@@ -8,6 +8,8 @@ from collections import Counter
 from html import unescape
 from typing import NamedTuple
 
+from formulint.sources.html_links import with_short_references
+
 PATH_BITS = 64
 
 # What a tag path says about its place in the page, as bits.
@@ -80,7 +82,7 @@ class _Element(NamedTuple):
 
 def leaf_blocks(html: str) -> list[Block]:
     """The blocks that have text, in page order. Any string is accepted, however broken."""
-    page, done = _Page(), 0
+    html, page, done = with_short_references(html), _Page(), 0
     for markup in _MARKUP.finditer(html):
         if markup.start() > done:
             page.add_text(html[done : markup.start()])
