@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from formulint.operators.joins import sized_join
 from formulint.runtime import checkpoint
 
 
@@ -28,20 +29,23 @@ def _proper_links(links: DataFrame) -> DataFrame:
     return checkpoint(links.where(F.col("high") != F.col("low")).distinct())
 
 
-def _smallest_neighbours(links: DataFrame, node: str) -> DataFrame:
-    return links.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("smallest"))
-
-
 def _large_star(links: DataFrame) -> DataFrame:
-    """Link every node's larger neighbours to its smallest one, or leave them with the node."""
-    joined = links.join(_smallest_neighbours(links, "low"), "low", "left")
-    return joined.select("high", F.coalesce("smallest", "low").alias("low"))
+    """Link every node's larger neighbours to its smallest one, or leave them with the node.
+
+    The centre of a large star is a hot key, so this join is salted.
+    """
+    ends = links.selectExpr("stack(2, high, low, 0, low, low, 1) AS (low, neighbour, larger)")
+    nodes = ends.groupBy("low").agg(
+        F.min("neighbour").alias("smallest"), F.sum("larger").alias("group_size")
+    )
+    joined = sized_join(links, nodes.where("group_size > 0"), ["low"])
+    return joined.select("high", F.col("smallest").alias("low"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link every node and its smaller neighbours to the smallest of them."""
     high, low, smallest = F.col("high"), F.col("low"), F.col("smallest")
-    joined = links.join(_smallest_neighbours(links, "high"), "high")
+    joined = links.join(links.groupBy(high).agg(F.min(low).alias("smallest")), "high")
     moved = F.when(low == smallest, high).otherwise(low)
     return joined.select(moved.alias("high"), smallest.alias("low"))
 
