@@ -16,6 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from formulint.functions.generators import only_where
 from formulint.llm.words import WORD_PATTERN
 from formulint.operators.joins import lookup_join
 from formulint.operators.ordering import with_running_total
@@ -87,10 +88,10 @@ def mix_sources(
     rows = docs.select(
         F.struct("*").alias("document"),
         F.to_json(F.struct("source")).alias("source_key"),
-        F.greatest(count.cast("long"), F.lit(0)).alias("n_tokens"),
+        only_where(count.cast("long"), lambda n: n > 0).alias("n_tokens"),
         F.xxhash64(F.lit(settings.seed), "doc_id", "text").alias("draw"),
     )
-    sized = checkpoint(rows.select("document.source", *rows.columns[1:])).where("n_tokens > 0")
+    sized = checkpoint(rows.select("document.source", *rows.columns[1:]))
     sources, exponent = _plan_sources(sized, settings)
 
     def in_blocks(frame: DataFrame) -> DataFrame:
@@ -105,7 +106,7 @@ def mix_sources(
         in_blocks(rows)
         .withColumn("block_tokens", F.sum("n_tokens").over(so_far))
         .join(_block_turns(in_blocks(sized), sources, settings.seed), block)
-        .where((F.col("n_tokens") > 0) & (offset + F.col("n_tokens") / 2 < F.col("quota")))
+        .where(offset + F.col("n_tokens") / 2 < F.col("quota"))
         .select("document", "n_tokens", "epoch", (offset / F.col("quota")).alias("progress"))
     )
     return Mix(drawn, sources.select("source", "tokens", "weight", "quota"), exponent)
