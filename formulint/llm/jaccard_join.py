@@ -8,6 +8,9 @@
 4. Each trie is searched by ``PrefixTree``. Tasks return link counts and a spanning forest, never
    the pairs themselves.
 
+A large trie is mostly one family of near copies. Its most central path is probed by all others
+first; those that link with it are one component already, and are not compared with each other.
+
 Shingles are compared by 64-bit hashes, which must differ only within a pair of documents.
 """
 
@@ -20,10 +23,10 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from formulint.llm.batches import lists, map_groups, map_texts, named_texts, numbers
+from formulint.llm.batches import Step, lists, map_groups, map_texts, named_texts, numbers
 from formulint.llm.prefix_tree import OrderedSets, PrefixTree, is_similar
 from formulint.llm.words import Words, mix, run_starts, utf8
 from formulint.operators.components import connected_components
@@ -35,6 +38,8 @@ MIN_PERCENT = 80
 BLOCK_PATHS = 512
 
 _BLOCK_TOKENS = 2**19
+# A token is its log frequency, above this many bits that identify the sets which hold it.
+_HOLDER_BITS = 53
 _DIGEST = ["digest_high", "digest_low"]
 _CELL = ["trie", "stored_block", "probing_block"]
 
@@ -44,11 +49,13 @@ def jaccard_join(
     shingle_words: int = SHINGLE_WORDS,
     min_percent: int = MIN_PERCENT,
     block_paths: int = BLOCK_PATHS,
+    count_links: bool = False,
 ) -> DataFrame:
     """Link documents whose shingle sets have a Jaccard similarity of ``min_percent`` or more.
 
-    Returns per row ``doc_id``, ``n_shingles``, ``component_id``, the smallest id that links lead
-    to, and ``n_links``, the number of other rows that it is linked with.
+    Returns per row ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead
+    to. ``count_links`` adds ``n_links``, the number of other rows that it is linked with; that takes
+    time in proportion to the links between different texts.
 
     Words are runs between ASCII white space, with A to Z lower-cased. A text of fewer words than a
     shingle is one shingle; a null or wordless one has none and links with nothing. Texts of any
@@ -64,7 +71,7 @@ def jaccard_join(
     profiles = checkpoint(_shingled(texts, "doc_id", shingle_words, witness_share))
     sets = _distinct_sets(profiles, min_percent)
     routes = _token_paths(texts, sets.where("may_link"), shingle_words, min_percent)
-    linked_sets = _linked_sets(routes, min_percent, block_paths)
+    linked_sets = _linked_sets(routes, min_percent, block_paths, count_links)
 
     outcomes = sets.join(linked_sets, "set_no", "left").select(
         *_DIGEST,
@@ -75,7 +82,8 @@ def jaccard_join(
     rows = profiles.drop("shingles")
     wordless = rows.where("n_shingles = 0").selectExpr("doc_id", "n_shingles", "doc_id", "0L")
     worded = sized_join(rows.where("n_shingles > 0"), outcomes, _DIGEST)
-    return worded.select("doc_id", "n_shingles", "component_id", "n_links").union(wordless)
+    joined = worded.select("doc_id", "n_shingles", "component_id", "n_links").union(wordless)
+    return joined if count_links else joined.drop("n_links")
 
 
 def drop_near_duplicates(
@@ -157,9 +165,8 @@ def _token_paths(texts: DataFrame, sets: DataFrame, width: int, percent: int) ->
         F.bit_xor(F.xxhash64("set_no")).alias("holders"),
         having="group_size > 1",
     )
-    # Ten bits of log frequency above 53 bits that identify the holders sort rare tokens first.
-    rarity = F.shiftleft(F.floor(16 * F.log2("group_size")), 53)
-    token = rarity.bitwiseOR(F.shiftrightunsigned("holders", 11)).alias("token")
+    rarity = F.shiftleft(F.floor(16 * F.log2("group_size")), _HOLDER_BITS)
+    token = rarity.bitwiseOR(F.shiftrightunsigned("holders", 64 - _HOLDER_BITS)).alias("token")
     paths = (
         shared.groupBy("set_no", token)
         .agg(F.count("*").cast("int").alias("weight"))
@@ -177,7 +184,7 @@ def _token_paths(texts: DataFrame, sets: DataFrame, width: int, percent: int) ->
     )
 
 
-def _linked_sets(routes: DataFrame, percent: int, block_paths: int) -> DataFrame:
+def _linked_sets(routes: DataFrame, percent: int, block_paths: int, every_link: bool) -> DataFrame:
     """``component_id`` and ``n_links`` of each set that is linked with another.
 
     Sets of one size and path differ only in shingles that nobody shares, so one stands for all.
@@ -191,9 +198,7 @@ def _linked_sets(routes: DataFrame, percent: int, block_paths: int) -> DataFrame
             F.any_value("path").alias("path"),
         )
     )
-    cells = _trie_cells(paths, percent, block_paths)
-    layout = "path_no long, doc_id long, joined_to long, partners long"
-    found = checkpoint(map_groups(cells, _CELL, partial(_search_cells, percent=percent), layout))
+    found = _search_tries(paths, percent, block_paths, every_link)
     components = connected_components(found.select("doc_id", "joined_to"))
     partners = found.groupBy("path_no").agg(F.sum("partners").alias("partners"))
 
@@ -217,42 +222,89 @@ def _linked_sets(routes: DataFrame, percent: int, block_paths: int) -> DataFrame
     )
 
 
-def _trie_cells(paths: DataFrame, percent: int, block_paths: int) -> DataFrame:
-    """Send each path to every task that may hold one of its partners.
+def _trie_members(paths: DataFrame, percent: int) -> DataFrame:
+    """Enter each path in every trie that may hold one of its partners.
 
     The first common token of similar paths is an opener of both: a token that, with all after it,
-    still makes up ``percent`` of the set. An opener belongs to the trie of the first document that
-    has it, so a family of near copies meets in a few tries however long its texts are.
+    still makes up enough of the set. An opener belongs to the trie of the first document that has
+    it, so a family of near copies meets in a few tries however long its texts are.
     """
-    in_order = Window.partitionBy("path_no").orderBy("token")
-    from_here = F.col("n_shared") - F.sum("weight").over(in_order) + F.col("weight")
+    size, whole = F.col("n_shingles"), Window.partitionBy("path_no")
+    commonness = F.sum(F.col("weight") * F.shiftright("token", _HOLDER_BITS)).over(whole)
     openers = checkpoint(
-        paths.select("path_no", "doc_id", "n_shingles", "n_shared", F.inline("path"))
-        .withColumn("opens", 100 * from_here >= percent * F.col("n_shingles"))
-        .withColumn("n_tokens", F.count("*").over(Window.partitionBy("path_no")))
-        .where("opens")
-        .select("path_no", "doc_id", "n_tokens", "token")
+        paths.select("path_no", "doc_id", size, F.inline("path"))
+        .withColumns(
+            {
+                "from_here": F.sum("weight").over(whole.orderBy(F.desc("token"))),
+                "n_tokens": F.count("*").over(whole),
+                "centrality": commonness / F.sqrt(size),
+            }
+        )
+        .where(100 * F.col("from_here") >= percent * size)
     )
-    members = checkpoint(
-        with_group_totals(openers, ["token"], F.min("doc_id").alias("trie"), having="group_size > 1")
-        .groupBy("trie", "path_no", "n_tokens")
+    totals = F.min("doc_id").alias("trie"), F.min(size).alias("smallest")
+    return checkpoint(
+        with_group_totals(openers, ["token"], *totals, having="group_size > 1")
+        .where(is_similar(F.col("from_here"), size, F.col("smallest"), percent))
+        .groupBy("trie", "path_no", "n_tokens", "centrality")
         .agg(F.collect_list("token").alias("openers"))
     )
-    needed = F.greatest(F.count("*") / block_paths, F.sum("n_tokens") / _BLOCK_TOKENS)
+
+
+def _search_tries(paths: DataFrame, percent: int, block_paths: int, every_link: bool) -> DataFrame:
+    """Search all tries. Unless ``every_link`` is wanted, a large one starts from its centre."""
+
+    def blocks_for(chosen: Column) -> Column:
+        tokens = F.sum(F.when(chosen, F.col("n_tokens")))
+        return F.ceil(F.greatest(F.count_if(chosen) / block_paths, tokens / _BLOCK_TOKENS))
+
+    members, blocks = _trie_members(paths, percent), F.col("blocks")
+    centre = F.max_by("path_no", F.struct("centrality", "path_no")).alias("centre")
+    tries = with_group_totals(members, ["trie"], blocks_for(F.lit(True)).alias("blocks"), centre)
+    is_large, counted = (blocks > 1) & F.lit(not every_link), Observation()
+    tries = checkpoint(tries.observe(counted, F.count_if(is_large).alias("in_large_tries")))
+    first_pass = {
+        "is_open": ~is_large | (F.col("path_no") == F.col("centre")),
+        "open_blocks": F.when(is_large, 1).otherwise(blocks),
+        "closed_blocks": F.when(is_large, blocks).otherwise(0),
+    }
+    search = partial(_search_cells, percent=percent, each_once=every_link)
+    found = _search_blocks(tries.withColumns(first_pass), paths, search)
+    if not counted.get["in_large_tries"]:
+        return found
+
+    attached = found.select("trie", "path_no", F.lit(False).alias("is_open"))
+    others = tries.where(is_large).where("path_no != centre").select(members.columns)
+    others = checkpoint(others.join(attached, ["trie", "path_no"], "left").fillna(True, "is_open"))
+    is_open = F.col("is_open")
+    sizes = blocks_for(is_open).alias("open_blocks"), blocks_for(~is_open).alias("closed_blocks")
+    return found.union(_search_blocks(with_group_totals(others, ["trie"], *sizes), paths, search))
+
+
+def _search_blocks(members: DataFrame, paths: DataFrame, search: Step) -> DataFrame:
+    """Compare each trie's open paths with all its paths. A task's cell is a pair of blocks."""
+    is_open, open_blocks, closed_blocks = map(F.col, ("is_open", "open_blocks", "closed_blocks"))
+    draw = F.pmod(F.xxhash64("path_no"), F.when(is_open, open_blocks).otherwise(closed_blocks))
+    met_blocks = open_blocks + F.when(is_open, closed_blocks).otherwise(0)
     contents = paths.select("path_no", "doc_id", "documents", "n_shingles", "path")
-    return (
-        with_group_totals(members, ["trie"], F.ceil(needed).alias("blocks"))
+    cells = (
+        members.where(open_blocks > 0)
         .join(contents, "path_no")
-        .withColumn("block", F.pmod(F.xxhash64("path_no"), F.col("blocks")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumn("block", draw + F.when(is_open, 0).otherwise(open_blocks))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), met_blocks - 1)))
         .withColumn("stored_block", F.least("block", "other"))
         .withColumn("probing_block", F.greatest("block", "other"))
         .select(*_CELL, "block", "openers", *contents.columns)
     )
+    layout = "trie long, path_no long, doc_id long, joined_to long, partners long"
+    return checkpoint_and_release(map_groups(cells, _CELL, search, layout))
+
 
+def _search_cells(batch: pa.RecordBatch, percent: int, each_once: bool) -> Sequence:
+    """Per cell and linked path: its partner documents, and the smallest id that it reaches.
 
-def _search_cells(batch: pa.RecordBatch, percent: int) -> Sequence:
-    """Per cell and linked path: its partner documents, and the smallest id that it reaches."""
+    With ``each_once``, a pair counts only in the trie that owns its first common token.
+    """
     trie, stored, probing = (numbers(batch, name) for name in _CELL)
     block, sizes, documents, doc_ids = (
         numbers(batch, name) for name in ("block", "n_shingles", "documents", "doc_id")
@@ -264,14 +316,14 @@ def _search_cells(batch: pa.RecordBatch, percent: int) -> Sequence:
         tree = PrefixTree(sets, np.flatnonzero(block[cell] == stored[start]))
         probes = np.flatnonzero(block[cell] == probing[start])
         labels = joined_to[cell]
-        for leaf, similar in tree.search(probes, openers, percent):
+        for leaf, similar in tree.search(probes, openers | (not each_once), percent):
             partners[start + leaf] += documents[start + similar].sum()
             partners[start + similar] += documents[start + leaf]
             if (labels[similar] != labels[leaf]).any():
                 merging = np.append(labels[similar], labels[leaf])
                 labels[np.isin(labels, merging)] = merging.min()
-    linked = partners > 0
-    return numbers(batch, "path_no")[linked], doc_ids[linked], joined_to[linked], partners[linked]
+    columns = trie, numbers(batch, "path_no"), doc_ids, joined_to, partners
+    return [column[partners > 0] for column in columns]
 
 
 def _ordered_sets(

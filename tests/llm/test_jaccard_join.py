@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from formulint.llm import queries
+from formulint.llm.batches import map_groups
 from formulint.llm.jaccard_join import drop_near_duplicates, jaccard_join
 from formulint.llm.prefix_tree import OrderedSets, PrefixTree
 from tests.llm import corpus
@@ -57,19 +58,27 @@ def families(seed):
 )
 def test_links_and_components_equal_all_pairs(spark, width, percent, block_paths):
     rows = families(percent)
-    found = jaccard_join(documents(spark, rows), width, percent, block_paths)
+    found = jaccard_join(documents(spark, rows), width, percent, block_paths, count_links=True)
     assert tuples(found) == all_pairs(rows, width, percent)
 
 
+@pytest.mark.parametrize(("width", "percent", "block_paths"), [(4, 85, 3), (2, 92, 20)])
+def test_starting_large_tries_from_their_centre_loses_no_link(spark, width, percent, block_paths):
+    rows = families(percent)
+    found = jaccard_join(documents(spark, rows), width, percent, block_paths)
+    assert tuples(found) == [row[:3] for row in all_pairs(rows, width, percent)]
+
+
 def test_the_query_equals_all_pairs_on_the_sample_corpus(spark, medium_data):
     rows = corpus.stored_rows(medium_data, "documents", "doc_id", "text")
-    assert tuples(queries.near_duplicate_groups(spark, medium_data)) == all_pairs(rows, 4, 85)
+    found = queries.near_duplicate_groups(spark, medium_data)
+    assert tuples(found) == [row[:3] for row in all_pairs(rows, 4, 85)]
 
 
 def test_a_tie_with_the_threshold_links(spark):
     words = [f"w{number}" for number in range(20)]
     rows = [(1, " ".join(words)), (2, " ".join(words[:17])), (3, " ".join(words[4:]))]
-    found = jaccard_join(documents(spark, rows), 1, 85)
+    found = jaccard_join(documents(spark, rows), 1, 85, count_links=True)
     assert tuples(found) == [(1, 20, 1, 1), (2, 17, 1, 1), (3, 16, 3, 0)]
 
 
@@ -80,10 +89,25 @@ def test_hot_groups_and_very_long_texts(spark, like_a_cluster):
     rows += [(n, "the same short text again") for n in range(3000, 6000)]
     rows += [(6000, " ".join(long)), (6001, " ".join(edited(rng, long, 500, 5000)))]
     rows.append((6002, " ".join(long[:200_000])))
-    groups = jaccard_join(documents(spark, rows)).groupBy("component_id", "n_links").count()
+    found = jaccard_join(documents(spark, rows), count_links=True)
+    groups = found.groupBy("component_id", "n_links").count()
     assert tuples(groups) == [(0, 2999, 3000), (3000, 2999, 3000), (6000, 1, 2), (6002, 0, 1)]
 
 
+def test_a_large_family_of_different_near_copies_costs_linear_work(spark, monkeypatch):
+    def counting(cells, *arguments):
+        compared.append(cells.count())
+        return map_groups(cells, *arguments)
+
+    rng, compared = random.Random(4), []
+    monkeypatch.setattr("formulint.llm.jaccard_join.map_groups", counting)
+    original = prose(rng, 200)
+    rows = [(n, " ".join(edited(rng, original, 2, 10**9))) for n in range(2000)]
+    found = jaccard_join(documents(spark, rows), block_paths=20)
+    assert tuples(found.groupBy("component_id").count()) == [(0, 2000)]
+    assert sum(compared) < 5 * len(rows)
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text = " ".join(prose(random.Random(2), 100))
     rows = [(5, text), (5, text), (7, f"{text} more"), (None, "no id"), (8, None), (9, None)]
