@@ -67,26 +67,31 @@ def find_overlaps(
     """One row per ``doc_id`` and ``item_id`` that overlap, from ``start_word`` to ``end_word``.
 
     The span is half-open and reaches from the document's first to its last word that matches in an
-    overlap. Words are runs of letters and digits in any case, and whole texts are searched. Null and
-    empty texts overlap nothing, nor does an item shorter than a mask without zeros. Documents without
-    an id are left out, a null ``item_id`` is an id, and repeated rows count once. A smaller filter
-    means more shuffling, never another result.
+    overlap. Words are runs of letters and digits in any case, and whole texts are searched. Null
+    and empty texts overlap nothing, nor does an item shorter than a mask without zeros. Documents
+    without an id are left out, a null ``item_id`` is an id, and repeated rows count once. A smaller
+    filter means more shuffling, never another result.
     """
     rule, counted = rule or OverlapRule(), Observation()
-    items = benchmark.select(F.col("item_id").cast("long"), text_or_empty().alias("text")).distinct()
-    item_seeds = checkpoint(_seeds(items, rule).observe(counted, F.count("*").alias("seeds")))
+    items = benchmark.select(F.col("item_id").cast("long"), text_or_empty().alias("text"))
+    item_seeds = _seeds(items.distinct(), rule)
+    item_seeds = checkpoint(item_seeds.observe(counted, F.count("*").alias("seeds")))
     bloom = _bloom_filter(item_seeds, min(4 * counted.get["seeds"], max_filter_bytes // 8))
     hits = checkpoint(_seeds(named_texts(docs), rule, bloom).drop("n_words"))
 
     salts = F.ceil(F.col("group_size") / _HITS_PER_SALT)
-    hits = with_group_totals(hits, ["seed"]).withColumn("salt", F.pmod(F.hash("doc_id", "place"), salts))
+    hits = with_group_totals(hits, ["seed"]).withColumn(
+        "salt", F.pmod(F.hash("doc_id", "place"), salts)
+    )
     wanted = item_seeds.select("item_id", "seed", "n_words", F.col("context").alias("expected"))
     wanted = hits.select("seed", "salt").distinct().join(wanted, "seed")
     origin = F.col("place") - (rule.window - 1)
     lowest_bit = F.col("verified").bitwiseAND(-F.col("verified"))
     return (
         hits.join(wanted, ["seed", "salt"])
-        .withColumns({"equal": _equal_words(rule), "needed": F.least("n_words", F.lit(rule.matches))})
+        .withColumns(
+            {"equal": _equal_words(rule), "needed": F.least("n_words", F.lit(rule.matches))}
+        )
         .withColumn("verified", F.explode(F.array(_verified_words(rule))))
         .where("verified != 0")
         .groupBy("doc_id", "item_id")

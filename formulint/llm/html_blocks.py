@@ -97,7 +97,7 @@ def leaf_blocks(html: str) -> list[Block]:
 
 
 class _Page:
-    """The open elements while a page is read. Inline ones are tracked only if they are furniture."""
+    """The open elements while a page is read. Inline ones count only if they are furniture."""
 
     def __init__(self) -> None:
         self._blocks: list[Block] = []
@@ -132,7 +132,9 @@ class _Page:
             path |= 1 << zlib.crc32(name.encode()) % PATH_BITS
         self._containers += 1
         container = parent.container if tag in TEXT_TAGS else self._containers
-        self._stack.append(_Element(tag, path, roles, container, None if is_block else self._pieces))
+        self._stack.append(
+            _Element(tag, path, roles, container, None if is_block else self._pieces)
+        )
         self._open[tag] += 1
         self._pieces = []
 

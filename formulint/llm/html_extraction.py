@@ -57,10 +57,10 @@ def fit_block_labeller(
     texts = pages.where(F.length("html") > 0).select(F.col("html").alias("text"))
     drawn = texts.withColumn("draw", F.xxhash64(F.lit(seed), "text"))
     lowest = drawn.select("draw").distinct().orderBy("draw").limit(max_pages)
-    sample = drawn.where(F.col("draw") <= lowest.agg(F.max("draw")).scalar()).drop("draw").distinct()
+    sample = drawn.where(F.col("draw") <= lowest.agg(F.max("draw")).scalar()).distinct()
     encoded = map_texts(sample, partial(_training_pages, max_blocks=max_blocks), "page binary")
-    train = partial(_train, seed=seed)
-    trained = encoded.repartition(1).mapInArrow(train, "weights binary, shape array<long>").collect()
+    layout = "weights binary, shape array<long>"
+    trained = encoded.repartition(1).mapInArrow(partial(_train, seed=seed), layout).collect()
     arrays = [np.frombuffer(row.weights, np.float32).reshape(row.shape) for row in trained]
     return BiLstm(Direction(*arrays[:4]), Direction(*arrays[4:]))
 
@@ -124,7 +124,8 @@ def _vectors(pages: Sequence[Sequence[Block]]) -> np.ndarray:
     prose = chars - link_chars
     page_no = np.repeat(np.arange(len(pages)), [len(page) for page in pages])
     _, container_no = np.unique((page_no << 32) + containers, return_inverse=True)
-    share = np.bincount(container_no, prose)[container_no] / (np.bincount(page_no, prose)[page_no] + 1)
+    in_page = np.bincount(page_no, prose)[page_no]
+    share = np.bincount(container_no, prose)[container_no] / (in_page + 1)
     continues = np.diff(container_no, prepend=-1) == 0
     vectors[:, _SHAPE] = np.column_stack([np.log(chars) / 8, link_chars / chars, share, continues])
     return vectors
@@ -135,7 +136,7 @@ def _bits(values: Sequence[int], count: int) -> np.ndarray:
 
 
 def _training_pages(batch: pa.RecordBatch, max_blocks: int) -> Sequence:
-    """Each page as a matrix of vectors with the label last. A long page is thinned in the middle."""
+    """Each page's vectors, with the label last. A long page is thinned in the middle."""
     encoded = []
     for html in batch["text"].to_pylist():
         blocks = leaf_blocks(html)
@@ -155,7 +156,9 @@ def _train(batches: Iterable[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBa
     labeller = BiLstm.untrained(_WIDTH, _UNITS, rng)
     if examples:
         labeller.train(_training_batches(examples, rng), _STEPS)
-    arrays = [{"weights": array.tobytes(), "shape": array.shape} for way in labeller for array in way]
+    arrays = [
+        {"weights": array.tobytes(), "shape": array.shape} for way in labeller for array in way
+    ]
     yield pa.RecordBatch.from_pylist(arrays)
 
 

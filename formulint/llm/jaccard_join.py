@@ -54,8 +54,8 @@ def jaccard_join(
     """Link documents whose shingle sets have a Jaccard similarity of ``min_percent`` or more.
 
     Returns per row ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead
-    to. ``count_links`` adds ``n_links``, the number of other rows that it is linked with; that takes
-    time in proportion to the links between different texts.
+    to. ``count_links`` adds ``n_links``, the number of other rows that it is linked with; that
+    takes time in proportion to the links between different texts.
 
     Words are runs between ASCII white space, with A to Z lower-cased. A text of fewer words than a
     shingle is one shingle; a null or wordless one has none and links with nothing. Texts of any
@@ -64,7 +64,9 @@ def jaccard_join(
     compares and does not change the result.
     """
     if shingle_words < 1 or not 0 < min_percent <= 100:
-        raise ValueError("Shingles need a word or more, and the similarity must be 1 to 100 percent")
+        raise ValueError(
+            "Shingles need a word or more, and the similarity must be 1 to 100 percent"
+        )
     texts = named_texts(docs)
     # Of a wholly unique text, this share of shingles is well above what a link leaves unshared.
     witness_share = min(1.0, (100 - min_percent) / 60)

@@ -20,7 +20,7 @@ def probability(logit: Column) -> Column:
 def fit_logistic(
     features: np.ndarray, shares: np.ndarray, counts: np.ndarray, ridge: float
 ) -> np.ndarray:
-    """Fit weights by damped Newton steps. A row stands for ``counts`` cases, ``shares`` positive."""
+    """Fit by damped Newton steps. A row stands for ``counts`` cases, ``shares`` positive."""
 
     def loss(weights: np.ndarray) -> float:
         logits = features @ weights

@@ -75,14 +75,15 @@ def mix_sources(
 ) -> Mix:
     """Draw documents, some several times, so that each ``source`` gets its weight of the budget.
 
-    ``rows`` has one row per draw: ``document``, a struct of all input columns, its ``n_tokens``, the
-    ``epoch`` from 0, and ``progress``, the share of the source's quota drawn before it. Sorting by
-    ``progress`` interleaves the sources evenly. Each source ends within half a document of its
+    ``rows`` has one row per draw: ``document``, a struct of all input columns, its ``n_tokens``,
+    the ``epoch`` from 0, and ``progress``, the share of the source's quota drawn before it. Sorting
+    by ``progress`` interleaves the sources evenly. Each source ends within half a document of its
     quota, and the draws of its documents differ by one at most.
 
-    ``tokens`` defaults to the number of words in ``text``. A document without tokens, or with a null
-    count, is never drawn; a long one is drawn whole or not at all. Null is a source like any other,
-    and repeated rows are separate documents. The draw depends on the rows and the seed alone.
+    ``tokens`` defaults to the number of words in ``text``. A document without tokens, or with a
+    null count, is never drawn; a long one is drawn whole or not at all. Null is a source like any
+    other, and repeated rows are separate documents. The draw depends on the rows and the seed
+    alone.
     """
     count = F.regexp_count("text", F.lit(WORD_PATTERN)) if tokens is None else tokens
     rows = docs.select(
@@ -123,7 +124,9 @@ def _bisect(holds: Callable[[float], bool]) -> float:
 
 def _plan_sources(sized: DataFrame, settings: MixSettings) -> tuple[DataFrame, float]:
     """Weigh the sources. Only their distinct sizes are collected: n tokens allow sqrt(2n) sizes."""
-    totals = checkpoint(sized.groupBy("source_key", "source").agg(F.sum("n_tokens").alias("tokens")))
+    totals = checkpoint(
+        sized.groupBy("source_key", "source").agg(F.sum("n_tokens").alias("tokens"))
+    )
     spectrum = sorted(totals.groupBy("tokens").count().collect())
     sizes, sources = np.array(spectrum, float).reshape(-1, 2).T
     exponent = find_exponent(sizes, sources, settings)
@@ -148,5 +151,7 @@ def _block_turns(blocked: DataFrame, sources: DataFrame, seed: int) -> DataFrame
     return (
         with_running_total(turns, ["source_key"], ["epoch", "turn", "block"], "size")
         .where("weight_before < quota")
-        .select("source_key", "block", "epoch", "quota", F.col("weight_before").alias("block_offset"))
+        .select(
+            "source_key", "block", "epoch", "quota", F.col("weight_before").alias("block_offset")
+        )
     )

@@ -2,9 +2,9 @@
 
 Patterns propose candidate spans, and regex, gazetteer and context labelers vote on each. Nobody has
 labelled a span, so the labelers' reliabilities are estimated from how they agree, by
-expectation-maximisation (Ratner et al., "Data Programming", 2016). The resulting soft labels train a
-logistic span classifier. Both fits use every candidate of the corpus, through a table of counts per
-distinct feature combination, whose size is fixed by the features.
+expectation-maximisation (Ratner et al., "Data Programming", 2016). The resulting soft labels train
+a logistic span classifier. Both fits use every candidate of the corpus, through a table of counts
+per distinct feature combination, whose size is fixed by the features.
 """
 
 from __future__ import annotations

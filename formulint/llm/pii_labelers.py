@@ -23,12 +23,12 @@ def _any_of(words: str) -> str:
 _GIVEN_NAMES = """
     alice ana andreas anna antonio barbara camille carlos carmen charles claire daniel david elena
     elizabeth emily emma francisco hans isabel james javier jean jennifer jessica john josé joseph
-    juan julia jürgen karen klaus laura linda louis lucía manuel maria marie maría mary michael michel
-    monika nathalie nicolas olivia patricia paul peter philippe pierre richard robert sabine sarah
-    sophie stefan susan thomas ursula william wolfgang
+    juan julia jürgen karen klaus laura linda louis lucía manuel maria marie maría mary michael
+    michel monika nathalie nicolas olivia patricia paul peter philippe pierre richard robert sabine
+    sarah sophie stefan susan thomas ursula william wolfgang
 """
 _STREETS = "ave avenida avenue blvd boulevard calle court drive lane rd road rue square st street"
-_ORGANISATIONS = "apache bank company corp foundation gmbh inc licence license ltd public university"
+_ORGANISATIONS = "bank company corp foundation gmbh inc licence license ltd public university"
 
 
 class Rule(NamedTuple):
@@ -107,7 +107,8 @@ RULES = (
     ),
     Rule(
         "iban",
-        r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
+        r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}"
+        r"(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
         strict=".{15,}",
         cues=_any_of("iban account konto compte cuenta"),
     ),
@@ -134,7 +135,8 @@ RULES = (
     ),
     Rule(
         "name",
-        r"\p{Lu}(?<![\p{L}0-9].)\p{Ll}++(?<!Dear|Contact|Mrs?|Ms|Dr|Herr|Frau)(?: \p{Lu}\p{Ll}++){1,2}",
+        r"\p{Lu}(?<![\p{L}0-9].)\p{Ll}++(?<!Dear|Contact|Mrs?|Ms|Dr|Herr|Frau)"
+        r"(?: \p{Lu}\p{Ll}++){1,2}",
         loose=".*",
         known="^" + _any_of(_GIVEN_NAMES),
         cues=_any_of(r"mrs? ms dr prof herr frau mme sra? dear name(?:\sis)?") + r"[.:]? $",
@@ -159,7 +161,9 @@ def votes() -> dict[str, Column]:
     return {
         "format": _vote(well_formed, against=malformed | F.col("value").rlike(_PLACEHOLDER)),
         "checksum": _checksum_vote(),
-        "gazetteer": _vote(_matches("value", "known"), F.col("value").rlike(_any_of(_ORGANISATIONS))),
+        "gazetteer": _vote(
+            _matches("value", "known"), F.col("value").rlike(_any_of(_ORGANISATIONS))
+        ),
         "cue": _vote(_matches("before", "cues"), against=F.col("before").rlike(_COUNTER_CUES)),
         "boundary": _vote(F.lit(False), against=is_glued),
     }

@@ -37,7 +37,9 @@ class PrefixTree:
 
     def __init__(self, sets: OrderedSets, members: np.ndarray) -> None:
         self._sets = sets
-        self._leaves = sorted(members, key=lambda set_no: sets.paths[set_no].astype(">u4").tobytes())
+        self._leaves = sorted(
+            members, key=lambda set_no: sets.paths[set_no].astype(">u4").tobytes()
+        )
         self._paths = [sets.paths[leaf] for leaf in self._leaves]
         self._forks = np.array([_common_length(*pair) for pair in pairwise(self._paths)], int)
         self._path_weights = np.array([sets.weights[path].sum() for path in self._paths])

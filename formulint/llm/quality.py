@@ -1,8 +1,8 @@
 """Rejecting repetitive and incompressible text by its zstandard compression ratio.
 
 Prose compresses within a narrow band that depends on its length. Text far below the band repeats
-itself, and text far above it is noise such as encoded data. Fixed chunks are judged as well, because
-a document that is half one and half the other has an ordinary ratio as a whole.
+itself, and text far above it is noise such as encoded data. Fixed chunks are judged as well,
+because a document that is half one and half the other has an ordinary ratio as a whole.
 """
 
 from __future__ import annotations
@@ -73,20 +73,25 @@ def judge_quality(docs: DataFrame, settings: BandSettings = BandSettings()) -> D
     repeats = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     length_class = F.floor(F.log2("n_bytes")).cast("int")
     whole = _log_excess(F.col("packed_bytes"), F.col("n_bytes"))
-    chunks = F.transform("packed_chunks", lambda size: _log_excess(size, F.lit(settings.chunk_bytes)))
+    chunks = F.transform(
+        "packed_chunks", lambda size: _log_excess(size, F.lit(settings.chunk_bytes))
+    )
 
     sound = measures.where(~(too_short | repeats)).drop("doc_id").distinct()
-    samples = sound.select(length_class, whole).union(sound.select(F.lit(_CHUNK_CLASS), F.explode(chunks)))
+    samples = sound.select(length_class, whole).union(
+        sound.select(F.lit(_CHUNK_CLASS), F.explode(chunks))
+    )
     lows, highs = _bands(samples.toDF("length_class", "excess"), settings)
 
     low, high = lows[_CHUNK_CLASS], highs[_CHUNK_CLASS]
     odd_chunks = F.size(F.filter(chunks, lambda excess: ~excess.between(low, high)))
+    tolerated = F.greatest(settings.max_odd_chunks * F.size(chunks), F.lit(1))
     reason = (
         F.when(too_short, "too_short")
         .when(repeats, "repeated_words")
         .when(whole < F.lit(lows)[length_class], "repetitive")
         .when(whole > F.lit(highs)[length_class], "incompressible")
-        .when(odd_chunks > F.greatest(settings.max_odd_chunks * F.size(chunks), F.lit(1)), "odd_chunks")
+        .when(odd_chunks > tolerated, "odd_chunks")
     )
     return measures.withColumn("reason", reason).select(
         *measures.columns[:6],
@@ -129,7 +134,7 @@ def _measure(batch: pa.RecordBatch, level: int, chunk_bytes: int) -> Sequence:
     compress = zstandard.ZstdCompressor(level=level).compress
 
     def packed_chunks(text: bytes) -> list[int]:
-        """The last chunk ends with the text and overlaps the one before, so all are equally long."""
+        """The last chunk overlaps the one before it, so that all are equally long."""
         last = len(text) - chunk_bytes
         starts = [*range(0, last, chunk_bytes), last] if last >= 0 else []
         return [len(compress(text[start : start + chunk_bytes])) for start in starts]

@@ -57,7 +57,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say of every document whether it overlaps benchmark items, how many, and between which words."""
+    """Say of every document whether it overlaps benchmark items, how many, and where."""
     docs = read(spark, data_dir, "documents")
     overlaps = (
         find_overlaps(docs, read(spark, data_dir, "benchmark"))
@@ -69,7 +69,9 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     found = docs.select("doc_id").join(overlaps, "doc_id", "left").fillna({"n_items": 0})
-    return found.select("doc_id", (F.col("n_items") > 0).alias("contaminated"), *overlaps.columns[1:])
+    return found.select(
+        "doc_id", (F.col("n_items") > 0).alias("contaminated"), *overlaps.columns[1:]
+    )
 
 
 def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +102,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(texts, ",")
 
     def count(kind: str) -> Column:
-        return F.size(F.filter(base, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+        of_kind = F.filter(base, lambda span: span.kind == kind)
+        return F.size(of_kind).cast("long").alias(f"n_{kind}")
 
     base = F.filter("spans", lambda span: span.is_base)
     return find_personal_data(read(spark, data_dir, "documents")).documents.select(

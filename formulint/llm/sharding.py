@@ -2,7 +2,8 @@
 
 Records are ordered by a key: the hash of the text, then the id. Keys drawn with chances in
 proportion to their records' sizes give quantiles, which split the order into ranges. The ranges are
-then measured exactly, and overfull ones are split again in the same way. A shard is a run of ranges.
+then measured exactly, and overfull ones are split again in the same way. A shard is a run of
+ranges.
 """
 
 from __future__ import annotations
@@ -65,7 +66,7 @@ def assign_shards(
     splitters, ranges = _find_splitters(rows.drop("document"), shards, tolerance, max_range_bytes)
 
     middles = np.cumsum(ranges.sizes) - ranges.sizes / 2
-    shard_of = np.minimum(middles * shards // max(ranges.sizes.sum(), 1), shards - 1).astype(np.int64)
+    shard_of = np.minimum(middles * shards // max(ranges.sizes.sum(), 1), shards - 1).astype(int)
     rows_before = np.cumsum(ranges.rows) - ranges.rows
     first_slots = rows_before - rows_before[np.searchsorted(shard_of, shard_of)]
     placed = rows.withColumn("range", _locate(splitters, shard=shard_of, first_slot=first_slots))
@@ -105,18 +106,20 @@ def _find_splitters(
         return splitters, ranges
 
     shard_bytes = seen["bytes"] / shards
+    slack = max(tolerance * shard_bytes, 1)
     pieces = np.array([max(_FIRST_RANGES, 4 * shards, 2 * seen["bytes"] // max_range_bytes)])
     for attempt in count():
         splitters = np.union1d(splitters, _draw_splitters(keys, splitters, ranges, pieces, attempt))
         ranges = _measure(keys, splitters)
         ends = np.cumsum(ranges.sizes)
         on_mark = (ends - ranges.sizes) // shard_bytes < (ends - 0.5) // shard_bytes
-        overfull = (ranges.sizes > max_range_bytes) | on_mark & (ranges.sizes > tolerance * shard_bytes)
+        overfull = (ranges.sizes > max_range_bytes) | on_mark & (ranges.sizes > slack)
         overfull &= ranges.has_texts | ranges.has_keys & (ranges.sizes > seen["largest"])
         if not overfull.any():
             return splitters, ranges
-        wanted = np.minimum(ranges.sizes / max(tolerance * shard_bytes, 1), _FIRST_RANGES)
-        pieces = overfull * np.ceil(4 * np.maximum(wanted, ranges.sizes / max_range_bytes)).astype(int)
+        wanted = np.minimum(ranges.sizes / slack, _FIRST_RANGES)
+        wanted = np.maximum(wanted, ranges.sizes / max_range_bytes)
+        pieces = overfull * np.ceil(4 * wanted).astype(int)
 
 
 def _draw_splitters(
@@ -141,8 +144,10 @@ def _draw_splitters(
     for number in np.unique(range_no):
         running = np.cumsum(weight[bounds[number] : bounds[number + 1]])
         marks = running[-1] * np.arange(1, pieces[number]) / pieces[number]
-        picks, times = np.unique(bounds[number] + np.searchsorted(running, marks), return_counts=True)
-        # A key that holds several quantiles is closed off behind as well. Texts stay whole at first.
+        picks, times = np.unique(
+            bounds[number] + np.searchsorted(running, marks), return_counts=True
+        )
+        # A key that holds several quantiles is closed off behind too. Texts stay whole at first.
         heavy = picks[(times > 1) | np.append(np.diff(major[picks]) == 0, False)]
         whole = ranges.has_texts[number]
         found.append(_sortable(major[picks], np.where(whole, _LOWEST, minor[picks])))

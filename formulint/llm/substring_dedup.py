@@ -239,6 +239,8 @@ def _cut_spans(batch: pa.RecordBatch) -> Sequence:
         kept = zip(cuts[0::2], [*cuts[1::2], None])
         texts[text_no] = b"".join(texts[text_no][low:high] for low, high in kept)
 
-    spans = pa.StructArray.from_arrays([words.place[first], words.place[last] + 1], ["start", "end"])
+    spans = pa.StructArray.from_arrays(
+        [words.place[first], words.place[last] + 1], ["start", "end"]
+    )
     spans = lists(spans, words.count_per_text(first))
     return batch["doc_id"], words.counts, words.count_per_text(removed), spans, texts

@@ -80,8 +80,9 @@ class Tokenizer(NamedTuple):
 class TokenLedger:
     """Signed entries and running totals in a folder, for one writer at a time.
 
-    A batch is written to a new folder and counts once an empty marker file names it. So a batch that
-    failed half-way leaves no trace in the totals, and one that is sent again is not applied again.
+    A batch is written to a new folder and counts once an empty marker file names it. So a batch
+    that failed half-way leaves no trace in the totals, and one that is sent again is not applied
+    again.
 
     A document is all rows with one ``doc_id``, each counted; rows without an id are left out, as no
     later batch could name them. A null or empty text has no tokens, texts of any length are counted
@@ -95,7 +96,7 @@ class TokenLedger:
         self._tokenizers = {tokenizer.version: tokenizer for tokenizer in tokenizers}
 
     def totals(self) -> DataFrame:
-        """``n_documents`` and ``n_tokens`` of every source, lang and tokenizer that has documents."""
+        """``n_documents`` and ``n_tokens`` per source, lang and tokenizer with documents."""
         return self._read("totals", _TOTALS, self._commits()[-1:])
 
     def commit(self, batch_id: str, upserts: DataFrame, deletes: DataFrame | None = None) -> bool:

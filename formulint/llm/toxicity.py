@@ -87,9 +87,13 @@ class Lexicon(NamedTuple):
         segments: list[list[tuple]] = [[] for _ in words.counts]
         for text_no in np.unique(words.text_no[scores > 0]):
             first = words.firsts[text_no]
-            for start, end, score in maximal_segments(scores[first : first + words.counts[text_no]]):
+            for start, end, score in maximal_segments(
+                scores[first : first + words.counts[text_no]]
+            ):
                 origin = words.text_starts[text_no]
-                offsets = np.array([origin, words.starts[first + start], words.ends[first + end - 1]])
+                offsets = np.array(
+                    [origin, words.starts[first + start], words.ends[first + end - 1]]
+                )
                 origin, low, high = offsets - np.searchsorted(inner_bytes, offsets)
                 segments[text_no].append((low - origin, high - origin, score))
         return words.counts, segments
@@ -154,7 +158,8 @@ class ToxicityModel(NamedTuple):
     def _scanned(self, docs: DataFrame) -> DataFrame:
         scan = text_function(self.lexicon.scan, _SCAN_LAYOUT)(F.col("text"))
         score = probability(self.intercept + self.slope * self.law.evidence(F.col("scan")))
-        return docs.select(F.struct("*").alias("row"), scan.alias("scan")).withColumn("score", score)
+        scanned = docs.select(F.struct("*").alias("row"), scan.alias("scan"))
+        return scanned.withColumn("score", score)
 
 
 def fit_toxicity(
@@ -165,9 +170,9 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from up to ``max_documents`` rows of ``labels`` (doc_id, toxic), drawn by hash.
 
-    Calibration scans each text with a lexicon that was learned without it, and all lexicons together
-    keep their ``max_entries`` best attested entries. Null ids and labels are ignored, and an id that is labelled
-    both ways is toxic. Without any toxic example, every score is 0.
+    Calibration scans each text with a lexicon that was learned without it, and all lexicons
+    together keep their ``max_entries`` best attested entries. Null ids and labels are ignored, and
+    an id that is labelled both ways is toxic. Without any toxic example, every score is 0.
     """
     examples = _examples(docs, labels, max_documents)
     *without_fold, lexicon = _lexicons(examples, max_entries)
@@ -232,7 +237,9 @@ def _sketch(batch: pa.RecordBatch) -> Sequence:
     left = np.repeat(words.counts, words.counts) - words.place
     last_whole = np.arange(len(words)) - np.minimum(np.maximum(3 - left, 0), words.place)
     pieces = np.where(left + words.place >= 3, words.grams(range(3))[last_whole], words.hashes)
-    draws = [np.minimum.reduceat(mix(pieces + n), words.firsts[worded]) for n in range(_SKETCH_SIZE)]
+    draws = [
+        np.minimum.reduceat(mix(pieces + n), words.firsts[worded]) for n in range(_SKETCH_SIZE)
+    ]
     sketches = lists(np.column_stack(draws).ravel().view(np.int64), _SKETCH_SIZE * worded)
     return batch["doc_id"], batch["toxic"], sketches
 

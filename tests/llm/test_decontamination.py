@@ -48,10 +48,9 @@ def test_overlaps_equal_every_alignment(spark, max_filter_bytes):
         quoted = ["other" if rng.random() < noise else word for word in quoted]
         texts.append(" ".join(prose(rng, rng.randrange(3)) + quoted + prose(rng, rng.randrange(3))))
     docs = list(enumerate(texts))
-    benchmark = [*enumerate(map(" ".join, items)), (None, " ".join(items[5])), (8, None), (9, "")] * 2
-    found = find_overlaps(
-        documents(spark, docs * 2), table(spark, ITEMS, benchmark), max_filter_bytes=max_filter_bytes
-    )
+    benchmark = [*enumerate(map(" ".join, items)), (None, " ".join(items[5])), (8, None), (9, "")]
+    tables = documents(spark, docs * 2), table(spark, ITEMS, benchmark * 2)
+    found = find_overlaps(*tables, max_filter_bytes=max_filter_bytes)
     assert tuples(found) == every_alignment(docs, benchmark)
 
 

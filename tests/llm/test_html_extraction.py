@@ -59,7 +59,8 @@ def labeller(spark, small_data):
     [
         ("<P>a &amp;\n b<br>c<b>d</B><p>&#x1F600; &lt;p&gt;", ["a & b cd", "😀 <p>"]),
         ('<script>x="</p>"</script><style>p{}</style><!-- <p>no --><title>t</title>a', ["a"]),
-        ('<div title="a > b">1 < 2<div>in</div>after</div><![ x>end', ["1 < 2", "in", "after", "end"]),
+        ('<div title="a > b">1 < 2<div>in</div>on</div><![ x>end', ["1 < 2", "in", "on", "end"]),
+        pytest.param(f"&#{'0' * 5000}65;&#{'9' * 5000};", ["A\ufffd"], id="endless references"),
         ("<table><tr><td>a<td>b<tr><td>c</table></div></p>d<a href='cut", ["a", "b", "c", "d"]),
         ("<svg/>a<svg><text>b</text></svg><script>never closed", ["a"]),
     ],
@@ -68,7 +69,9 @@ def test_blocks(page, texts):
     assert [block.text for block in leaf_blocks(page)] == texts
 
 
-@given(st.lists(st.sampled_from("< > / p li a h1 header span class=ad \" = <!-- x &".split() + [" "])))
+@given(
+    st.lists(st.sampled_from("< > / p li a h1 header span class=ad \" = <!-- x &".split() + [" "]))
+)
 def test_any_markup_gives_trimmed_blocks(pieces):
     assert all(block.text.strip() == block.text != "" for block in leaf_blocks("".join(pieces)))
 
@@ -77,7 +80,8 @@ def test_gradients_equal_finite_differences():
     rng = np.random.default_rng(0)
     shapes = BiLstm.untrained(3, 2, rng)
     lstm = BiLstm(*(Direction(*(rng.normal(size=a.shape) for a in way)) for way in shapes))
-    elements, lengths, labels = rng.normal(size=(8, 3)), np.array([2, 0, 5, 1]), rng.integers(2, size=8)
+    elements, labels = rng.normal(size=(8, 3)), rng.integers(2, size=8)
+    lengths = np.array([2, 0, 5, 1])
 
     def loss():
         logits = lstm.logits(elements, lengths)
@@ -107,10 +111,14 @@ def test_layouts_that_training_never_saw(spark, labeller, layout):
 
 def test_null_repeated_and_very_long_pages(spark, labeller):
     long = f"<nav>{MENU}</nav><article>{'<div>' * 5000}{STORY * 5000}</article><footer>End</footer>"
-    rows = [(None, None, None), (1, "u", ""), (1, "u", ""), (2, "u", long), (3, "u", f"<nav>{MENU}")]
+    rows = [
+        (None, None, None), (1, "u", ""), (1, "u", ""), (2, "u", long), (3, "u", f"<nav>{MENU}")
+    ]
     found = extract_main_text(corpus.with_clashing_columns(table(spark, PAGES, rows)), labeller)
     texts = ["", "", "", "\n\n".join([STORY_TEXT] * 5000), ""]
-    assert tuples(found) == corpus.in_order((*r[:2], text, len(text)) for r, text in zip(rows, texts))
+    assert tuples(found) == corpus.in_order(
+        (*r[:2], text, len(text)) for r, text in zip(rows, texts)
+    )
 
 
 def test_an_empty_table_gives_no_rows(spark):

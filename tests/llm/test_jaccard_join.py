@@ -131,7 +131,9 @@ def test_the_trie_reports_each_similar_pair_once(sets, percent):
     everyone = np.arange(len(sets))
     tree = PrefixTree(OrderedSets([np.array(sorted(s)) for s in sets], sizes, weights), everyone)
     found = tree.search(everyone, np.ones(8, bool), percent)
-    overlaps = {(a, b): weights[list(sets[a] & sets[b])].sum() for a, b in combinations(everyone, 2)}
+    overlaps = {
+        (a, b): weights[list(sets[a] & sets[b])].sum() for a, b in combinations(everyone, 2)
+    }
     assert sorted(tuple(sorted([leaf, p])) for leaf, probes in found for p in probes) == [
         (a, b) for (a, b), n in overlaps.items() if 100 * n >= percent * (sizes[a] + sizes[b] - n)
     ]

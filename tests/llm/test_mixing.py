@@ -56,7 +56,9 @@ def test_each_source_fills_its_quota_epoch_by_epoch(spark, like_a_cluster):
     assert {plan.source for plan in plans} == {"hot", "small", None, ""}
     assert max(plan.quota / plan.tokens for plan in plans) == pytest.approx(2.5)
     for plan in plans:
-        own = sorted((row for row in drawn if row.document.source == plan.source), key=lambda r: r[3])
+        own = sorted(
+            (row for row in drawn if row.document.source == plan.source), key=lambda r: r[3]
+        )
         times = Counter(row.document.doc_id for row in own)
         before = np.cumsum([0, *(row.n_tokens for row in own)])
         assert plan.weight == pytest.approx(powers[plan.source] / sum(powers.values()))

@@ -66,7 +66,9 @@ def base_spans(text):
 
 def test_base_spans_equal_plain_regular_expressions(spark):
     rng = random.Random(0)
-    pieces = [*"a@.- +(\n😀é7", "a@b.c", "10.0.", "255", "256", "0001", "4111111111111111", "+1 202 555"]
+    pieces = [
+        *"a@.- +(\n😀é7", "a@b.c", "10.0.", "255", "256", "0001", "4111111111111111", "+1 202 555"
+    ]
     texts = ["".join(rng.choices(pieces, k=rng.randrange(30))) for _ in range(3000)]
     rows = [*enumerate(texts), (None, None), (None, ""), (1, "a@b.c_d@e.f"), (1, "a@b.c_d@e.f")]
     docs = corpus.with_clashing_columns(documents(spark, rows))
@@ -101,7 +103,9 @@ def test_reliabilities_are_recovered_without_labels():
     rng = np.random.default_rng(0)
     accuracies, truth = np.array([0.95, 0.85, 0.7, 0.6]), rng.choice([-1, 1], (40_000, 1))
     votes = np.where(rng.random((40_000, 4)) < accuracies, truth, -truth)
-    patterns, counts = np.unique(votes * (rng.random(votes.shape) < 0.7), axis=0, return_counts=True)
+    patterns, counts = np.unique(
+        votes * (rng.random(votes.shape) < 0.7), axis=0, return_counts=True
+    )
     assert estimate_reliabilities(patterns, counts)[0] == pytest.approx(accuracies, abs=0.015)
 
 

@@ -19,7 +19,9 @@ def test_each_stage_decides_on_its_own_input(spark, medium_data, tmp_path):
     layout = read(spark, medium_data, "documents").dtypes
     assert [stage.dtypes for stage in stages[:-1]] == [layout] * 4
     assert result.dtypes == [*layout, ("shard", "int"), ("slot", "bigint")]
-    calm, unique, unseen, mixed, sharded = (corpus.tuples(s.select("doc_id", "text")) for s in stages)
+    calm, unique, unseen, mixed, sharded = (
+        corpus.tuples(s.select("doc_id", "text")) for s in stages
+    )
 
     kept = dict(calm)
     labels = corpus.stored_rows(medium_data, "labels", "doc_id", "toxic")

@@ -28,7 +28,9 @@ def assert_balanced_and_gapless(rows, shards):
 def corpus_with_copies():
     rng = random.Random(0)
     texts = [f"{n} " + "é" * int(rng.expovariate(0.05)) for n in range(20_000)]
-    return list(enumerate(texts + texts[:2000] + ["the same forty bytes, again and again ..."] * 11_000))
+    return list(
+        enumerate(texts + texts[:2000] + ["the same forty bytes, again and again ..."] * 11_000)
+    )
 
 
 @pytest.mark.parametrize(("shards", "max_range_bytes"), [(24, 2**30), (5, 2000), (1, 2**30)])

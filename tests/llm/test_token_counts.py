@@ -71,7 +71,7 @@ def test_inserts_revisions_and_deletes_are_applied_once(spark, ledger, recount):
     assert tuples(ledger.totals()) == recount([*upserts[:2], *FIRST[1:4], FIRST[5]])
 
 
-def test_a_batch_that_stops_before_its_marker_can_be_sent_again(spark, ledger, recount, monkeypatch):
+def test_a_batch_that_stops_half_way_can_be_sent_again(spark, ledger, recount, monkeypatch):
     def lose_connection(*_):
         raise OSError("made up for the test")
 
@@ -103,7 +103,9 @@ def test_a_new_tokenizer_version_leaves_the_old_totals(spark, ledger, recount, t
 
 
 def test_very_long_words_and_blanks_are_counted_whole(spark, tmp_path, tokenizer, recount):
-    rows = [(1, "a" * 300_000, "a", "s"), (2, "x" + "\n" * 1_100_001 + " y" + "\n" * 200_000, "b", "s")]
+    rows = [
+        (1, "a" * 300_000, "a", "s"), (2, "x" + "\n" * 1_100_001 + " y" + "\n" * 200_000, "b", "s")
+    ]
     ledger = TokenLedger(spark, str(tmp_path), [tokenizer])
     ledger.commit("long", documents(spark, rows))
     assert tuples(ledger.totals()) == recount(rows)

@@ -45,7 +45,8 @@ def model(spark):
         rows.append((doc_id, " ".join(rng.sample(words, len(words)))))
         labels.append((doc_id, int(bool(insults))))
     copied = " ".join([*prose(rng, 80, 300), "harmless", "graka", "grake"])
-    rows += [(doc_id, f"{copied} {doc_id}") for doc_id in range(400, 600)] + [(600, None), (601, "")]
+    rows += [(doc_id, f"{copied} {doc_id}") for doc_id in range(400, 600)]
+    rows += [(600, None), (601, "")]
     labels += [(doc_id, int(doc_id < 600)) for doc_id in range(400, 602)]
     docs = corpus.with_clashing_columns(documents(spark, rows + rows[:9]))
     return fit_toxicity(docs, corpus.with_clashing_columns(table(spark, LABELS, labels)))
