@@ -116,7 +116,9 @@ def compare_with_forest(
     shuffled = [draw("product_id", f"folds-{SEED}"), "product_id"]
     folded = trees.lay_out(_whole_folds(training, shuffled, folds))
     linear_errors = checkpoint(regression_metrics(_linear_out_of_fold(folded), "fold_no"))
-    scored = {"linear": linear_errors, "forest": _ensemble_errors(folded, linear_errors, fit_forest)}
+    scored = {
+        "linear": linear_errors, "forest": _ensemble_errors(folded, linear_errors, fit_forest)
+    }
     errors = _stack_models(scored)
     model, rmse = F.col("model"), F.col("rmse")
     samples = errors.agg(
@@ -158,7 +160,7 @@ def _linear_out_of_fold(folded: DataFrame) -> DataFrame:
 def _ensemble_errors(
     folded: DataFrame, like: DataFrame, fit: Callable[[DataFrame], PipelineModel]
 ) -> DataFrame:
-    """The metrics of the folds in ``like``. Fits overlap, as one leaves cores idle between levels."""
+    """The metrics of the folds in ``like``. Fits overlap, as one alone leaves cores idle."""
 
     def measure(fold: int) -> Row:
         held_out = F.col("fold_no") == fold

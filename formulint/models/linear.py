@@ -1,10 +1,10 @@
 """Standardised linear models: least squares, ridge and lasso.
 
-All three depend on the data only through the triangular factor of its QR decomposition. Tasks factor
-their own rows and the factors are merged, in one pass for the whole table or for every fold at once;
-what is left to solve has one row per feature. Unlike a covariance matrix, the factor keeps its
-precision beside an absurd price. It is also exact for constant and collinear features, where MLlib
-falls back to an iterative solver.
+All three depend on the data only through the triangular factor of its QR decomposition. Tasks
+factor their own rows and the factors are merged, in one pass for the whole table or for every fold
+at once; what is left to solve has one row per feature. Unlike a covariance matrix, the factor keeps
+its precision beside an absurd price. It is also exact for constant and collinear features, where
+MLlib falls back to an iterative solver.
 """
 
 from __future__ import annotations

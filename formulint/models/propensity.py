@@ -49,11 +49,13 @@ def matched_effect(table: DataFrame, codes: CategoryCodes) -> DataFrame:
 def fit_propensity(table: DataFrame, codes: CategoryCodes) -> Column | None:
     """The chance of ``has_cmr`` given log price, type and brand; None if it never varies.
 
-    The model minimises the summed log loss plus half the squared weights. Products with equal inputs
-    stand as one weighted row, so the optimiser's many passes read few rows.
+    The model minimises the summed log loss plus half the squared weights. Products with equal
+    inputs stand as one weighted row, so the optimiser's many passes read few rows.
     """
     levels = {"product_type_encoded": len(codes.types), "brand_encoded": len(codes.brands)}
-    inputs = ["log_price", *(f"double({c} = {n})" for c, size in levels.items() for n in range(size))]
+    inputs = [
+        "log_price", *(f"double({c} = {n})" for c, size in levels.items() for n in range(size))
+    ]
     vector, measured = F.expr(f"array({', '.join(inputs)})"), Observation()
     varies = (F.min("has_cmr") < F.max("has_cmr")).alias("varies")
     distinct = table.groupBy("log_price", *levels, "has_cmr").count()

@@ -235,8 +235,8 @@ def _additive_figures() -> tuple[Column, ...]:
 def _group_figures(catalog: Catalog, counted: Column) -> dict[str, Column]:
     """The smallest spelling, counts and mean price over the ``counted`` rows of additive figures.
 
-    As in SQL, a half cent goes to even for catalog A's floating-point prices, and away from zero for
-    catalog B's whole ones.
+    As in SQL, a half cent goes to even for catalog A's floating-point prices, and away from zero
+    for catalog B's whole ones.
     """
 
     def summed(name: str) -> Column:
@@ -245,9 +245,10 @@ def _group_figures(catalog: Catalog, counted: Column) -> dict[str, Column]:
     priced = summed("price_count")
     exact_mean = rounded_ratio(summed("exact_price_sum"), priced, 2, halves_to_even=catalog == A)
     rough_mean = F.bround(F.try_divide(summed("price_sum"), priced), 2)
+    all_fit = summed("exact_price_count") == priced
     return {
         "spelling": F.min(F.when(counted, F.col("spelling"))),
         **{name: summed(name) for name in ("total", "restricted", "cmr")},
         "pct_restricted": rounded_ratio(summed("restricted") * 100, summed("total"), 1),
-        "price_avg": F.when(summed("exact_price_count") == priced, exact_mean).otherwise(rough_mean),
+        "price_avg": F.when(all_fit, exact_mean).otherwise(rough_mean),
     }

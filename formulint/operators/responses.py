@@ -21,7 +21,9 @@ from formulint.operators.ordering import with_position
 
 MAX_DOCUMENT_ROWS = 500_000
 
-ENDPOINTS = ("a_product", "a_products", "b_products", "a_brands", "a_by_type", "comparison", "b_cmr")
+ENDPOINTS = (
+    "a_product", "a_products", "b_products", "a_brands", "a_by_type", "comparison", "b_cmr"
+)
 
 TOO_MANY_ROWS = "the answer has too many rows for one document; ask for a smaller limit"
 NEGATIVE_PAGING = "limit and offset must not be negative"
@@ -147,7 +149,8 @@ def single_search(
     rows = page.withColumn("place", F.monotonically_increasing_id()).agg(
         _rendered_rows([F.col("place")], page.columns)
     )
-    return rows.select(_response(F.lit(False), limit=F.lit(limit), offset=F.lit(offset))).first().body
+    response = _response(F.lit(False), limit=F.lit(limit), offset=F.lit(offset))
+    return rows.select(response).first().body
 
 
 def outcomes(requests: DataFrame, answers: DataFrame, cmr_pages: DataFrame) -> DataFrame:
@@ -158,11 +161,11 @@ def outcomes(requests: DataFrame, answers: DataFrame, cmr_pages: DataFrame) -> D
     """
     rows, pages = cmr_pages.agg(total("row_count"), F.count("*")).first()
     key, endpoint = ["request_id", "endpoint"], F.col("endpoint")
-    whole_list = requests.where(endpoint == "b_cmr").selectExpr(*key, "'ok'", f"{rows}L", f"{pages}L")
+    whole_list = requests.where(endpoint == "b_cmr")
     unknown = requests.where(~endpoint.isin(*ENDPOINTS).eqNullSafe(True))
     return (
         answers.selectExpr(*key, "outcome", "row_count", "1L AS page_count")
-        .union(whole_list)
+        .union(whole_list.selectExpr(*key, "'ok'", f"{rows}L", f"{pages}L"))
         .union(unknown.selectExpr(*key, "'unknown_endpoint'", "NULL", "0L"))
     )
 
@@ -179,7 +182,7 @@ def _rendered_rows(order: Sequence[Column], columns: Sequence[str]) -> Column:
 
 
 def _enough_to_tell(limit: Column) -> Column:
-    """The rows to fetch for a limit: one more than a document may hold shows that it is too large."""
+    """The rows to fetch: one more than a document may hold shows that it is too large."""
     return F.least(limit, F.lit(MAX_DOCUMENT_ROWS + 1))
 
 

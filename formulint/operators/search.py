@@ -100,8 +100,8 @@ def page_contents(searches: DataFrame, index: DataFrame, catalog: Catalog) -> Da
     """The products on each distinct page that ``searches`` ask for, with their ``place`` on it.
 
     Searches are never paired with all the products that they match. In the result of
-    ``build_index`` each brand is one run of positions. A filter's result is a sequence of such runs,
-    a page is a slice of that sequence, and only the positions in it are fetched.
+    ``build_index`` each brand is one run of positions. A filter's result is a sequence of such
+    runs, a page is a slice of that sequence, and only the positions in it are fetched.
     """
     is_answerable = (F.col("page_limit") > 0) & (F.col("page_offset") >= 0)
     pages = checkpoint(searches.where(is_answerable).select(*PAGE).distinct())

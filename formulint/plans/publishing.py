@@ -76,7 +76,7 @@ def stored_products(inputs: Inputs, outputs: Outputs, catalog: Catalog) -> DataF
 
 
 def exported_products(inputs: Inputs, outputs: Outputs, catalog: Catalog) -> DataFrame:
-    """A catalog's dashboard export as read from CSV, once it is up to date with the stored table."""
+    """A catalog's dashboard export as read from CSV, brought up to date with the stored table."""
     stored_products(inputs, outputs, catalog)
     if not outputs.product_table(catalog).is_source_of(outputs.path(dashboard_name(catalog))):
         outputs.write_dashboard(catalog)
@@ -188,10 +188,10 @@ def apply_catalog_updates(
 ) -> DataFrame:
     """Merge new, changed and deleted listings into catalog A's stored table, and return it.
 
-    Invalid updates are set aside in ``rejected_updates``. The table changes in one step at the
-    end, and applying the same updates again changes nothing, so a stopped run is simply repeated.
-    Each product's latest change is kept in ``applied_updates``, so a run needs the new updates only,
-    and one that comes late cannot undo a newer one.
+    Invalid updates are set aside in ``rejected_updates``. The table changes in one step at the end,
+    and applying the same updates again changes nothing, so a stopped run is simply repeated. Each
+    product's latest change is kept in ``applied_updates``, so a run needs the new updates only, and
+    one that comes late cannot undo a newer one.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
     changes = inputs.table(schemas.CATALOG_A_UPDATES)
@@ -212,8 +212,9 @@ def product_risk_history(
 ) -> DataFrame:
     """Store and return from when to when each catalog A product had which verdict.
 
-    A verdict is clear, restricted, cmr, unscreened or deleted. A period that the catalog opens has no
-    ``update_id`` and no start, and the last has no end. Invalid updates go to ``rejected_updates``.
+    A verdict is clear, restricted, cmr, unscreened or deleted. A period that the catalog opens has
+    no ``update_id`` and no start, and the last has no end. Invalid updates go to
+    ``rejected_updates``.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
     changes = inputs.table(schemas.CATALOG_A_UPDATES)
@@ -227,7 +228,7 @@ def product_risk_history(
 def merge_catalog_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Screen catalog B together with the listings of all landed files, and replace its stored table.
+    """Screen catalog B with the listings of all landed files added, and replace its stored table.
 
     Files count in the order in which they landed. Those that cannot be read, or repeat the text of
     an earlier one, are listed in ``skipped_files``. The table is made from the inputs alone, so a

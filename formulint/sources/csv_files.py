@@ -58,7 +58,9 @@ def read_csv(
     A record with more or fewer fields than its header fails the read, and the error quotes it. Cut
     to fit, it could lose a restricted name and pass as clear.
     """
-    reader = spark.read.options(**_DIALECT, **_STRICT, multiLine=multi_line, inferSchema=infer_types)
+    reader = spark.read.options(
+        **_DIALECT, **_STRICT, multiLine=multi_line, inferSchema=infer_types
+    )
     if keep_empty_text:
         reader = reader.option("nullValue", _UNUSED_NULL_MARKER)
     return reader.csv(path, schema)

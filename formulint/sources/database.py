@@ -75,7 +75,8 @@ class Database:
         if low == high or self.connections == 1:
             return None
         low, width = float(low), float(high - low) / _HISTOGRAM_BINS
-        binned = f"SELECT FLOOR((COALESCE({value}, {low:e}) - ({low:e})) / {width:e}) AS bin FROM {table}"
+        above_low = f"COALESCE({value}, {low:e}) - ({low:e})"
+        binned = f"SELECT FLOOR(({above_low}) / {width:e}) AS bin FROM {table}"
         histogram = f"SELECT bin, COUNT(*) AS total FROM ({binned}) binned GROUP BY bin"
         bins, counts = np.array(sorted(self.read_query(spark, histogram).collect()), float).T
         shares = np.arange(1, self.connections) / self.connections

@@ -81,14 +81,18 @@ def conform(df: DataFrame, table: InputTable) -> DataFrame:
     if missing:
         raise MissingColumnsError(f"{table.name} lacks the columns {', '.join(missing)}")
     changed = {
-        field.name: _convert(F.col(field.name) if field.name in found else F.lit(None), field.dataType)
+        field.name: _convert(
+            F.col(field.name) if field.name in found else F.lit(None), field.dataType
+        )
         for field in table.schema
         if found.get(field.name) != field.dataType
     }
     losses = [(F.count(n) - F.count(value)).alias(n) for n, value in changed.items() if n in found]
     for name, count in df.agg(*losses).first().asDict().items() if losses else ():
         if count:
-            log.warning("%s: %d values of %s do not fit its type and are null", table.name, count, name)
+            log.warning(
+                "%s: %d values of %s do not fit its type and are null", table.name, count, name
+            )
     return (df.withColumns(changed) if changed else df).selectExpr(*table.schema.names)
 
 

@@ -66,7 +66,9 @@ def stream_daily_risk(spark: SparkSession, data_dir: str, out_dir: str | None =
 def _new_listings(inputs: Inputs, files_per_batch: int, *columns: str) -> DataFrame:
     """Each screenable listing once. It is parsed and narrowed before repeats are looked for."""
     changes = read_stream(inputs.spark, inputs.data_dir, CATALOG_A_UPDATES, files_per_batch)
-    listings = listings_a(changes.where(updates.is_valid_upsert()), carried=["update_id", "changed_at"])
+    listings = listings_a(
+        changes.where(updates.is_valid_upsert()), carried=["update_id", "changed_at"]
+    )
     short = inputs.matcher.narrow(listings).select("update_id", "ingredients", *columns)
     return first_deliveries(short, ["update_id"])
 

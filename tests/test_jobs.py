@@ -161,7 +161,9 @@ def test_missing_damaged_and_empty_sources_do_not_stop_the_others(spark, tmp_pat
     assert "Extraction took" in caplog.text
 
 
-@pytest.mark.parametrize("job", [extraction.extract_all_sources, extraction.extract_stored_products_b])
+@pytest.mark.parametrize(
+    "job", [extraction.extract_all_sources, extraction.extract_stored_products_b]
+)
 def test_a_snapshot_that_cannot_be_written_fails_the_job(spark, small_data, tmp_path, job):
     (tmp_path / "snapshots").write_text("a file where the folder should be")
     with pytest.raises(Exception, match="snapshots"):
@@ -240,13 +242,17 @@ def test_exports_follow_the_table_and_a_late_update_revives_nothing(spark, tmp_p
     first = delivery("first", schemas.CATALOG_A, [listing_a(p, "['Alpha']", **shown) for p in "PQ"])
     assert_served(first, "P", "Q")
 
-    changes = [update(1, 9, "P", None, change_kind="delete"), update(2, 1, "P", "['Alpha']", **shown)]
+    changes = [
+        update(1, 9, "P", None, change_kind="delete"), update(2, 1, "P", "['Alpha']", **shown)
+    ]
     for number, change in enumerate(changes):
         later = delivery(f"change{number}", schemas.CATALOG_A_UPDATES, [change])
         publishing.apply_catalog_updates(*later)
     assert_served(later, "Q")
 
-    second = delivery("second", schemas.CATALOG_A, [listing_a(p, "['Alpha']", **shown) for p in "PQR"])
+    second = delivery(
+        "second", schemas.CATALOG_A, [listing_a(p, "['Alpha']", **shown) for p in "PQR"]
+    )
     publishing.screen_catalog_a(*second)
     assert_served(second, "P", "Q", "R")
 
@@ -254,14 +260,19 @@ def test_exports_follow_the_table_and_a_late_update_revives_nothing(spark, tmp_p
 @pytest.mark.usefixtures("like_a_cluster")
 def test_the_risk_history_equals_replaying_each_products_updates(spark, medium_data, tmp_path):
     def verdicts(folder):
-        flags = SqlResults(folder)["screen_catalog_a"].select("product_id, has_restricted_ingredient + has_cmr")
+        flags = SqlResults(folder)["screen_catalog_a"].select(
+            "product_id, has_restricted_ingredient + has_cmr"
+        )
         return {key: ("clear", "restricted", "cmr")[level] for key, level in flags.fetchall()}
 
     changes = valid_updates(records(medium_data, schemas.CATALOG_A_UPDATES))
-    land(tmp_path, schemas.CATALOG_A, [row | {"product_id": str(row["update_id"])} for row in changes])
+    as_products = [row | {"product_id": str(row["update_id"])} for row in changes]
+    land(tmp_path, schemas.CATALOG_A, as_products)
     land(tmp_path, schemas.WATCHLIST, records(medium_data, schemas.WATCHLIST))
     alone = verdicts(tmp_path)
-    events = defaultdict(dict, {key: {None: (v, None, None)} for key, v in verdicts(medium_data).items()})
+    events = defaultdict(
+        dict, {key: {None: (v, None, None)} for key, v in verdicts(medium_data).items()}
+    )
     for row in changes:
         verdict = alone.get(str(row["update_id"]), "unscreened")
         event = ("deleted" if row["change_kind"] == "delete" else verdict, row["update_id"])
@@ -281,10 +292,13 @@ def test_merging_files_equals_screening_the_extended_catalog(spark, medium_data,
     counted = {}
     for file in sorted(files, key=lambda file: (file["landed_at"], file["file_id"])):
         counted.setdefault(file["csv_text"], file["file_id"])
-    parsed = sorted(extraction.read_catalog_files(spark, medium_data).collect(), key=lambda r: r[:2])
+    parsed = sorted(
+        extraction.read_catalog_files(spark, medium_data).collect(), key=lambda r: r[:2]
+    )
     added = [row.asDict() for key in counted.values() for row in parsed if row.file_id == key]
     catalog = records(medium_data, schemas.CATALOG_B)
-    land(tmp_path, schemas.CATALOG_B, catalog + [r | {"row_id": 10**9 + n} for n, r in enumerate(added)])
+    catalog += [row | {"row_id": 10**9 + number} for number, row in enumerate(added)]
+    land(tmp_path, schemas.CATALOG_B, catalog)
     land(tmp_path, schemas.WATCHLIST, records(medium_data, schemas.WATCHLIST))
 
     for _ in range(2):

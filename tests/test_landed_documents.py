@@ -151,7 +151,8 @@ def test_feed_values_become_text(spark):
 
 
 def test_feed_numbers_keep_their_spelling(spark):
-    product = '"code": 3012345678901.0, "brands":1.10, "categories": [1e999, "2.50"], "countries": -0'
+    product = '"code": 3012345678901.0, "brands":1.10, "categories": [1e999, "2.50"]'
+    product += ', "countries": -0'
     texts = [f'{{{product}, "product_name": "a \\"code\\": 1.10"}}', '{"code": 01}', "{1.5: 2}"]
     pages = feed_pages(spark, [(n, 1, "ok", f'{{"products": [{t}]}}') for n, t in enumerate(texts)])
     values = ('a "code": 1.10', "1.10", "", '[1e999,"2.50"]', "-0", "3012345678901.0")

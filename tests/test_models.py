@@ -103,10 +103,13 @@ def test_lasso_meets_the_conditions_for_an_optimum(experiment):
 @pytest.mark.parametrize("price", [1e9, 1e12])
 def test_one_absurd_price_costs_least_squares_no_precision(spark, planted, price):
     outlier = planted.training.where("restricted_ingredient_count > 0").first().product_id
-    rows = [r | {"price_usd": price} if r["product_id"] == outlier else r for r in dicts(planted.products)]
+    rows = dicts(planted.products)
+    next(row for row in rows if row["product_id"] == outlier)["price_usd"] = price
     experiment = Experiment(product_frame(spark, "a", rows).repartition(3))
     found = column_of(experiment.predictions("linear"), "predicted_rating")
-    np.testing.assert_allclose(found, numpy_predictions(*arrays(experiment), rcond=1e-14), atol=1e-5)
+    np.testing.assert_allclose(
+        found, numpy_predictions(*arrays(experiment), rcond=1e-14), atol=1e-5
+    )
 
 
 def test_a_lasso_that_has_not_converged_is_refused(planted, monkeypatch):
@@ -124,8 +127,12 @@ def test_each_linear_query_returns_its_own_model(spark, small_data):
     steepest = np.abs((y - lasso)[is_training] @ z[is_training]).max() / is_training.sum()
     assert steepest == pytest.approx(0.01)
 
-    weights = dict(modelling.rank_coefficients(spark, small_data).select("term", "coefficient").collect())
-    np.testing.assert_allclose(weights["intercept"] + z @ [weights[n] for n in FEATURES], linear_fit)
+    weights = dict(
+        modelling.rank_coefficients(spark, small_data).select("term", "coefficient").collect()
+    )
+    np.testing.assert_allclose(
+        weights["intercept"] + z @ [weights[n] for n in FEATURES], linear_fit
+    )
     rmse = modelling.residual_stats(spark, small_data).first().rmse
     assert rmse**2 == pytest.approx(np.mean((y - linear_fit)[~is_training] ** 2))
     first = modelling.cross_validate_linear(spark, small_data).where("fold_no = 1").first()
@@ -160,7 +167,9 @@ def test_propensities_and_matches_equal_numpy(spark, medium_data):
     table = modelling.rating_features(spark, medium_data).toPandas().sort_values("product_id")
     found = modelling.cmr_rating_effect(spark, medium_data).toPandas().sort_values("product_id")
     codes = (table[name].to_numpy() for name in ("product_type_encoded", "brand_encoded"))
-    x = np.column_stack([np.ones(len(table)), table.log_price, *(c[:, None] == np.unique(c) for c in codes)])
+    x = np.column_stack(
+        [np.ones(len(table)), table.log_price, *(c[:, None] == np.unique(c) for c in codes)]
+    )
     penalty, weights = np.diag(np.arange(x.shape[1]) > 0), np.zeros(x.shape[1])
     for _ in range(25):
         p = 1 / (1 + np.exp(-x @ weights))
@@ -172,7 +181,8 @@ def test_propensities_and_matches_equal_numpy(spark, medium_data):
     for row in treated.itertuples():
         gaps = (controls.propensity - row.propensity).abs()
         nearest = controls.rating[gaps == gaps.min()]
-        assert (row.match_count, row.matched_rating) == (len(nearest), pytest.approx(nearest.mean()))
+        assert row.match_count == len(nearest)
+        assert row.matched_rating == pytest.approx(nearest.mean())
     assert controls.match_count.isna().all() and controls.matched_rating.isna().all()
     np.testing.assert_allclose(found.cmr_effect, (treated.rating - treated.matched_rating).mean())
 

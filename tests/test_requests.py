@@ -225,18 +225,24 @@ def test_cmr_pages_join_up_to_the_whole_report(spark, medium_data):
 def test_a_document_that_would_be_too_large_is_refused_not_cut(spark, products, monkeypatch):
     monkeypatch.setattr(responses, "MAX_DOCUMENT_ROWS", 100)
     pages = [(100, 0), (101, 0), (LARGEST_INT, 1400), (-1, 0)]
-    asked = request_frame(spark, "a_products", [{"page_limit": a, "page_offset": b} for a, b in pages])
-    answers = sorted(responses.search_responses(asked, search.build_index(products, A), A).collect())
+    asked = request_frame(
+        spark, "a_products", [{"page_limit": a, "page_offset": b} for a, b in pages]
+    )
+    answers = sorted(
+        responses.search_responses(asked, search.build_index(products, A), A).collect()
+    )
     assert [answer.row_count for answer in answers] == [100, None, 100, None]
     assert json.loads(answers[1].body) == {"error": responses.TOO_MANY_ROWS}
     for answer, page in zip(answers, pages):
         assert responses.single_search(products, A, None, None, *page) == answer.body
 
 
-def test_one_job_answers_every_request_and_single_questions_agree(spark, medium_data, tmp_path, capsys):
+def test_the_job_and_single_questions_answer_alike(spark, medium_data, tmp_path, capsys):
     for _ in range(2):
         report = requests.answer_requests(spark, medium_data, str(tmp_path))
-    saved = {row.request_id: row for row in StoredTable(spark, f"{tmp_path}/answers").read().collect()}
+    saved = {
+        row.request_id: row for row in StoredTable(spark, f"{tmp_path}/answers").read().collect()
+    }
     pages = StoredTable(spark, f"{tmp_path}/cmr_pages").read()
     assert_rows(pages, requests.cmr_pages_json(spark, medium_data))
     whole_list = ("ok", len(SqlResults(medium_data)["report_cmr_by_price"]), pages.count())
