@@ -14,6 +14,8 @@ PATH_BITS = 64
 
 # What a tag path says about its place in the page, as bits.
 FURNITURE, MAIN, ARTICLE = 1, 2, 4
+# Furniture that some sites wrap around the whole page, so that a marked region inside it is none.
+_FRAME = 8
 
 # Tags that hold running text; all other block tags are mere containers.
 TEXT_TAGS = "p h1 h2 h3 h4 h5 h6 li dt dd td th pre blockquote caption figcaption".split()
@@ -40,13 +42,16 @@ _ENDED_BY = {
 # Words in class, id and role attributes by which authors name the parts of a page.
 _FURNITURE_WORDS = frozenset(
     """
-    ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies dialog discussion footer gdpr login masthead
-    menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply
-    respond search share sidebar signup social sponsor sponsored subscribe toolbar topbar widget
+    ad ads advert advertisement advertising alert aside banner breadcrumb breadcrumbs byline comment
+    comments complementary consent contentinfo cookie cookies copyright crumbs dialog disclaimer
+    discussion foot footer gdpr hidden login masthead menu modal nav navbar navigation newsletter
+    notice overlay pagination paywall popup promo recommended related replies reply respond
+    responses search share side sidebar signup social sponsor sponsored subscribe teaser toolbar
+    topbar trending widget
     """.split()
 )
-_MAIN_WORDS = frozenset("article content entry main post story".split())
+_MAIN_WORDS = frozenset(["content", "main"])
+_ARTICLE_WORDS = frozenset(["article", "entry", "post", "story"])
 
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:-->|\Z))
@@ -57,7 +62,10 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-_NAME_WORD = re.compile(r"\b(?:has|no|with|tag|category)[-_]\S*|([A-Z]?[a-z]+|[A-Z]+)")
+# Names such as "has-sidebar" describe an element without saying what it is, and give no words.
+_NAME_WORD = re.compile(
+    r"\b(?:has|no|with|tag|category)[-_]\S*|comments-(?:open|closed)|([A-Z]?[a-z]+|[A-Z]+)"
+)
 _UNSHOWN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -131,7 +139,7 @@ class _Page:
         for name in (tag, *names):
             path |= 1 << zlib.crc32(name.encode()) % PATH_BITS
         self._containers += 1
-        container = parent.container if tag in TEXT_TAGS else self._containers
+        container = parent.container if tag in TEXT_TAGS and tag != "td" else self._containers
         self._stack.append(
             _Element(tag, path, roles, container, None if is_block else self._pieces)
         )
@@ -160,12 +168,15 @@ class _Page:
             return parent.roles & ARTICLE | MAIN
         if tag == "h1" and parent.tag == "header" and parent.roles & MAIN:
             return self._stack[-2].roles
+        if tag == "form" or "sidebar" in names and names & _MAIN_WORDS:
+            return parent.roles if parent.roles & FURNITURE else parent.roles | FURNITURE | _FRAME
         is_header = tag == "header" or "header" in names and not parent.roles & MAIN
-        if is_header or tag in _FURNITURE_TAGS or "hidden" in names or names & _FURNITURE_WORDS:
-            return parent.roles | FURNITURE
-        if tag == "article":
-            return parent.roles | MAIN | ARTICLE
-        return parent.roles | MAIN if names & _MAIN_WORDS else parent.roles
+        if is_header or tag in _FURNITURE_TAGS or names & _FURNITURE_WORDS:
+            return parent.roles & ~_FRAME | FURNITURE
+        unframed = parent.roles & (MAIN | ARTICLE) if parent.roles & _FRAME else parent.roles
+        if tag == "article" or names & _ARTICLE_WORDS and tag not in TEXT_TAGS:
+            return unframed | MAIN | ARTICLE
+        return unframed | MAIN if names & _MAIN_WORDS else parent.roles
 
     def _pop(self) -> str:
         self._end_block()
@@ -180,7 +191,9 @@ class _Page:
         text = " ".join("".join(piece for piece, _ in self._pieces).split())
         if text:
             link_chars = sum(len(piece) for piece, in_link in self._pieces if in_link)
-            self._blocks.append(Block(text, *self._stack[-1][:4], min(link_chars, len(text))))
+            tag, path, roles, container, _ = self._stack[-1]
+            linked = min(link_chars, len(text))
+            self._blocks.append(Block(text, tag, path, roles & ~_FRAME, container, linked))
         self._pieces = []
 
 

@@ -31,11 +31,13 @@ MAX_TRAINING_BLOCKS = 64
 _UNITS = 24
 _STEPS = 300
 _PAGES_PER_STEP = 32
+_TITLE_WEIGHT = 8
 
-# The columns of a block's vector.
+# The columns of a block's vector. The first seven are its roles and its shape.
+_IN_FURNITURE, _IN_MAIN, _IN_ARTICLE, _LENGTH, _LINKED, _SHARE, _CONTINUES = range(7)
 _WORD_BINS = 32
-_ROLES = slice(0, 3)
-_SHAPE = slice(_ROLES.stop, _ROLES.stop + 4)
+_ROLES = slice(_IN_FURNITURE, _LENGTH)
+_SHAPE = slice(_LENGTH, _CONTINUES + 1)
 _PATH = slice(_SHAPE.stop, _SHAPE.stop + PATH_BITS)
 _TAG = slice(_PATH.stop, _PATH.stop + len(TEXT_TAGS) + 1)
 _WORDS = slice(_TAG.stop, _TAG.stop + _WORD_BINS)
@@ -81,18 +83,21 @@ def extract_main_text(pages: DataFrame, labeller: BiLstm) -> DataFrame:
 def markup_labels(blocks: Sequence[Block]) -> np.ndarray:
     """What a page's own markup calls main text: the article or main region, less its furniture.
 
-    A page that marks no region is taken to have its text in the container that holds most of it.
+    A page that marks no region is taken to have its text in the container that holds most of it,
+    where a container with a main heading counts several times.
     """
     roles = np.array([block.roles for block in blocks], int)
+    is_title = np.array([block.tag == "h1" for block in blocks], bool)
     plain = roles & FURNITURE == 0
-    if roles[plain].any():
-        return roles == roles[plain].max()
+    if region := roles[plain & ~is_title].max(initial=0):
+        return plain & ((roles >= region) | is_title & (roles > 0))
     prose = plain & np.array([2 * block.link_chars < len(block.text) for block in blocks], bool)
     if not prose.any():
         return prose
     containers = np.array([block.container for block in blocks])
-    fullest = np.bincount(containers, prose * [len(block.text) for block in blocks]).argmax()
-    inside = containers == fullest
+    chars = np.bincount(containers, prose * [len(block.text) for block in blocks])
+    chars[containers[prose & is_title]] *= _TITLE_WEIGHT
+    inside = containers == chars.argmax()
     return prose & (np.cumsum(inside) > 0) & (np.cumsum(inside[::-1])[::-1] > 0)
 
 
@@ -125,9 +130,10 @@ def _vectors(pages: Sequence[Sequence[Block]]) -> np.ndarray:
     page_no = np.repeat(np.arange(len(pages)), [len(page) for page in pages])
     _, container_no = np.unique((page_no << 32) + containers, return_inverse=True)
     in_page = np.bincount(page_no, prose)[page_no]
-    share = np.bincount(container_no, prose)[container_no] / (in_page + 1)
-    continues = np.diff(container_no, prepend=-1) == 0
-    vectors[:, _SHAPE] = np.column_stack([np.log(chars) / 8, link_chars / chars, share, continues])
+    vectors[:, _LENGTH] = np.log(chars) / 8
+    vectors[:, _LINKED] = link_chars / chars
+    vectors[:, _SHARE] = np.bincount(container_no, prose)[container_no] / (in_page + 1)
+    vectors[:, _CONTINUES] = np.diff(container_no, prepend=-1) == 0
     return vectors
 
 
@@ -171,29 +177,49 @@ def _training_batches(examples: Sequence[np.ndarray], rng: np.random.Generator)
 
 
 def _varied(page: np.ndarray, rng: np.random.Generator) -> np.ndarray:
-    """A page that marks its main region: as it is, stripped of that markup, or restyled."""
+    """A page that marks its main region: as it is, or with stray blocks and in another markup."""
     main = np.flatnonzero(page[:, -1])
     choice = rng.random()
     if choice < 0.3 or not page[main, _ROLES].any():
         return page
+    places = rng.choice([*rng.integers(len(page) + 1, size=3), 0, main[-1] + 1], rng.integers(12))
+    strays = page[rng.integers(len(page), size=len(places))]
+    strays[:, -1] = 0
+    inside = (places > main[0]) & (places <= main[-1])
     if choice < 0.5:
-        page[:, _ROLES] = 0
-        page[:, _PATH] = rng.random((len(page), PATH_BITS)) < 0.08
-        return page
+        return _unmarked(page, places[~inside], strays[~inside], rng)
 
     # Text like the article's own is not part of it inside furniture, or outside the region.
-    places = rng.choice([*rng.integers(len(page) + 1, size=3), 0, len(page)], rng.integers(12))
-    strays = page[rng.integers(len(page), size=len(places))]
-    inside = (places > main[0]) & (places <= main[-1])
-    strays[:, _ROLES] = page[main[0], _ROLES] * (inside | (rng.random(len(places)) < 0.3))[:, None]
-    strays[:, 0] = strays[:, _ROLES].any(axis=1) | (rng.random(len(places)) < 0.5)
-    strays[:, -1] = 0
+    in_region = inside | (rng.random(len(places)) < 0.3)
+    strays[:, _ROLES] = page[main[-1], _ROLES] * in_region[:, None]
+    strays[:, _IN_FURNITURE] = in_region | (rng.random(len(places)) < 0.5)
+    return _restyled(np.insert(page, places, strays, axis=0), rng)
+
+
+def _unmarked(
+    page: np.ndarray, places: np.ndarray, strays: np.ndarray, rng: np.random.Generator
+) -> np.ndarray:
+    """The page in nameless containers, of which each stray block has a small one to itself."""
+    page[:, _SHARE] *= rng.uniform(0.3, 1) if len(strays) else 1
+    strays[:, _SHARE] = rng.random(len(strays)) * page[:, _SHARE].max() / 2
+    strays[:, _CONTINUES] = rng.random(len(strays)) < 0.4
     page = np.insert(page, places, strays, axis=0)
-    if page[:, 2].any() and (page[:, 1] == page[:, 2]).all():
+    page[np.flatnonzero(np.diff(page[:, -1])) + 1, _CONTINUES] = 0
+    page[:, _ROLES] = 0
+    page[:, _PATH] = rng.random((len(page), PATH_BITS)) < 0.08
+    return page
+
+
+def _restyled(page: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+    """The page with its roles intact, but with any other paths, tags and shapes."""
+    if page[:, _IN_ARTICLE].any() and (page[:, _IN_MAIN] == page[:, _IN_ARTICLE]).all():
         region = rng.random()
-        page[:, 1] = np.maximum(page[:, 1], region < 0.25)
-        page[:, 2] *= region < 0.75
+        page[:, _IN_MAIN] = np.maximum(page[:, _IN_MAIN], region < 0.25)
+        page[:, _IN_ARTICLE] *= region < 0.75
     page[:, _SHAPE] = page[rng.permutation(len(page)), _SHAPE]
     page[:, _PATH] = rng.random((len(page), PATH_BITS)) < rng.uniform(0.03, 0.4)
-    page[:, _TAG] = rng.permuted(page[:, _TAG], axis=1)
+    title = _TAG_NUMBERS["h1"]
+    others = np.flatnonzero(page[:, _TAG.start + title] * page[:, -1] == 0)
+    other_tags = np.delete(np.eye(len(TEXT_TAGS) + 1), title, axis=0)
+    page[others, _TAG] = rng.choice(other_tags, len(others))
     return page

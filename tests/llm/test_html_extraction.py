@@ -6,6 +6,7 @@ The pages written out here are made up.
 from __future__ import annotations
 
 import html
+import random
 import re
 
 import numpy as np
@@ -19,6 +20,7 @@ from formulint.llm.html_extraction import extract_main_text, fit_block_labeller
 from formulint.llm.lstm import BiLstm, Direction
 from tests.llm import corpus
 from tests.llm.corpus import table, tuples
+from tests.llm.page_layouts import LAYOUTS, made_up_page
 
 PAGES = "page_id long, url string, html string"
 FIRST = "The harbour opened again on Monday after the storm had kept all boats in for a week. " * 3
@@ -109,6 +111,15 @@ def test_layouts_that_training_never_saw(spark, labeller, layout):
     assert extract_main_text(pages, labeller).first().text == STORY_TEXT
 
 
+def test_held_out_accuracy_on_a_crawl_of_many_layouts(spark):
+    rng = random.Random(0)
+    made = [made_up_page(rng, layout) for layout in LAYOUTS * 200]
+    pages = table(spark, PAGES, [(number, None, page) for number, (page, _) in enumerate(made)])
+    labeller = fit_block_labeller(pages.where("page_id < 600"))
+    found = extract_main_text(pages.where("page_id >= 600"), labeller).collect()
+    assert np.mean([row.text == made[row.page_id][1] for row in found]) >= 0.98
+
+
 def test_null_repeated_and_very_long_pages(spark, labeller):
     long = f"<nav>{MENU}</nav><article>{'<div>' * 5000}{STORY * 5000}</article><footer>End</footer>"
     rows = [
