@@ -93,13 +93,14 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep, with all its columns, the document with the smallest id of each linked group.
 
-    Wordless documents are groups of their own. Rows without an id go, and of rows that repeat an
-    id the first in text order stays.
+    Wordless documents are groups of their own. Rows without an id go, and of rows that repeat both
+    id and text, the first in the order of their values stays.
     """
     groups = jaccard_join(docs, shingle_words, min_percent)
     rows = docs.select("doc_id", F.struct("*").alias("row"))
     kept = rows.join(groups.where("doc_id = component_id"), "doc_id", "left_semi")
-    in_order = Window.partitionBy("doc_id").orderBy("row.text", F.col("row").cast("string"))
+    other_values = F.col("row").dropFields("text").cast("string")
+    in_order = Window.partitionBy("doc_id", F.xxhash64("row.text")).orderBy(other_values)
     return kept.withColumn("n", F.row_number().over(in_order)).where("n = 1").select("row.*")
 
 

@@ -114,7 +114,8 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     docs = corpus.with_clashing_columns(documents(spark, [*rows, (3, "b"), (3, "a")]))
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
-    assert tuples(kept.select("doc_id", "text")) == [(3, "a"), (5, text), (8, None), (9, None)]
+    expected = [(3, "a"), (3, "b"), (5, text), (8, None), (9, None)]
+    assert tuples(kept.select("doc_id", "text")) == expected
 
 
 def test_an_empty_table_gives_no_rows(spark):
