@@ -70,7 +70,7 @@ def jaccard_join(
     texts = named_texts(docs)
     # Of a wholly unique text, this share of shingles is well above what a link leaves unshared.
     witness_share = min(1.0, (100 - min_percent) / 60)
-    profiles = checkpoint(_shingled(texts, "doc_id", shingle_words, witness_share))
+    profiles = checkpoint(_shingled(texts, shingle_words, witness_share))
     sets = _distinct_sets(profiles, min_percent)
     routes = _token_paths(texts, sets.where("may_link"), shingle_words, min_percent)
     linked_sets = _linked_sets(routes, min_percent, block_paths, count_links)
@@ -104,14 +104,15 @@ def drop_near_duplicates(
     return kept.withColumn("n", F.row_number().over(in_order)).where("n = 1").select("row.*")
 
 
-def _shingled(texts: DataFrame, key: str, width: int, share: float = 1.0) -> DataFrame:
+def _shingled(texts: DataFrame, width: int, share: float = 1.0) -> DataFrame:
     """Each text's set: its size, a 128-bit digest and its hashes in the lowest ``share`` of all."""
-    step = partial(_shingle_batch, key=key, width=width, highest=round(share * 2**32) * 2**32 - 1)
+    step = partial(_shingle_batch, width=width, highest=round(share * 2**32) * 2**32 - 1)
+    keys = ", ".join(f"{name} long" for name in texts.columns if name != "text")
     layout = "n_shingles long, digest_high long, digest_low long, shingles array<long>"
-    return map_texts(texts.select(key, "text"), step, f"{key} long, {layout}")
+    return map_texts(texts, step, f"{keys}, {layout}")
 
 
-def _shingle_batch(batch: pa.RecordBatch, key: str, width: int, highest: int) -> Sequence:
+def _shingle_batch(batch: pa.RecordBatch, width: int, highest: int) -> Sequence:
     words = Words([text.lower() for text in utf8(batch["text"])])
     grams = words.grams(range(width))
     short = words.firsts[(words.counts > 0) & (words.counts < width)]
@@ -123,7 +124,8 @@ def _shingle_batch(batch: pa.RecordBatch, key: str, width: int, highest: int) ->
     digests = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, sets)), np.int64)
     shown = [shingles[shingles <= highest] for shingles in sets]
     shingles = lists(np.concatenate(shown).view(np.int64), [len(part) for part in shown])
-    return batch[key], [len(whole) for whole in sets], digests[0::2], digests[1::2], shingles
+    keys = batch.drop_columns("text").columns
+    return *keys, [len(whole) for whole in sets], digests[0::2], digests[1::2], shingles
 
 
 def _distinct_sets(profiles: DataFrame, percent: int) -> DataFrame:
@@ -159,8 +161,8 @@ def _distinct_sets(profiles: DataFrame, percent: int) -> DataFrame:
 
 def _token_paths(texts: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
     """Give each set that shares enough its ``path`` of weighted tokens, in the global order."""
-    first_texts = texts.join(sets.select("doc_id", "set_no"), "doc_id").distinct()
-    whole = _shingled(first_texts, "set_no", width).join(sets, ["set_no", *_DIGEST], "left_semi")
+    wanted = sets.select("doc_id", "set_no", F.col("digest_high").alias("wanted"))
+    whole = _shingled(texts.join(wanted, "doc_id").distinct(), width).where("digest_high = wanted")
     whole = checkpoint_and_release(whole.select("set_no", "shingles"))
     shared = with_group_totals(
         whole.select("set_no", F.explode("shingles").alias("shingle")),
