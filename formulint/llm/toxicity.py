@@ -16,11 +16,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from formulint.functions.numbers import total
-from formulint.llm.batches import lists, map_texts, named_texts, numbers, text_function
+from formulint.llm.batches import map_texts, named_texts, numbers, text_function
 from formulint.llm.logistic import fit_logistic, probability
 from formulint.llm.words import Words, mix, plain_texts
 from formulint.operators.joins import with_group_totals
@@ -231,16 +232,14 @@ def _examples(docs: DataFrame, labels: DataFrame, max_documents: int) -> DataFra
 
 
 def _sketch(batch: pa.RecordBatch) -> Sequence:
-    """A few min-hashes of each text's word triples. A shorter text is sketched by its words."""
-    words = Words(plain_texts(batch["text"]))
-    worded = words.counts > 0
-    left = np.repeat(words.counts, words.counts) - words.place
-    last_whole = np.arange(len(words)) - np.minimum(np.maximum(3 - left, 0), words.place)
-    pieces = np.where(left + words.place >= 3, words.grams(range(3))[last_whole], words.hashes)
-    draws = [
-        np.minimum.reduceat(mix(pieces + n), words.firsts[worded]) for n in range(_SKETCH_SIZE)
-    ]
-    sketches = lists(np.column_stack(draws).ravel().view(np.int64), _SKETCH_SIZE * worded)
+    """A few min-hashes per text, over its word triples and the text as a whole."""
+    texts = plain_texts(batch["text"])
+    words, seeds = Words(texts), np.arange(_SKETCH_SIZE, dtype=np.uint64)
+    starts = words.window_starts(3)
+    smallest = mix(np.fromiter(map(xxhash.xxh3_64_intdigest, texts), np.uint64) + seeds[:, None])
+    for draw, triples in zip(smallest, mix(words.grams(range(3))[starts] + seeds[:, None])):
+        np.minimum.at(draw, words.text_no[starts], triples)
+    sketches = smallest.T.view(np.int64).tolist()
     return batch["doc_id"], batch["toxic"], sketches
 
 
