@@ -5,7 +5,7 @@ al., "PatternHunter", 2002). Seeds of the corpus are joined with those of the be
 texts are compared word by word around each hit.
 
 Nearly all seeds of a corpus hit nothing. A Bloom filter of bounded size drops those where they are
-made, so the join moves only the few that may hit.
+made, so the join sees only the few that may hit.
 """
 
 from __future__ import annotations
@@ -21,16 +21,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from formulint.functions.generators import only_where
 from formulint.llm.batches import lists, map_texts, named_texts, text_or_empty
 from formulint.llm.words import Words, plain_texts
-from formulint.operators.joins import with_group_totals
+from formulint.operators.joins import lookup_join
 from formulint.runtime import checkpoint
 
 MAX_FILTER_BYTES = 32 * 2**20
 
 # The bits of a seed that choose its three bits within one 64-bit word of the filter.
 _FILTER_SHIFTS = (46, 52, 58)
-_HITS_PER_SALT = 256
 
 
 @dataclass(frozen=True)
@@ -70,7 +70,7 @@ def find_overlaps(
     overlap. Words are runs of letters and digits in any case, and whole texts are searched. Null
     and empty texts overlap nothing, nor does an item shorter than a mask without zeros. Documents
     without an id are left out, a null ``item_id`` is an id, and repeated rows count once. A smaller
-    filter means more shuffling, never another result.
+    filter means more rows to join, never another result.
     """
     rule, counted = rule or OverlapRule(), Observation()
     items = benchmark.select(F.col("item_id").cast("long"), text_or_empty().alias("text"))
@@ -79,21 +79,14 @@ def find_overlaps(
     bloom = _bloom_filter(item_seeds, min(4 * counted.get["seeds"], max_filter_bytes // 8))
     hits = checkpoint(_seeds(named_texts(docs), rule, bloom).drop("n_words"))
 
-    salts = F.ceil(F.col("group_size") / _HITS_PER_SALT)
-    hits = with_group_totals(hits, ["seed"]).withColumn(
-        "salt", F.pmod(F.hash("doc_id", "place"), salts)
-    )
-    wanted = item_seeds.select("item_id", "seed", "n_words", F.col("context").alias("expected"))
-    wanted = hits.select("seed", "salt").distinct().join(wanted, "seed")
+    needed = F.least("n_words", F.lit(rule.matches)).alias("needed")
+    wanted = item_seeds.select("item_id", "seed", needed, F.col("context").alias("expected"))
     origin = F.col("place") - (rule.window - 1)
     lowest_bit = F.col("verified").bitwiseAND(-F.col("verified"))
     return (
-        hits.join(wanted, ["seed", "salt"])
-        .withColumns(
-            {"equal": _equal_words(rule), "needed": F.least("n_words", F.lit(rule.matches))}
-        )
-        .withColumn("verified", F.explode(F.array(_verified_words(rule))))
-        .where("verified != 0")
+        lookup_join(hits, wanted, ["seed"])
+        .withColumn("equal", _equal_words(rule))
+        .withColumn("verified", only_where(_verified_words(rule), lambda bits: bits != 0))
         .groupBy("doc_id", "item_id")
         .agg(
             F.min(origin + F.bit_count(lowest_bit - 1)).alias("start_word"),
