@@ -25,8 +25,9 @@ TOLERANCE = 0.01
 MAX_RANGE_BYTES = 2**30
 
 _FIRST_RANGES = 1024
+_PIECES_PER_SPLIT = 16
 _DRAWS_PER_RANGE = 16
-_LOWEST, _HIGHEST = -(2**63), 2**63 - 1
+_LOWEST = -(2**63)
 
 
 class _Ranges(NamedTuple):
@@ -117,9 +118,7 @@ def _find_splitters(
         overfull &= ranges.has_texts | ranges.has_keys & (ranges.sizes > seen["largest"])
         if not overfull.any():
             return splitters, ranges
-        wanted = np.minimum(ranges.sizes / slack, _FIRST_RANGES)
-        wanted = np.maximum(wanted, ranges.sizes / max_range_bytes)
-        pieces = overfull * np.ceil(4 * wanted).astype(int)
+        pieces = overfull * np.maximum(_PIECES_PER_SPLIT, 2 * ranges.sizes // max_range_bytes)
 
 
 def _draw_splitters(
@@ -151,7 +150,7 @@ def _draw_splitters(
         heavy = picks[(times > 1) | np.append(np.diff(major[picks]) == 0, False)]
         whole = ranges.has_texts[number]
         found.append(_sortable(major[picks], np.where(whole, _LOWEST, minor[picks])))
-        found.append(_sortable(major[heavy], np.where(whole, _HIGHEST, minor[heavy] + 1)))
+        found.append(_sortable(major[heavy] + whole, np.where(whole, _LOWEST, minor[heavy] + 1)))
     return np.concatenate(found)
 
 
