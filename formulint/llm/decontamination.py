@@ -70,7 +70,8 @@ def find_overlaps(
     overlap. Words are runs of letters and digits in any case, and whole texts are searched. Null
     and empty texts overlap nothing, nor does an item shorter than a mask without zeros. Documents
     without an id are left out, a null ``item_id`` is an id, and repeated rows count once. A smaller
-    filter means more rows to join, never another result.
+    filter means more rows to join, never another result. Other columns are ignored, and if either
+    table is empty there are no overlaps.
     """
     rule, counted = rule or OverlapRule(), Observation()
     items = benchmark.select(F.col("item_id").cast("long"), text_or_empty().alias("text"))

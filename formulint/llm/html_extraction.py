@@ -73,7 +73,8 @@ def extract_main_text(pages: DataFrame, labeller: BiLstm) -> DataFrame:
     Character references are decoded, white space inside a block becomes one space, and blocks are
     joined by an empty line. A null or empty page gives the empty text, broken markup is read as far
     as it goes, and a page of any length is labelled whole. Ids and URLs pass through, null or
-    repeated, and equal pages give equal texts.
+    repeated, and equal pages give equal texts. Other columns are ignored, and an empty table gives
+    no rows.
     """
     rows = pages.select(F.col("page_id").cast("long"), "url", text_or_empty("html").alias("text"))
     layout = "page_id long, url string, text string, n_chars long"
