@@ -1,6 +1,11 @@
 """From a raw corpus to training shards: filter, deduplicate, decontaminate, mix and shard.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder.
+
+Every stage reads texts whole, turns an empty table into an empty table, and passes on all columns
+as they are, whatever their names or nulls. Rows without an id and repeated rows go with the near
+duplicates, where a tie is won by the smaller id. Null and empty texts stay until the mix, which has
+no use for them.
 """
 
 from __future__ import annotations
@@ -28,7 +33,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that overlap an item of the folder's benchmark."""
+    """Drop the documents that overlap an item of the folder's benchmark, or have no id."""
     return drop_contaminated(docs, read(spark, data_dir, "benchmark"))
 
 

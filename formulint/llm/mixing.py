@@ -83,7 +83,7 @@ def mix_sources(
     ``tokens`` defaults to the number of words in ``text``. A document without tokens, or with a
     null count, is never drawn; a long one is drawn whole or not at all. Null is a source like any
     other, and repeated rows are separate documents. The draw depends on the rows and the seed
-    alone.
+    alone. Other columns may have any name, and an empty table gives no draws.
     """
     count = F.regexp_count("text", F.lit(WORD_PATTERN)) if tokens is None else tokens
     rows = docs.select(

@@ -42,7 +42,8 @@ def find_personal_data(docs: DataFrame, threshold: float = THRESHOLD) -> Finding
     ``probability``. Base spans always stay, and another candidate is added if it reaches the
     threshold and overlaps no base span. Spans are ordered by kind, as in ``RULES``, then by start.
     A null or empty text has none. Every row gets a result of its own, also with a null or repeated
-    id, and equal texts get equal spans.
+    id, and equal texts get equal spans. Other columns are ignored, and an empty table gives no
+    rows.
     """
     found = checkpoint(_matches(docs).withColumn("row_no", F.monotonically_increasing_id()))
     votes = pii_labelers.votes()

@@ -59,7 +59,8 @@ def judge_quality(docs: DataFrame, settings: BandSettings = BandSettings()) -> D
     The base rules fail a text of under ``MIN_WORDS`` words, null and empty ones included, or with
     over ``MAX_REPEAT_PERCENT`` of its words in repeated windows. The bands are set from all texts
     that pass them, each distinct text counting once, and a ratio on a limit is inside. Every row
-    gets a result, whatever its id, and equal texts get the same one.
+    gets a result, whatever its id, and equal texts get the same one. Other columns are ignored, and
+    an empty table gives no rows.
     """
     measures = checkpoint(
         map_texts(

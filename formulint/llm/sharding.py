@@ -54,7 +54,8 @@ def assign_shards(
     more; records are never cut, so with few rows some shards stay empty. Equal texts share a shard
     unless together they exceed that bound. Rows that are equal in both text and id, null or not,
     count as one record but get a slot each. No task numbers more than ``max_range_bytes`` at once.
-    The result depends on the rows alone, not on their order or partitioning.
+    The result depends on the rows alone, not on their order or partitioning. Other columns may have
+    any name, and an empty table gives no rows.
     """
     if shards < 1:
         raise ValueError("There must be a shard or more")

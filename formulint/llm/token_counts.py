@@ -86,7 +86,8 @@ class TokenLedger:
 
     A document is all rows with one ``doc_id``, each counted; rows without an id are left out, as no
     later batch could name them. A null or empty text has no tokens, texts of any length are counted
-    whole, and a null source or language is a group of its own.
+    whole, and a null source or language is a group of its own. Other columns are ignored, and an
+    empty batch is committed like any other.
     """
 
     def __init__(self, spark: SparkSession, path: str, tokenizers: Sequence[Tokenizer]) -> None:

@@ -140,7 +140,8 @@ class ToxicityModel(NamedTuple):
 
         ``passages`` have half-open code point offsets and a ``p_value``. Only the whole text enters
         the score, so equal texts tie; a null or empty one gets that of a text without evidence.
-        Rows with a null or repeated id are scored like any other.
+        Rows with a null or repeated id are scored like any other. Other columns are ignored, and an
+        empty table gives no rows.
         """
         scanned = self._scanned(docs.select("doc_id", "text"))
 

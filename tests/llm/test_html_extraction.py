@@ -62,7 +62,7 @@ def labeller(spark, small_data):
         ("<P>a &amp;\n b<br>c<b>d</B><p>&#x1F600; &lt;p&gt;", ["a & b cd", "😀 <p>"]),
         ('<script>x="</p>"</script><style>p{}</style><!-- <p>no --><title>t</title>a', ["a"]),
         ('<div title="a > b">1 < 2<div>in</div>on</div><![ x>end', ["1 < 2", "in", "on", "end"]),
-        pytest.param(f"&#{'0' * 5000}65;&#{'9' * 5000};", ["A\ufffd"], id="endless references"),
+        pytest.param(f"&#{'0' * 5000}65;&#{'9' * 5000};", ["A\ufffd"], id="endless codes"),
         ("<table><tr><td>a<td>b<tr><td>c</table></div></p>d<a href='cut", ["a", "b", "c", "d"]),
         ("<svg/>a<svg><text>b</text></svg><script>never closed", ["a"]),
     ],
