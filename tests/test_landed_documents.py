@@ -214,7 +214,7 @@ def test_instructions_and_declarations_end_a_text_node(spark):
         (f'{HEADING}<p><a href="/wiki/Wax">wax', True),
         (f"{HEADING}{WAX}<![ x", True),
         (f"<![ x>{HEADING}<![bad]>{WAX}", True),
-        pytest.param(f"&#{'9' * 5000};{HEADING}{WAX}", True, id="endless reference"),
+        pytest.param(f"&#{'9' * 5000};{HEADING}{WAX}", True, id="endless character code"),
         (WAX + HEADING, False),
         (f"{HEADING}<div>{WAX}</div>", False),
         (f"{HEADING}{HEADING}{WAX}", False),
