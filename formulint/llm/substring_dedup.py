@@ -31,9 +31,10 @@ WINDOW_WORDS = 50
 SUBTREE_LEAVES = 2048
 
 # A checksum tells apart different texts under one id. A passage starts at a word of such a text.
+# In periodic text it stands for a run of overlapping copies, the last one ``stretch`` words later.
 _TEXT = ["doc_id", "checksum"]
-_PASSAGE = [*_TEXT, "start"]
-_PASSAGE_LAYOUT = "doc_id long, checksum int, start int"
+_PASSAGE = [*_TEXT, "stretch", "start"]
+_PASSAGE_LAYOUT = "doc_id long, checksum int, stretch int, start int"
 
 
 def remove_repeats(
@@ -53,7 +54,8 @@ def remove_repeats(
         raise ValueError("A window needs a word or more")
     texts = named_texts(docs).withColumn("checksum", F.hash("text"))
     spans = reduce(DataFrame.unionByName, _repeated_spans(texts, window, subtree_leaves))
-    per_text = spans.groupBy(*_TEXT).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    span = F.struct("start", (F.col("end") + F.col("stretch")).alias("end"))
+    per_text = spans.groupBy(*_TEXT).agg(F.collect_set(span).alias("spans"))
     return map_texts(
         texts.join(per_text, _TEXT, "left"),
         _cut_spans,
@@ -69,7 +71,7 @@ def words_digest(text: Column | str) -> Column:
 
 def _repeated_spans(texts: DataFrame, window: int, subtree_leaves: int) -> Iterator[DataFrame]:
     """Overlapping spans that together cover exactly the repeated windows."""
-    passages = texts.withColumn("start", F.lit(0))
+    passages = texts.withColumns({"stretch": F.lit(0), "start": F.lit(0)})
     for prefix_words in sorted({window - window // 2, window - window // 10, window}):
         counted = Observation()
         found = map_groups(
@@ -109,7 +111,7 @@ def _shared_suffixes(
     choice = F.struct("suffix_no", F.ceil(F.col("group_size") / subtree_leaves).alias("parts"))
     chosen = shared.groupBy(*_PASSAGE).agg(F.collect_set(choice).alias("chosen"))
     suffixes = map_texts(
-        passages.join(chosen, _PASSAGE),
+        passages.join(checkpoint_and_release(chosen), _PASSAGE),
         partial(_cut_out_suffixes, **sampling),
         f"{_PASSAGE_LAYOUT}, end int, lead int, prefix long, parts long, text binary",
     )
@@ -123,6 +125,7 @@ class _Suffixes(NamedTuple):
     prefix: np.ndarray
     start: np.ndarray
     end: np.ndarray
+    stretch: np.ndarray
 
 
 def _choose_suffixes(words: Words, window: int, prefix_words: int) -> _Suffixes:
@@ -139,7 +142,15 @@ def _choose_suffixes(words: Words, window: int, prefix_words: int) -> _Suffixes:
     firsts = run_starts(chosen)
     windows = np.diff(firsts, append=len(starts))
     word, start = chosen[firsts], starts[firsts]
-    return _Suffixes(word, prefixes[word].view(np.int64), start, start + windows + window - 1)
+    end = start + windows + window - 1
+
+    last = end - prefix_words
+    contents = (prefixes[place] for place in (start, (start + last) // 2, last))
+    kept = run_starts(words.text_no[start], windows, *contents)
+    stretch = (np.diff(kept, append=len(start)) - 1) * windows[kept]
+    return _Suffixes(
+        word[kept], prefixes[word[kept]].view(np.int64), start[kept], end[kept], stretch
+    )
 
 
 def _list_prefixes(batch: pa.RecordBatch, window: int, prefix_words: int) -> Sequence:
@@ -155,12 +166,13 @@ def _cut_out_suffixes(batch: pa.RecordBatch, window: int, prefix_words: int) ->
     rows = batch["chosen"].value_parent_indices().to_numpy()
     suffix_no, parts = batch["chosen"].flatten().flatten()
     wanted = np.searchsorted(suffixes.word, words.firsts)[rows] + suffix_no.to_numpy()
-    word, prefix, start, end = (column[wanted] for column in suffixes)
+    word, prefix, start, end, stretch = (column[wanted] for column in suffixes)
 
     texts = _passage_texts(words, start, end)
     first = numbers(batch, "start")[rows] + words.place[start]
     owners = (batch[name].take(rows) for name in _TEXT)
-    return *owners, first, first + end - start, word - start, prefix, parts, texts
+    stretch += numbers(batch, "stretch")[rows]
+    return *owners, stretch, first, first + end - start, word - start, prefix, parts, texts
 
 
 class _SuffixTree:
@@ -208,7 +220,8 @@ def _search_subtrees(batch: pa.RecordBatch, window: int, prefix_words: int) -> S
     texts = [None] * settled.shape[1] + _passage_texts(words, first, end)
     leaf, first, end = np.hstack([settled, left_open])
     start = numbers(batch, "start")[leaf]
-    return *(batch[name].take(leaf) for name in _TEXT), start + first, start + end, texts
+    owners = (batch[name].take(leaf) for name in (*_TEXT, "stretch"))
+    return *owners, start + first, start + end, texts
 
 
 def _window_runs(marked: np.ndarray, window: int) -> np.ndarray:

@@ -39,6 +39,9 @@ def overlapping_texts(window):
         texts.append(prose(rng, rng.randrange(window), 3) + quoted + prose(rng, window, 3))
     texts += [["a"] * rng.randrange(3 * window) for _ in range(5)]
     texts += [["a", "b", "c"] * window, ["b", "c", "a"] * window, prose(rng, window) * 3]
+    for period in (2, 5, window // 2, window // 2 + 2) * 4:
+        periodic = (passage[: max(period, 1)] * 5 * window)[rng.randrange(9) :]
+        texts.append(["begin", *periodic[: rng.randrange(4 * window)], *prose(rng, 3, 2)])
     joined = [rng.choice([" ", "\n", " \t "]).join(words) for words in texts] + corpus.ODD_TEXTS
     return list(zip(rng.sample(range(-500, 500), len(joined)), joined))
 
