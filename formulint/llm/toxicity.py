@@ -33,6 +33,7 @@ MAX_LEXICON_ENTRIES = 500_000
 SIGNIFICANCE = 0.05
 
 _STEM_CHARS = 4
+_FORMS_PER_TEXT = 4
 _PRIOR_COUNT = 2.0
 # A word or stem counts only if its odds differ by this factor, and its counts are so much likelier
 # under them that hardly one in a large vocabulary gets there by chance.
@@ -253,16 +254,24 @@ def _stems(words: Words) -> np.ndarray:
 
 
 def _count_terms(batch: pa.RecordBatch) -> Sequence:
-    """In how many toxic and in how many clean texts of each fold a word, or a stem, occurs."""
+    """In how many toxic and in how many clean texts of each fold a word, or a stem, occurs.
+
+    A text counts for a stem once per form of it, up to ``_FORMS_PER_TEXT`` times.
+    """
     words = Words(plain_texts(batch["text"]))
-    stems = _stems(words)
-    terms, stems = np.append(words.hashes, stems), np.tile(stems, 2)
-    _, uses = np.unique(terms + np.tile(mix(words.text_no), 2), return_index=True)
-    text_no = words.text_no.take(uses, mode="wrap")
-    toxic, folds = (numbers(batch, name)[text_no] for name in ("toxic", "fold"))
-    _, firsts, key_no = np.unique(terms[uses] + mix(folds), return_index=True, return_inverse=True)
-    names = (hashes[uses[firsts]].view(np.int64) for hashes in (terms, stems))
-    counts = (np.bincount(key_no[toxic == label], minlength=len(firsts)) for label in (1, 0))
+    stems, in_text = _stems(words), mix(words.text_no)
+    _, forms = np.unique(words.hashes + in_text, return_index=True)
+    _, first_form, times = np.unique(
+        (stems + in_text)[forms], return_index=True, return_counts=True
+    )
+    uses = np.append(forms, forms[first_form])
+    terms = np.append(words.hashes[forms], stems[forms[first_form]])
+    weights = np.append(np.ones_like(forms), np.minimum(times, _FORMS_PER_TEXT))
+
+    toxic, folds = (numbers(batch, name)[words.text_no[uses]] for name in ("toxic", "fold"))
+    _, firsts, key_no = np.unique(terms + mix(folds), return_index=True, return_inverse=True)
+    names = (hashes[firsts].view(np.int64) for hashes in (terms, stems[uses]))
+    counts = (np.bincount(key_no, weights * (toxic == label)).astype(int) for label in (1, 0))
     return *names, folds[firsts], *counts
 
 
@@ -296,7 +305,8 @@ def _lexicons(examples: DataFrame, max_entries: int) -> list[Lexicon]:
     is_stem = F.col("term") == F.col("stem")
     texts = (total(F.when(is_stem, count)) for count in (toxic, clean))
     forms = (total(F.when(~is_stem, count / (toxic + clean))) for count in (toxic, clean))
-    stem_shift = F.greatest(F.least(*(_shift(*by, base, 0.5) for by in (texts, forms))), F.lit(0.0))
+    agreed = F.least(_shift(*texts, base), _shift(*forms, base, burden=0.5))
+    stem_shift = F.greatest(agreed, F.lit(0.0))
     word_shift = _shift(toxic, clean, base + F.col("stem_shift"))
     entries = (
         with_group_totals(counts, ["left_out", "stem"], stem_shift.alias("stem_shift"))
