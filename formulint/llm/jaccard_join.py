@@ -271,7 +271,8 @@ def _search_tries(paths: DataFrame, percent: int, block_paths: int, every_link:
     first_pass = {
         "is_open": ~is_large | (F.col("path_no") == F.col("centre")),
         "open_blocks": F.when(is_large, 1).otherwise(blocks),
-        "closed_blocks": F.when(is_large, blocks).otherwise(0),
+        # Only the centre is copied to every block, so small blocks cost nothing here.
+        "closed_blocks": F.when(is_large, 8 * blocks).otherwise(0),
     }
     search = partial(_search_cells, percent=percent, each_once=every_link)
     found = _search_blocks(tries.withColumns(first_pass), paths, search)
