@@ -23,7 +23,8 @@ from formulint.llm.pii_labelers import RULES
 from formulint.llm.quality import judge_quality
 from formulint.llm.sharding import assign_shards
 from formulint.llm.substring_dedup import remove_repeats, words_digest
-from formulint.llm.token_counts import Tokenizer, TokenLedger
+from formulint.llm.token_counts import TokenLedger
+from formulint.llm.vocabularies import Tokenizer
 from formulint.runtime import new_run_folder
 
 SHARDS = 24

@@ -3,86 +3,44 @@
 The ledger is a list of batches. A batch holds an entry of +1 document and its tokens for each row
 that it inserts, and the negated entry for each row that it deletes; a revision is both. Totals are
 sums, so a batch's entries are simply added to the totals before it, and no text is tokenized twice.
+
+Once most entries cancel each other, a batch opens with their balance, and later ones read on from
+there. The work of a commit therefore follows the size of the corpus, not the length of its history.
 """
 
 from __future__ import annotations
 
-import base64
 import hashlib
-import re
 import uuid
-from collections.abc import Callable, Iterator, Sequence
-from pathlib import Path
-from typing import NamedTuple
+from collections.abc import Sequence
 
-import pyarrow as pa
-import tiktoken
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from formulint.functions.numbers import total
 from formulint.llm.batches import text_or_empty
+from formulint.llm.vocabularies import Tokenizer
 from formulint.runtime import local_table
 from formulint.sources import filesystem
 
-# How byte-level BPE vocabularies of the GPT-2 family cut text before merging.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-# What the pattern makes one piece of, in a run of white space so long that matching it overflows.
-_LONG_BLANK = re.compile(r"(?<![^\S\x1c-\x1f])([^\S\x1c-\x1f]{100000,})(?![\S\x1c-\x1f])")
+# With more entries than this per live one, the next batch opens with a balance.
+_MAX_ENTRIES_PER_LIVE_ONE = 2
+_BALANCED = "-balanced"
 
 _GROUP = ["source", "lang", "tokenizer"]
+_IDENTITY = ["doc_id", "checksum", *_GROUP]
+_AMOUNTS = ("n_documents", "n_tokens")
 _TOTALS = "source string, lang string, tokenizer string, n_documents long, n_tokens long"
 _ENTRIES = f"doc_id long, checksum long, {_TOTALS}"
 
 
-class Tokenizer(NamedTuple):
-    """A byte-level BPE vocabulary. Its version changes whenever its ranks do."""
-
-    version: str
-    ranks: bytes
-
-    @classmethod
-    def from_file(cls, path: str | Path) -> Tokenizer:
-        """Read a tiktoken rank file. It travels with the tasks, so executors need no copy."""
-        ranks = Path(path).read_bytes()
-        return cls(f"{Path(path).stem}@{hashlib.sha256(ranks).hexdigest()[:12]}", ranks)
-
-    def count(self, text: Column | str) -> Column:
-        """The number of tokens of a whole text. Special tokens in it are ordinary text."""
-
-        @F.arrow_udf("long")
-        def count_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            counter = self._counter()
-            for texts in batches:
-                yield pa.array([counter(text.as_py()) for text in texts], pa.int64())
-
-        return count_tokens(text_or_empty(text))
-
-    def _counter(self) -> Callable[[str], int]:
-        pairs = map(bytes.split, self.ranks.splitlines())
-        ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
-
-        def encoder(pattern: str) -> Callable[[str], list[int]]:
-            vocabulary = {"mergeable_ranks": ranks, "special_tokens": {}}
-            return tiktoken.Encoding(self.version, pat_str=pattern, **vocabulary).encode_ordinary
-
-        encode = encoder(SPLIT_PATTERN)
-
-        def count(text: str) -> int:
-            parts = _LONG_BLANK.split(text) if len(text) > 100_000 else [text]
-            blanks = sum(len(encoder(r"\s+")(blank)) for blank in parts[1::2])
-            return blanks + sum(len(encode(part)) for part in parts[0::2])
-
-        return count
-
-
 class TokenLedger:
     """Signed entries and running totals in a folder, for one writer at a time.
 
     A batch is written to a new folder and counts once an empty marker file names it. So a batch
     that failed half-way leaves no trace in the totals, and one that is sent again is not applied
-    again.
+    again. A batch that finds another committed while it ran raises an error, and can be sent again.
 
     A document is all rows with one ``doc_id``, each counted; rows without an id are left out, as no
     later batch could name them. A null or empty text has no tokens, texts of any length are counted
@@ -118,11 +76,10 @@ class TokenLedger:
             return self.commit(batch_id, docs)
         rows = _rows(docs)
         present = rows.withColumn("tokenizer", F.explode(F.lit(list(self._tokenizers))))
-        identity = ["doc_id", "checksum", *_GROUP]
         changed = (
-            present.select(*identity, F.lit(1).alias("surplus"))
-            .union(self._entries().select(*identity, -F.col("n_documents")))
-            .groupBy(*identity)
+            present.select(*_IDENTITY, F.lit(1).alias("surplus"))
+            .union(self._own_entries().select(*_IDENTITY, -F.col("n_documents")))
+            .groupBy(*_IDENTITY)
             .agg(F.sum("surplus").alias("surplus"))
             .where("surplus != 0")
             .select("doc_id")
@@ -133,26 +90,26 @@ class TokenLedger:
         commits, batch = self._commits(), hashlib.sha256(batch_id.encode()).hexdigest()
         if any(name.split("-")[1] == batch for name in commits):
             return False
-        retracted = (
-            self._entries()
-            .join(touched, "doc_id", "left_semi")
-            .groupBy("doc_id", "checksum", *_GROUP)
-            .agg(*((-F.sum(name)).alias(name) for name in ("n_documents", "n_tokens")))
-            .where("n_documents != 0")
-        )
         name = f"{len(commits):010}-{batch}-{uuid.uuid4().hex}"
-        folder = f"{self._path}/batches/{name}"
-        self._counted(inserted).unionByName(retracted).write.parquet(f"{folder}/entries")
-        totals = (
-            self.totals()
-            .unionByName(self._read("entries", _TOTALS, [name]))
-            .groupBy(*_GROUP)
-            .agg(*(F.sum(name).alias(name) for name in ("n_documents", "n_tokens")))
-        )
-        totals.where("n_documents != 0").write.parquet(f"{folder}/totals")
+        if len(commits) > 1 and self._is_mostly_cancelled():
+            name += _BALANCED
+            _net(self._entries(), _IDENTITY).write.parquet(self._folder(name, "balance"))
+
+        held = _net(self._own_entries().join(touched, "doc_id", "left_semi"), _IDENTITY)
+        retracted = held.withColumns({amount: -F.col(amount) for amount in _AMOUNTS})
+        self._counted(inserted).unionByName(retracted).write.parquet(self._folder(name, "entries"))
+        changed = self.totals().unionByName(self._read("entries", _TOTALS, [name]))
+        _net(changed, _GROUP).write.parquet(self._folder(name, "totals"))
+
+        if self._commits() != commits:
+            raise RuntimeError(f"Another batch was committed to {self._path} during {batch_id!r}")
         filesystem.write_text(self._spark, f"{self._path}/commits/{name}", "")
         return True
 
+    def _is_mostly_cancelled(self) -> bool:
+        [live] = self.totals().agg(total("n_documents")).first()
+        return self._entries().count() > _MAX_ENTRIES_PER_LIVE_ONE * live
+
     def _counted(self, rows: DataFrame) -> DataFrame:
         counts = [
             F.struct(F.lit(version).alias("tokenizer"), tokenizer.count("text").alias("n_tokens"))
@@ -162,8 +119,15 @@ class TokenLedger:
         return rows.select("doc_id", "checksum", "source", "lang", one, F.inline(F.array(*counts)))
 
     def _entries(self) -> DataFrame:
-        entries = self._read("entries", _ENTRIES, self._commits())
-        return entries.where(F.col("tokenizer").isin(*self._tokenizers))
+        """The latest balance and all entries after it."""
+        commits = self._commits()
+        balanced = [name for name in commits if name.endswith(_BALANCED)][-1:]
+        since = [name for name in commits if name >= max(balanced, default="")]
+        balance = self._read("balance", _ENTRIES, balanced)
+        return balance.union(self._read("entries", _ENTRIES, since))
+
+    def _own_entries(self) -> DataFrame:
+        return self._entries().where(F.col("tokenizer").isin(*self._tokenizers))
 
     def _commits(self) -> list[str]:
         return sorted(filesystem.file_sizes(self._spark, f"{self._path}/commits"))
@@ -171,9 +135,18 @@ class TokenLedger:
     def _read(self, part: str, layout: str, commits: Sequence[str]) -> DataFrame:
         if not commits:
             return local_table(self._spark, [], StructType.fromDDL(layout))
-        folders = (f"{self._path}/batches/{name}/{part}" for name in commits)
+        folders = (self._folder(name, part) for name in commits)
         return self._spark.read.schema(layout).parquet(*folders)
 
+    def _folder(self, name: str, part: str) -> str:
+        return f"{self._path}/batches/{name}/{part}"
+
+
+def _net(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add up signed entries, and leave out what cancels."""
+    sums = entries.groupBy(*keys).agg(*(F.sum(amount).alias(amount) for amount in _AMOUNTS))
+    return sums.where("n_documents != 0")
+
 
 def _rows(docs: DataFrame) -> DataFrame:
     return docs.where(F.col("doc_id").isNotNull()).select(

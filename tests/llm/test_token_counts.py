@@ -7,11 +7,13 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+import sentencepiece
 import tokenizers
 from pyspark.sql import functions as F
 
 from formulint.llm import queries
-from formulint.llm.token_counts import Tokenizer, TokenLedger
+from formulint.llm.token_counts import TokenLedger
+from formulint.llm.vocabularies import Tokenizer
 from formulint.sources import filesystem
 from tests.llm import corpus
 from tests.llm.corpus import documents, table, tuples
@@ -102,6 +104,54 @@ def test_a_new_tokenizer_version_leaves_the_old_totals(spark, ledger, recount, t
     assert ledger.totals().where(is_newer).count() == 1
 
 
+def test_a_long_history_is_read_from_its_latest_balance(spark, ledger, recount, tmp_path, folder):
+    pieces = Tokenizer.from_file(folder / "piece_bpe_32k.model")
+    other = TokenLedger(spark, str(tmp_path), [pieces])
+    other.commit("other", documents(spark, FIRST[:1]))
+    for edition in ("once", "and again"):
+        revised = [(doc_id, f"{text} {edition}", *rest) for doc_id, text, *rest in FIRST]
+        ledger.commit(edition, documents(spark, revised))
+
+    # Damage made up for the test: batches before the balance must not be read any more.
+    for batch in sorted((tmp_path / "batches").iterdir())[:-1]:
+        (batch / "entries" / "part-damaged.parquet").write_bytes(b"not Parquet")
+    assert not ledger.commit("first", documents(spark, FIRST))
+    ledger.synchronize("fewer", documents(spark, revised[1:4]))
+    other.synchronize("none", documents(spark, []))
+    assert tuples(ledger.totals()) == recount(revised[1:4])
+
+
+def test_an_overtaken_batch_is_refused(spark, ledger, recount, tmp_path, tokenizer, monkeypatch):
+    rival = TokenLedger(spark, str(tmp_path), [tokenizer])
+    slow, quick = (8, "slow", "en", "web"), (9, "quick", "en", "web")
+
+    def count_after_the_rival(self, text):
+        monkeypatch.undo()
+        rival.commit("quick", documents(spark, [quick]))
+        return self.count(text)
+
+    monkeypatch.setattr(Tokenizer, "count", count_after_the_rival)
+    with pytest.raises(RuntimeError, match="Another batch"):
+        ledger.commit("slow", documents(spark, [slow]))
+    assert ledger.commit("slow", documents(spark, [slow]))
+    assert tuples(ledger.totals()) == recount([*FIRST, slow, quick])
+
+
+def test_every_kind_of_vocabulary_file_counts_whole_texts(spark, folder, tmp_path, tokenizer):
+    for_a_model = tokenizers.Tokenizer.from_file(str(folder / "byte_bpe_50k.json"))
+    for_a_model.enable_truncation(4)
+    for_a_model.enable_padding(length=4)
+    for_a_model.save(str(tmp_path / "short.json"))
+    files = tmp_path / "short.json", folder / "piece_bpe_32k.model"
+    counts = (each.count("text") for each in (tokenizer, *map(Tokenizer.from_file, files)))
+    pieces = sentencepiece.SentencePieceProcessor(model_file=str(files[1]))
+    docs = documents(spark, [*FIRST, *enumerate(corpus.ODD_TEXTS)])
+    for text, by_ranks, by_json, by_pieces in docs.select("text", *counts).collect():
+        assert (by_json, by_pieces) == (by_ranks, len(pieces.encode(text or "")))
+    with pytest.raises(ValueError, match="must end in"):
+        Tokenizer.from_file(tmp_path / "words.txt")
+
+
 def test_very_long_words_and_blanks_are_counted_whole(spark, tmp_path, tokenizer, recount):
     rows = [
         (1, "a" * 300_000, "a", "s"), (2, "x" + "\n" * 1_100_001 + " y" + "\n" * 200_000, "b", "s")
