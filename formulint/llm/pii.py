@@ -1,4 +1,4 @@
-"""Finding personal data by weak supervision, in DataFrame functions alone.
+"""Finding and redacting personal data by weak supervision, in DataFrame functions alone.
 
 Patterns propose candidate spans, and regex, gazetteer and context labelers vote on each. Nobody has
 labelled a span, so the labelers' reliabilities are estimated from how they agree, by
@@ -9,6 +9,7 @@ per distinct feature combination, whose size is fixed by the features.
 
 from __future__ import annotations
 
+import codecs
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -26,6 +27,8 @@ THRESHOLD = 0.6
 # Each labeler starts as if it had been right on this many votes, and wrong on this many.
 _PRIOR_RIGHT, _PRIOR_WRONG = 8.0, 2.0
 _LENGTH_CLASSES = 7
+# A decoder drops one leading byte-order mark, so each piece of a text is given one to lose.
+_UTF32_MARK = codecs.BOM_UTF32_BE
 
 
 class Findings(NamedTuple):
@@ -45,7 +48,59 @@ def find_personal_data(docs: DataFrame, threshold: float = THRESHOLD) -> Finding
     id, and equal texts get equal spans. Other columns are ignored, and an empty table gives no
     rows.
     """
-    found = checkpoint(_matches(docs).withColumn("row_no", F.monotonically_increasing_id()))
+    return _find(docs.select("doc_id", "text"), "doc_id", threshold)
+
+
+def redact_personal_data(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """Replace in ``text`` each span of ``find_personal_data`` by its kind, as in ``[EMAIL]``.
+
+    Spans that overlap go together, under the kind of the one that starts first; a tie is settled
+    alphabetically. All other characters, rows and columns stay as they are, null and empty texts
+    and repeated rows included. Texts of any length are redacted whole.
+    """
+    found = _find(docs.select(F.struct("*").alias("row"), "text"), "row", threshold).documents
+    # In UTF-32 a piece is cut out without a walk from the text's start, so the time stays linear.
+    laid_out = found.select(
+        "row",
+        F.when(F.size("spans") > 0, F.encode("row.text", "UTF-32")).alias("wide"),
+        F.sort_array(F.transform("spans", lambda s: F.struct(s.start, s.kind))).alias("openings"),
+        F.array_prepend(F.sort_array("spans.end"), F.lit(0).cast("long")).alias("resumptions"),
+    )
+
+    def piece(start: Column, end: Column) -> Column:
+        cut = F.substring("wide", (4 * start + 1).cast("int"), (4 * (end - start)).cast("int"))
+        return F.decode(F.concat(F.lit(_UTF32_MARK), cut), "UTF-32")
+
+    def up_to(span: Column, opened: Column) -> Column:
+        """Text shows only where as many spans have ended as were opened."""
+        resumed = F.col("resumptions")[opened]
+        label = F.format_string("[%s]", F.upper(span.kind))
+        return F.when(resumed <= span.start, F.concat(piece(resumed, span.start), label))
+
+    rest = piece(F.element_at("resumptions", -1), F.length("wide") / 4)
+    redacted = F.concat(F.array_join(F.transform("openings", up_to), ""), rest)
+    row = F.col("row").withField("text", F.coalesce(redacted, "row.text"))
+    return laid_out.select(row.alias("row")).select("row.*")
+
+
+def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each labeler's accuracy, and the chance that each row of ``votes`` is personal data.
+
+    Labelers are taken to err independently, and to be no worse than chance.
+    """
+    cast = counts @ (votes != 0) + _PRIOR_RIGHT + _PRIOR_WRONG
+    accuracies = np.full(votes.shape[1], _PRIOR_RIGHT / (_PRIOR_RIGHT + _PRIOR_WRONG))
+    while True:
+        chances = sigmoid(votes @ np.log(accuracies / (1 - accuracies)))
+        right = (counts * chances) @ (votes > 0) + (counts * (1 - chances)) @ (votes < 0)
+        earlier, accuracies = accuracies, np.maximum((right + _PRIOR_RIGHT) / cast, 0.5)
+        if np.abs(accuracies - earlier).max() < 1e-7:
+            return accuracies, chances
+
+
+def _find(docs: DataFrame, carried: str, threshold: float) -> Findings:
+    matches = _matches(docs, carried)
+    found = checkpoint(matches.withColumn("row_no", F.monotonically_increasing_id()))
     votes = pii_labelers.votes()
     length_class = F.least(F.floor(F.log2(F.length("value"))), F.lit(_LENGTH_CLASSES - 1))
     candidates = checkpoint(
@@ -61,28 +116,13 @@ def find_personal_data(docs: DataFrame, threshold: float = THRESHOLD) -> Finding
     )
     reliabilities, logit = _fit(candidates, list(votes))
     spans = _accepted_spans(candidates.withColumn("probability", probability(logit)), threshold)
-    documents = found.select("row_no", "doc_id").join(spans, "row_no", "left")
+    documents = found.select("row_no", carried).join(spans, "row_no", "left")
     return Findings(
-        documents.select("doc_id", F.coalesce("spans", F.array()).alias("spans")), reliabilities
+        documents.select(carried, F.coalesce("spans", F.array()).alias("spans")), reliabilities
     )
 
 
-def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each labeler's accuracy, and the chance that each row of ``votes`` is personal data.
-
-    Labelers are taken to err independently, and to be no worse than chance.
-    """
-    cast = counts @ (votes != 0) + _PRIOR_RIGHT + _PRIOR_WRONG
-    accuracies = np.full(votes.shape[1], _PRIOR_RIGHT / (_PRIOR_RIGHT + _PRIOR_WRONG))
-    while True:
-        chances = sigmoid(votes @ np.log(accuracies / (1 - accuracies)))
-        right = (counts * chances) @ (votes > 0) + (counts * (1 - chances)) @ (votes < 0)
-        earlier, accuracies = accuracies, np.maximum((right + _PRIOR_RIGHT) / cast, 0.5)
-        if np.abs(accuracies - earlier).max() < 1e-7:
-            return accuracies, chances
-
-
-def _matches(docs: DataFrame) -> DataFrame:
+def _matches(docs: DataFrame, carried: str) -> DataFrame:
     """Each row's candidates, with their contexts and how far each moves its rule through the text.
 
     Splitting by a pattern gives the gaps between its matches, so no match is searched for again.
@@ -109,9 +149,9 @@ def _matches(docs: DataFrame) -> DataFrame:
         return F.transform(found, candidate)
 
     return (
-        docs.select("doc_id", "text", F.array(*values).alias("values"))
-        .select("doc_id", "values", F.array(*gaps).alias("gaps"))
-        .select("doc_id", F.flatten(F.transform("values", of_rule)).alias("candidates"))
+        docs.select(carried, "text", F.array(*values).alias("values"))
+        .select(carried, "values", F.array(*gaps).alias("gaps"))
+        .select(carried, F.flatten(F.transform("values", of_rule)).alias("candidates"))
     )
 
 

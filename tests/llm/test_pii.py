@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 
 from formulint.llm import queries
-from formulint.llm.pii import estimate_reliabilities, find_personal_data
+from formulint.llm.pii import estimate_reliabilities, find_personal_data, redact_personal_data
 from tests.llm import corpus
 from tests.llm.corpus import documents, in_order
 
@@ -122,5 +122,32 @@ def test_the_query_digests_the_base_spans_of_the_sample_corpus(spark, medium_dat
         assert row.spans == ",".join(listed + [f"secret:{m.start()}:{m.end()}" for m in secrets])
 
 
+def without_spans(text, spans):
+    pieces, done = [], 0
+    for start, kind, end in sorted((span.start, span.kind, span.end) for span in spans):
+        if start >= done:
+            pieces.append(f"{text[done:start]}[{kind.upper()}]")
+        done = max(done, end)
+    return text and "".join(pieces) + text[done:]
+
+
+def test_redaction_replaces_the_spans_and_nothing_else(spark):
+    rng = random.Random(1)
+    pieces = [*"a@. +\n😀\ufeff", "a@b.c", "10.0.0.1", "4111111111111111", "+378282246310005"]
+    texts = ["".join(rng.choices(pieces, k=rng.randrange(20))) for _ in range(1000)]
+    texts = ["é a@b.c, 10.0.0.1@b.c!", *texts, *ADDED, *corpus.ODD_TEXTS, "é a@b.c " * 30_000]
+    docs = documents(spark, [*enumerate(texts), (None, texts[0]), (None, texts[0])])
+    spans = dict(find_personal_data(docs).documents.collect())
+    docs = corpus.with_clashing_columns(docs)
+    redacted = redact_personal_data(docs)
+    assert redacted.dtypes == docs.dtypes
+    found = corpus.tuples(redacted.select("doc_id", "text"))
+    assert dict(found)[0] == "é [EMAIL], [EMAIL]!"
+    assert found == in_order(
+        (row.doc_id, without_spans(row.text, spans[row.doc_id])) for row in docs.collect()
+    )
+
+
 def test_an_empty_table_gives_no_rows(spark):
+    assert redact_personal_data(documents(spark, [])).collect() == []
     assert find_personal_data(documents(spark, [])).documents.collect() == []
