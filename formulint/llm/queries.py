@@ -18,7 +18,7 @@ from formulint.llm.decontamination import find_overlaps
 from formulint.llm.html_extraction import extract_main_text, fit_block_labeller
 from formulint.llm.jaccard_join import jaccard_join
 from formulint.llm.mixing import mix_sources
-from formulint.llm.pii import find_personal_data
+from formulint.llm.pii import find_personal_data, redact_personal_data
 from formulint.llm.pii_labelers import RULES
 from formulint.llm.quality import judge_quality
 from formulint.llm.sharding import assign_shards
@@ -115,6 +115,11 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def redacted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents with every span of personal data replaced by its kind."""
+    return redact_personal_data(read(spark, data_dir, "documents"))
+
+
 def token_totals(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
