@@ -9,7 +9,8 @@ from pyspark.sql import SparkSession
 
 # What a finished or an interrupted write leaves in an output's folder.
 _OUTPUT_ENTRIES = (
-    "{part-*,_SUCCESS,_temporary,_version,_made_from,_outdated,__magic*,.*.crc,.spark-staging-*}"
+    "{part-*,_SUCCESS,_temporary,_schema,_version,_made_from,_outdated,"
+    "__magic*,.*.crc,.spark-staging-*}"
 )
 
 
@@ -45,6 +46,18 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """Read a small UTF-8 file, if it is there."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        return None
+    stream = system.open(location)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()
+
+
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     """Give a file a name that is not taken."""
     system, location = _locate(spark, path)

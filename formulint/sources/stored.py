@@ -8,6 +8,7 @@ rename, so it is as safe on an object store as on a file system.
 from __future__ import annotations
 
 import hashlib
+import json
 from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +44,7 @@ class _Slots:
         """Write a version into a folder that is not in use."""
         folder = next(folder for folder in self._folders if folder not in in_use)
         write_parquet(df, folder)
+        filesystem.write_text(self._spark, f"{folder}/_schema", df.schema.json())
         filesystem.write_text(self._spark, f"{folder}/_version/{version}", "")
 
 
@@ -71,11 +73,17 @@ class StoredTable:
         return bool(self._copies.committed())
 
     def read(self) -> DataFrame:
-        """The current contents. The frame stays readable through one further replacement."""
+        """The current contents. The frame stays readable through one further replacement.
+
+        The schema is noted beside the files, which spares every reader a job to find it out.
+        """
         current = self._copies.latest()
         if not current:
             raise FileNotFoundError(f"No table is stored in {self.path}")
-        return self._spark.read.parquet(*current.values())
+        [folder] = current.values()
+        if noted := filesystem.read_text(self._spark, f"{folder}/_schema"):
+            return self._spark.read.schema(StructType.fromJson(json.loads(noted))).parquet(folder)
+        return self._spark.read.parquet(folder)
 
     def replace(self, df: DataFrame) -> None:
         """Make ``df`` the contents. If writing fails, the earlier contents stay current."""

@@ -240,3 +240,18 @@ def test_connection_details_come_from_settings_and_stay_out_of_logs(spark, confi
         "jdbc:mysql://db.example/shop", {"password": "not-a-real-password"}, 3
     )
     assert "password" not in repr(database)
+
+
+def test_a_stored_table_is_opened_without_a_job(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path))
+    table.replace(spark.range(1))
+    table.replace(spark.range(2).selectExpr("id AS `größe`", "array(struct('é' AS a)) AS nested"))
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    listeners = spark.sparkContext._jsc.sc().listenerBus()
+    listeners.waitUntilEmpty()
+    before = set(jobs())
+    contents = table.read()
+    listeners.waitUntilEmpty()
+    assert set(jobs()) <= before
+    assert contents.schema == spark.read.parquet(*contents.inputFiles()).schema
+    assert sorted(contents.collect()) == [(0, [("é",)]), (1, [("é",)])]
