@@ -6,13 +6,13 @@ from collections.abc import Callable, Mapping
 from functools import reduce
 from operator import add
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from formulint.functions.numbers import percent, pooled_t_test, sample_summary
 from formulint.models import linear, trees
 from formulint.models.features import LABEL, PREDICTION, SEED, draw, is_training, with_folds
+from formulint.models.forest import Forest
 from formulint.runtime import checkpoint, local_table, map_concurrently
 from formulint.sources.schemas import DOUBLE, INT, TEXT, schema_of
 
@@ -110,11 +110,11 @@ def validate_linear(table: DataFrame, folds: int = FOLDS) -> DataFrame:
 def compare_with_forest(
     training: DataFrame,
     folds: int = FOLDS,
-    fit_forest: Callable[[DataFrame], PipelineModel] = trees.grow_forest,
+    fit_forest: Callable[[DataFrame], Forest] = trees.grow_forest,
 ) -> DataFrame:
     """Validate the linear model and a forest on the same random folds, and t-test their errors."""
     shuffled = [draw("product_id", f"folds-{SEED}"), "product_id"]
-    folded = trees.lay_out(_whole_folds(training, shuffled, folds))
+    folded = trees.side_by_side(_whole_folds(training, shuffled, folds))
     linear_errors = checkpoint(regression_metrics(_linear_out_of_fold(folded), "fold_no"))
     scored = {
         "linear": linear_errors, "forest": _ensemble_errors(folded, linear_errors, fit_forest)
@@ -158,7 +158,7 @@ def _linear_out_of_fold(folded: DataFrame) -> DataFrame:
 
 
 def _ensemble_errors(
-    folded: DataFrame, like: DataFrame, fit: Callable[[DataFrame], PipelineModel]
+    folded: DataFrame, like: DataFrame, fit: Callable[[DataFrame], Forest]
 ) -> DataFrame:
     """The metrics of the folds in ``like``. Fits overlap, as one alone leaves cores idle."""
 

@@ -1,4 +1,4 @@
-"""Tree ensembles from MLlib, on the unscaled features. Category codes count as plain numbers.
+"""Tree ensembles on the unscaled features. Category codes count as plain numbers.
 
 Both take rows with the features and the label, and return a model that adds ``predicted_rating``
 to any rows with the features.
@@ -11,10 +11,11 @@ from collections.abc import Sequence
 
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from formulint.models import forest
 from formulint.models.features import FEATURES, LABEL, PREDICTION, SEED
 from formulint.runtime import checkpoint
 
@@ -23,30 +24,34 @@ MIN_ROWS_PER_TASK = 4_000
 MAX_ROWS_PER_TASK = 250_000
 TASKS_FOR_SMALL_TABLES = 8
 
+# All other features follow from these, and never fall as the last one rises.
+_LIKENESS = (
+    "product_type_encoded", "brand_encoded", "restricted_ingredient_count", "cmr_count", "price_usd"
+)
 
-def fit_forest(training: DataFrame, **sizes: int) -> PipelineModel:
+
+def fit_forest(training: DataFrame, **sizes: int) -> forest.Forest:
     """``grow_forest`` on rows in any layout."""
-    return grow_forest(lay_out(training), **sizes)
+    return grow_forest(side_by_side(training), **sizes)
 
 
 def grow_forest(
     laid_out: DataFrame, trees: int = 100, depth: int = 10, seed: int = SEED
-) -> PipelineModel:
+) -> forest.Forest:
     """Average trees that grow on bootstrap samples and may use every feature at every split.
 
-    The rows are the result of ``lay_out``, or a selection of it.
+    The rows are the result of ``side_by_side``, or a selection of it.
     """
-    forest = RandomForestRegressor(
-        labelCol=LABEL,
-        predictionCol=PREDICTION,
-        numTrees=trees,
-        maxDepth=depth,
-        featureSubsetStrategy="all",
-        seed=seed,
-        cacheNodeIds=True,
-        maxMemoryInMB=64,
-    )
-    return _fit(forest, laid_out)
+    return forest.grow(laid_out, trees, depth, seed)
+
+
+def side_by_side(rows: DataFrame) -> DataFrame:
+    """Sort like products together, so that tasks can add them up before anything is shuffled.
+
+    The id comes last in the order, which spreads a very common kind of product over several tasks.
+    """
+    ranges = rows.repartitionByRange(_tasks_for(rows), *_LIKENESS, "product_id")
+    return checkpoint(ranges.sortWithinPartitions(*_LIKENESS))
 
 
 def fit_boosting(
@@ -87,10 +92,14 @@ def lay_out(rows: DataFrame, key: Sequence[str] = ("product_id",)) -> DataFrame:
     an executor is lost. Similar rows are put side by side: they reach the same nodes, which stay in
     the CPU's cache.
     """
+    tasks = _tasks_for(rows)
+    return checkpoint(rows.repartition(tasks, *key).sortWithinPartitions(*FEATURES, *key))
+
+
+def _tasks_for(rows: DataFrame) -> int:
     size = max(rows.count(), 1)
     worthwhile_tasks = min(TASKS_FOR_SMALL_TABLES, math.ceil(size / MIN_ROWS_PER_TASK))
-    tasks = max(worthwhile_tasks, math.ceil(size / MAX_ROWS_PER_TASK))
-    return checkpoint(rows.repartition(tasks, *key).sortWithinPartitions(*FEATURES, *key))
+    return max(worthwhile_tasks, math.ceil(size / MAX_ROWS_PER_TASK))
 
 
 def _fit(estimator: Estimator, laid_out: DataFrame) -> PipelineModel:
