@@ -7,6 +7,7 @@ import threading
 from collections.abc import Callable
 from datetime import datetime, timezone
 from functools import cached_property
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +21,9 @@ from formulint.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
+GZIP_SETTING = "spark.formulint.csv.gzipAboveInputBytes"
+GZIP_ABOVE_INPUT_BYTES = 8 * 2**20
+
 RAW_TABLES = {A: schemas.CATALOG_A, B: schemas.CATALOG_B}
 _LISTINGS = {A: catalogs.listings_a, B: catalogs.listings_b}
 _ITEMS = {A: catalogs.items_a, B: catalogs.items_b}
@@ -179,8 +183,16 @@ class Outputs:
         return self.spark.read.parquet(path)
 
     def write_clean(self, df: DataFrame, name: str) -> None:
-        """Replace one of the cleaned CSV outputs."""
-        csv_files.write_csv(df.select(schemas.CLEAN_OUTPUTS[name].names), self.path(name))
+        """Replace one of the cleaned CSV outputs.
+
+        Each ingredient repeats its product's columns, which makes the text some twenty times as
+        large as a Parquet input. It is gzipped, unless it is small enough to be opened by hand.
+        """
+        limit = int(self.spark.conf.get(GZIP_SETTING, str(GZIP_ABOVE_INPUT_BYTES)))
+        sizes = (filesystem.file_size(self.spark, uri) for uri in df.inputFiles())
+        is_large = any(total > limit for total in accumulate(sizes))
+        rows = df.select(schemas.CLEAN_OUTPUTS[name].names)
+        csv_files.write_csv(rows, self.path(name), gzip=is_large)
 
     def read_clean(self, name: str) -> DataFrame:
         """What ``write_clean`` wrote, with empty text and null told apart."""

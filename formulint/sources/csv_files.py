@@ -32,6 +32,9 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# The fastest level already removes what neighbouring records repeat.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+
 # Spark counts the fields of a record only if it parses all of them.
 _STRICT = {"mode": "FAILFAST", "columnPruning": False, "enforceSchema": False}
 
@@ -66,14 +69,17 @@ def read_csv(
     return reader.csv(path, schema)
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> int:
+def write_csv(df: DataFrame, path: str, mode: str = "overwrite", *, gzip: bool = False) -> int:
     """Write CSV with a header, quoting only where needed, and return the number of records.
 
-    The part files of a sorted frame, taken in name order, are sorted too.
+    The part files of a sorted frame, taken in name order, are sorted too. With ``gzip`` they end
+    in ``.csv.gz``, which ``read_csv`` unpacks by itself.
     """
     filesystem.check_replaceable(df.sparkSession, path)
     written = Observation()
     writer = df.observe(written, F.count("*").alias("rows")).write
+    if gzip:
+        writer = writer.options(**_GZIP)
     writer.options(**_DIALECT, maxRecordsPerFile=RECORDS_PER_FILE).csv(path, mode)
     return written.get["rows"]
 

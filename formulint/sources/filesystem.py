@@ -30,6 +30,12 @@ def file_sizes(spark: SparkSession, folder: str, pattern: str = "*") -> dict[str
     return {entry.getPath().getName(): entry.getLen() for entry in _list(spark, folder, pattern)}
 
 
+def file_size(spark: SparkSession, uri: str) -> int:
+    """The bytes of a file that is named by a URI, as in ``DataFrame.inputFiles``."""
+    system, location = _locate(spark, spark._jvm.java.net.URI(uri))
+    return system.getFileStatus(location).getLen()
+
+
 def check_replaceable(spark: SparkSession, folder: str) -> None:
     """Refuse to have an output replace a folder that holds anything but an earlier output."""
     if len(_list(spark, folder, "*")) > len(_list(spark, folder, _OUTPUT_ENTRIES)):
@@ -76,6 +82,6 @@ def _hadoop_class(spark: SparkSession, name: str) -> JavaClass:
     return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def _locate(spark: SparkSession, path: str | JavaObject) -> tuple[JavaObject, JavaObject]:
     location = _hadoop_class(spark, "Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
