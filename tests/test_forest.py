@@ -65,19 +65,23 @@ def test_products_of_one_cell_are_drawn_one_by_one_and_anew_for_each_tree():
     assert sizes.var() == pytest.approx(1000, rel=0.1)
 
 
-@pytest.mark.parametrize("limit", [1, 50])
-def test_large_nodes_are_split_across_tasks_into_the_same_trees(experiment, monkeypatch, limit):
-    expected = trees.fit_forest(experiment.training, trees=3, depth=5)
-    grow_subtree = forest._grow_subtree
+def refuse_more_cells(monkeypatch, limit):
+    """Fail any task that is given more than ``limit`` cells to grow a subtree from."""
+    grow_subtree, cell_bytes = forest._grow_subtree, forest._CELL.itemsize
 
     def within_limit(node, shares, depth):
         if len(shares) > limit * cell_bytes:
             raise MemoryError("too many cells for one task")
         return grow_subtree(node, shares, depth)
 
-    cell_bytes = forest._CELL.itemsize
-    monkeypatch.setattr(forest, "MAX_CELLS_PER_TASK", limit)
     monkeypatch.setattr(forest, "_grow_subtree", within_limit)
+
+
+@pytest.mark.parametrize("limit", [1, 50])
+def test_large_nodes_are_split_across_tasks_into_the_same_trees(experiment, monkeypatch, limit):
+    expected = trees.fit_forest(experiment.training, trees=3, depth=5)
+    monkeypatch.setattr(forest, "MAX_CELLS_PER_TASK", limit)
+    refuse_more_cells(monkeypatch, limit)
     found = trees.grow_forest(experiment.training.repartition(3), trees=3, depth=5)
     for tree, other in zip(found.trees, expected.trees, strict=True):
         splits = ["id", "feature", "cut", "open_cells"]
@@ -110,3 +114,12 @@ def test_deeper_trees_cost_cross_validation_no_further_passes(spark, experiment)
         return jobs_of(spark, partial(evaluation.compare_with_forest, experiment.training, 2, fit))
 
     assert jobs(depth=8) == jobs(depth=1)
+
+
+@pytest.mark.parametrize("size", [2_000, 40_000])
+def test_what_a_task_reads_for_a_tree_does_not_grow_with_the_products(spark, monkeypatch, size):
+    refuse_more_cells(monkeypatch, 200)
+    predictions = Experiment(catalog(spark, size)).predictions("forest")
+    metrics = evaluation.regression_metrics(predictions).first()
+    assert metrics.test_count == size
+    assert metrics.r2 > 0.95
