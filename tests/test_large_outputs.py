@@ -9,7 +9,7 @@ import random
 
 import pytest
 
-from formulint.plans import folders, publishing
+from formulint.plans import folders, overview, publishing
 from formulint.sources import schemas
 from tests.helpers import SqlResults, assert_matches_definition, csv_records, land
 from tests.samples import WATCHLIST, listing_a, listing_b
@@ -56,3 +56,10 @@ def test_large_clean_files_are_gzipped_with_the_same_records(
     publishing.prepare_catalog_a(spark, str(large_catalog), str(tmp_path))
     assert sorted(packed, key=str) == sorted(csv_records(tmp_path / "catalog_a_clean"), key=str)
     assert len(packed) == 3000
+
+
+def test_charts_are_built_from_gzipped_ingredient_files(spark, large_catalog, tmp_path):
+    for data_dir in (large_catalog, tmp_path / "no inputs"):
+        charts = overview.build_chart_data(spark, str(data_dir), str(tmp_path))
+        assert_matches_definition(charts, SqlResults(large_catalog), "build_chart_data")
+    assert len(packed_records(tmp_path / "catalog_a_clean")) == 3000
