@@ -8,9 +8,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from formulint.models import evaluation, forest, trees
+from formulint.models import evaluation, forest, training, trees
 from formulint.models.features import FEATURES, LABEL, PREDICTION
 from formulint.models.training import Experiment
+from formulint.plans import modelling
+from formulint.sources.stored import StoredTable
 
 
 def catalog(spark, size):
@@ -123,3 +125,14 @@ def test_what_a_task_reads_for_a_tree_does_not_grow_with_the_products(spark, mon
     metrics = evaluation.regression_metrics(predictions).first()
     assert metrics.test_count == size
     assert metrics.r2 > 0.95
+
+
+def test_training_all_models_gives_a_tree_task_only_cell_totals(spark, monkeypatch, tmp_path):
+    StoredTable(spark, str(tmp_path / "products_a")).replace(catalog(spark, 20_000))
+    refuse_more_cells(monkeypatch, 200)
+    monkeypatch.setitem(training.TREE_MODELS, "boosting", partial(trees.fit_boosting, trees=1))
+    ranked = modelling.train_rating_models(spark, str(tmp_path)).collect()
+    board = {row.model: row for row in ranked}
+    assert set(board) == set(training.MODELS)
+    assert board["forest"].test_count == board["linear"].test_count
+    assert board["forest"].r2 > 0.95 > board["linear"].r2
