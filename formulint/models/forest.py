@@ -35,6 +35,8 @@ _NODE = np.dtype(
     [("id", "i8"), ("feature", "u1"), ("cut", "u1"), ("value", "f8"), ("open_cells", "i8")]
 )
 _NO_CUT = BINS
+# What some rows add to the leaves that they reach, by tree and node.
+_Shares = dict[tuple[int, int], np.ndarray]
 
 # Gains this close count as equal and the first is taken, so the order of adding decides no split.
 _TIE = 1e-6
@@ -78,8 +80,8 @@ def grow(products: DataFrame, trees: int, depth: int, seed: int) -> Forest:
     root = np.array([(1, 0, _NO_CUT, mean, cells)], _NODE)
     forest = Forest(edges, [root] * trees, (low, high))
     while any(tree["open_cells"].max() > MAX_CELLS_PER_TASK for tree in forest.trees):
-        forest = _extend(forest, rows, depth, MAX_CELLS_PER_TASK, _node_histograms, _split_once)
-    return _extend(forest, rows, depth, 0, np.asarray, _grow_subtree)
+        forest = _extend(forest, rows, depth, MAX_CELLS_PER_TASK, _task_histograms, _split_once)
+    return _extend(forest, rows, depth, 0, iter, _grow_subtree)
 
 
 def _count_cells(rows: DataFrame, edges: Sequence[np.ndarray]) -> int:
@@ -95,38 +97,38 @@ def _extend(
     rows: DataFrame,
     depth: int,
     over_cells: int,
-    summarise: Callable[[np.ndarray], np.ndarray],
+    summarise: Callable[[Iterator[_Shares]], Iterator[_Shares]],
     build: Callable[[int, bytes, int], np.ndarray],
 ) -> Forest:
     """In one pass, replace each leaf with more than ``over_cells`` open cells by new nodes.
 
     Tasks ``summarise`` their share of a leaf's cells, and ``build`` gets all those summaries.
     """
+    tasks = _deal_out(forest, over_cells, rows.sparkSession.sparkContext.defaultParallelism)
+    if not tasks:
+        return forest
+
+    def open_cells(batch: pa.RecordBatch) -> _Shares:
+        return {
+            (number, node): part
+            for number, cells in enumerate(_bootstrap_cells(batch, forest))
+            for node, part in _by_leaf(forest.trees[number], cells, over_cells)
+        }
 
     def shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [
-                (number, node, summarise(part).tobytes())
-                for number, cells in enumerate(_bootstrap_cells(batch, forest))
-                for node, part in _by_leaf(forest.trees[number], cells, over_cells)
-            ]
-            if found:
-                yield pa.record_batch(list(map(list, zip(*found))), ["tree", "node", "share"])
+        for summaries in filter(None, summarise(map(open_cells, batches))):
+            found = [(tasks[leaf], *leaf, share.tobytes()) for leaf, share in summaries.items()]
+            yield pa.record_batch(list(map(list, zip(*found))), ["task", "tree", "node", "share"])
 
     def nodes(group: pa.Table) -> pa.Table:
         built = build(group["node"][0].as_py(), b"".join(group["share"].to_pylist()), depth)
         return pa.table({"tree": group["tree"][:1], "nodes": [built.tobytes()]})
 
-    sizes = np.concatenate([tree["open_cells"] for tree in forest.trees])
-    sizes = np.minimum(sizes[sizes > over_cells], MAX_CELLS_PER_TASK)
-    if not len(sizes):
-        return forest
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, len(sizes)), math.ceil(sizes.sum() / MAX_CELLS_PER_TASK))
     built = (
-        rows.mapInArrow(shares, "tree long, node long, share binary")
-        .repartition(tasks, "tree", "node")
-        .groupBy("tree", "node")
+        rows.mapInArrow(shares, "task long, tree long, node long, share binary")
+        .withColumn("task", F.col("task").cast("int"))
+        .repartitionById(max(tasks.values()) + 1, "task")
+        .groupBy("task", "tree", "node")
         .applyInArrow(nodes, "tree long, nodes binary")
     )
     parts = [[tree] for tree in forest.trees]
@@ -135,6 +137,22 @@ def _extend(
     return Forest(forest.edges, list(map(_latest, parts)), forest.label_range)
 
 
+def _deal_out(forest: Forest, over_cells: int, cores: int) -> dict[tuple[int, int], int]:
+    """The task of each open leaf, by tree and node. A hash would pile large leaves on one task."""
+    sizes = {
+        (number, int(leaf["id"])): int(leaf["open_cells"])
+        for number, tree in enumerate(forest.trees)
+        for leaf in tree[tree["open_cells"] > over_cells]
+    }
+    room = min(MAX_CELLS_PER_TASK, math.ceil(sum(sizes.values()) / cores))
+    tasks, task, load = {}, 0, 0
+    for leaf, size in sizes.items():
+        if load and load + size > room:
+            task, load = task + 1, 0
+        tasks[leaf], load = task, load + size
+    return tasks
+
+
 def _edges(sample: np.ndarray) -> np.ndarray:
     """Midpoints between sampled values: all if they are few, else those at the quantiles."""
     values, counts = np.unique(sample, return_counts=True)
@@ -221,6 +239,15 @@ def _node_histograms(cells: np.ndarray) -> np.ndarray:
     return _histograms(cells["bins"].T, figures, np.zeros(len(cells), int), 1)
 
 
+def _task_histograms(batches: Iterator[_Shares]) -> Iterator[_Shares]:
+    """One set of histograms per leaf, however many batches the task reads."""
+    sums: _Shares = {}
+    for shares in batches:
+        for leaf, cells in shares.items():
+            sums[leaf] = sums.get(leaf, 0) + _node_histograms(cells)
+    yield sums
+
+
 def _split_once(node: int, shares: bytes, depth: int) -> np.ndarray:
     """A node and its children, from the ``_node_histograms`` of all its cells."""
     sums = np.frombuffer(shares).reshape(-1, 3, 1, len(FEATURES), BINS).sum(axis=0)

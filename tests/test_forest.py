@@ -136,3 +136,33 @@ def test_training_all_models_gives_a_tree_task_only_cell_totals(spark, monkeypat
     assert set(board) == set(training.MODELS)
     assert board["forest"].test_count == board["linear"].test_count
     assert board["forest"].r2 > 0.95 > board["linear"].r2
+
+
+def refuse_more_bytes(monkeypatch, step, limit):
+    """Fail any task whose nodes together bring more than ``limit`` bytes to a step."""
+    build, sizes = getattr(forest, step), []
+
+    def within_limit(node, shares, depth):
+        # Every task unpacks a copy of the list of its own.
+        sizes.append(len(shares))
+        if sum(sizes) > limit:
+            raise MemoryError("too many bytes for one task")
+        return build(node, shares, depth)
+
+    monkeypatch.setattr(forest, step, within_limit)
+
+
+def test_all_subtrees_of_a_task_together_stay_within_its_cells(experiment, monkeypatch):
+    monkeypatch.setattr(forest, "MAX_CELLS_PER_TASK", 200)
+    refuse_more_bytes(monkeypatch, "_grow_subtree", 200 * forest._CELL.itemsize)
+    model = trees.fit_forest(experiment.training, trees=12, depth=2)
+    assert [len(tree) for tree in model.trees] == [7] * 12
+
+
+def test_a_large_node_gets_one_histogram_from_each_task(experiment, configure, monkeypatch):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+    monkeypatch.setattr(forest, "MAX_CELLS_PER_TASK", 100)
+    histogram = forest._node_histograms(np.zeros(1, forest._CELL))
+    refuse_more_bytes(monkeypatch, "_split_once", 2 * histogram.nbytes)
+    model = trees.grow_forest(experiment.training.repartition(2), trees=1, depth=1)
+    assert model.trees[0]["id"].tolist() == [1, 2, 3]
