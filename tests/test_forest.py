@@ -166,3 +166,14 @@ def test_a_large_node_gets_one_histogram_from_each_task(experiment, configure, m
     refuse_more_bytes(monkeypatch, "_split_once", 2 * histogram.nbytes)
     model = trees.grow_forest(experiment.training.repartition(2), trees=1, depth=1)
     assert model.trees[0]["id"].tolist() == [1, 2, 3]
+
+
+def test_training_all_models_keeps_each_tree_task_within_its_cells(spark, monkeypatch, tmp_path):
+    StoredTable(spark, str(tmp_path / "products_a")).replace(catalog(spark, 3000))
+    monkeypatch.setattr(forest, "MAX_CELLS_PER_TASK", 1800)
+    refuse_more_bytes(monkeypatch, "_grow_subtree", 1800 * forest._CELL.itemsize)
+    monkeypatch.setitem(training.TREE_MODELS, "boosting", partial(trees.fit_boosting, trees=1))
+    ranked = modelling.train_rating_models(spark, str(tmp_path)).orderBy("place").collect()
+    assert {row.model for row in ranked} == set(training.MODELS)
+    assert ranked[0].model == "forest"
+    assert ranked[0].r2 > 0.95
