@@ -223,6 +223,11 @@ def drop_reason_b() -> Column:
     return F.when(gives_no_item, "placeholder").when(~B.has_key(), "no_key")
 
 
+def parsed_lists(raw: DataFrame, catalog: Catalog) -> DataFrame:
+    """The costly step that a catalog's listings and its items are both built on."""
+    return listings_a(raw) if catalog == A else _with_pieces_b(raw)
+
+
 def _with_pieces_b(raw: DataFrame) -> DataFrame:
     split = raw.where(~is_placeholder_list("ingredients")).select(
         "row_id",

@@ -148,6 +148,19 @@ class Inputs:
         return StoredTable(self.spark, f"{self.data_dir}/{product_table_name(catalog)}")
 
 
+class SharedInputs(Inputs):
+    """``Inputs`` for a job that uses a catalog twice: all its frames start from one raw frame."""
+
+    def __init__(self, spark: SparkSession, data_dir: str) -> None:
+        super().__init__(spark, data_dir)
+        self._raw: dict[Catalog, DataFrame] = {}
+
+    def raw(self, catalog: Catalog) -> DataFrame:
+        if catalog not in self._raw:
+            self._raw[catalog] = super().raw(catalog)
+        return self._raw[catalog]
+
+
 class Outputs:
     """Where each output lives under an output folder, and the format that it has."""
 
@@ -182,14 +195,15 @@ class Outputs:
             table.derive(path, lambda rows: write_parquet(search.build_index(rows, catalog), path))
         return self.spark.read.parquet(path)
 
-    def write_clean(self, df: DataFrame, name: str) -> None:
+    def write_clean(self, df: DataFrame, name: str, source: DataFrame | None = None) -> None:
         """Replace one of the cleaned CSV outputs.
 
         Each ingredient repeats its product's columns, which makes the text some twenty times as
         large as a Parquet input. It is gzipped, unless it is small enough to be opened by hand.
+        A frame that is read from a cache names no input files, so it needs its ``source``.
         """
         limit = int(self.spark.conf.get(GZIP_SETTING, str(GZIP_ABOVE_INPUT_BYTES)))
-        sizes = (filesystem.file_size(self.spark, uri) for uri in df.inputFiles())
+        sizes = (filesystem.file_size(self.spark, uri) for uri in (source or df).inputFiles())
         is_large = any(total > limit for total in accumulate(sizes))
         rows = df.select(schemas.CLEAN_OUTPUTS[name].names)
         csv_files.write_csv(rows, self.path(name), gzip=is_large)

@@ -10,9 +10,15 @@ from pyspark.sql import functions as F
 
 from formulint.functions.numbers import total
 from formulint.operators import screening, updates
-from formulint.operators.catalogs import CATALOGS, A, B, Catalog, listings_b
-from formulint.plans.folders import Inputs, Outputs, dashboard_name, product_table_name
-from formulint.runtime import checkpoint, map_concurrently, run_concurrently, spread
+from formulint.operators.catalogs import CATALOGS, A, B, Catalog, listings_b, parsed_lists
+from formulint.plans.folders import (
+    Inputs,
+    Outputs,
+    SharedInputs,
+    dashboard_name,
+    product_table_name,
+)
+from formulint.runtime import checkpoint, computed_once, map_concurrently, run_concurrently, spread
 from formulint.sources import csv_files, landed_csv, schemas
 from formulint.sources.database import Database
 from formulint.sources.stored import StoredTable
@@ -88,30 +94,31 @@ def screen_and_publish(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     The outputs are the three cleaned inputs as CSV, and each catalog's products as a stored table
     with its search index and as a dashboard export. All inputs are checked before the first output
-    is touched.
+    is touched. A catalog is read and parsed once, for both its cleaned file and its products.
     """
-    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
+    inputs, outputs = SharedInputs(spark, data_dir), Outputs(spark, out_dir)
     cleaned = {
         "watchlist_clean": inputs.watchlist,
         "catalog_a_clean": inputs.items(A),
         "catalog_b_clean": inputs.items(B),
     }
 
-    def publish_clean(name: str) -> dict[str, DataFrame]:
-        outputs.write_clean(cleaned[name], name)
-        return {name: outputs.read_clean(name)}
-
-    def publish_products(catalog: Catalog) -> dict[str, DataFrame]:
-        products = store_products(inputs, outputs, catalog)
+    def publish_catalog(catalog: Catalog) -> dict[str, DataFrame]:
+        raw, name = inputs.raw(catalog), f"catalog_{catalog.label}_clean"
+        # Run side by side, each of the two steps would parse what the other has not finished.
+        with computed_once(parsed_lists(raw, catalog)):
+            outputs.write_clean(cleaned[name], name, source=raw)
+            products = store_products(inputs, outputs, catalog)
         outputs.write_dashboard(catalog)
         outputs.search_index(catalog)
         export = outputs.read_dashboard(catalog)
         return {dashboard_name(catalog): export, product_table_name(catalog): products}
 
-    steps = [partial(publish_clean, name) for name in cleaned]
-    steps += [partial(publish_products, catalog) for catalog in CATALOGS]
-    published = (item for result in run_concurrently(spark, steps) for item in result.items())
-    return reduce(DataFrame.unionByName, (_output_summary(*item) for item in published))
+    steps = [partial(publish_catalog, catalog) for catalog in CATALOGS]
+    steps += [partial(outputs.write_clean, cleaned["watchlist_clean"], "watchlist_clean")]
+    products_a, products_b, _ = run_concurrently(spark, steps)
+    published = {name: outputs.read_clean(name) for name in cleaned} | products_a | products_b
+    return reduce(DataFrame.unionByName, (_output_summary(*item) for item in published.items()))
 
 
 def _output_summary(name: str, rows: DataFrame) -> DataFrame:

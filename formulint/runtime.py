@@ -8,13 +8,14 @@ import sys
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import partial
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark import cloudpickle, inheritable_thread_target
+from pyspark import StorageLevel, cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -84,6 +85,20 @@ def checkpoint_and_release(df: DataFrame) -> DataFrame:
     return checkpoint(releasing)
 
 
+@contextmanager
+def computed_once(df: DataFrame) -> Iterator[None]:
+    """Within the block, frames that are built on ``df`` share one computation of it.
+
+    The first action leaves the rows on the executors' disks, so they need not fit in memory. The
+    lineage stays, and what a lost executor held is computed again.
+    """
+    df.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield
+    finally:
+        df.unpersist()
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session's shuffles start with."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
