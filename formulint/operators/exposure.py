scraped_ingredient_coverage: shuffle each list once, not name by name

Symptom: Counting the products of each ingredient shuffled more than four times the bytes of the input.
Evidence: The distinct count sent one row per product and name, 11.6 million rows that made up 260 of the 264 MB shuffled for 0.06 GB of input.
Fix: Each list travels to its product as one text, and tasks count the names of their own products. A scan of the key columns finds products with very many listings, at most 20,000, whose lists stay spread over the tasks.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 956 -> 678 s, shuffle 3.16 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.56 GB, longest task 41 -> 27 s, peak JVM execution memory of a task 872 -> 183 MB; at 6 GB of input CPU 5765 -> 2773 s, shuffle 13.25 -> 6.06 GB, spill 8.97 -> 0.00 GB, read 3.11 -> 3.34 GB, longest task 113 -> 45 s, peak JVM execution memory of a task 1174 -> 224 MB; with hot keys, at 1 GB of input CPU 1052 -> 690 s, shuffle 3.13 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.56 GB, longest task 49 -> 26 s, peak JVM execution memory of a task 872 -> 183 MB.

@@ -18,6 +18,11 @@ from formulint.runtime import checkpoint
 
 LIST_SEPARATOR = " | "
 
+# A product is hot if it has more listings than this, and is among so many with the most. Any other
+# product has few listings, or at most one part in that many of them all.
+_HOT_ABOVE_LISTINGS = 64
+_MAX_HOT_PRODUCTS = 20_000
+
 
 def _keyed_hits(listings: DataFrame, catalog: Catalog, matcher: Matcher) -> DataFrame:
     return matcher.find_hits(listings.where(catalog.has_key()), ["row_id"])
@@ -136,28 +141,57 @@ def substance_reach(sheet: DataFrame, listings_a: DataFrame, matcher: Matcher) -
     return substances.join(exposed, "component", "left").drop("component").fillna(0)
 
 
-def product_counts(listings: DataFrame, catalog: Catalog) -> DataFrame:
-    """Per ingredient, restricted or not, the number of products that hold it."""
-    held = listings.where(catalog.has_key()).select(
-        *catalog.key, F.explode(F.array_distinct("ingredients")).alias("ingredient")
+def product_counts(
+    listings: DataFrame, catalog: Catalog, raw: DataFrame | None = None
+) -> DataFrame:
+    """Per named ingredient, restricted or not, the number of products that hold it.
+
+    Lists are shuffled to their product as comma-separated text, not name by name, and each task
+    then counts the names of its own products. The lists of a hot product stay apart, and only its
+    names need a distinct count. Given the ``raw`` catalog, finding those products parses nothing.
+    """
+    key, names = list(catalog.key), F.col("ingredients")
+    text = F.when(F.exists(names, F.isnotnull), F.array_join(names, ","))
+    lists = listings.where(catalog.has_key()).select(*key, text.alias("text"))
+    hot = F.broadcast(_hot_products(raw or listings, catalog))
+    merged = (
+        lists.join(hot, key, "left")
+        .groupBy(*key, F.when(F.col("is_hot"), F.xxhash64("text")).alias("part"))
+        .agg(F.collect_set("text").alias("texts"))
     )
-    products = F.count_distinct(*catalog.key).alias(f"products_{catalog.label}")
-    return held.groupBy("ingredient").agg(products)
+    all_names = F.flatten(F.transform("texts", lambda each: F.split(each, ",")))
+    held = merged.select(
+        F.when(F.col("part").isNotNull(), F.struct(*key)).alias("hot_product"),
+        F.explode(F.array_distinct(all_names)).alias("ingredient"),
+    )
+    products = F.count_if(F.col("hot_product").isNull()) + F.count_distinct("hot_product")
+    return held.groupBy("ingredient").agg(products.alias(f"products_{catalog.label}"))
+
+
+def _hot_products(rows: DataFrame, catalog: Catalog) -> DataFrame:
+    sizes = rows.where(catalog.has_key()).groupBy(*catalog.key).count()
+    hot = sizes.where(F.col("count") > _HOT_ABOVE_LISTINGS).orderBy(F.desc("count"), *catalog.key)
+    return hot.limit(_MAX_HOT_PRODUCTS).select(*catalog.key, F.lit(True).alias("is_hot"))
 
 
 def link_coverage(
-    links: DataFrame, listings: dict[Catalog, DataFrame], matcher: Matcher
+    links: DataFrame,
+    listings: dict[Catalog, DataFrame],
+    matcher: Matcher,
+    raw: dict[Catalog, DataFrame] | None = None,
 ) -> DataFrame:
     """Per scraped ingredient: its pages, its watchlist status and its products in each catalog.
 
-    Every side is counted before the joins, so a ubiquitous ingredient is one row in them.
+    Every side is counted before the joins, so a ubiquitous ingredient is one row in them. ``raw``
+    holds the catalogs that the listings come from, for ``product_counts``.
     """
     pages = links.groupBy("ingredient").agg(F.count("*").alias("page_count"))
     coverage = matcher.flag_items(pages).withColumnsRenamed(
         {"restricted_ingredient": "is_restricted", "cmr": "is_cmr"}
     )
     for catalog, rows in listings.items():
-        coverage = coverage.join(product_counts(rows, catalog), "ingredient", "left")
+        counts = product_counts(rows, catalog, raw[catalog] if raw else None)
+        coverage = coverage.join(counts, "ingredient", "left")
     return coverage.fillna(0)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from formulint.operators import exposure, screening, watchlist
 from formulint.operators.catalogs import CATALOGS, A, Catalog
 from formulint.operators.matching import build_matcher
-from formulint.plans.folders import Inputs
+from formulint.plans.folders import Inputs, SharedInputs
 from formulint.runtime import map_concurrently
 from formulint.sources import feed, landed_csv, schemas
 
@@ -58,9 +58,10 @@ def substance_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scraped_ingredient_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each scraped ingredient is restricted, and its products in each catalog."""
-    inputs = Inputs(spark, data_dir)
+    inputs = SharedInputs(spark, data_dir)
     listings = dict(zip(CATALOGS, map_concurrently(spark, inputs.listings, CATALOGS)))
-    return exposure.link_coverage(inputs.ingredient_links(), listings, inputs.matcher)
+    raw = {catalog: inputs.raw(catalog) for catalog in CATALOGS}
+    return exposure.link_coverage(inputs.ingredient_links(), listings, inputs.matcher, raw)
 
 
 def watchlist_revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -90,6 +90,21 @@ def plan_of(df: DataFrame, mode: str = "simple") -> str:
     return printed.getvalue()
 
 
+def shuffles_of(df: DataFrame) -> list[tuple[list[str], int]]:
+    """Run a frame, and give the columns and the number of rows of each shuffle in its plan."""
+    df.collect()
+    found, nodes = [], [df._jdf.queryExecution().executedPlan().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName().endswith("QueryStage"):
+            node = node.plan()
+        if node.nodeName() == "Exchange":
+            rows = node.metrics().apply("shuffleRecordsWritten").value()
+            found.append((list(node.schema().fieldNames()), rows))
+        nodes += (node.children().apply(number) for number in range(node.children().size()))
+    return found
+
+
 def assert_rows(
     actual: DataFrame | Iterable[Sequence],
     expected: DataFrame | Iterable[Sequence],

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 import pytest
 
 from formulint.operators import audit, catalogs, exposure, watchlist
 from formulint.operators.catalogs import A, B
 from formulint.operators.matching import build_matcher
 from formulint.sources import schemas
-from tests.helpers import assert_rows, frame
+from tests.helpers import assert_rows, frame, shuffles_of
 from tests.samples import WATCHLIST, listing_a, listing_b
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
@@ -84,6 +86,49 @@ def test_coverage_counts_a_product_once_and_an_unused_name_as_zero(spark, matche
     assert_rows(coverage, [("ZETA", 2, 1, 1, 1, 1), ("WAX", 1, 0, 0, 0, 0)])
 
 
+NAMES = ["".join(letters) for letters in product("ABCDEFG", repeat=3)]
+
+
+def test_counting_products_shuffles_lists_not_their_names(spark):
+    rows = [listing_a(f"P{number}", str(NAMES[:30])) for number in range(1000)]
+    counts = exposure.product_counts(listings_a(spark, *rows), A)
+    assert max(size for _, size in shuffles_of(counts)) <= len(rows)
+    assert_rows(counts, [(name, len(rows)) for name in NAMES[:30]])
+
+
+@pytest.mark.parametrize("most_hot", [1, 20_000])
+def test_products_with_many_different_lists_count_once(spark, monkeypatch, most_hot):
+    monkeypatch.setattr(exposure, "_MAX_HOT_PRODUCTS", most_hot)
+    sizes = {"hottest": 300, "hot": 100, "repeated": 10, "single": 1}
+    rows = [listing_a(key, f"['Wax, {name}']") for key in sizes for name in NAMES[: sizes[key]]]
+    raw = frame(spark, schemas.CATALOG_A, rows)
+    counts = exposure.product_counts(catalogs.listings_a(raw), A, raw)
+    expected = [(NAMES[n], sum(n < size for size in sizes.values())) for n in range(300)]
+    assert_rows(counts, [*expected, ("WAX", 4)])
+
+
+def test_the_lists_of_a_hot_product_are_not_merged_in_one_row(spark):
+    rows = [listing_a("hot", f"['Wax, {name}']") for name in NAMES]
+    counts = exposure.product_counts(listings_a(spark, *rows), A)
+    by_product = [size for columns, size in shuffles_of(counts) if "product_id" in columns]
+    assert max(by_product) == len(rows)
+
+
+def test_coverage_tells_blank_lists_from_empty_names(spark, matcher):
+    links = spark.createDataFrame([("",), (None,), ("WAX",), ("A B",)], "ingredient string")
+    rows_b = [listing_b("Blank", None), listing_b("One", " "), *[listing_b("One", "wax,,a b")] * 2]
+    lists_a = {"P": "['12']", "Q": "['Wax, 3,']", "R": "[]", "S": None, None: "['4']"}
+    listings = {
+        A: listings_a(spark, *(listing_a(*row) for row in lists_a.items())),
+        B: catalogs.listings_b(frame(spark, schemas.CATALOG_B, rows_b)),
+    }
+    coverage = exposure.link_coverage(links, listings, matcher)
+    assert_rows(
+        coverage.select("ingredient", "products_a", "products_b"),
+        [("", 2, 0), (None, 0, 0), ("WAX", 1, 1), ("A B", 0, 1)],
+    )
+
+
 def test_a_revision_lists_changed_counts_even_under_the_same_verdict(spark, matcher):
     revised = frame(spark, schemas.WATCHLIST, [{"glossary_name": "Alpha; Zeta; Water"}])
     lists = {"fewer": "['Alpha, Beta']", "swapped": "['Beta, Water']", "milder": "['Zeta']"}
