@@ -59,7 +59,7 @@ def search_responses(requests: DataFrame, index: DataFrame, catalog: Catalog) ->
         {"asked_limit": F.col("page_limit"), "page_limit": _enough_to_tell(F.col("page_limit"))}
     )
     pages = (
-        search.page_contents(searches, index, catalog)
+        search.with_products(search.page_contents(searches, index), index, catalog)
         .groupBy(*search.PAGE)
         .agg(_rendered_rows([F.col("place")], search.answer_columns(catalog)))
     )

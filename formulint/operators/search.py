@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from formulint.functions.reuse import accepts_names
 from formulint.functions.text import fold, fold_constant
 from formulint.operators.catalogs import A, Catalog
-from formulint.operators.joins import salted_join
+from formulint.operators.joins import salted_join, sized_join
 from formulint.operators.ordering import keep_first, with_position, with_running_total
 from formulint.operators.reports import SHOWN_COLUMNS, by_name, name_order
 from formulint.operators.screening import COUNT_COLUMNS, FLAG_COLUMNS
@@ -92,22 +92,31 @@ def build_index(products: DataFrame, catalog: Catalog) -> DataFrame:
 def answer_searches(requests: DataFrame, index: DataFrame, catalog: Catalog) -> DataFrame:
     """``search_page`` for every search of a catalog: one row per request and returned product."""
     searches = search_requests(requests, catalog)
-    rows = salted_join(searches, page_contents(searches, index, catalog), PAGE)
-    return rows.select("request_id", "place", *answer_columns(catalog))
+    places = salted_join(searches, page_contents(searches, index), PAGE)
+    return with_products(checkpoint(places.drop(*PAGE)), index, catalog)
 
 
-def page_contents(searches: DataFrame, index: DataFrame, catalog: Catalog) -> DataFrame:
-    """The products on each distinct page that ``searches`` ask for, with their ``place`` on it.
+def page_contents(searches: DataFrame, index: DataFrame) -> DataFrame:
+    """The index ``position`` at every ``place`` of each distinct page that ``searches`` ask for.
 
     Searches are never paired with all the products that they match. In the result of
     ``build_index`` each brand is one run of positions. A filter's result is a sequence of such
-    runs, a page is a slice of that sequence, and only the positions in it are fetched.
+    runs, and a page is a slice of that sequence.
     """
     is_answerable = (F.col("page_limit") > 0) & (F.col("page_offset") >= 0)
     pages = checkpoint(searches.where(is_answerable).select(*PAGE).distinct())
-    places = _page_positions(pages, _matching_runs(pages, index))
-    filled = salted_join(checkpoint(places), index.drop("shelf", "brand_key"), ["position"])
-    return filled.select(*PAGE, "place", *answer_columns(catalog))
+    return checkpoint(_page_positions(pages, _matching_runs(pages, index)))
+
+
+def with_products(places: DataFrame, index: DataFrame, catalog: Catalog) -> DataFrame:
+    """Replace each ``position`` by the product there. ``places`` is read twice.
+
+    A product is fetched once, however many rows show it, and only a hot one is copied to several
+    tasks. Hashing the wanted positions spares a sort of the index, whose rows are more and wider.
+    """
+    wanted = places.groupBy("position").agg(F.count("*").alias("group_size")).hint("shuffle_hash")
+    shown = index.select("position", *answer_columns(catalog)).join(wanted, "position")
+    return sized_join(places, shown, ["position"]).drop("position", "group_size")
 
 
 @accepts_names

@@ -5,9 +5,10 @@ from __future__ import annotations
 import json
 import random
 import unicodedata
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from formulint.__main__ import main
 from formulint.operators import reports, responses, search
@@ -16,7 +17,15 @@ from formulint.plans import requests
 from formulint.plans.folders import Inputs
 from formulint.sources.schemas import API_REQUESTS
 from formulint.sources.stored import StoredTable
-from tests.helpers import SqlResults, assert_rows, dicts, frame, product_frame, records
+from tests.helpers import (
+    SqlResults,
+    assert_rows,
+    dicts,
+    frame,
+    product_frame,
+    records,
+    shuffles_of,
+)
 
 LARGEST_INT = 2**31 - 1
 BRANDS = ["Hot House", "HÔT HOUSE", "hot house ", "Élan", "E\u0301lan", "100%_pure", "", None]
@@ -88,6 +97,33 @@ def test_searches_equal_filtering_and_sorting_for_each_request(spark, products):
     assert_rows(answers.select("request_id", "place", "product_id"), expected)
 
 
+@pytest.mark.usefixtures("like_a_cluster")
+def test_a_product_is_shuffled_once_for_all_the_requests_that_show_it(spark, products):
+    asked = request_frame(spark, "a_products", [{"page_limit": 10}, {"page_limit": 30}] * 20)
+    answers = search.answer_searches(asked, search.build_index(products, A), A)
+    assert [size for columns, size in shuffles_of(answers) if "product_name" in columns] == [30]
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_a_product_that_all_requests_show_is_fetched_in_many_tasks(spark, products):
+    asked = request_frame(spark, "a_products", [{"page_limit": 1}] * 20_000)
+    answers = search.answer_searches(asked, search.build_index(products, A), A)
+    tasks = Counter(task for [task] in answers.select(F.spark_partition_id()).collect())
+    assert tasks.total() == 20_000
+    assert max(tasks.values()) < 20_000 / 3
+
+
+def test_repeated_requests_and_products_without_brand_or_type_are_answered(spark):
+    products = product_frame(spark, "a", [{"brand_name": "B", "product_type": "Hair"}, {}])
+    questions = [{"request_id": 7}] * 2 + [{"request_id": None, "type_filter": "hair"}]
+    asked, index = request_frame(spark, "a_products", questions), search.build_index(products, A)
+    assert_rows(
+        search.answer_searches(asked, index, A).select("request_id", "place", "product_id"),
+        [(7, 1, "P0001"), (7, 2, "P0000")] * 2 + [(None, 1, "P0000")],
+    )
+    assert search.answer_searches(asked, search.build_index(products.limit(0), A), A).isEmpty()
+
+
 def test_a_single_search_gives_the_same_page(products):
     page = search.search_page(products, A, "hair", "HOUSE", limit=7, offset=30)
     expected = brute_force_page(dicts(products), "hair", "HOUSE", 7, 30)
