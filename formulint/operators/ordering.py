@@ -41,6 +41,21 @@ def with_position(df: DataFrame, order: Sequence[Column | str], name: str = "pos
     return Numbered(ranged.withColumn(name, start + place_in_partition(F.col(name))), starts[-1])
 
 
+def regroup_positions(rows: DataFrame, group: str, size: int) -> DataFrame:
+    """Give rows of ``with_position`` new positions above its ``size``, without a shuffle.
+
+    Each group keeps its order, and its positions have no gaps within one ``position_range``.
+    """
+    first = ((size >> _ROW_BITS) + 1) << _ROW_BITS
+    grouped = rows.sortWithinPartitions(group, "position")
+    return checkpoint(grouped.withColumn("position", first + F.monotonically_increasing_id()))
+
+
+def position_range() -> Column:
+    """The sorted range in which ``regroup_positions`` has numbered a row."""
+    return F.shiftright("position", _ROW_BITS)
+
+
 def with_running_total(
     df: DataFrame, by: Sequence[str], order: Sequence[str], weight: str
 ) -> DataFrame:

@@ -12,7 +12,13 @@ from formulint.functions.reuse import accepts_names
 from formulint.functions.text import fold, fold_constant
 from formulint.operators.catalogs import A, Catalog
 from formulint.operators.joins import salted_join, sized_join
-from formulint.operators.ordering import keep_first, with_position, with_running_total
+from formulint.operators.ordering import (
+    keep_first,
+    position_range,
+    regroup_positions,
+    with_position,
+    with_running_total,
+)
 from formulint.operators.reports import SHOWN_COLUMNS, by_name, name_order
 from formulint.operators.screening import COUNT_COLUMNS, FLAG_COLUMNS
 from formulint.runtime import checkpoint
@@ -82,11 +88,18 @@ def search_requests(requests: DataFrame, catalog: Catalog) -> DataFrame:
 
 
 def build_index(products: DataFrame, catalog: Catalog) -> DataFrame:
-    """The products numbered by shelf, brand and name. It is worth storing beside their table."""
-    shelves = F.array_compact(F.array(F.lit(_ALL_TYPES), _shelf("product_type")))
+    """Each shelf's products numbered by brand and name. It is worth storing beside their table.
+
+    The products are shuffled and sorted once, and the shelves of their types inherit that order.
+    """
     keyed = products.select(fold(catalog.brand).alias("brand_key"), *answer_columns(catalog))
-    shelved = keyed.withColumn("shelf", F.explode(shelves))
-    return with_position(shelved, ["shelf", *name_order(catalog)]).rows
+    ordered, size = with_position(keyed, name_order(catalog))
+
+    def shelved(shelf: Column) -> DataFrame:
+        return ordered.select(*keyed.columns, shelf.alias("shelf"), "position")
+
+    typed = shelved(_shelf("product_type")).where(F.col("product_type").isNotNull())
+    return shelved(F.lit(_ALL_TYPES)).unionByName(regroup_positions(typed, "shelf", size))
 
 
 def answer_searches(requests: DataFrame, index: DataFrame, catalog: Catalog) -> DataFrame:
@@ -100,8 +113,8 @@ def page_contents(searches: DataFrame, index: DataFrame) -> DataFrame:
     """The index ``position`` at every ``place`` of each distinct page that ``searches`` ask for.
 
     Searches are never paired with all the products that they match. In the result of
-    ``build_index`` each brand is one run of positions. A filter's result is a sequence of such
-    runs, and a page is a slice of that sequence.
+    ``build_index`` each brand is one run of positions per sorted range. A filter's result is a
+    sequence of such runs, and a page is a slice of that sequence.
     """
     is_answerable = (F.col("page_limit") > 0) & (F.col("page_offset") >= 0)
     pages = checkpoint(searches.where(is_answerable).select(*PAGE).distinct())
@@ -126,7 +139,8 @@ def _shelf(product_type: Column) -> Column:
 
 def _runs(index: DataFrame, *keys: str) -> DataFrame:
     """Where the products with the same leading sort keys start, and how many they are."""
-    return index.groupBy(*keys).agg(F.min("position").alias("start"), F.count("*").alias("size"))
+    extent = (F.min("position").alias("start"), F.count("*").alias("size"))
+    return index.groupBy(*keys, position_range()).agg(*extent).select(*keys, "start", "size")
 
 
 def _matching_runs(pages: DataFrame, index: DataFrame) -> DataFrame:
@@ -138,7 +152,7 @@ def _matching_runs(pages: DataFrame, index: DataFrame) -> DataFrame:
     filters = pages.groupBy(*FILTER).agg(depth)
 
     # "Contains" becomes an equi-join: the fragment equals one of the brand's substrings. Without
-    # a fragment the whole shelf is one run.
+    # a fragment all of a shelf's products in one range are one run.
     lengths = pages.agg(F.collect_set(F.length("fragment"))).scalar()
     brands = _with_substrings(_runs(index, "shelf", "brand_key"), lengths)
     shelves = _runs(index, "shelf").withColumn("fragment", F.lit(""))

@@ -93,9 +93,11 @@ def plan_of(df: DataFrame, mode: str = "simple") -> str:
 def shuffles_of(df: DataFrame) -> list[tuple[list[str], int]]:
     """Run a frame, and give the columns and the number of rows of each shuffle in its plan."""
     df.collect()
-    found, nodes = [], [df._jdf.queryExecution().executedPlan().executedPlan()]
+    found, nodes = [], [df._jdf.queryExecution().executedPlan()]
     while nodes:
         node = nodes.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            node = node.executedPlan()
         if node.nodeName().endswith("QueryStage"):
             node = node.plan()
         if node.nodeName() == "Exchange":

@@ -11,10 +11,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from formulint.__main__ import main
-from formulint.operators import reports, responses, search
+from formulint.operators import ordering, reports, responses, search
 from formulint.operators.catalogs import A
 from formulint.plans import requests
 from formulint.plans.folders import Inputs
+from formulint.runtime import checkpoint
 from formulint.sources.schemas import API_REQUESTS
 from formulint.sources.stored import StoredTable
 from tests.helpers import (
@@ -113,6 +114,40 @@ def test_a_product_that_all_requests_show_is_fetched_in_many_tasks(spark, produc
     assert max(tasks.values()) < 20_000 / 3
 
 
+@pytest.mark.usefixtures("like_a_cluster")
+def test_the_index_fills_every_shelf_from_one_shuffle_of_each_product(products, monkeypatch):
+    shuffled = []
+
+    def recording_checkpoint(df):
+        shuffled.extend(size for _, size in shuffles_of(df))
+        return checkpoint(df)
+
+    monkeypatch.setattr(ordering, "checkpoint", recording_checkpoint)
+    index, rows = search.build_index(products, A), dicts(products)
+    assert shuffled == [len(rows)]
+
+    shelves, expected = defaultdict(list), defaultdict(list)
+    for entry in index.orderBy("position").collect():
+        shelves[entry.shelf].append(entry.product_id)
+    types = {row["product_id"]: row["product_type"] for row in rows}
+    for product_id in brute_force_page(rows, None, None, len(rows), 0):
+        expected["all"].append(product_id)
+        if types[product_id] is not None:
+            expected[f"type {types[product_id].upper()}"].append(product_id)
+    assert shelves == expected
+    assert index.select("position").distinct().count() == index.count()
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_a_stored_index_that_is_numbered_without_gaps_answers_alike(spark, products):
+    index = search.build_index(products, A)
+    entries = index.withColumnRenamed("position", "order")
+    gapless = ordering.with_position(entries, ["shelf", "order"]).rows.drop("order")
+    pages = [{"type_filter": "hair", "brand_filter": b, "page_limit": 400} for b in (None, "hot")]
+    asked = request_frame(spark, "a_products", pages)
+    assert_rows(*(search.answer_searches(asked, each, A) for each in (gapless, index)))
+
+
 def test_repeated_requests_and_products_without_brand_or_type_are_answered(spark):
     products = product_frame(spark, "a", [{"brand_name": "B", "product_type": "Hair"}, {}])
     questions = [{"request_id": 7}] * 2 + [{"request_id": None, "type_filter": "hair"}]
